@@ -46,6 +46,11 @@ def percent(part: Column | str, whole: Column | str) -> Column:
     return F.try_divide(_column(part) * 100.0, _column(whole))
 
 
+def sum_or_zero(value: Column | str) -> Column:
+    """Aggregate: the sum of the known values, 0 when there are none."""
+    return F.coalesce(F.sum(value), F.lit(0))
+
+
 def percent_true(flag: Column | str) -> Column:
     """Aggregate: the unrounded percentage of true among a flag's known values."""
     return percent(F.count_if(flag), F.count(flag))

@@ -5,7 +5,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.functions.exact import from_cents, to_cents
+from ordermill.functions.exact import from_cents, sum_or_zero, to_cents
 from ordermill.models.layers import LAYERS
 from ordermill.models.staging import STAGING_RULES
 from ordermill.operators.keys import union_all
@@ -24,10 +24,6 @@ CONTROL_COLUMNS = {
 }
 
 
-def _sum_or_zero(term: Column) -> Column:
-    return F.coalesce(F.sum(term), F.lit(0))
-
-
 def _measure(relations: Relations, name: str, *more: Column) -> DataFrame:
     return relations[name].agg(F.lit(name).alias("relation"), F.count("*").alias("row_count"), *more)
 
@@ -54,7 +50,7 @@ def raw_audit(relations: Relations) -> DataFrame:
         schema = RAW_SCHEMAS[name]
         nulls = " + ".join(f"int({column} IS NULL)" for column in schema)
         chars = " + ".join(f"coalesce(length({column}), 0L)" for column, kind in schema.items() if kind == "string")
-        totals = _sum_or_zero(F.expr(nulls)).alias("null_cells"), _sum_or_zero(F.expr(chars)).alias("text_chars")
+        totals = sum_or_zero(F.expr(nulls)).alias("null_cells"), sum_or_zero(F.expr(chars)).alias("text_chars")
         return _measure(relations, name, *totals)
 
     return union_all(map(measure, RAW_SCHEMAS)).withColumnRenamed("relation", "table_name")
@@ -98,6 +94,6 @@ def mart_audit(relations: Relations) -> DataFrame:
 def mart_control_totals(relations: Relations) -> DataFrame:
     """Each mart's row count and the sum of its main measure, for comparing two warehouses."""
     return union_all(
-        _measure(relations, name, from_cents(_sum_or_zero(to_cents(column))).alias("control_total"))
+        _measure(relations, name, from_cents(sum_or_zero(to_cents(column))).alias("control_total"))
         for name, column in CONTROL_COLUMNS.items()
     )

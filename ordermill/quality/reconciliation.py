@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.functions.exact import from_cents, to_cents
+from ordermill.functions.exact import from_cents, sum_or_zero, to_cents
 from ordermill.functions.times import month_start
 from ordermill.models import facts
 from ordermill.models.marts import mart_monthly_revenue, mart_product_performance, mart_seller_performance
@@ -14,50 +14,52 @@ from ordermill.sources.tables import Source
 
 def revenue_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     """Explain each mart's revenue from the staged prices: items left out, and rows multiplied by repeated keys."""
-    monthly = mart_monthly_revenue(spark, source)
+    reported = sum_or_zero(to_cents("total_revenue"))
     uncategorised = F.when(F.isnull("category"), F.col("price_cents"))
-    per_month = (
+    from_items = (
         facts.categorised_items(spark, source)
         .groupBy("order_id")
         .agg(F.sum("price_cents").alias("staged"), F.sum(uncategorised).alias("uncategorised"))
         .join(facts.orders(spark, source), "order_id", "left")
         .groupBy(month_start("order_purchase_at").alias("order_month"))
         .agg(F.sum("staged").alias("staged"), F.sum("uncategorised").alias("uncategorised"))
-        .join(monthly, "order_month", "full")
-    )
-
-    def entry(relation: str, excluded: Column, mart: Column) -> Column:
-        return F.struct(F.lit(relation).alias("relation"), "staged", excluded.alias("excluded"), mart.alias("mart"))
-
-    nothing = F.lit(0).cast("long")
-    reported = to_cents("total_revenue")
-    from_items = F.array(
-        entry("mart_monthly_revenue", F.when(reported.isNull(), F.col("staged")), reported),
-        entry("mart_seller_performance", nothing, nothing),
-        entry("mart_product_performance", F.col("uncategorised"), nothing),
+        .join(mart_monthly_revenue(spark, source), "order_month", "full")
+        .agg(
+            F.sum("staged").alias("staged"),
+            F.sum("uncategorised").alias("uncategorised"),
+            F.sum(F.when(F.isnull("total_revenue"), F.col("staged"))).alias("in_no_month"),
+            reported.alias("mart_monthly_revenue"),
+        )
     )
     from_marts = (
-        mart(spark, source).select(F.lit(mart.__name__).alias("relation"), reported.alias("mart"))
+        mart(spark, source).agg(reported.alias(mart.__name__))
         for mart in (mart_seller_performance, mart_product_performance)
     )
-    staged, excluded, mart = (F.coalesce(F.sum(name), nothing) for name in ("staged", "excluded", "mart"))
-    return (
-        union_all([per_month.select(F.inline(from_items)), *from_marts])
-        .groupBy("relation")
-        .agg(
+
+    def explained(relation: str, excluded: Column) -> Column:
+        staged, in_mart = sum_or_zero("staged"), sum_or_zero(relation)
+        return F.struct(
+            F.lit(relation).alias("relation"),
             from_cents(staged).alias("staged_revenue"),
             from_cents(excluded).alias("excluded_revenue"),
-            from_cents(mart + excluded - staged).alias("inflated_revenue"),
-            from_cents(mart).alias("mart_revenue"),
+            from_cents(in_mart + excluded - staged).alias("inflated_revenue"),
+            from_cents(in_mart).alias("mart_revenue"),
         )
+
+    rows = F.array(
+        explained("mart_monthly_revenue", sum_or_zero("in_no_month")),
+        explained("mart_seller_performance", F.lit(0)),
+        explained("mart_product_performance", sum_or_zero("uncategorised")),
     )
+    return union_all([from_items, *from_marts]).agg(rows.alias("rows")).select(F.inline("rows"))
 
 
 def payment_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
     """Compare what each order was billed, prices plus freight, with what was paid. Null amounts count as 0."""
     item_cents = F.zeroifnull("price_cents") + F.zeroifnull("freight_cents")
     bills = facts.items(spark, source).select("order_id", item_cents.alias("billed"))
-    payments = stg_order_payments(spark, source).select("order_id", F.zeroifnull(to_cents("payment_value")).alias("paid"))
+    payment_cents = F.zeroifnull(to_cents("payment_value"))
+    payments = stg_order_payments(spark, source).select("order_id", payment_cents.alias("paid"))
     billed, paid = F.sum("billed"), F.sum("paid")
     verdict = (
         F.when(billed.isNull(), "no_items")

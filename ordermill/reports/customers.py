@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ordermill.functions.exact import from_cents, percent
+from ordermill.functions.exact import from_cents, percent, sum_or_zero
 from ordermill.functions.times import month_number, month_start
 from ordermill.models import facts
 from ordermill.models.staging import stg_customers, stg_order_reviews
@@ -27,7 +27,7 @@ def customer_lifetime_value(spark: SparkSession, source: Source) -> DataFrame:
             F.min("order_purchase_at").alias("first_purchase_at"),
             latest["order_purchase_at"].alias("last_purchase_at"),
             F.count("*").alias("total_orders"),
-            from_cents(F.coalesce(F.sum("cents"), F.lit(0))).alias("total_revenue"),
+            from_cents(sum_or_zero("cents")).alias("total_revenue"),
             latest["customer_state"].alias("last_state"),
         )
     )

@@ -6,7 +6,7 @@ The unpartitioned windows here run over one row per category or payment type, or
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ordermill.functions.exact import from_cents, mean_of_cents, percent, rounded_percent, to_cents
+from ordermill.functions.exact import from_cents, mean_of_cents, percent, rounded_percent, sum_or_zero, to_cents
 from ordermill.models import marts
 from ordermill.operators.keys import union_all
 from ordermill.sources.tables import Source
@@ -38,8 +38,8 @@ def dash_kpis(spark: SparkSession, source: Source) -> DataFrame:
         return mean_of_cents(F.sum(in_mart(name)), F.count(in_mart(name)))
 
     return marts.monthly_totals(marts.order_ledger(spark, source)).agg(
-        from_cents(F.coalesce(F.sum(in_mart("total_revenue")), F.lit(0))).alias("total_gmv"),
-        F.coalesce(F.sum("order_rows"), F.lit(0)).alias("total_orders"),
+        from_cents(sum_or_zero(in_mart("total_revenue"))).alias("total_gmv"),
+        sum_or_zero("order_rows").alias("total_orders"),
         mean_by_month("avg_order_value").alias("order_value_by_month"),
         mean_by_month("on_time_pct").alias("on_time_pct_by_month"),
         mean_by_month("avg_review_score").alias("review_score_by_month"),

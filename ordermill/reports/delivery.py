@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordermill.functions.delivery import CANCELLED_STATUSES, LATE, delivery_status
-from ordermill.functions.exact import from_cents, percent, percent_true, to_cents
+from ordermill.functions.exact import from_cents, percent, percent_true, sum_or_zero, to_cents
 from ordermill.functions.times import month_start, seconds_between
 from ordermill.models import facts
 from ordermill.models.staging import stg_orders
@@ -58,7 +58,7 @@ def delivery_by_route(spark: SparkSession, source: Source) -> DataFrame:
     )
     return histogram.groupBy(*route).agg(
         F.sum("orders").alias("total_orders"),
-        from_cents(F.coalesce(F.sum("freight"), F.lit(0))).alias("total_freight"),
+        from_cents(sum_or_zero("freight")).alias("total_freight"),
         F.try_divide(F.sum(F.col("days") * F.col("timed")), F.sum("timed")).alias("avg_delivery_days"),
         percentile_from_histogram("days", "reached", "all_timed", 90).alias("p90_delivery_days"),
         percent(F.sum("on_time"), F.sum("judged")).alias("on_time_pct"),

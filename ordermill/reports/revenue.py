@@ -6,7 +6,7 @@ The unpartitioned windows here run over one row per month or week.
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ordermill.functions.exact import from_cents, percent, percent_true, to_cents
+from ordermill.functions.exact import from_cents, percent, percent_true, sum_or_zero, to_cents
 from ordermill.functions.times import month_number, month_start, week_start
 from ordermill.models import facts
 from ordermill.models.marts import mart_monthly_revenue
@@ -100,7 +100,7 @@ def revenue_cube(spark: SparkSession, source: Source) -> DataFrame:
             level.cast("int").alias("level"),
             F.sum("orders").alias("total_orders"),
             F.sum("items").alias("item_count"),
-            from_cents(F.coalesce(F.sum("cents"), F.lit(0))).alias("revenue"),
+            from_cents(sum_or_zero("cents")).alias("revenue"),
         )
         .select("level", "order_month", "customer_state", "category", "total_orders", "item_count", "revenue")
     )

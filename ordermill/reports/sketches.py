@@ -80,6 +80,8 @@ def approx_best_selling_products(spark: SparkSession, source: Source, one_in: in
             F.call_function("approx_top_k_accumulate", F.col("product_id"), counters).alias("summary"),
             F.count("*").alias("units"),
         )
+        # A constant key, because an ungrouped merge fails in a task that receives no summary.
+        .groupBy(F.lit("all").alias("lanes"))
         .agg(
             F.call_function("approx_top_k_combine", F.col("summary"), counters).alias("summary"),
             F.sum("units").alias("total_units"),

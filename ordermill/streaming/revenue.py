@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.functions.exact import from_cents, to_cents
+from ordermill.functions.exact import from_cents, sum_or_zero, to_cents
 from ordermill.functions.times import month_start
 from ordermill.models import facts
 from ordermill.models.marts import PAYMENT_PLAN, payment_values
@@ -31,7 +31,7 @@ def category_revenue(raw_items: DataFrame, source: Source, location: str) -> Liv
         arrived = lookup(lookup(items, months, "order_id", "inner"), categories, "product_id").selectExpr(
             "order_month", "category", "1L AS item_count", "price AS revenue", "freight_value AS freight"
         )
-        amounts = (from_cents(F.sum(F.zeroifnull(to_cents(name)))).alias(name) for name in ("revenue", "freight"))
+        amounts = (from_cents(sum_or_zero(to_cents(name))).alias(name) for name in ("revenue", "freight"))
         both = arrived.unionByName(totals).groupBy("order_month", "category")
         return both.agg(F.sum("item_count").alias("item_count"), *amounts)
 

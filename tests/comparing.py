@@ -6,6 +6,7 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+from ordermill.plain_sql import standalone
 from ordermill.sources.schemas import SCHEMAS
 
 SPARK_TYPES = {
@@ -27,6 +28,12 @@ def connect(folder: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def ask(folder: str | Path, sql: str) -> list[tuple]:
+    """DuckDB's answer to a statement that may read the folder's tables and the plain SQL statements."""
+    with connect(folder) as connection:
+        return connection.sql(standalone(sql)).fetchall()
+
+
 def rows_of(frame: DataFrame) -> list[tuple]:
     return [tuple(row) for row in frame.collect()]
 
