@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from ordermill.functions.times import moment_of
 from ordermill.learning import DEFAULT_CUTOFF
 from ordermill.models import facts
+from ordermill.models.facts import PERSON
 from ordermill.models.staging import stg_order_items, stg_products
 from ordermill.operators.keys import lookup, union_all
 from ordermill.operators.windows import SplitWindow, top_per_group
 from ordermill.sources.scratch import materialize, materialize_measured
 from ordermill.sources.tables import Source
 
-PERSON = "customer_unique_id"
 _WHOLE_SHOP = ""
 
 

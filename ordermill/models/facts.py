@@ -11,11 +11,22 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.delivery import delivery_measures
 from ordermill.functions.exact import to_cents
-from ordermill.models.intermediate import PRODUCT_CATEGORIES_SQL, REVIEW_SCORES_SQL, over_staging
-from ordermill.models.staging import stg_customers, stg_order_items, stg_orders, stg_sellers
+from ordermill.functions.times import month_start
+from ordermill.models.intermediate import REVIEW_SCORES_SQL, over_staging
+from ordermill.models.staging import (
+    stg_customers,
+    stg_order_items,
+    stg_orders,
+    stg_product_categories,
+    stg_products,
+    stg_sellers,
+)
 from ordermill.operators.keys import lookup, one_row_per
 from ordermill.sources.tables import Source
 
+PERSON = "customer_unique_id"
+
+# A review with this score or less is a poor one.
 LOW_SCORE = 2
 
 
@@ -24,6 +35,11 @@ def at_least_once(copies: str) -> Column:
     return F.coalesce(copies, F.lit(1))
 
 
+def order_measures() -> dict[str, Column]:
+    """A staged order's purchase month and delivery measures, for ``withColumns``."""
+    return {"order_month": month_start("order_purchase_at"), **delivery_measures()}
+
+
 def customers(spark: SparkSession, source: Source) -> DataFrame:
     """One row per customer id, with ``customer_copies``."""
     return one_row_per(stg_customers(spark, source), "customer_id", customer_copies=F.count("*"))
@@ -34,11 +50,25 @@ def sellers(spark: SparkSession, source: Source) -> DataFrame:
     return one_row_per(stg_sellers(spark, source), "seller_id", seller_copies=F.count("*"))
 
 
-def catalogue(spark: SparkSession, source: Source) -> DataFrame:
-    """One row per product, with its ``category`` (English where translated) and ``product_copies``."""
-    products = over_staging(spark, source, PRODUCT_CATEGORIES_SQL)
-    by_product = products.groupBy("product_id", F.col("product_category_english").alias("category"))
-    return by_product.agg(F.count("*").alias("product_copies"))
+def products(spark: SparkSession, source: Source) -> DataFrame:
+    """One row per product, with ``product_copies``."""
+    return one_row_per(stg_products(spark, source), "product_id", product_copies=F.count("*"))
+
+
+def with_category(rows: DataFrame, source: Source) -> DataFrame:
+    """Add the ``category`` to rows that have a product's columns: English where translated, null if unknown.
+
+    The copies of the translation are multiplied into ``product_copies``.
+    """
+    name, english = "product_category_name", "product_category_name_english"
+    translations = one_row_per(stg_product_categories(rows.sparkSession, source), name, translations=F.count("*"))
+    described = lookup(rows, translations, name).withColumns(
+        {
+            "category": F.coalesce(english, name),
+            "product_copies": at_least_once("product_copies") * at_least_once("translations"),
+        }
+    )
+    return described.drop(english, "translations")
 
 
 def review_scores(spark: SparkSession, source: Source) -> DataFrame:
@@ -47,20 +77,20 @@ def review_scores(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def orders(spark: SparkSession, source: Source) -> DataFrame:
-    """One row per order, with its delivery measures."""
-    return one_row_per(stg_orders(spark, source), "order_id").withColumns(delivery_measures())
+    """One row per order, with its month and delivery measures."""
+    return one_row_per(stg_orders(spark, source), "order_id").withColumns(order_measures())
 
 
 def customer_orders(spark: SparkSession, source: Source) -> DataFrame:
-    """One row per order with its customer. ``order_copies`` counts its rows in ``int_orders_enriched``."""
+    """``orders`` with their customers. ``order_copies`` counts an order's rows in ``int_orders_enriched``."""
     placed = lookup(stg_orders(spark, source), customers(spark, source), "customer_id")
     collapsed = one_row_per(placed, "order_id", order_copies=F.sum(at_least_once("customer_copies")))
-    return collapsed.drop("customer_copies").withColumns(delivery_measures())
+    return collapsed.withColumns(order_measures())
 
 
 def person_orders(spark: SparkSession, source: Source) -> DataFrame:
     """One row per order that has a purchase time and a known person."""
-    return customer_orders(spark, source).dropna(subset=["order_purchase_at", "customer_unique_id"])
+    return customer_orders(spark, source).dropna(subset=["order_purchase_at", PERSON])
 
 
 def items(spark: SparkSession, source: Source) -> DataFrame:
@@ -70,8 +100,22 @@ def items(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def categorised_items(spark: SparkSession, source: Source) -> DataFrame:
-    """Every staged item row once, with its ``category``, null if unknown."""
-    return lookup(items(spark, source), catalogue(spark, source), "product_id")
+    """Every staged item row once, with its product, ``category`` and ``product_copies``.
+
+    The translations are joined last. Spark overestimates the size of a join, so it would shuffle the
+    items even for a small catalogue if they met products and translations together.
+    """
+    return with_category(lookup(items(spark, source), products(spark, source), "product_id"), source)
+
+
+def weighted_items(spark: SparkSession, source: Source) -> DataFrame:
+    """``categorised_items`` with ``item_copies``, which counts an item's rows in ``int_order_financials``.
+
+    Only the few repeated sellers have to be joined for that.
+    """
+    repeated = sellers(spark, source).where(F.col("seller_copies") > 1).select("seller_id", "seller_copies")
+    sold = lookup(categorised_items(spark, source), repeated, "seller_id")
+    return sold.withColumn("item_copies", F.col("product_copies") * at_least_once("seller_copies"))
 
 
 def shipments(spark: SparkSession, source: Source, of_orders: DataFrame) -> DataFrame:
@@ -79,9 +123,3 @@ def shipments(spark: SparkSession, source: Source, of_orders: DataFrame) -> Data
     sold = stg_order_items(spark, source).where(F.isnotnull("seller_id"))
     parcels = sold.groupBy("seller_id", "order_id").agg(F.min("shipping_limit_at").alias("deadline"))
     return lookup(parcels, of_orders, "order_id", "inner")
-
-
-def with_copies(rows: DataFrame, table: DataFrame, key: str, copies: str) -> DataFrame:
-    """Add the weight ``copies`` of each row's ``key``. Only the few repeated keys have to be joined."""
-    repeated = table.where(F.col(copies) > 1).select(key, copies)
-    return lookup(rows, repeated, key).withColumn(copies, at_least_once(copies))

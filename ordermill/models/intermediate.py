@@ -31,12 +31,6 @@ PAYMENT_TOTALS_SQL = """
     GROUP BY order_id
 """
 
-PRODUCT_CATEGORIES_SQL = """
-    SELECT product_id, product_category_name,
-           coalesce(product_category_name_english, product_category_name) AS product_category_english
-    FROM {stg_products} LEFT JOIN {stg_product_categories} USING (product_category_name)
-"""
-
 
 def _same_order(left: str, right: str) -> str:
     """The join condition of ``operators.keys.lookup``, which lets Spark split a hot order."""
@@ -54,13 +48,14 @@ INTERMEDIATE_SQL = {
         LEFT JOIN ({REVIEW_SCORES_SQL}) rated ON {_same_order("placed", "rated")}
     """,
     "int_order_financials": f"""
-        SELECT sold.order_id, order_item_id, product_id, seller_id, seller_state, seller_city,
-               product_category_name, product_category_english, price, freight_value, total_item_value,
-               paid.* EXCEPT (order_id)
+        SELECT sold.order_id, order_item_id, product_id, seller_id, seller_state, seller_city, product_category_name,
+               coalesce(product_category_name_english, product_category_name) AS product_category_english,
+               price, freight_value, total_item_value, paid.* EXCEPT (order_id)
         FROM {{stg_order_items}} sold
+        LEFT JOIN {{stg_products}} USING (product_id)
         LEFT JOIN {{stg_sellers}} USING (seller_id)
-        LEFT JOIN ({PRODUCT_CATEGORIES_SQL}) USING (product_id)
         LEFT JOIN ({PAYMENT_TOTALS_SQL}) paid ON {_same_order("sold", "paid")}
+        LEFT JOIN {{stg_product_categories}} USING (product_category_name)
     """,
 }
 

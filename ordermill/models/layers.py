@@ -1,14 +1,12 @@
 """Which relation belongs to which layer."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.models.intermediate import INTERMEDIATE_MODELS
 from ordermill.models.marts import MART_MODELS
 from ordermill.models.staging import STAGING_MODELS
 from ordermill.sources.schemas import RAW_SCHEMAS
-from ordermill.sources.tables import Source
+from ordermill.sources.tables import Source, holds
 
 MODELS = {build.__name__: build for build in (*STAGING_MODELS, *INTERMEDIATE_MODELS, *MART_MODELS)}
 
@@ -21,8 +19,9 @@ LAYERS = {
 
 
 def all_models(spark: SparkSession, source: Source) -> dict[str, DataFrame]:
-    """All fifteen models by name, each defined once on top of those before it."""
-    relations = dict(source) if isinstance(source, Mapping) else {}
-    for name, build in MODELS.items():
-        relations[name] = build(spark, source if name in LAYERS["staging"] else relations)
-    return {name: relations[name] for name in MODELS}
+    """All fifteen models by name, each defined once on top of the layers below it."""
+    relations = {name: source[name] for name in MODELS if holds(source, name)}
+    for layer in ("staging", "intermediate", "marts"):
+        below = source if layer == "staging" else dict(relations)
+        relations |= {name: MODELS[name](spark, below) for name in LAYERS[layer] if name not in relations}
+    return relations

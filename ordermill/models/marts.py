@@ -13,8 +13,8 @@ from ordermill.functions.times import month_start
 from ordermill.models import facts
 from ordermill.models.intermediate import int_orders_enriched
 from ordermill.models.staging import stg_order_payments
-from ordermill.operators.keys import lookup
-from ordermill.sources.tables import Source, model
+from ordermill.operators.keys import lookup, one_row_per
+from ordermill.sources.tables import Source, holds, model
 
 PAYMENT_PLAN = ("payment_type", "payment_installments")
 
@@ -35,26 +35,27 @@ def _scaled_totals(copies: str) -> dict[str, Column]:
     return {name: F.col(name) * facts.at_least_once(copies) for name in ("revenue_cents", "freight_cents", "units")}
 
 
-def _order_revenue_cents(spark: SparkSession, source: Source) -> DataFrame:
-    sold = facts.with_copies(facts.items(spark, source), facts.sellers(spark, source), "seller_id", "seller_copies")
-    sold = facts.with_copies(sold, facts.catalogue(spark, source), "product_id", "product_copies")
-    totals = sold.groupBy("order_id").agg(*_item_totals(F.col("seller_copies") * F.col("product_copies")))
-    return totals.select("order_id", "revenue_cents")
+def order_revenue_cents(spark: SparkSession, source: Source) -> DataFrame:
+    """One row per order that has items, with its ``revenue_cents``."""
+    revenue = F.sum(F.col("price_cents") * F.col("item_copies"))
+    return facts.weighted_items(spark, source).groupBy("order_id").agg(revenue.alias("revenue_cents"))
 
 
 def revenue_per_order(spark: SparkSession, source: Source) -> DataFrame:
     """Each order's merchandise revenue, without freight. Orders without items have no row."""
-    return _order_revenue_cents(spark, source).select("order_id", from_cents("revenue_cents").alias("order_revenue"))
+    return order_revenue_cents(spark, source).select("order_id", from_cents("revenue_cents").alias("order_revenue"))
 
 
 def _rated_orders(spark: SparkSession, source: Source) -> DataFrame:
+    """One row per order with its customer, score and ``order_copies``. A stored order mart saves the joins."""
+    if holds(source, "mart_order_performance"):
+        return one_row_per(mart_order_performance(spark, source), "order_id", order_copies=F.count("*"))
     return facts.customer_orders(spark, source).join(facts.review_scores(spark, source), "order_id", "left")
 
 
 def order_ledger(spark: SparkSession, source: Source) -> DataFrame:
     """One row per order with everything that it adds to its month."""
-    valued = _rated_orders(spark, source).join(_order_revenue_cents(spark, source), "order_id", "left")
-    return valued.withColumn("order_month", month_start("order_purchase_at"))
+    return _rated_orders(spark, source).join(order_revenue_cents(spark, source), "order_id", "left")
 
 
 def monthly_totals(ledger: DataFrame) -> DataFrame:
@@ -125,7 +126,7 @@ def mart_order_performance(spark: SparkSession, source: Source) -> DataFrame:
 
 def _seller_orders(spark: SparkSession, source: Source) -> DataFrame:
     """Totals per seller and order, not yet weighted by the seller's own copies."""
-    sold = facts.with_copies(facts.items(spark, source), facts.catalogue(spark, source), "product_id", "product_copies")
+    sold = facts.categorised_items(spark, source)
     parcels = sold.groupBy("seller_id", "order_id").agg(*_item_totals(F.col("product_copies")))
     return lookup(parcels, _rated_orders(spark, source), "order_id").withColumns(_scaled_totals("order_copies"))
 
@@ -180,9 +181,8 @@ def mart_seller_performance(spark: SparkSession, source: Source) -> DataFrame:
 @model
 def mart_product_performance(spark: SparkSession, source: Source) -> DataFrame:
     """Per category: orders, products, units, revenue and freight. Uncategorised items are left out."""
-    sold = facts.categorised_items(spark, source).where(F.isnotnull("category"))
-    sold = facts.with_copies(sold, facts.sellers(spark, source), "seller_id", "seller_copies")
-    weight = F.col("product_copies") * F.col("seller_copies")
+    sold = facts.weighted_items(spark, source).where(F.isnotnull("category"))
+    weight = F.col("item_copies")
     totals = sold.groupBy("category").agg(
         F.count_distinct("order_id").alias("total_orders"),
         F.count_distinct("product_id").alias("unique_products"),
@@ -223,3 +223,6 @@ MART_MODELS = (
     mart_product_performance,
     mart_payment_analysis,
 )
+
+# These marts are built last, so that they can take their orders from the stored order mart.
+BUILT_ON_ORDER_MART = ("mart_monthly_revenue", "mart_seller_performance")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.models import marts
+from ordermill.models.layers import LAYERS
 from ordermill.plans.warehouse import Warehouse
 from ordermill.sources.tables import Query, Source
 
@@ -13,8 +14,10 @@ from ordermill.sources.tables import Query, Source
 def _rebuild(mart: Query, spark: SparkSession, source: Source, location: str | None) -> DataFrame:
     name = mart.__name__
     warehouse = source if isinstance(source, Warehouse) and location is None else Warehouse(spark, location)
-    inputs = {other: source[other] for other in source if other != name} if isinstance(source, Mapping) else source
-    warehouse.replace_table(name, mart(spark, inputs))
+    if isinstance(source, Mapping):
+        # The other stored marts may be as stale as this one, so none of them is read.
+        source = {other: source[other] for other in source if other not in LAYERS["marts"]}
+    warehouse.replace_table(name, mart(spark, source))
     return warehouse[name]
 
 

@@ -15,6 +15,7 @@ CHECK_RESULTS, RUN_SUMMARY = "check_results", "run_summary"
 
 NAMESPACES = LAYERS | {"audit": (CHECK_RESULTS, RUN_SUMMARY)}
 NAMESPACE_OF = {name: namespace for namespace, names in NAMESPACES.items() for name in names}
+TABLES = (*NAMESPACES["raw"], *NAMESPACES["marts"], *NAMESPACES["audit"])
 
 
 def catalog_name(name: str) -> str:
@@ -57,6 +58,10 @@ class Warehouse(Mapping[str, DataFrame]):
         """The stored versions of a table."""
         return StoredTable(self.spark, f"{self.location}/{NAMESPACE_OF[name]}/{name}")
 
+    def superseded(self) -> list[str]:
+        """The folders of the table versions that have been replaced. Deleting them is left to the owner."""
+        return [version.path for name in TABLES for version in self.storage(name).superseded()]
+
     def replace_table(self, name: str, rows: DataFrame, label: str = "") -> None:
         """Store ``rows`` as the whole table and publish it."""
         self.publish_table(name, self.storage(name).replace(rows, label).path, rows.schema)

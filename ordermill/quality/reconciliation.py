@@ -4,40 +4,46 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.functions.exact import from_cents, sum_or_zero, to_cents
-from ordermill.functions.times import month_start
 from ordermill.models import facts
-from ordermill.models.marts import mart_monthly_revenue, mart_product_performance, mart_seller_performance
+from ordermill.models.marts import is_trading_month
 from ordermill.models.staging import stg_order_payments
 from ordermill.operators.keys import union_all
-from ordermill.sources.tables import Source
+from ordermill.sources.tables import Source, holds
 
 
-def revenue_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
-    """Explain each mart's revenue from the staged prices: items left out, and rows multiplied by repeated keys."""
-    reported = sum_or_zero(to_cents("total_revenue"))
-    uncategorised = F.when(F.isnull("category"), F.col("price_cents"))
-    from_items = (
-        facts.categorised_items(spark, source)
+def _revenue_by_month(spark: SparkSession, source: Source) -> DataFrame:
+    """Cents per purchase month, as staged and as the marts weigh them. Unknown orders have no month."""
+    price, has_category = F.col("price_cents"), F.isnotnull("category")
+    weighted = price * F.col("item_copies")
+    return (
+        facts.weighted_items(spark, source)
         .groupBy("order_id")
-        .agg(F.sum("price_cents").alias("staged"), F.sum(uncategorised).alias("uncategorised"))
-        .join(facts.orders(spark, source), "order_id", "left")
-        .groupBy(month_start("order_purchase_at").alias("order_month"))
-        .agg(F.sum("staged").alias("staged"), F.sum("uncategorised").alias("uncategorised"))
-        .join(mart_monthly_revenue(spark, source), "order_month", "full")
         .agg(
-            F.sum("staged").alias("staged"),
-            F.sum("uncategorised").alias("uncategorised"),
-            F.sum(F.when(F.isnull("total_revenue"), F.col("staged"))).alias("in_no_month"),
-            reported.alias("mart_monthly_revenue"),
+            F.sum(price).alias("staged"),
+            F.sum(F.when(~has_category, price)).alias("uncategorised"),
+            F.sum(F.when(has_category, weighted)).alias("categorised"),
+            F.sum(weighted).alias("weighted"),
+        )
+        .join(facts.customer_orders(spark, source), "order_id", "left")
+        .groupBy("order_month")
+        .agg(
+            *(F.sum(name).alias(name) for name in ("staged", "uncategorised", "categorised")),
+            F.sum(F.col("weighted") * facts.at_least_once("order_copies")).alias("revenue_sum"),
         )
     )
-    from_marts = (
-        mart(spark, source).agg(reported.alias(mart.__name__))
-        for mart in (mart_seller_performance, mart_product_performance)
-    )
 
-    def explained(relation: str, excluded: Column) -> Column:
-        staged, in_mart = sum_or_zero("staged"), sum_or_zero(relation)
+
+def revenue_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
+    """Explain each mart's revenue from the staged prices: items left out, and rows multiplied by repeated keys.
+
+    A stored mart is taken at its word. The total of one that is not stored comes out of the same pass
+    over the items, so the mart need not be built.
+    """
+
+    def explained(relation: str, left_out: Column, counted: Column) -> Column:
+        staged, excluded, in_mart = sum_or_zero("staged"), sum_or_zero(left_out), sum_or_zero(counted)
+        if holds(source, relation):
+            in_mart = source[relation].agg(sum_or_zero(to_cents("total_revenue"))).scalar()
         return F.struct(
             F.lit(relation).alias("relation"),
             from_cents(staged).alias("staged_revenue"),
@@ -46,12 +52,13 @@ def revenue_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
             from_cents(in_mart).alias("mart_revenue"),
         )
 
+    trading, revenue = is_trading_month().eqNullSafe(True), F.col("revenue_sum")
     rows = F.array(
-        explained("mart_monthly_revenue", sum_or_zero("in_no_month")),
-        explained("mart_seller_performance", F.lit(0)),
-        explained("mart_product_performance", sum_or_zero("uncategorised")),
+        explained("mart_monthly_revenue", F.when(~trading, F.col("staged")), F.when(trading, revenue)),
+        explained("mart_seller_performance", F.lit(0), revenue),
+        explained("mart_product_performance", F.col("uncategorised"), F.col("categorised")),
     )
-    return union_all([from_items, *from_marts]).agg(rows.alias("rows")).select(F.inline("rows"))
+    return _revenue_by_month(spark, source).agg(rows.alias("rows")).select(F.inline("rows"))
 
 
 def payment_reconciliation(spark: SparkSession, source: Source) -> DataFrame:

@@ -1,8 +1,12 @@
-"""Every query that only reads, by name, for the command line."""
+"""Every query and job by name, for the command line."""
+
+from collections.abc import Callable
+from typing import NamedTuple
 
 from ordermill.learning import categories, effects, forecast, outcomes, recommendations, segments, topics
 from ordermill.models import intermediate, marts
 from ordermill.models.layers import MODELS
+from ordermill.plans import order_updates, payment_files
 from ordermill.quality import declared, diagnostics, reconciliation, suites
 from ordermill.reports import (
     baskets,
@@ -17,6 +21,18 @@ from ordermill.reports import (
 )
 from ordermill.sources import received_files
 from ordermill.sources.tables import Query
+from ordermill.streaming.live_table import LiveTable
+from ordermill.streaming.orders import daily_orders, late_order_reviews, order_status
+from ordermill.streaming.revenue import category_revenue, payment_analysis
+
+
+class StreamJob(NamedTuple):
+    """A live table's definition, and what it must be given."""
+
+    define: Callable[..., LiveTable]
+    streamed_tables: tuple[str, ...]
+    reads_static_tables: bool = False
+
 
 QUERIES: dict[str, Query] = {
     query.__name__: query
@@ -82,3 +98,23 @@ QUERIES: dict[str, Query] = {
         topics.review_complaint_topics,
     )
 }
+
+CHECK_SUITES: dict[str, Query] = {
+    "declared": declared.dq_report,
+    "raw": suites.dq_ingestion_suite,
+    "marts": suites.dq_mart_suite,
+}
+
+INCREMENTAL_JOBS = {
+    "orders": order_updates.orders_upsert,
+    "monthly_revenue": order_updates.monthly_revenue_incremental,
+    "payment_files": payment_files.load_payment_files,
+}
+
+STREAMS = {
+    "daily_orders": StreamJob(daily_orders, ("raw_orders",)),
+    "order_status": StreamJob(order_status, ("raw_order_updates",)),
+    "late_order_reviews": StreamJob(late_order_reviews, ("raw_orders", "raw_order_reviews")),
+    "category_revenue": StreamJob(category_revenue, ("raw_order_items",), reads_static_tables=True),
+    "payment_analysis": StreamJob(payment_analysis, ("raw_order_payments",)),
+}

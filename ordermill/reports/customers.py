@@ -4,16 +4,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordermill.functions.exact import from_cents, percent, sum_or_zero
-from ordermill.functions.times import month_number, month_start
+from ordermill.functions.times import month_number
 from ordermill.models import facts
+from ordermill.models.facts import PERSON
 from ordermill.models.staging import stg_customers, stg_order_reviews
 from ordermill.operators.components import connected_components
 from ordermill.operators.keys import lookup, union_all
 from ordermill.sources.scratch import materialize
 from ordermill.sources.tables import Source
 
-PERSON = "customer_unique_id"
-
 
 def customer_lifetime_value(spark: SparkSession, source: Source) -> DataFrame:
     """Each person's first and last purchase, orders, revenue, latest state, and days since they last bought."""
@@ -41,13 +40,13 @@ def customer_cohort_retention(spark: SparkSession, source: Source) -> DataFrame:
 
     Both windows see at most one row per calendar month, however many orders a person has.
     """
-    months_since = month_number("month") - month_number("cohort_month")
+    months_since = month_number("order_month") - month_number("cohort_month")
     cohort = Window.partitionBy("cohort_month").orderBy("months_since")
     return (
         facts.person_orders(spark, source)
-        .select(PERSON, month_start("order_purchase_at").alias("month"))
+        .select(PERSON, "order_month")
         .distinct()
-        .withColumn("cohort_month", F.min("month").over(Window.partitionBy(PERSON)))
+        .withColumn("cohort_month", F.min("order_month").over(Window.partitionBy(PERSON)))
         .groupBy("cohort_month", months_since.alias("months_since"))
         .agg(F.count("*").alias("active_customers"))
         .withColumn("cohort_size", F.first("active_customers").over(cohort))

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordermill.functions.exact import from_cents, percent, percent_true, sum_or_zero, to_cents
-from ordermill.functions.times import month_number, month_start, week_start
+from ordermill.functions.times import month_number, week_start
 from ordermill.models import facts
 from ordermill.models.marts import mart_monthly_revenue
 from ordermill.operators.keys import lookup
@@ -89,7 +89,7 @@ def revenue_cube(spark: SparkSession, source: Source) -> DataFrame:
     category = ["category", "any_category"]
     cells = (
         per_order.join(placed, "order_id")
-        .groupBy(month_start("order_purchase_at").alias("order_month"), "customer_state", *category)
+        .groupBy("order_month", "customer_state", *category)
         .agg(F.count("*").alias("orders"), F.sum("items").alias("items"), F.sum("cents").alias("cents"))
     )
     kept = (["order_month", "customer_state"], ["order_month"], ["customer_state"], [])
@@ -135,7 +135,9 @@ def top_products_per_category(spark: SparkSession, source: Source, top: int = 10
         .dropna(subset="price")
         .groupBy("product_id")
         .agg(F.sum("price_cents").alias("cents"), F.count("*").alias("items_sold"))
-        .join(facts.catalogue(spark, source).dropna(subset="category"), "product_id")
+        .join(facts.products(spark, source), "product_id")
+        .transform(facts.with_category, source)
+        .dropna(subset="category")
         .groupingSets([["category", "product_id"], ["category"]], "category", "product_id")
         .agg(F.sum("cents").alias("cents"), F.sum("items_sold").alias("items_sold"))
     )

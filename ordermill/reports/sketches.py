@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.functions.times import month_start, seconds_between
+from ordermill.functions.times import seconds_between
 from ordermill.models import facts
 from ordermill.models.staging import stg_order_items
 from ordermill.sources.scratch import scratch_folder
@@ -22,7 +22,7 @@ def customer_sketches(spark: SparkSession, source: Source) -> DataFrame:
     """Per month and customer state: the number of orders and a HyperLogLog sketch of the persons."""
     return (
         facts.person_orders(spark, source)
-        .groupBy(month_start("order_purchase_at").alias("order_month"), "customer_state")
+        .groupBy("order_month", "customer_state")
         .agg(
             F.count("*").alias("total_orders"),
             F.hll_sketch_agg(F.xxhash64("customer_unique_id"), _REGISTER_BITS).alias("persons"),
@@ -56,11 +56,8 @@ def approx_delivery_percentiles(spark: SparkSession, source: Source) -> DataFram
     seconds = seconds_between("order_purchase_at", "delivered_customer_at")
     timed = facts.orders(spark, source).select("order_id", seconds.alias("seconds")).dropna()
     estimates = F.percentile_approx("seconds", [p / 100 for p in percents], _RANK_ACCURACY)
-    return (
-        facts.shipments(spark, source, timed)
-        .groupBy("seller_id")
-        .agg(F.count("*").alias("order_count"), *(estimates[at].alias(f"p{p}_seconds") for at, p in enumerate(percents)))
-    )
+    columns = (estimates[at].alias(f"p{p}_seconds") for at, p in enumerate(percents))
+    return facts.shipments(spark, source, timed).groupBy("seller_id").agg(F.count("*").alias("order_count"), *columns)
 
 
 def approx_best_selling_products(spark: SparkSession, source: Source, one_in: int = 1000) -> DataFrame:

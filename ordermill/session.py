@@ -13,9 +13,15 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 RECOMMENDED_SETTINGS = {
+    # Split hot join partitions, also where that costs a further shuffle.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join without sorting when every partition of one side has been measured to fit in memory.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # The models share many plan fragments, which are then compiled once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.parquet.compression.codec": "zstd",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -31,6 +37,19 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.getOrCreate()
 
 
+def local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Start a session on this machine, sized for data that one machine can hold."""
+    sizing = {
+        "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        "spark.buffer.pageSize": "2m",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.shuffle.partitions": str(cores),
+        "spark.ui.showConsoleProgress": "false",
+    }
+    return build_session(f"local[{cores}]", {**sizing, **(settings or {})})
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply runtime settings for the length of a ``with`` block."""

@@ -35,6 +35,7 @@ class StoredTable:
 
     With ``keys``, added rows supersede the stored rows of the same keys, so an update costs as much
     as the rows it changes. After ``compact_after`` of them the table is written out in full again.
+    Each file is sorted by ``sort_by``, which lets filters on those columns skip most of it.
     """
 
     def __init__(
@@ -44,6 +45,7 @@ class StoredTable:
         schema: str | None = None,
         keys: Sequence[str] = (),
         partition_by: Sequence[str] = (),
+        sort_by: Sequence[str] = (),
         compact_after: int = 16,
     ):
         self.spark = spark
@@ -51,6 +53,7 @@ class StoredTable:
         self.schema = StructType.fromDDL(schema) if schema else None
         self.keys = list(keys)
         self.partition_by = list(partition_by)
+        self.sort_by = list(sort_by)
         self.compact_after = compact_after
 
     def versions(self) -> list[Version]:
@@ -113,7 +116,10 @@ class StoredTable:
 
     def _write(self, rows: DataFrame, number: int, kind: str, label: str) -> Version:
         path = f"{self.path}/{number:08d}-{kind}-{uuid.uuid4().hex[:8]}-{label}"
-        writer = self._conform(rows).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        rows = self._conform(rows)
+        if self.sort_by:
+            rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(path, partitionBy=self.partition_by or None)
         return Version(number, kind, label, path)
 

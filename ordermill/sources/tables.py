@@ -18,7 +18,10 @@ class MissingRelations(KeyError):
 
     def __init__(self, names: Iterable[str]):
         self.names = list(names)
-        super().__init__(f"Missing relations: {', '.join(self.names)}")
+        super().__init__(self.names)
+
+    def __str__(self) -> str:
+        return f"Missing relations: {', '.join(self.names)}"
 
 
 def table_path(folder: str | PathLike, name: str) -> str:
@@ -42,6 +45,11 @@ def read_table(spark: SparkSession, source: Source, name: str) -> DataFrame:
     return source[name]
 
 
+def holds(source: Source, name: str) -> bool:
+    """Whether the source has the named model ready, so that it need not be derived."""
+    return isinstance(source, Mapping) and name in source
+
+
 def model(build: Query) -> Query:
     """Mark a query as a named relation: a source that already holds it is asked instead.
 
@@ -50,8 +58,6 @@ def model(build: Query) -> Query:
 
     @wraps(build)
     def stored_or_built(spark: SparkSession, source: Source) -> DataFrame:
-        if isinstance(source, Mapping) and build.__name__ in source:
-            return source[build.__name__]
-        return build(spark, source)
+        return source[build.__name__] if holds(source, build.__name__) else build(spark, source)
 
     return stored_or_built

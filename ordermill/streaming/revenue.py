@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.exact import from_cents, sum_or_zero, to_cents
-from ordermill.functions.times import month_start
 from ordermill.models import facts
 from ordermill.models.marts import PAYMENT_PLAN, payment_values
 from ordermill.models.staging import STAGING_RULES
@@ -23,9 +22,9 @@ def category_revenue(raw_items: DataFrame, source: Source, location: str) -> Liv
     micro-batch, where adaptive execution can split a hot product or order.
     """
     spark = raw_items.sparkSession
-    order_month = month_start("order_purchase_at").alias("order_month")
-    months = materialize(facts.orders(spark, source).select("order_id", order_month).dropna())
-    categories = materialize(facts.catalogue(spark, source).select("product_id", "category"))
+    months = materialize(facts.orders(spark, source).select("order_id", "order_month").dropna())
+    catalogue = facts.with_category(facts.products(spark, source), source)
+    categories = materialize(catalogue.select("product_id", "category"))
 
     def merge(totals: DataFrame, items: DataFrame) -> DataFrame:
         arrived = lookup(lookup(items, months, "order_id", "inner"), categories, "product_id").selectExpr(

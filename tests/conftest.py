@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from ordermill.session import build_session, session_settings
+from ordermill.session import local_session, session_settings
 from tests import marketplaces
 
 # Makes small data behave as large data does: nothing is small enough to broadcast or to merge into one task.
@@ -17,15 +17,8 @@ CLUSTER_SETTINGS = {
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = build_session(
-        "local[*]",
-        {
-            "spark.driver.memory": "6g",
-            "spark.sql.shuffle.partitions": "8",
-            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
-            "spark.ui.showConsoleProgress": "false",
-        },
-    )
+    settings = {"spark.driver.memory": "6g", "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog"))}
+    session = local_session(8, settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
