@@ -5,7 +5,9 @@ from pathlib import Path
 
 import pytest
 
+from ordermill.plans.warehouse import NAMESPACES
 from ordermill.session import local_session, session_settings
+from ordermill.sources.scratch import scratch_folder
 from tests import marketplaces
 
 # Makes small data behave as large data does: nothing is small enough to broadcast or to merge into one task.
@@ -17,7 +19,12 @@ CLUSTER_SETTINGS = {
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    settings = {"spark.driver.memory": "6g", "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog"))}
+    settings = {
+        "spark.driver.memory": "6g",
+        # The queries are many and short, so the quick compiler alone gets through them fastest.
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+    }
     session = local_session(8, settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
@@ -30,6 +37,27 @@ def like_a_cluster(spark):
         yield
 
 
+@pytest.fixture
+def forget_catalog(spark):
+    """Takes the warehouse's namespaces out of the session's catalog, which leaves its files alone."""
+
+    def forget() -> None:
+        for namespace in NAMESPACES:
+            if spark.catalog.databaseExists(namespace):
+                unused = scratch_folder(spark, "namespace")
+                spark.sql(f"ALTER NAMESPACE {namespace} SET LOCATION '{unused}'")
+                spark.sql(f"DROP NAMESPACE {namespace} CASCADE")
+
+    return forget
+
+
+@pytest.fixture
+def empty_catalog(forget_catalog):
+    forget_catalog()
+    yield
+    forget_catalog()
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])

@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 
 from ordermill.functions.delivery import ORDER_STATUSES
 from ordermill.sources.schemas import RAW_SCHEMAS, SCHEMAS
+from ordermill.sources.tables import read_table
 
 ARROW_TYPES = {
     "string": pa.string(),
@@ -39,17 +40,28 @@ AWKWARD_TEXTS = (
 )
 
 
+def write_table(path: Path, table: str, rows: list[dict]) -> None:
+    """Write rows of a table as one Parquet file. Columns that a row lacks are null."""
+    schema = SCHEMAS[table]
+    assert all(set(row) <= set(schema) for row in rows)
+    columns = pa.schema({name: ARROW_TYPES[kind] for name, kind in schema.items()})
+    path.parent.mkdir(exist_ok=True)
+    pq.write_table(pa.Table.from_pylist(rows, columns), path)
+
+
 def write(folder: Path, **tables: list[dict]) -> str:
-    """Write all ten tables as Parquet. Columns that a row lacks are null."""
+    """Write all ten tables; those not given are empty."""
     assert set(tables) <= set(SCHEMAS)
-    for table, schema in SCHEMAS.items():
-        rows = tables.get(table, [])
-        assert all(set(row) <= set(schema) for row in rows)
-        columns = pa.schema({name: ARROW_TYPES[kind] for name, kind in schema.items()})
-        pq.write_table(pa.Table.from_pylist(rows, columns), folder / f"{table}.parquet")
+    for table in SCHEMAS:
+        write_table(folder / f"{table}.parquet", table, tables.get(table, []))
     return str(folder)
 
 
+def raw_tables(spark, folder: str) -> dict:
+    """A folder's eight raw tables by name, so that a test can swap some of them."""
+    return {name: read_table(spark, folder, name) for name in RAW_SCHEMAS}
+
+
 def as_csv(header, rows, **dialect) -> str:
     text = io.StringIO()
     csv.writer(text, **dialect).writerows([header, *rows])
