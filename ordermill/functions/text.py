@@ -1,22 +1,14 @@
-"""Text folding. Spark has no Unicode decomposition, so this is the one expression that runs in Python."""
+"""Text folding, for telling when two spellings mean the same."""
 
-import re
-import unicodedata
-
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Spark has no function for Unicode decomposition, but ships the ICU library for its collations.
+_NORMALIZER = "com.ibm.icu.text.Normalizer"
 
-def folded(text: Column | str) -> Column:
-    """The text without accents, case or extra ASCII white space. Apply it to distinct values only."""
-
-    def fold(value: str) -> str:
-        letters = (char for char in unicodedata.normalize("NFD", value) if unicodedata.category(char)[0] != "M")
-        return re.sub(r"\s+", " ", "".join(letters).lower(), flags=re.ASCII).strip(" ")
-
-    @F.pandas_udf("string")
-    def fold_all(values: pd.Series) -> pd.Series:
-        return values.map(fold, na_action="ignore")
 
-    return fold_all(text)
+def folded(text: Column) -> Column:
+    """The text without accents, case or extra ASCII white space."""
+    decomposed = F.when(text.isNotNull(), F.reflect(F.lit(_NORMALIZER), F.lit("decompose"), text, F.lit(False)))
+    letters = F.lower(F.regexp_replace(decomposed, r"\p{M}", ""))
+    return F.trim(F.regexp_replace(letters, r"\s+", " "))

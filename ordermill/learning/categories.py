@@ -24,6 +24,10 @@ MEASURES = (
 STEPS = 100
 # The model has three sums per category and measure, and is sent to every task.
 MAX_CATEGORIES = 100_000
+# A category's mean is drawn towards the overall mean as if that were this many more products.
+PRIOR_PRODUCTS = 0.1
+# Keeps a measure's variance above zero when there are very few products.
+PRIOR_SQUARES = (STEPS / 4) ** 2
 
 
 def product_category_suggestions(spark: SparkSession, source: Source) -> DataFrame:
@@ -49,40 +53,51 @@ def product_category_suggestions(spark: SparkSession, source: Source) -> DataFra
     )
     if len(sums) > MAX_CATEGORIES:
         raise ValueError(f"There are more than {MAX_CATEGORIES} product categories")
-    suggest = _suggester(sums.sort_values("category")) if len(sums) else lambda *_: F.lit(None).cast("string")
-    suggestion = suggest(F.col("product_category_name"), F.struct(*MEASURES))
+    if sums.empty:
+        suggestion = F.lit(None).cast("string")
+    else:
+        suggestion = _suggester(sums.sort_values("category"))("product_category_name", F.struct(*MEASURES))
     return products.select("product_id", "product_category_name", suggestion.alias("suggested_category"))
 
 
 def _suggester(sums: pd.DataFrame) -> Callable[..., Column]:
+    """A function from products' own categories and log measures to their most likely categories.
+
+    The model's arrays have a row per category, a batch's arrays a row per product, and both a column per measure.
+    """
     categories = pd.Index(sums["category"])
     sizes = sums["products"].to_numpy(float)
     counts, totals, squares = (np.array(list(sums[name]), float) for name in ("counts", "totals", "squares"))
 
+    def explained(total: np.ndarray, count: np.ndarray) -> np.ndarray:
+        """The part of a category's squares that its mean accounts for."""
+        return total**2 / np.maximum(count, 1)
+
     @F.pandas_udf("string")
     def suggest(filed_under: pd.Series, measures: pd.DataFrame) -> pd.Series:
         own = categories.get_indexer(filed_under)
-        known = measures.notna().to_numpy()
-        values = measures.fillna(0).to_numpy(float)
-        taught = known & (own >= 0)[:, None]
-        given = values * taught
+        known, values = measures.notna().to_numpy(), measures.fillna(0).to_numpy(float)
 
-        all_counts = counts.sum(0) - taught
-        overall_mean = (totals.sum(0) - given) / np.maximum(all_counts, 1)
-        between = totals**2 / np.maximum(counts, 1)
-        between = between.sum(0) - between[own] + (totals[own] - given) ** 2 / np.maximum(counts[own] - taught, 1)
-        variance = (squares.sum(0) - given**2 - between + (STEPS / 4) ** 2) / (all_counts + 1)
+        # Take each product out of the sums of its own category, and out of those of all categories.
+        counted = known & (own >= 0)[:, None]
+        added = values * counted
+        own_counts, own_totals = counts[own] - counted, totals[own] - added
+        all_counts = counts.sum(0) - counted
+        overall_mean = (totals.sum(0) - added) / np.maximum(all_counts, 1)
+        by_means = explained(totals, counts)
+        by_means = by_means.sum(0) - by_means[own] + explained(own_totals, own_counts)
+        variance = (squares.sum(0) - added**2 - by_means + PRIOR_SQUARES) / (all_counts + 1)
 
         def log_odds(size: np.ndarray, count: np.ndarray, total: np.ndarray) -> np.ndarray:
-            weight = count + 0.1
-            spread = variance * (1 + 1 / weight)
-            misfit = (values - (total + 0.1 * overall_mean) / weight) ** 2 / spread + np.log1p(1 / weight)
+            weight = count + PRIOR_PRODUCTS
+            mean, widening = (total + PRIOR_PRODUCTS * overall_mean) / weight, 1 + 1 / weight
+            misfit = (values - mean) ** 2 / (variance * widening) + np.log(widening)
             return np.where(size > 0, np.log(np.maximum(size, 1)) - (misfit * known).sum(1) / 2, -np.inf).round(6)
 
-        without_itself = log_odds(sizes[own] - 1, counts[own] - taught, totals[own] - given)
+        own_odds = log_odds(sizes[own] - 1, own_counts, own_totals)
         best, choice = np.full(len(own), -np.inf), np.full(len(own), None)
         for at, category in enumerate(categories):
-            odds = np.where(own == at, without_itself, log_odds(sizes[at], counts[at], totals[at]))
+            odds = np.where(own == at, own_odds, log_odds(sizes[at], counts[at], totals[at]))
             choice[odds > best] = category
             best = np.maximum(best, odds)
         return pd.Series(choice)

@@ -4,22 +4,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.models import facts
-from ordermill.models.staging import stg_order_items, stg_products
-from ordermill.operators.keys import lookup, one_row_per
+from ordermill.models.staging import stg_order_items
+from ordermill.operators.keys import lookup
 from ordermill.sources.scratch import materialize, materialize_measured
 from ordermill.sources.tables import Source
 
 # The groups whose track record describes an order. Each explains what those before it left over.
-TRACK_RECORDS = {
-    "destination_record": ["customer_state"],
-    "distance_record": ["same_state"],
-    "route_record": ["seller_state", "customer_state"],
-    "seller_record": ["seller_id"],
-}
+TRACK_RECORDS = {"route_record": ["seller_state", "customer_state"], "seller_record": ["seller_id"]}
 # A group needs this many past orders before its record counts half.
 PRIOR_ORDERS = 10
 
-PURCHASE_FEATURES = (*TRACK_RECORDS, "promised", "units", "parcels", "price", "freight", "weight")
+AMOUNTS = ("price", "freight_value", "product_weight_g")
+PURCHASE_FEATURES = (*TRACK_RECORDS, "promised", "parcels", "units", *AMOUNTS)
 
 
 def log_size(value: Column | str) -> Column:
@@ -34,42 +30,36 @@ def order_features(spark: SparkSession, source: Source, orders: DataFrame, outco
     ``orders`` has one row per order, with its ``customer_state`` and ``estimated_delivery_days``.
     ``outcome`` is what the track records measure, and must be null for orders not to be learned from.
     """
-    weights = one_row_per(stg_products(spark, source), "product_id").select("product_id", "product_weight_g")
-    parcels = (
-        lookup(stg_order_items(spark, source), weights, "product_id")
-        .groupBy("order_id", "seller_id")
-        .agg(F.count("*").alias("units"), *(F.sum(name).alias(name) for name in _AMOUNTS.values()))
-    )
-    parcels = lookup(parcels, facts.sellers(spark, source).select("seller_id", "seller_state"), "seller_id")
     orders, overall = materialize_measured(orders.withColumn("outcome", outcome), mean=F.avg("outcome"))
-    legs = lookup(parcels, orders.select("order_id", "customer_state", "outcome"), "order_id", "inner").withColumns(
-        {
-            "same_state": F.col("seller_state") == F.col("customer_state"),
-            "left_over": F.col("outcome") - F.lit(overall["mean"]),
-        }
-    )
-    legs = materialize(legs)
+    unexplained = (F.col("outcome") - F.lit(overall["mean"])).alias("left_over")
+    destinations = orders.select("order_id", "customer_state", unexplained)
+    parcels = materialize(lookup(_parcels(spark, source), destinations, "order_id", "inner"))
     for name, keys in TRACK_RECORDS.items():
-        legs = _with_track_record(legs, name, keys)
+        parcels = _with_track_record(parcels, name, keys)
 
-    per_order = legs.groupBy("order_id").agg(
+    per_order = parcels.groupBy("order_id").agg(
         *(F.avg(name).alias(name) for name in TRACK_RECORDS),
-        log_size(F.sum("units")).alias("units"),
         log_size(F.count("*")).alias("parcels"),
-        *(log_size(F.sum(column)).alias(name) for name, column in _AMOUNTS.items()),
+        *(log_size(F.sum(name)).alias(name) for name in ("units", *AMOUNTS)),
     )
-    described = orders.join(per_order, "order_id", "left")
-    return described.withColumn("promised", log_size("estimated_delivery_days"))
+    return orders.join(per_order, "order_id", "left").withColumn("promised", log_size("estimated_delivery_days"))
 
 
-_AMOUNTS = {"price": "price", "freight": "freight_value", "weight": "product_weight_g"}
+def _parcels(spark: SparkSession, source: Source) -> DataFrame:
+    """One row per order and seller, with the seller's state, the units and the summed ``AMOUNTS``."""
+    totals = (
+        lookup(stg_order_items(spark, source), facts.products(spark, source), "product_id")
+        .groupBy("order_id", "seller_id")
+        .agg(F.count("*").alias("units"), *(F.sum(name).alias(name) for name in AMOUNTS))
+    )
+    return lookup(totals, facts.sellers(spark, source).select("seller_id", "seller_state"), "seller_id")
 
 
-def _with_track_record(legs: DataFrame, name: str, keys: list[str]) -> DataFrame:
-    """Add the shrunken mean of what is left to explain in each leg's group, leaving the leg's own part out."""
+def _with_track_record(parcels: DataFrame, name: str, keys: list[str]) -> DataFrame:
+    """Add the shrunken mean of what is left to explain in each parcel's group, leaving its own part out."""
     own = F.col("left_over")
-    history = materialize(legs.groupBy(*keys).agg(F.sum(own).alias("past_sum"), F.count(own).alias("past_count")))
+    history = materialize(parcels.groupBy(*keys).agg(F.sum(own).alias("past_sum"), F.count(own).alias("past_count")))
     others = F.col("past_count") - own.isNotNull().cast("int")
     record = F.zeroifnull((F.col("past_sum") - F.zeroifnull(own)) / (others + PRIOR_ORDERS))
-    described = lookup(legs, history, keys).withColumn(name, record).drop("past_sum", "past_count")
+    described = lookup(parcels, history, keys).withColumn(name, record).drop("past_sum", "past_count")
     return described.withColumn("left_over", own - F.col(name))

@@ -39,8 +39,9 @@ def order_volume_forecast(
     weight = F.sum(F.col("orders") * F.pow(2.0, day / SHARE_HALF_LIFE))
     states = daily.where(day < 0).groupBy("customer_state").agg(weight.alias("weight"))
     share = F.try_divide("weight", states.agg(F.sum("weight")).scalar())
+    days_ahead = F.explode(F.sequence(F.lit(0), F.lit(days - 1)))
     return (
-        states.select("customer_state", share.alias("share"), F.explode(F.sequence(F.lit(0), F.lit(days - 1))).alias("day"))
+        states.select("customer_state", share.alias("share"), days_ahead.alias("day"))
         .join(daily, ["customer_state", "day"], "left")
         .withColumn("model", _fit_marketplace(daily, weeks).scalar())
         .select(

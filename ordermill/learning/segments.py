@@ -39,8 +39,8 @@ def customer_segments(spark: SparkSession, source: Source, segments: int = 5, se
     centres, clusters = _use_every_segment(points, [centre.tolist() for centre in centres], segments)
 
     by_revenue = sorted(clusters, key=lambda cluster: (-cluster.revenue, cluster.centre))
-    segment_of = F.create_map(*(F.lit(n) for place, cluster in enumerate(by_revenue, 1) for n in (cluster.centre, place)))
-    return points.select(*_PROFILE, segment_of[_nearest(centres)].alias("segment"))
+    segment = F.array_position(F.lit([cluster.centre for cluster in by_revenue]), _nearest(centres))
+    return points.select(*_PROFILE, segment.cast("int").alias("segment"))
 
 
 def _nearest(centres: Sequence[Point]) -> Column:

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.exact import percent
 from ordermill.models import facts
-from ordermill.models.staging import stg_order_reviews
+from ordermill.models.staging import stg_order_items, stg_order_reviews
 from ordermill.operators.keys import lookup, union_all
-from ordermill.sources.scratch import materialize_measured
+from ordermill.sources.scratch import materialize, materialize_measured
 from ordermill.sources.tables import Source
 
 # A complaint word is at least this many times as common in poor reviews as in the others.
@@ -55,11 +55,9 @@ def review_complaint_topics(
     complaints = reviews.where("poor")
     vocabulary = _complaint_words(reviews, seen["poor"], seen["others"], vocabulary_size, languages)
     groups = group_words(_co_occurrence(complaints, vocabulary), max_topics) if vocabulary else []
-    per_order = _topic_weights(complaints, [[vocabulary[at] for at in group] for group in groups])
+    per_order = materialize(_topic_weights(complaints, [[vocabulary[at] for at in group] for group in groups]))
 
-    scopes = F.stack(F.lit(2), F.lit("category"), "category", F.lit("seller"), "seller_id")
-    involved = facts.categorised_items(spark, source).select("order_id", scopes.alias("scope", "scope_value"))
-    attributed = lookup(involved.dropna().distinct(), per_order, "order_id", "inner")
+    attributed = lookup(_parties_to(per_order, source), per_order, "order_id", "inner")
     whole_scope = F.sum("review_weight").over(Window.partitionBy("scope", "scope_value"))
     return (
         union_all([attributed, per_order.withColumn("scope", F.lit("overall"))])
@@ -69,6 +67,15 @@ def review_complaint_topics(
     )
 
 
+def _parties_to(orders: DataFrame, source: Source) -> DataFrame:
+    """The distinct categories and sellers of the given orders, as ``scope`` and ``scope_value``."""
+    spark = orders.sparkSession
+    sold = lookup(stg_order_items(spark, source), orders, "order_id", "left_semi")
+    described = facts.with_category(lookup(sold, facts.products(spark, source), "product_id"), source)
+    parties = described.withColumnRenamed("seller_id", "seller")
+    return parties.unpivot("order_id", ["category", "seller"], "scope", "scope_value").dropna().distinct()
+
+
 def _complaint_words(reviews: DataFrame, poor: int, others: int, size: int, languages: Sequence[str]) -> list[str]:
     """The most frequent words that mark poor reviews, most frequent first."""
     stop_words = " ".join(word for language in languages for word in StopWordsRemover.loadDefaultStopWords(language))

@@ -6,32 +6,36 @@ over. Every operator here leaves each item's largest baskets unexpanded, or expa
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from ordermill.operators.keys import lookup
+from ordermill.operators.keys import lookup, union_all
 from ordermill.operators.windows import top_per_group
 from ordermill.sources.scratch import materialize, materialize_measured
 
 
 @dataclass(frozen=True)
 class Baskets:
-    """``contents`` has every distinct ``basket`` and ``item``; ``sizes`` has each basket's ``size`` and number."""
+    """A set of ``count`` baskets.
 
+    ``contents`` has every distinct ``basket`` and ``item``. ``members`` has the ``basket_no``, ``size`` and
+    ``item`` of the baskets with more than one item.
+    """
+
+    count: int
     contents: DataFrame
-    sizes: DataFrame
+    members: DataFrame
 
     @classmethod
     def of(cls, rows: DataFrame, basket: str, item: str) -> "Baskets":
         """Gather baskets from rows that may repeat or be incomplete."""
         contents = materialize(rows.select(basket, item).toDF("basket", "item").dropna().distinct())
         sizes = contents.groupBy("basket").agg(F.count("*").alias("size"))
-        return cls(contents, materialize(sizes.withColumn("basket_no", F.monotonically_increasing_id())))
-
-    def shared(self) -> DataFrame:
-        """Rows of ``basket_no``, ``size`` and ``item`` for the baskets with more than one item."""
-        several = self.sizes.where(F.col("size") > 1)
-        return lookup(self.contents, several, "basket", "inner").select("basket_no", "size", "item")
+        seen = Observation()
+        several = sizes.observe(seen, F.count("*").alias("baskets")).where(F.col("size") > 1)
+        several = materialize(several.withColumn("basket_no", F.monotonically_increasing_id()))
+        members = lookup(contents, several, "basket", "inner").select("basket_no", "size", "item")
+        return cls(seen.get["baskets"], contents, materialize(members))
 
 
 def _meet_in_tiles(left: DataFrame, right: DataFrame, tile_rows: int) -> DataFrame:
@@ -58,7 +62,7 @@ def frequent_pairs(baskets: Baskets, min_baskets: int, tile_rows: int = 256) ->
     """
     if min_baskets < 1:
         raise ValueError("min_baskets must be at least 1")
-    members = baskets.shared().withColumn("bulk", F.struct("size", "basket_no"))
+    members = baskets.members.withColumn("bulk", F.struct("size", "basket_no"))
     aside = materialize(top_per_group(members, ["item"], [F.desc("bulk")], min_baskets - 1, "place"))
     cuts = aside.groupBy("item").agg(F.min("bulk").alias("cut"))
     listed = lookup(members, cuts, "item").where(F.isnull("cut") | (F.col("bulk") < F.col("cut")))
@@ -92,21 +96,27 @@ class BasketNetwork:
 
     items: DataFrame
     links: DataFrame
+    mean_weight: float
 
     @classmethod
     def of(cls, baskets: Baskets) -> "BasketNetwork":
         """Number the items so that those with the same largest basket lie next to each other."""
-        members = baskets.shared()
-        items = members.groupBy("item").agg(
-            F.count("*").alias("baskets"),
-            F.sum(F.col("size") - 1).alias("total_weight"),
-            F.max(F.struct("size", "basket_no")).alias("largest"),
+        items = (
+            baskets.members.groupBy("item")
+            .agg(
+                F.count("*").alias("baskets"),
+                F.sum(F.col("size") - 1).alias("total_weight"),
+                F.max(F.struct("size", "basket_no")).alias("largest"),
+            )
+            .sortWithinPartitions("largest")
         )
-        items = materialize(items.sortWithinPartitions("largest").withColumn("item_no", F.monotonically_increasing_id()))
-        links = lookup(members, items, "item", "inner").select(
+        items, seen = materialize_measured(
+            items.withColumn("item_no", F.monotonically_increasing_id()), mean_weight=F.avg("total_weight")
+        )
+        links = lookup(baskets.members, items, "item", "inner").select(
             "basket_no", "size", "item_no", F.col("largest.basket_no").alias("largest_no")
         )
-        return cls(items, materialize(links))
+        return cls(items, materialize(links), seen["mean_weight"] or 1.0)
 
     def neighbour_counts(self, tile_rows: int = 256) -> DataFrame:
         """``items`` with each one's exact number of distinct neighbours, ``neighbour_count``.
@@ -131,41 +141,45 @@ class BasketNetwork:
     def page_rank(self, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
         """Rows of ``item_no`` and ``score``: weighted PageRank with mean 1, each within ``tolerance`` of exact.
 
-        The weights are symmetric, so Chebyshev acceleration applies, which needs about a third of the
-        steps. The loop ends on a bound, not after a fixed count: residuals within ``(1 - damping) * e``
-        times the mean of 1 and ``total_weight`` times the least score per weight, move no score by more
-        than a share ``e`` of itself.
+        The weights are symmetric, so Chebyshev acceleration applies, and scores in proportion to
+        ``total_weight`` are a good first guess. The loop ends on a bound rather than after a fixed count:
+        if no step moves a score by more than ``tolerance`` times its ``allowance``, no score is further
+        than ``tolerance`` from exact. The allowance rests on a lower limit for all scores per weight.
         """
-        state = self.items.select("item_no", "baskets", "total_weight", F.lit(1.0).alias("trial"))
-        state = state.withColumn("earlier", F.col("trial"))
-        boost, least_ratio = 1.0, 0.0
+        weight = F.col("total_weight")
+        guess = 1 - damping + damping * weight / self.mean_weight
+        state = self.items.select("item_no", "baskets", weight, guess.alias("trial"), guess.alias("earlier"))
+        boost, ratio_limit = 1.0, 0.0
         while True:
-            allowance = (1 - damping) * (1 + least_ratio * F.col("total_weight")) / 2
-            state, progress = materialize_measured(
+            allowance = (1 - damping) * (1 + ratio_limit * weight) / 2
+            state, seen = materialize_measured(
                 self._rank_step(state, damping, boost),
                 error=F.max(F.abs(F.col("score") - F.col("earlier")) / allowance),
-                least_ratio=F.min(F.col("score") / F.col("total_weight")),
+                least_ratio=F.min(F.col("score") / weight) * (1 - tolerance),
             )
-            if progress["error"] is None:
-                return state.select("item_no", "score")
-            if progress["error"] <= tolerance and least_ratio <= (1 - tolerance) * progress["least_ratio"]:
+            if seen["error"] is None or (seen["error"] <= tolerance and ratio_limit <= seen["least_ratio"]):
                 return state.select("item_no", "score")
-            least_ratio = max(0.0, 0.9 * (1 - tolerance) * progress["least_ratio"])
+            ratio_limit = max(0.0, 0.9 * seen["least_ratio"])
             boost = 1 / (1 - damping**2 * (0.5 if boost == 1.0 else boost / 4))
 
     def _rank_step(self, state: DataFrame, damping: float, boost: float) -> DataFrame:
         """Pass the trial scores from items to baskets and back, less what each item sent itself."""
         share = F.col("trial") / F.col("total_weight")
         links = self.links.select("basket_no", "item_no")
-        sent = lookup(links, state.select("item_no", share.alias("share")), "item_no", "inner")
+        sent = links.join(state.select("item_no", share.alias("share")), "item_no")
         pooled = sent.groupBy("basket_no").agg(F.sum("share").alias("pooled"))
-        received = lookup(links, pooled, "basket_no", "inner").groupBy("item_no").agg(F.sum("pooled").alias("received"))
+        own = (F.max(name).alias(name) for name in ("baskets", "total_weight", "trial", "earlier"))
         score = 1 - damping + damping * (F.col("received") - F.col("baskets") * share)
-        return state.join(received, "item_no").select(
-            "item_no",
-            "baskets",
-            "total_weight",
-            score.alias("score"),
-            (F.col("earlier") + boost * (score - F.col("earlier"))).alias("trial"),
-            F.col("trial").alias("earlier"),
+        return (
+            union_all([lookup(links, pooled, "basket_no", "inner"), state])
+            .groupBy("item_no")
+            .agg(F.sum("pooled").alias("received"), *own)
+            .select(
+                "item_no",
+                "baskets",
+                "total_weight",
+                score.alias("score"),
+                (F.col("earlier") + boost * (score - F.col("earlier"))).alias("trial"),
+                F.col("trial").alias("earlier"),
+            )
         )

@@ -89,11 +89,3 @@ def top_per_group(frame: DataFrame, keys: Sequence[str], order: Sequence[Column
     """
     numbered = frame.withColumn(rank, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
     return numbered.where(F.col(rank) <= k)
-
-
-def percentile_from_histogram(value: str, reached: str, total: str, percent: int) -> Column:
-    """Aggregate: the smallest value that at least ``percent`` of a group's values don't exceed.
-
-    Takes one row per distinct value, with the running count ``reached`` and the group's ``total``.
-    """
-    return F.min(F.when(F.col(reached) * 100 >= F.col(total) * percent, F.col(value)))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.operators.keys import union_all
-from ordermill.sources.received_files import files_for, judge_payment_records
+from ordermill.sources.received_files import files_for, vet_payment_records
 from ordermill.sources.schemas import RAW_SCHEMAS, ddl
 from ordermill.sources.scratch import scratch_folder
 from ordermill.sources.stored_table import StoredTable
@@ -29,7 +29,7 @@ class PaymentIntake:
         """Load payment files, passing over those whose ``file_id`` has been loaded before."""
         new_files = received.join(self._table.read().select("file_id").distinct(), "file_id", "left_anti")
         destination = F.when(F.col("outcome") == "loaded", "payments").otherwise("quarantine")
-        self._table.add(judge_payment_records(new_files).withColumn("destination", destination))
+        self._table.add(vet_payment_records(new_files).withColumn("destination", destination))
 
     def payments(self) -> DataFrame:
         """The loaded payments, with the file and record they came from."""

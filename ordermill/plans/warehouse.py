@@ -72,7 +72,7 @@ class Warehouse(Mapping[str, DataFrame]):
         version = table.latest()
         if version is None or label not in (None, version.label):
             return False
-        self.publish_table(name, version.path, table.read_version(version).schema)
+        self.publish_table(name, version.path, table.read_versions(version).schema)
         return True
 
     def publish_table(self, name: str, path: str, schema: StructType) -> None:

@@ -2,10 +2,13 @@
 
 from itertools import combinations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermill.functions.delivery import DELIVERED_STATUS, ORDER_STATUSES
+from ordermill.functions.exact import from_cents
 from ordermill.functions.times import seconds_between
+from ordermill.models import facts
 from ordermill.models.layers import MODELS
 from ordermill.models.staging import stg_order_reviews, stg_orders
 from ordermill.operators.keys import lookup, union_all
@@ -23,6 +26,9 @@ FOREIGN_KEYS = (
     ("stg_products", "product_category_name", "stg_product_categories"),
 )
 
+# The column that numbers a relation's rows within their order.
+POSITIONS = {"stg_order_items": "order_item_id", "stg_order_payments": "payment_sequential"}
+
 MILESTONES = ("order_purchase_at", "order_approved_at", "delivered_carrier_at", "delivered_customer_at")
 
 
@@ -60,6 +66,66 @@ def dq_repeated_review_ids(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def dq_repeated_positions(spark: SparkSession, source: Source) -> DataFrame:
+    """Find item and payment positions that an order uses more than once, as plain copies or in conflict.
+
+    No declared check covers these keys, and every such row adds to the marts' revenue or payment value.
+    """
+
+    def repeated(relation: str, position: str) -> DataFrame:
+        rows = MODELS[relation](spark, source).dropna(subset=position).withColumnRenamed(position, "position")
+        return (
+            rows.groupBy("order_id", "position")
+            .agg(F.count("*").alias("row_count"), F.count_distinct(F.struct(*rows.columns)).alias("content_count"))
+            .where(F.col("row_count") > 1)
+            .select(F.lit(relation).alias("relation"), "*")
+        )
+
+    kind = F.when(F.col("content_count") > 1, "conflicting").otherwise("copy")
+    return union_all(repeated(*pair) for pair in POSITIONS.items()).withColumn("kind", kind)
+
+
+def dq_price_outliers(spark: SparkSession, source: Source, factor: int = 10) -> DataFrame:
+    """Find units sold for at least ``factor`` times their product's usual price, such as amounts sent in cents.
+
+    The usual price is the mean over the product's other units that have a positive price.
+    """
+    priced = facts.items(spark, source).where(F.isnotnull("product_id") & (F.col("price") > 0))
+    sales = priced.groupBy("product_id").agg(
+        F.sum("price_cents").alias("all_cents"),
+        F.max("price_cents").alias("top_cents"),
+        (F.count("*") - 1).alias("other_units"),
+    )
+
+    def usual_beside(cents: str) -> Column:
+        return F.try_divide(F.col("all_cents") - F.col(cents), "other_units")
+
+    def stands_out(cents: str) -> Column:
+        return F.col(cents) / factor >= usual_beside(cents)
+
+    affected = sales.where(stands_out("top_cents"))
+    outliers = lookup(priced, affected, "product_id", "inner").where(stands_out("price_cents"))
+    usual_price = from_cents(usual_beside("price_cents")).alias("usual_price")
+    return outliers.select("order_id", "order_item_id", "product_id", "seller_id", "price", "other_units", usual_price)
+
+
+def dq_status_conflicts(spark: SparkSession, source: Source) -> DataFrame:
+    """Find orders whose status and delivery times disagree, and say how.
+
+    They are why the status chart shows Unknown, and why its counts don't give the marts' on-time rate.
+    """
+    status, arrived = F.col("order_status"), F.isnotnull("delivered_customer_at")
+    conflict = (
+        F.when(status.isNull(), "no_status")
+        .when(~status.isin(*ORDER_STATUSES), "unlisted_status")
+        .when(status != DELIVERED_STATUS, F.when(arrived, "arrived_but_not_delivered"))
+        .when(~arrived, "no_delivery_time")
+        .when(F.isnull("estimated_delivery_at"), "no_estimate")
+    )
+    compared = stg_orders(spark, source).select("order_id", status, conflict.alias("conflict"))
+    return compared.dropna(subset="conflict").distinct()
+
+
 def dq_order_timeline(spark: SparkSession, source: Source) -> DataFrame:
     """Find each pair of an order's milestones that runs backwards and would distort the delivery measures."""
     gaps = (

@@ -50,6 +50,9 @@ QUERIES: dict[str, Query] = {
         suites.dq_mart_suite,
         diagnostics.dq_orphan_keys,
         diagnostics.dq_repeated_review_ids,
+        diagnostics.dq_repeated_positions,
+        diagnostics.dq_price_outliers,
+        diagnostics.dq_status_conflicts,
         diagnostics.dq_order_timeline,
         diagnostics.profile_raw_columns,
         reconciliation.revenue_reconciliation,

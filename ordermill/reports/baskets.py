@@ -24,8 +24,8 @@ def products_bought_together(spark: SparkSession, source: Source, min_orders: in
     orders = baskets.contents.groupBy("item").count().where(F.col("count") >= min_orders)
     for side in "ab":
         pairs = lookup(pairs, orders.toDF(f"product_{side}", f"orders_{side}"), f"product_{side}", "inner")
-    all_baskets = baskets.sizes.agg(F.count("*")).scalar()
-    lift = F.col("pair_orders").cast("double") * all_baskets / (F.col("orders_a").cast("double") * F.col("orders_b"))
+    by_chance = F.col("orders_a").cast("double") * F.col("orders_b")
+    lift = F.col("pair_orders") * float(baskets.count) / by_chance
     return pairs.select("product_a", "product_b", "pair_orders", "orders_a", "orders_b", lift.alias("lift"))
 
 

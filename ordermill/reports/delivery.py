@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.delivery import CANCELLED_STATUSES, LATE, delivery_status
 from ordermill.functions.exact import from_cents, percent, percent_true, sum_or_zero, to_cents
-from ordermill.functions.times import month_start, seconds_between
+from ordermill.functions.times import seconds_between
 from ordermill.models import facts
 from ordermill.models.staging import stg_orders
 from ordermill.operators.keys import lookup
-from ordermill.operators.windows import SplitWindow, percentile_from_histogram
+from ordermill.operators.percentiles import exact_distribution, percentile_from_histogram
 from ordermill.sources.tables import Source
 
 FULFILMENT_STAGES = {
@@ -51,7 +51,7 @@ def delivery_by_route(spark: SparkSession, source: Source) -> DataFrame:
             F.count("actual_delivery_days").alias("timed"),
             F.sum("freight").alias("freight"),
             F.count_if("is_on_time").alias("on_time"),
-            F.count("is_on_time").alias("judged"),
+            F.count("is_on_time").alias("with_promise"),
         )
         .withColumn("reached", F.sum("timed").over(Window.partitionBy(*route).orderBy("days")))
         .withColumn("all_timed", F.sum("timed").over(Window.partitionBy(*route)))
@@ -61,7 +61,7 @@ def delivery_by_route(spark: SparkSession, source: Source) -> DataFrame:
         from_cents(sum_or_zero("freight")).alias("total_freight"),
         F.try_divide(F.sum(F.col("days") * F.col("timed")), F.sum("timed")).alias("avg_delivery_days"),
         percentile_from_histogram("days", "reached", "all_timed", 90).alias("p90_delivery_days"),
-        percent(F.sum("on_time"), F.sum("judged")).alias("on_time_pct"),
+        percent(F.sum("on_time"), F.sum("with_promise")).alias("on_time_pct"),
     )
 
 
@@ -71,21 +71,11 @@ def fulfilment_stage_durations(spark: SparkSession, source: Source) -> DataFrame
         F.struct(F.lit(stage).alias("stage"), seconds_between(*ends).alias("seconds"))
         for stage, ends in FULFILMENT_STAGES.items()
     )
-    histogram = (
-        facts.orders(spark, source)
-        .dropna(subset="order_purchase_at")
-        .select(month_start("order_purchase_at").alias("order_month"), F.inline(F.array(*stages)))
-        .where(F.col("seconds") >= 0)
-        .groupBy("order_month", "stage", "seconds")
-        .count()
-    )
-    window = SplitWindow(["order_month", "stage"], ["seconds"])
-    count = F.col("count")
-    counted = window.scan(window.split(histogram), running={"reached": count}, total={"durations": count})
-    return counted.groupBy("order_month", "stage").agg(
-        F.sum(count).alias("order_count"),
-        (F.sum(F.col("seconds").cast("double") * count) / F.sum(count)).alias("avg_seconds"),
-        *(percentile_from_histogram("seconds", "reached", "durations", p).alias(f"p{p}_seconds") for p in (50, 90, 99)),
+    dated = facts.orders(spark, source).dropna(subset="order_month")
+    durations = dated.select("order_month", F.inline(F.array(*stages))).where(F.col("seconds") >= 0)
+    percents = (50, 90, 99)
+    return exact_distribution(durations, ["order_month", "stage"], "seconds", percents).withColumnsRenamed(
+        {"count": "order_count", "mean": "avg_seconds", **{f"p{p}": f"p{p}_seconds" for p in percents}}
     )
 
 

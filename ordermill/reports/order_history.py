@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.models.staging import stage_order_versions, stg_orders
+from ordermill.models import facts
+from ordermill.models.staging import stage_order_versions
 from ordermill.operators.keys import union_all
 from ordermill.operators.windows import SplitWindow
 from ordermill.sources.tables import Source, read_table
@@ -15,7 +16,7 @@ def order_status_history(spark: SparkSession, source: Source) -> DataFrame:
     The exported row is the first version and has no time. Orders that were never updated skip the
     sorting, and an order with very many versions is spread over many tasks.
     """
-    exported = stg_orders(spark, source).select("order_id", "order_status").distinct()
+    exported = facts.orders(spark, source).select("order_id", "order_status")
     updates = stage_order_versions(read_table(spark, source, "raw_order_updates"))
     updates = updates.select("order_id", "order_status", "exported_at", "update_id")
     updated = updates.select("order_id").distinct()

@@ -23,7 +23,7 @@ def city_name_cleanup(spark: SparkSession, source: Source) -> DataFrame:
         [addresses(stg_customers(spark, source), "customer"), addresses(stg_sellers(spark, source), "seller")]
     )
     counted = pooled.dropna().groupBy("state", "city").agg(F.count("*").alias("row_count"))
-    place = {"folded_state": folded("state"), "folded_city": folded("city")}
+    place = {"folded_state": folded(F.col("state")), "folded_city": folded(F.col("city"))}
     spellings = materialize(counted.withColumns(place))
     favourites = spellings.groupBy(*place).agg(F.min(F.struct(-F.col("row_count"), "state", "city")).alias("best"))
     return lookup(spellings, favourites, list(place), "inner").select(

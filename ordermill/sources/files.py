@@ -2,33 +2,29 @@
 
 import re
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
-def _open(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds ``path``, and the path in its terms."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    file_system, location = _open(spark, path)
+    file_system, location = hadoop_path(spark, path)
     return file_system.exists(location)
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of ``path``, with its scheme."""
-    file_system, location = _open(spark, path)
+    file_system, location = hadoop_path(spark, path)
     return file_system.makeQualified(location).toString()
 
 
 def finished_folders(spark: SparkSession, parent: str) -> list[str]:
     """Names of the folders in ``parent`` that a Spark write has marked as complete."""
-    file_system, pattern = _open(spark, re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", parent) + "/*/_SUCCESS")
+    file_system, pattern = hadoop_path(spark, re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", parent) + "/*/_SUCCESS")
     return sorted(marker.getPath().getParent().getName() for marker in file_system.globStatus(pattern) or [])
-
-
-def remove(spark: SparkSession, path: str) -> None:
-    """Delete a folder. Only scratch space, which this process made itself, is ever passed here."""
-    file_system, location = _open(spark, path)
-    file_system.delete(location, True)

@@ -60,7 +60,7 @@ def _typed(schema: Schema) -> dict[str, Column]:
 
 
 def check_export_files(spark: SparkSession, source: Source) -> DataFrame:
-    """Judge each file's target and header against the raw schemas, before anything is loaded."""
+    """Compare each file's target and header with the raw schemas, before anything is loaded."""
     columns_by_table = F.map_from_arrays(
         F.lit(list(RAW_SCHEMAS)), F.array(*(F.lit(list(schema)) for schema in RAW_SCHEMAS.values()))
     )
@@ -102,7 +102,7 @@ def scan_review_files(spark: SparkSession, source: Source) -> DataFrame:
     return records.where("fits_header").withColumns(_typed(schema)).select("file_id", "record_no", *schema)
 
 
-def judge_payment_records(received: DataFrame) -> DataFrame:
+def vet_payment_records(received: DataFrame) -> DataFrame:
     """Every record of the given payment files with its ``outcome``: loaded, or the reason why not.
 
     A loaded record has the typed payment columns; a rejected one has its text as ``content``.
@@ -117,9 +117,9 @@ def judge_payment_records(received: DataFrame) -> DataFrame:
         .when(unreadable, "bad_number")
         .otherwise("loaded")
     )
-    judged = _named_records(received, schema).withColumn("typed", typed).withColumn("outcome", outcome)
+    vetted = _named_records(received, schema).withColumn("typed", typed).withColumn("outcome", outcome)
     loaded = F.col("outcome") == "loaded"
-    return judged.select(
+    return vetted.select(
         "file_id",
         "record_no",
         "outcome",

@@ -47,5 +47,6 @@ def materialize_measured(frame: DataFrame, **measures: Column) -> tuple[DataFram
 
 
 def release_scratch(spark: SparkSession) -> None:
-    """Remove this process's scratch space. Frames that still read from it become unusable."""
-    files.remove(spark, scratch_root(spark))
+    """Remove the folder that this process made for itself. Frames that still read from it become unusable."""
+    file_system, own_folder = files.hadoop_path(spark, scratch_root(spark))
+    file_system.delete(own_folder, True)

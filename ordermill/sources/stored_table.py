@@ -88,18 +88,19 @@ class StoredTable:
                 raise MissingRelations([self.path])
             return self._conform(self.spark.range(0).select().limit(0))
         if not self.keys or len(current) == 1:
-            return union_all(map(self.read_version, current))
+            return self.read_versions(*current)
         base, *later = current
-        changes = union_all(self.read_version(each).withColumn("_number", F.lit(each.number)) for each in later)
-        kept = join_groups(self.read_version(base), changes.select(*self.keys), self.keys, "left_anti")
+        changes = union_all(self.read_versions(each).withColumn("_number", F.lit(each.number)) for each in later)
+        kept = join_groups(self.read_versions(base), changes.select(*self.keys), self.keys, "left_anti")
         if len(later) > 1:
             changes = top_per_group(changes, self.keys, [F.desc("_number")], 1, "_age")
         return kept.unionByName(changes.drop("_number", "_age"))
 
-    def read_version(self, version: Version) -> DataFrame:
-        """The rows of one write."""
+    def read_versions(self, *versions: Version) -> DataFrame:
+        """The rows of the given writes, in one scan."""
         reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
-        return reader.parquet(version.path)
+        # Each version is a root of its own, which partition discovery would otherwise refuse.
+        return reader.option("ignoreInvalidPartitionPaths", "true").parquet(*(version.path for version in versions))
 
     def superseded(self) -> list[Version]:
         """The writes before the last full one, which a retention job may delete."""

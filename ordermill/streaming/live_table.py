@@ -20,9 +20,9 @@ STATE_SETTINGS = {
 
 
 def read_arrivals(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000) -> DataFrame:
-    """The Parquet files that land in ``folder``, as a stream with the schema of ``table``."""
+    """The Parquet files that land in ``folder`` or below it, as a stream with the schema of ``table``."""
     reader = spark.readStream.schema(ddl(SCHEMAS[table])).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(str(folder))
+    return reader.parquet(str(folder), recursiveFileLookup=True)
 
 
 @dataclass(frozen=True)

@@ -179,7 +179,8 @@ def unruly_tables(seed: int, orders: int = 150) -> dict[str, list[dict]]:
 
     def review_fields() -> tuple:
         words = pick("parcel never came", "broken box", *AWKWARD_TEXTS)
-        return key("r", orders), key("o", orders), pick(0, 1, 1, 2, 4, 5, 6), pick("late"), words, time_text(), time_text()
+        ids = key("r", orders), key("o", orders)
+        return *ids, pick(0, 1, 1, 2, 4, 5, 6), pick("late"), words, time_text(), time_text()
 
     def payment_fields() -> tuple:
         return key("o", orders), pick(1, 2), pick("credit_card", "boleto", "Voucher "), pick(0, 1, 2), money()
@@ -195,7 +196,9 @@ def unruly_tables(seed: int, orders: int = 150) -> dict[str, list[dict]]:
         header = chance.choice((names, names, names[::-1], names[1:], [*names, "channel"]))
         spoilt = ("1x", " 2", "2147483648", "-007", "+1", "1.", "1e3", "2024-02-30", "3\n")
         records = [dict(zip(names, fields())) for _ in range(chance.randrange(8))]
-        rows = [[chance.choice(spoilt) if chance.random() < 0.1 else row.get(name) for name in header] for row in records]
+        rows = [
+            [chance.choice(spoilt) if chance.random() < 0.1 else row.get(name) for name in header] for row in records
+        ]
         rows = [chance.choice((row, row, row, row, row[1:], [*row, "more"], [])) for row in rows]
         ending = chance.choice(("\n", "\r\n"))
         text = as_csv(header, rows, lineterminator=ending, quoting=chance.choice((csv.QUOTE_MINIMAL, csv.QUOTE_ALL)))

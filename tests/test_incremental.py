@@ -57,7 +57,7 @@ def test_only_affected_months_are_rewritten_also_after_a_stop(spark, marketplace
 
     mart = store.read().select("order_month", "total_revenue", "avg_review_score")
     assert set(rows_of(mart)) == {(JANUARY, 1.0, None), (MARCH, 2.0, None), (APRIL, 4.0, 3.0)}
-    rewritten = store.months.read_version(store.months.latest())
+    rewritten = store.months.read_versions(store.months.latest())
     assert {row.order_month for row in rewritten.collect()} == {FEBRUARY, MARCH, APRIL}
 
 

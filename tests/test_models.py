@@ -25,7 +25,8 @@ def test_staging_drops_only_rows_without_their_ids(spark, marketplace):
 
 
 def test_a_bare_date_is_midnight(spark, marketplace):
-    assert staging.stg_orders(spark, marketplace(raw_orders=[order("a", "2024-03-01")])).first().order_purchase_at == MARCH
+    folder = marketplace(raw_orders=[order("a", "2024-03-01")])
+    assert staging.stg_orders(spark, folder).first().order_purchase_at == MARCH
 
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
@@ -47,8 +48,9 @@ def test_days_follow_the_calendar_and_punctuality_the_clock(spark, marketplace):
         ]
     )
     enriched = intermediate.int_orders_enriched(spark, folder)
+    measures = ("actual_delivery_days", "estimated_delivery_days", "is_on_time", "days_late")
     assert_same_rows(
-        rows_of(enriched.select("order_id", "actual_delivery_days", "estimated_delivery_days", "is_on_time", "days_late")),
+        rows_of(enriched.select("order_id", *measures)),
         [
             ("overnight", 1, 9, True, -8),
             ("hours late", 9, 9, False, 0),
@@ -71,7 +73,8 @@ def test_delivery_labels(spark, marketplace):
     ]
     orders = [order(str(n), "2024-03-01", day, "2024-03-10", status) for n, (status, day, _) in enumerate(cases)]
     mart = marts.mart_order_performance(spark, marketplace(raw_orders=orders))
-    assert dict(rows_of(mart.select("order_id", "delivery_status"))) == {str(n): case[2] for n, case in enumerate(cases)}
+    labels = dict(rows_of(mart.select("order_id", "delivery_status")))
+    assert labels == {str(n): label for n, (*_, label) in enumerate(cases)}
 
 
 def test_items_keep_untranslated_categories_and_repeat_payment_totals(spark, marketplace):
@@ -81,8 +84,9 @@ def test_items_keep_untranslated_categories_and_repeat_payment_totals(spark, mar
         raw_product_category_translation=[translation("brinquedos", "toys"), translation("livros", None)],
         raw_order_payments=[payment("a", 0.1), payment("a", 0.2, installments=6), payment("a", None, "voucher")],
     )
-    columns = ("product_id", "product_category_english", "total_payment_value", "max_installments", "payment_types_count")
-    assert set(rows_of(intermediate.int_order_financials(spark, folder).select(*columns))) == {
+    sold = intermediate.int_order_financials(spark, folder)
+    totals = ("total_payment_value", "max_installments", "payment_types_count")
+    assert set(rows_of(sold.select("product_id", "product_category_english", *totals))) == {
         ("toy", "toys", 0.3, 6, 2),
         ("book", "livros", 0.3, 6, 2),
         ("unfiled", None, 0.3, 6, 2),

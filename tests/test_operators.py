@@ -7,6 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ordermill.operators.keys import join_groups, latest_per, lookup, one_row_per
+from ordermill.operators.percentiles import exact_distribution
 from ordermill.operators.windows import BLOCK, SplitWindow
 from ordermill.session import session_settings
 from tests.comparing import assert_same_rows, rows_of
@@ -38,6 +39,15 @@ def test_a_split_window_equals_an_ordinary_one(spark, like_a_cluster, readings,
     assert max(size for _, size in rows_of(blocks.groupBy(BLOCK).count())) < 150
 
 
+@pytest.mark.parametrize("bucket_width", [1, 64, 100_000])
+def test_percentiles_from_buckets_equal_those_from_sorting(spark, like_a_cluster, readings, bucket_width):
+    percents = (1, 50, 90, 100)
+    values = readings.select("key", F.expr("nullif(amount, 5) * position AS value"))
+    from_sorting = (F.expr(f"percentile_disc({p / 100}) WITHIN GROUP (ORDER BY value)").cast("int") for p in percents)
+    expected = values.dropna(subset="value").groupBy("key").agg(F.count("*"), F.avg("value"), *from_sorting)
+    assert_same_rows(rows_of(exact_distribution(values, ["key"], "value", percents, bucket_width)), rows_of(expected))
+
+
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi"])
 def test_a_lookup_equals_a_join(spark, like_a_cluster, readings, how):
     table = spark.createDataFrame([("hot", 1), ("a", 2), ("a", 3), (None, 4)], "key string, found int")
@@ -65,7 +75,8 @@ def test_a_lookup_splits_a_hot_key_where_a_join_does_not(spark, like_a_cluster,
 
 
 def test_the_latest_row_wins_whole_with_its_nulls(spark):
-    versions = spark.createDataFrame([("a", 1, 9, "old"), ("a", 2, 1, "tied"), ("a", 2, 2, None)], "key string, day int, id int, note string")
+    rows = [("a", 1, 9, "old"), ("a", 2, 1, "tied"), ("a", 2, 2, None)]
+    versions = spark.createDataFrame(rows, "key string, day int, id int, note string")
     assert rows_of(latest_per(versions, "key", ["day", "id"])) == [("a", 2, 2, None)]
 
 

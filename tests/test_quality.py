@@ -4,10 +4,11 @@ import pytest
 
 from ordermill.models.marts import mart_seller_performance
 from ordermill.quality.declared import Check, all_passed, declare, failing_values, run_checks
+from ordermill.quality.diagnostics import dq_price_outliers, dq_repeated_positions, dq_status_conflicts
 from ordermill.quality.reconciliation import revenue_reconciliation
 from ordermill.quality.suites import Floor, dq_ingestion_suite, dq_mart_suite
 from tests.comparing import rows_of
-from tests.marketplaces import clean_tables, raw_tables
+from tests.marketplaces import clean_tables, item, order, payment, raw_tables
 
 
 @pytest.fixture
@@ -50,13 +51,13 @@ def test_a_missing_table_is_named_and_fails_only_its_own_checks(spark, clean, ca
     assert "raw_order_items" in caplog.text
 
 
-def test_the_mart_suite_judges_marts_as_they_are_stored(spark):
+def test_the_mart_suite_checks_marts_as_they_are_stored(spark):
     # These marts are made up, with faults that a build would never produce.
     stored = {
         "mart_order_performance": "VALUES ('Late'), ('Lost'), (NULL) AS t(delivery_status)",
         "mart_seller_performance": "VALUES (1D), (0D), (-1D), (NULL) AS t(total_revenue)",
         "mart_product_performance": "VALUES ('toys'), ('toys'), (NULL) AS t(category)",
-        "mart_monthly_revenue": "VALUES (DATE '2024-03-01', 1D), (DATE '2024-03-01', 0D) AS t(order_month, total_revenue)",
+        "mart_monthly_revenue": "VALUES (DATE '2024-03', 1D), (DATE '2024-03', 0D) AS t(order_month, total_revenue)",
         "mart_payment_analysis": "VALUES ('boleto'), ('boleto'), ('Voucher') AS t(payment_type)",
     }
     report = dq_mart_suite(spark, {name: spark.sql(rows) for name, rows in stored.items()}, floors={})
@@ -71,6 +72,37 @@ def test_the_mart_suite_judges_marts_as_they_are_stored(spark):
     }
 
 
+def test_a_reused_position_is_a_copy_or_a_conflict(spark, marketplace):
+    folder = marketplace(
+        raw_order_items=[item("a"), item("a"), item("a", 11.0), item("a", order_item_id=2), item("b")],
+        raw_order_payments=[payment("a", None), payment("a", None)],
+    )
+    assert set(rows_of(dq_repeated_positions(spark, folder))) == {
+        ("stg_order_items", "a", 1, 3, 2, "conflicting"),
+        ("stg_order_payments", "a", 1, 2, 1, "copy"),
+    }
+
+
+def test_a_price_in_cents_stands_out_from_the_products_other_units(spark, marketplace):
+    sold = [item("a", 19.0), item("b", 21.0), item("c", 1990.0), item("gift", 0.0), item("d", 9999.0, "sold once")]
+    assert rows_of(dq_price_outliers(spark, marketplace(raw_order_items=sold))) == [
+        ("c", 1, "p1", "s1", 1990.0, 2, 20.0)
+    ]
+
+
+def test_statuses_are_compared_with_delivery_times(spark, marketplace):
+    day = "2024-03-05"
+    conflicting = [
+        order("no_status", status=None),
+        order("unlisted_status", delivered=day, promised=day, status="Delivered"),
+        order("arrived_but_not_delivered", delivered=day, status="canceled"),
+        order("no_delivery_time", promised=day),
+        order("no_estimate", delivered=day),
+    ]
+    found = dq_status_conflicts(spark, marketplace(raw_orders=conflicting * 2 + clean_tables()["raw_orders"])).collect()
+    assert len(found) == len(conflicting) and all(row.conflict == row.order_id for row in found)
+
+
 def test_reconciliation_shows_revenue_that_a_stored_mart_has_lost(spark, clean):
     without_a_seller = mart_seller_performance(spark, clean).where("seller_id <> 's2'")
     explained = revenue_reconciliation(spark, clean | {"mart_seller_performance": without_a_seller})

@@ -54,7 +54,8 @@ def test_a_clean_export_gets_a_summary_and_a_faulty_one_withdraws_it(spark, expo
 
     refresh = run_refresh(spark, export(clean_tables() | {"raw_orders": [order("a", status="lost")]}), location)
     assert not refresh.passed and refresh.summary().isEmpty()
-    assert rows_of(refresh.checks().where("NOT passed")) == [("stg_orders", "order_status", "accepted_values", 1, False)]
+    failed = refresh.checks().where("NOT passed")
+    assert rows_of(failed) == [("stg_orders", "order_status", "accepted_values", 1, False)]
     assert rows_of(spark.sql("SELECT total_orders, total_revenue FROM marts.mart_monthly_revenue")) == [(1, 15.5)]
 
 
@@ -132,4 +133,5 @@ def test_rebuilding_one_mart_reads_no_stale_mart(spark, marketplace, location):
     warehouse = Warehouse(spark, location)
     stored_marts.rebuild_order_performance(spark, marketplace(), location)
     adopt_raw_layer(warehouse, marketplace(**clean_tables()))
-    assert [row.total_revenue for row in stored_marts.rebuild_monthly_revenue(spark, warehouse).collect()] == [35.5, 7.25]
+    months = stored_marts.rebuild_monthly_revenue(spark, warehouse)
+    assert [row.total_revenue for row in months.collect()] == [35.5, 7.25]

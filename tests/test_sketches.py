@@ -40,7 +40,8 @@ def test_stored_sketches_answer_a_new_mix_of_states(spark, medium, tmp_path):
 def test_delivery_percentiles_have_the_right_rank(spark, request, like_a_cluster, tables):
     folder = request.getfixturevalue(tables)
     seconds = "date_diff('second', order_purchase_at, delivered_customer_at)"
-    exact = dict(ask(folder, f"SELECT seller_id, list({seconds}) FROM seller_shipments WHERE {seconds} NOTNULL GROUP BY 1"))
+    per_seller = f"SELECT seller_id, list({seconds}) FROM seller_shipments WHERE {seconds} NOTNULL GROUP BY 1"
+    exact = dict(ask(folder, per_seller))
     rows = rows_of(sketches.approx_delivery_percentiles(spark, folder))
     assert sorted(row[:2] for row in rows) == sorted((seller, len(values)) for seller, values in exact.items())
     for seller, count, *estimates in rows:

@@ -84,7 +84,8 @@ def test_alerts_come_once_whichever_side_arrives_first(replay):
             ],
         },
     )
-    assert_same_rows([row[:2] for row in rows], [("slow", "review of slow"), ("lost", "early"), ("lost", "just in time")])
+    alerted = [row[:2] for row in rows]
+    assert_same_rows(alerted, [("slow", "review of slow"), ("lost", "early"), ("lost", "just in time")])
 
 
 def test_category_revenue(replay, marketplace):
