@@ -1,53 +1,55 @@
 """The command line: refresh the warehouse, run one stage of that, check it, query it, or keep tables current.
 
-The exit status is 0 on success, 1 if a data-quality check failed, and 2 if the input was wrong or
-missing, so that any scheduler can act on it.
+The exit status tells a scheduler what to do next: 0 is success, 1 a job that failed, 2 a wrong argument
+or a missing input, and 3 a job that ran but whose data failed a check.
 """
 
 import argparse
 import logging
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ordermill.plans import audits
-from ordermill.plans.layers import build_layer, load_raw_layer, open_warehouse
+from ordermill.plans.layers import build_layer, load_raw_tables, open_warehouse
 from ordermill.plans.refresh import run_refresh
 from ordermill.plans.warehouse import Warehouse
-from ordermill.quality.declared import all_passed
+from ordermill.quality.declared import CHECK_KEY, all_passed
 from ordermill.registry import CHECK_SUITES, INCREMENTAL_JOBS, QUERIES, STREAMS
 from ordermill.session import build_session, local_session
-from ordermill.sources.scratch import materialize, release_scratch
+from ordermill.sources.scratch import materialize, release_scratch, scratch_root
 from ordermill.sources.tables import MissingRelations, Source
-from ordermill.streaming.live_table import read_arrivals
+from ordermill.streaming.arrivals import read_arrivals
 
 log = logging.getLogger(__name__)
 
-OK, CHECKS_FAILED, BAD_INPUT = 0, 1, 2
+OK, BAD_INPUT, CHECKS_FAILED = 0, 2, 3
 
 _LAYER_AUDITS = {"staging": audits.staging_audit, "intermediate": audits.intermediate_audit, "marts": audits.mart_audit}
 
 
 def _show(rows: DataFrame, limit: int = 100) -> None:
-    rows.show(limit, truncate=False)
+    """Print the first rows, with amounts in plain digits."""
+    plain = {name: F.expr(f"format_number({name}, '0.####')") for name, kind in rows.dtypes if kind == "double"}
+    rows.withColumns(plain).show(limit, truncate=False)
 
 
 def _source(spark: SparkSession, options: argparse.Namespace) -> Source:
-    return options.tables or open_warehouse(spark, options.warehouse)
+    return options.tables or Warehouse(spark, options.warehouse).snapshot()
 
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> int:
     """Run the daily refresh: load, build every layer, check, and summarise. Run it again to resume."""
     refresh = run_refresh(spark, options.export, options.warehouse, dict(options.file))
-    _show(refresh.summary() if refresh.passed else refresh.checks().where("NOT passed"))
+    _show(refresh.summary() if refresh.passed else refresh.checks().where("NOT passed").orderBy(*CHECK_KEY))
     return OK if refresh.passed else CHECKS_FAILED
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> int:
     """Replace the raw tables with a CSV export."""
-    warehouse = Warehouse(spark, options.warehouse)
-    load_raw_layer(warehouse, options.export, dict(options.file))
-    _show(audits.raw_audit(warehouse))
+    _show(load_raw_tables(spark, options.export, options.warehouse, dict(options.file)))
     return OK
 
 
@@ -62,7 +64,7 @@ def _build(spark: SparkSession, options: argparse.Namespace) -> int:
 def _check(spark: SparkSession, options: argparse.Namespace) -> int:
     """Run a suite of data-quality checks."""
     report = materialize(CHECK_SUITES[options.suite](spark, _source(spark, options)))
-    _show(report)
+    _show(report.orderBy("passed", "relation", "check_name"))
     return OK if all_passed(report) else CHECKS_FAILED
 
 
@@ -120,7 +122,8 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespac
     """The chosen command and its options."""
     parser = argparse.ArgumentParser(prog="ordermill", description=__doc__)
     parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine instead of a cluster")
-    parser.add_argument("--conf", type=_assignment, action="append", default=[], metavar="KEY=VALUE")
+    pairs = {"type": _assignment, "action": "append", "default": []}
+    parser.add_argument("--conf", **pairs, metavar="KEY=VALUE", help="a Spark setting, overriding a recommended one")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(name: str, run, **more) -> argparse.ArgumentParser:
@@ -146,7 +149,7 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespac
     tables_help, warehouse_help = "a folder of <table>.parquet", "the warehouse's folder"
     for each in (refresh, load):
         each.add_argument("--export", required=True, help="a folder of <table>.csv")
-        each.add_argument("--file", type=_assignment, action="append", default=[], metavar="TABLE=FILE_NAME")
+        each.add_argument("--file", **pairs, metavar="TABLE=FILE_NAME", help="an export that has another name")
     for each in (refresh, load, build, superseded):
         each.add_argument("--warehouse", required=True, help=warehouse_help)
     for each in (check, query):
@@ -165,7 +168,9 @@ def execute(spark: SparkSession, options: argparse.Namespace) -> int:
     """Run a parsed command in a session, and return its exit status."""
     try:
         return options.run(spark, options)
-    except (FileNotFoundError, MissingRelations) as error:
+    except (FileNotFoundError, MissingRelations, AnalysisException) as error:
+        if isinstance(error, AnalysisException) and error.getCondition() != "PATH_NOT_FOUND":
+            raise
         log.error("%s", error)
         return BAD_INPUT
 
@@ -177,6 +182,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("ordermill").setLevel(logging.INFO)
     settings = dict(options.conf)
     with local_session(options.local, settings) if options.local else build_session(settings=settings) as spark:
+        log.info("Scratch space: %s", scratch_root(spark))
         try:
             return execute(spark, options)
         finally:

@@ -78,7 +78,12 @@ def delivery_days_estimate(spark: SparkSession, source: Source, cutoff: datetime
 
 
 def late_delivery_risk(spark: SparkSession, source: Source, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
-    """Predict at purchase how likely each order from ``cutoff`` on is to arrive after its promised date."""
+    """Predict at purchase how likely each order from ``cutoff`` on is to arrive after its promised date.
+
+    Support can then warn the customer or chase the seller early. The model learns from orders that were
+    delivered before the cutoff and uses only what is known at checkout; ``was_late`` is there for
+    comparison.
+    """
     start, was_late = moment_of(cutoff), ~F.col("is_on_time")
     label = F.when(F.col("order_purchase_at") < start, was_late)
     scored = _with_prediction(_delivery_features(spark, source, start), PURCHASE_FEATURES, label, probability=True)
@@ -88,7 +93,11 @@ def late_delivery_risk(spark: SparkSession, source: Source, cutoff: datetime = D
 
 
 def low_review_risk(spark: SparkSession, source: Source, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
-    """Predict from its delivery, items and sellers how likely each order from ``cutoff`` on is to score 2 or less."""
+    """Predict from its delivery, items and sellers how likely each order from ``cutoff`` on is to score 2 or less.
+
+    Support can then reach out before the review is written. No review of a scored order informs any
+    prediction; ``was_low`` is there for comparison.
+    """
     start, status = moment_of(cutoff), F.col("order_status")
     delivery = {
         "was_late": F.col("is_on_time").eqNullSafe(False).cast("int"),

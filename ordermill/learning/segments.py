@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from ordermill.learning.features import log_size
 from ordermill.reports.customers import customer_lifetime_value
-from ordermill.sources.scratch import materialize_measured
 from ordermill.sources.tables import Source
 
 _PROFILE = ("customer_unique_id", "recency_days", "total_orders", "total_revenue")
@@ -18,14 +17,18 @@ Point = Sequence[float]
 
 
 def customer_segments(spark: SparkSession, source: Source, segments: int = 5, seed: int = 1) -> DataFrame:
-    """Split persons by k-means on standardised recency, log orders and log revenue. Segment 1 spends most."""
+    """Split persons by k-means on standardised recency, log orders and log revenue. Segment 1 spends most.
+
+    One row per person, so that marketing can address loyal, new and lapsed buyers differently. Logarithms
+    keep a few very large buyers from taking all the segments for themselves.
+    """
     axes = {"recency": F.col("recency_days"), "frequency": F.log("total_orders"), "value": log_size("total_revenue")}
-    persons, seen = materialize_measured(
-        customer_lifetime_value(spark, source).select(*_PROFILE),
-        persons=F.count("*"),
-        **{f"{name}_mean": F.avg(axis) for name, axis in axes.items()},
-        **{f"{name}_spread": F.when(F.min(axis) < F.max(axis), F.stddev_pop(axis)) for name, axis in axes.items()},
-    )
+    persons = customer_lifetime_value(spark, source).select(*_PROFILE)
+    seen = persons.agg(
+        F.count("*").alias("persons"),
+        *(F.avg(axis).alias(f"{name}_mean") for name, axis in axes.items()),
+        *(F.when(F.min(axis) < F.max(axis), F.stddev_pop(axis)).alias(f"{name}_spread") for name, axis in axes.items()),
+    ).first()
     if not seen["persons"]:
         return persons.withColumn("segment", F.lit(1))
 

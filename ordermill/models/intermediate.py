@@ -68,7 +68,11 @@ def over_staging(spark: SparkSession, source: Source, sql: str) -> DataFrame:
 
 @model
 def int_orders_enriched(spark: SparkSession, source: Source) -> DataFrame:
-    """Each order row with its customer, mean review score and delivery measures."""
+    """Each order row with its customer, mean review score and delivery measures.
+
+    An order without a customer or a review stays, with nulls. The score is rounded to two decimals here,
+    and the marts average the rounded value.
+    """
     return over_staging(spark, source, INTERMEDIATE_SQL["int_orders_enriched"])
 
 

@@ -107,13 +107,20 @@ def months_of_ledger(ledger: DataFrame) -> DataFrame:
 
 @model
 def mart_monthly_revenue(spark: SparkSession, source: Source) -> DataFrame:
-    """Per purchase month: orders, persons, revenue, order value, delivery time, score and punctuality."""
+    """Per purchase month: orders, persons, revenue, order value, delivery time, score and punctuality.
+
+    Orders of any status count. One without items counts as an order but stays out of the mean order value.
+    A month without revenue above 0 has no row, which keeps an export's ragged last days out of the trend.
+    """
     return months_of_ledger(order_ledger(spark, source))
 
 
 @model
 def mart_order_performance(spark: SparkSession, source: Source) -> DataFrame:
-    """Every order row with its month, delivery measures and delivery status label."""
+    """Every order row with its month, delivery measures and delivery status label.
+
+    This is the table that operations filter to find the orders behind a bad month. Repeated rows stay.
+    """
     about_order = ("order_id", "customer_unique_id", "customer_state", "order_status", "order_purchase_at")
     return int_orders_enriched(spark, source).select(
         *about_order,
@@ -136,7 +143,11 @@ def _with_seller(totals: DataFrame, spark: SparkSession, source: Source) -> Data
 
 
 def seller_order_rollup(spark: SparkSession, source: Source) -> DataFrame:
-    """One row per seller and order, so that an order weighs once however many items it has."""
+    """One row per seller and order, so that an order weighs once however many items it has.
+
+    An order with several sellers gives each its own items' revenue and freight, and all of them the same
+    score and punctuality.
+    """
     return _with_seller(_seller_orders(spark, source), spark, source).select(
         "seller_id",
         "seller_state",
@@ -152,7 +163,11 @@ def seller_order_rollup(spark: SparkSession, source: Source) -> DataFrame:
 
 @model
 def mart_seller_performance(spark: SparkSession, source: Source) -> DataFrame:
-    """Per seller: orders, revenue and freight, and score and punctuality weighted by order, not by item."""
+    """Per seller: orders, revenue and freight, and score and punctuality weighted by order, not by item.
+
+    A customer rates an order once, so a five-item order must not count five times. Every seller that sold
+    something has a row, even an unknown one, and items without a seller share one.
+    """
     per_seller = (
         _seller_orders(spark, source)
         .groupBy("seller_id")
@@ -180,7 +195,11 @@ def mart_seller_performance(spark: SparkSession, source: Source) -> DataFrame:
 
 @model
 def mart_product_performance(spark: SparkSession, source: Source) -> DataFrame:
-    """Per category: orders, products, units, revenue and freight. Uncategorised items are left out."""
+    """Per category: orders, products, units, revenue and freight. Uncategorised items are left out.
+
+    ``freight_to_revenue_pct`` shows where shipping eats into sales; it is null for a category that earns
+    nothing.
+    """
     sold = facts.weighted_items(spark, source).where(F.isnotnull("category"))
     weight = F.col("item_copies")
     totals = sold.groupBy("category").agg(

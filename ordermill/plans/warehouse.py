@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ordermill.models.layers import LAYERS
+from ordermill.session import run_side_by_side
 from ordermill.sources import files
 from ordermill.sources.scratch import scratch_root
 from ordermill.sources.stored_table import StoredTable
@@ -58,6 +59,12 @@ class Warehouse(Mapping[str, DataFrame]):
         """The stored versions of a table."""
         return StoredTable(self.spark, f"{self.location}/{NAMESPACE_OF[name]}/{name}")
 
+    def snapshot(self) -> dict[str, DataFrame]:
+        """The tables as they are stored now: a source for readers that must leave the catalog alone."""
+        stored = {name: self.storage(name) for name in TABLES}
+        written = [name for name, table in stored.items() if table.latest()]
+        return dict(zip(written, run_side_by_side(self.spark, lambda name: stored[name].read(), written)))
+
     def superseded(self) -> list[str]:
         """The folders of the table versions that have been replaced. Deleting them is left to the owner."""
         return [version.path for name in TABLES for version in self.storage(name).superseded()]

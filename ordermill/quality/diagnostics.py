@@ -33,7 +33,11 @@ MILESTONES = ("order_purchase_at", "order_approved_at", "delivered_carrier_at",
 
 
 def dq_orphan_keys(spark: SparkSession, source: Source) -> DataFrame:
-    """Find keys without a target, which the models' outer joins would silently turn into nulls."""
+    """Find keys without a target, which the models' outer joins would silently turn into nulls.
+
+    One row per foreign key and missing value, with the number of rows that hold it. A null key is not an
+    orphan.
+    """
 
     def orphans(relation: str, column: str, target: str) -> DataFrame:
         value = F.col(column).alias("missing_value")
@@ -127,7 +131,11 @@ def dq_status_conflicts(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def dq_order_timeline(spark: SparkSession, source: Source) -> DataFrame:
-    """Find each pair of an order's milestones that runs backwards and would distort the delivery measures."""
+    """Find each pair of an order's milestones that runs backwards and would distort the delivery measures.
+
+    One row per order and pair, neighbouring or not, with the seconds by which the later step came too
+    early.
+    """
     gaps = (
         F.struct(
             F.lit(first).alias("first_step"),

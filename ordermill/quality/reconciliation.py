@@ -62,7 +62,11 @@ def revenue_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def payment_reconciliation(spark: SparkSession, source: Source) -> DataFrame:
-    """Compare what each order was billed, prices plus freight, with what was paid. Null amounts count as 0."""
+    """Compare what each order was billed, prices plus freight, with what was paid. Null amounts count as 0.
+
+    One row per order that has items or payments, known or not. The verdict is matched, overpaid or
+    underpaid, to the cent, or else names the side that is missing.
+    """
     item_cents = F.zeroifnull("price_cents") + F.zeroifnull("freight_cents")
     bills = facts.items(spark, source).select("order_id", item_cents.alias("billed"))
     payment_cents = F.zeroifnull(to_cents("payment_value"))

@@ -14,7 +14,11 @@ def _order_baskets(spark: SparkSession, source: Source) -> Baskets:
 
 
 def products_bought_together(spark: SparkSession, source: Source, min_orders: int = 2) -> DataFrame:
-    """Every pair of products that shares at least ``min_orders`` orders, with its lift over chance."""
+    """Every pair of products that shares at least ``min_orders`` orders, with its lift over chance.
+
+    An order counts once for a product, however many units it has. A lift above 1 means that the two meet
+    more often than their popularity alone explains, which makes them candidates for a bundle.
+    """
     baskets = _order_baskets(spark, source)
     pairs = frequent_pairs(baskets, min_orders).select(
         F.least("item", "other").alias("product_a"),
@@ -30,7 +34,12 @@ def products_bought_together(spark: SparkSession, source: Source, min_orders: in
 
 
 def product_basket_rank(spark: SparkSession, source: Source) -> DataFrame:
-    """Score how central each product is among the products bought together; scores average 1."""
+    """Score how central each product is among the products bought together; scores average 1.
+
+    Products are neighbours if they share an order, and the score is their PageRank with the shared orders
+    as weights. High scorers pull other products into baskets. A product that was only ever bought alone has
+    no row.
+    """
     network = BasketNetwork.of(_order_baskets(spark, source))
     scored = network.neighbour_counts().join(network.page_rank(), "item_no")
     return scored.select(F.col("item").alias("product_id"), "neighbour_count", "total_weight", "score")

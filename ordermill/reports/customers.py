@@ -15,7 +15,11 @@ from ordermill.sources.tables import Source
 
 
 def customer_lifetime_value(spark: SparkSession, source: Source) -> DataFrame:
-    """Each person's first and last purchase, orders, revenue, latest state, and days since they last bought."""
+    """Each person's first and last purchase, orders, revenue, latest state, and days since they last bought.
+
+    The export makes a new customer id for every order, so repeat buyers only show once those are gathered
+    into persons. Recency counts back from the latest purchase in the data, not from today, so reruns agree.
+    """
     revenue = facts.items(spark, source).groupBy("order_id").agg(F.sum("price_cents").alias("cents"))
     latest = F.max(F.struct("order_purchase_at", "order_id", "customer_state"))
     persons = materialize(
@@ -38,6 +42,8 @@ def customer_lifetime_value(spark: SparkSession, source: Source) -> DataFrame:
 def customer_cohort_retention(spark: SparkSession, source: Source) -> DataFrame:
     """How many persons of each first-purchase month buy again in each later month.
 
+    One row per cohort and number of calendar months since; a month in which none of them bought has no row.
+
     Both windows see at most one row per calendar month, however many orders a person has.
     """
     months_since = month_number("order_month") - month_number("cohort_month")
@@ -57,8 +63,11 @@ def customer_cohort_retention(spark: SparkSession, source: Source) -> DataFrame:
 def linked_customer_groups(spark: SparkSession, source: Source) -> DataFrame:
     """Group the persons whose orders share review ids, directly or through others.
 
-    The persons of one review id are tied to the first of them, not to each other, so links grow
-    with the reviews. A person without links is a group of one.
+    A shared review id suggests that accounts belong together. Each person gets the size of their group and
+    its lowest person id as ``group_id``.
+
+    The persons of one review id are tied to the first of them, not to each other, so links grow with the
+    reviews. A person without links is a group of one.
     """
     reviews = stg_order_reviews(spark, source).select("review_id", "order_id").distinct()
     shared_ids = reviews.groupBy("review_id").count().where(F.col("count") > 1)

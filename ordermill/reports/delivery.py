@@ -23,7 +23,11 @@ FULFILMENT_STAGES = {
 
 
 def days_late_distribution(spark: SparkSession, source: Source) -> DataFrame:
-    """How many days before or after the promised date orders arrive. Day 0 holds both punctual and late ones."""
+    """How many days before or after the promised date orders arrive. Day 0 holds both punctual and late ones.
+
+    One row per number of days, over all orders with a delivery time and a promise. The cumulative share
+    tells how much slack a promise needs to be kept a given part of the time.
+    """
     histogram = (
         facts.orders(spark, source)
         .dropna(subset="days_late")
@@ -38,7 +42,11 @@ def days_late_distribution(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def delivery_by_route(spark: SparkSession, source: Source) -> DataFrame:
-    """Delivery time, punctuality and freight from each seller state to each customer state."""
+    """Delivery time, punctuality and freight from each seller state to each customer state.
+
+    It shows which lanes are slow or costly. An order counts once on each route that one of its items takes,
+    and an unknown state is a null one. The 90th percentile is exact.
+    """
     route = ("seller_state", "customer_state")
     histogram = (
         lookup(facts.items(spark, source), facts.sellers(spark, source), "seller_id")
@@ -66,7 +74,11 @@ def delivery_by_route(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def fulfilment_stage_durations(spark: SparkSession, source: Source) -> DataFrame:
-    """Seconds spent in approval, handling and transit per purchase month, with exact percentiles."""
+    """Seconds spent in approval, handling and transit per purchase month, with exact percentiles.
+
+    It tells whether payment, sellers or carriers caused a slow month. A stage with a missing or reversed
+    time is left out; ``dq_order_timeline`` lists the reversed ones.
+    """
     stages = (
         F.struct(F.lit(stage).alias("stage"), seconds_between(*ends).alias("seconds"))
         for stage, ends in FULFILMENT_STAGES.items()
@@ -82,6 +94,9 @@ def fulfilment_stage_durations(spark: SparkSession, source: Source) -> DataFrame
 def open_order_backlog(spark: SparkSession, source: Source) -> DataFrame:
     """Orders still open, and those overdue, at the end of each day in each customer state.
 
+    An order is open from its purchase date until its delivery date, and overdue once its promised date has
+    passed. Cancelled orders never count. Days run to the last purchase, and have a row if anything is open.
+
     An order is not repeated for every day that it is open. It gives up to three changes to its state's
     counts, and the running sums of those changes are then spread over the days.
     """
@@ -117,7 +132,10 @@ def open_order_backlog(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def review_score_by_delivery(spark: SparkSession, source: Source) -> DataFrame:
-    """Review scores by delivery status and, for late orders, by whole weeks of delay. Each order counts once."""
+    """Review scores by delivery status and, for late orders, by whole weeks of delay. Each order counts once.
+
+    It puts a price on lateness: the mean score, and the percentage of reviewed orders that score 2 or less.
+    """
     score = F.col("avg_review_score")
     weeks_late = F.when(F.col("delivery_status") == LATE, F.floor(F.col("days_late") / 7))
     return (

@@ -13,6 +13,8 @@ from ordermill.sources.tables import Source
 def city_name_cleanup(spark: SparkSession, source: Source) -> DataFrame:
     """Map each spelling of a state and city to the most used one, so that reports don't split a city.
 
+    One row per spelling found among customers and sellers, with the number of them that use it.
+
     Spellings that differ only in case, accents, Unicode form or white space are the same place.
     """
 

@@ -22,7 +22,10 @@ def _change_pct(value: Column, period: Column, periods_back: int) -> Column:
 
 
 def revenue_growth(spark: SparkSession, source: Source) -> DataFrame:
-    """Monthly revenue with its change on the previous month and year, and the running total."""
+    """Monthly revenue with its change on the previous month and year, and the running total.
+
+    A change is null if the monthly mart lacks exactly that earlier month; an older one never stands in.
+    """
     cents, month = to_cents("total_revenue"), month_number("order_month")
     return mart_monthly_revenue(spark, source).select(
         "order_month",
@@ -34,7 +37,11 @@ def revenue_growth(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def weekly_operations_review(spark: SparkSession, source: Source) -> DataFrame:
-    """Per week: is revenue growing, are orders on time, and which category and seller lead?"""
+    """Per week: is revenue growing, are orders on time, and which category and seller lead?
+
+    Weeks start on Monday and go by purchase time. Each order counts once. The leaders have the week's
+    greatest sum of prices, with ties going to the first name.
+    """
     orders = facts.orders(spark, source).dropna(subset="order_purchase_at")
     orders = orders.withColumn("week_start", week_start("order_purchase_at"))
     service = orders.groupBy("week_start").agg(
@@ -107,7 +114,11 @@ def revenue_cube(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def category_scorecard(spark: SparkSession, source: Source) -> DataFrame:
-    """Rate each category by order value, review score and punctuality, each order weighing once in it."""
+    """Rate each category by order value, review score and punctuality, each order weighing once in it.
+
+    The category mart counts items and knows nothing of reviews or deliveries; this shows which categories
+    disappoint their buyers. An order's value is that of its items in the category.
+    """
     outcomes = facts.orders(spark, source).join(facts.review_scores(spark, source), "order_id", "left")
     return (
         facts.categorised_items(spark, source)
@@ -128,6 +139,8 @@ def category_scorecard(spark: SparkSession, source: Source) -> DataFrame:
 def top_products_per_category(spark: SparkSession, source: Source, top: int = 10) -> DataFrame:
     """The products with the most revenue in each category, and their share of it.
 
+    Only priced items count. Ranks run from 1 without gaps, with ties going to the lower product id.
+
     The category's total is ranked along with its products, ahead of them, which saves a second pass.
     """
     sales = (

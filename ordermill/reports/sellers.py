@@ -12,7 +12,11 @@ from ordermill.sources.tables import Source
 
 
 def seller_shipping_compliance(spark: SparkSession, source: Source) -> DataFrame:
-    """How often each seller hands an order to the carrier after the deadline, and how often it then arrives late."""
+    """How often each seller hands an order to the carrier after the deadline, and how often it then arrives late.
+
+    This separates lateness that is the seller's doing from the carrier's. A shipment is a seller's part of
+    an order, and counts once it has a deadline and has been handed over.
+    """
     missed = F.col("delivered_carrier_at") > F.col("deadline")
     return (
         facts.shipments(spark, source, facts.orders(spark, source))
@@ -31,6 +35,9 @@ def seller_shipping_compliance(spark: SparkSession, source: Source) -> DataFrame
 def seller_trailing_on_time(spark: SparkSession, source: Source, days: int = 90) -> DataFrame:
     """For every order, its seller's on-time record over the ``days`` before the purchase.
 
+    The record holds only the seller's other orders that had been delivered by then, so it is what could
+    have been known at checkout and is safe to train or audit decisions on.
+
     Orders are not paired with their history. A delivery enters the seller's record when it happens and
     leaves it ``days`` later, and each purchase reads the running sums just before its own moment.
     """
@@ -65,7 +72,11 @@ def seller_trailing_on_time(spark: SparkSession, source: Source, days: int = 90)
 
 
 def seller_revenue_concentration(spark: SparkSession, source: Source) -> DataFrame:
-    """Rank all sellers with revenue, and show how few of them bring most of it."""
+    """Rank all sellers with revenue, and show how few of them bring most of it.
+
+    Plotting ``cumulative_pct`` of revenue against ``seller_pct`` gives the Pareto curve. Ties go to the
+    lower seller id.
+    """
     earners = (
         mart_seller_performance(spark, source)
         .where(F.isnotnull("seller_id") & (F.col("total_revenue") > 0))

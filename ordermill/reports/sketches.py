@@ -44,14 +44,22 @@ def roll_up_customer_sketches(sketches: DataFrame) -> DataFrame:
 
 
 def approx_unique_customers(spark: SparkSession, source: Source, location: str | None = None) -> DataFrame:
-    """Store a sketch of the persons of each month and state, and estimate every level from the stored ones."""
+    """Store a sketch of the persons of each month and state, and estimate every level from the stored ones.
+
+    Distinct counts cannot be added up, but sketches can be merged, so a dashboard filter never has to go
+    back to the orders. Order counts are exact.
+    """
     stored = StoredTable(spark, location or scratch_folder(spark, "sketches"))
     stored.replace(customer_sketches(spark, source))
     return roll_up_customer_sketches(stored.read())
 
 
 def approx_delivery_percentiles(spark: SparkSession, source: Source) -> DataFrame:
-    """Each seller's median, 90th and 99th percentile of seconds from purchase to delivery."""
+    """Each seller's median, 90th and 99th percentile of seconds from purchase to delivery.
+
+    The tail shows the delays that a mean hides. An order counts once per seller, and each seller takes a
+    summary of bounded size however many orders it has.
+    """
     percents = (50, 90, 99)
     seconds = seconds_between("order_purchase_at", "delivered_customer_at")
     timed = facts.orders(spark, source).select("order_id", seconds.alias("seconds")).dropna()

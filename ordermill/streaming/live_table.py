@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ordermill.session import session_settings
-from ordermill.sources.schemas import SCHEMAS, ddl
 from ordermill.sources.stored_table import StoredTable
 
 STATE_SETTINGS = {
@@ -19,12 +18,6 @@ STATE_SETTINGS = {
 }
 
 
-def read_arrivals(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000) -> DataFrame:
-    """The Parquet files that land in ``folder`` or below it, as a stream with the schema of ``table``."""
-    reader = spark.readStream.schema(ddl(SCHEMAS[table])).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(str(folder), recursiveFileLookup=True)
-
-
 @dataclass(frozen=True)
 class LiveTable:
     """A stream and the table it feeds. Both live under ``location``, and a new start resumes from there."""

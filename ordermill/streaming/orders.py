@@ -7,6 +7,7 @@ from ordermill.functions.delivery import CANCELLED_STATUSES, LATE, delivery_meas
 from ordermill.functions.exact import percent_true
 from ordermill.models.facts import LOW_SCORE
 from ordermill.models.staging import STAGING_RULES, stage_order_versions
+from ordermill.streaming.arrivals import without_copies
 from ordermill.streaming.live_table import LiveTable, appended, upserted
 
 
@@ -20,7 +21,7 @@ def daily_orders(raw_orders: DataFrame, location: str) -> LiveTable:
             F.col("order_status").isin(*CANCELLED_STATUSES).alias("cancelled"),
             delivery_measures()["is_on_time"].alias("is_on_time"),
         )
-        .dropDuplicates(["order_id"])
+        .transform(without_copies, ["order_id"])
         .groupBy("order_date")
         .agg(
             F.count("*").alias("total_orders"),
@@ -38,7 +39,7 @@ def order_status(raw_updates: DataFrame, location: str) -> LiveTable:
         stage_order_versions(raw_updates)
         .withColumns(delivery_measures())
         .select("update_id", "exported_at", "order_id", "order_status", delivery_status().alias("delivery_status"))
-        .dropDuplicates(["update_id"])
+        .transform(without_copies, ["update_id"])
         .groupBy("order_id")
         .agg(
             latest["order_status"].alias("order_status"),
@@ -66,7 +67,7 @@ def late_order_reviews(
         .apply(raw_orders)
         .where(promised.isNotNull() & (arrived.isNull() | (arrived > promised)))
         .select("order_id", promised, arrived)
-        .dropDuplicates(["order_id"])
+        .transform(without_copies, ["order_id"])
         .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     )
     poor = (
@@ -74,8 +75,8 @@ def late_order_reviews(
         .apply(raw_reviews)
         .where(F.col("review_score").between(1, LOW_SCORE) & F.isnotnull("review_answered_at"))
         .select("order_id", "review_id", "review_answered_at")
-        .dropDuplicates()
-        .withColumn("salt", F.pmod(F.hash("review_id"), F.lit(salts)))
+        .transform(without_copies)
+        .withColumn("salt", F.pmod(F.hash("review_id", "review_answered_at"), F.lit(salts)))
     )
     alerts = (
         missed.join(poor, ["order_id", "salt"])

@@ -10,6 +10,7 @@ from ordermill.models.staging import STAGING_RULES
 from ordermill.operators.keys import lookup, union_all
 from ordermill.sources.scratch import materialize
 from ordermill.sources.tables import Source
+from ordermill.streaming.arrivals import without_copies
 from ordermill.streaming.live_table import LiveTable, accumulated, upserted
 
 _CATEGORY_REVENUE = "order_month timestamp_ntz, category string, item_count bigint, revenue double, freight double"
@@ -45,6 +46,6 @@ def payment_analysis(raw_payments: DataFrame, location: str) -> LiveTable:
     the markers are counted.
     """
     payments = STAGING_RULES["stg_order_payments"].apply(raw_payments)
-    markers = payments.select(*PAYMENT_PLAN, "order_id").dropDuplicates()
+    markers = without_copies(payments.select(*PAYMENT_PLAN, "order_id"))
     plans = union_all([payments.select(*PAYMENT_PLAN, "payment_value"), markers]).groupBy(*PAYMENT_PLAN)
     return upserted(plans.agg(F.count("order_id").alias("order_count"), *payment_values()), PAYMENT_PLAN, location)

@@ -7,7 +7,7 @@ import pytest
 
 from ordermill.plans.warehouse import NAMESPACES
 from ordermill.session import local_session, session_settings
-from ordermill.sources.scratch import scratch_folder
+from ordermill.sources.scratch import release_scratch, scratch_folder
 from tests import marketplaces
 
 # Makes small data behave as large data does: nothing is small enough to broadcast or to merge into one task.
@@ -28,6 +28,7 @@ def spark(tmp_path_factory):
     session = local_session(8, settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
+    release_scratch(session)
     session.stop()
 
 

@@ -5,7 +5,7 @@ import pytest
 from ordermill.cli import BAD_INPUT, CHECKS_FAILED, OK, execute, parse_arguments
 from ordermill.registry import QUERIES
 from tests.comparing import rows_of
-from tests.marketplaces import clean_tables, order, update, write_export, write_table
+from tests.marketplaces import clean_tables, item, order, update, write_export, write_table
 
 
 @pytest.fixture
@@ -35,9 +35,16 @@ def test_the_stages_run_one_by_one(spark, ordermill, tmp_path, capsys):
     assert len(capsys.readouterr().out.splitlines()) == 13
 
 
-def test_a_missing_export_is_named(ordermill, tmp_path, caplog):
+def test_a_missing_input_is_named(ordermill, tmp_path, caplog):
     assert ordermill("refresh", "--export", tmp_path, "--warehouse", tmp_path / "warehouse") == BAD_INPUT
-    assert "raw_orders.csv" in caplog.text
+    assert ordermill("query", "stg_sellers", "--tables", tmp_path) == BAD_INPUT
+    assert "raw_orders.csv" in caplog.text and "raw_sellers.parquet" in caplog.text
+
+
+def test_large_amounts_are_shown_in_plain_digits(ordermill, marketplace, capsys):
+    tables = marketplace(raw_order_items=[item("a", 26816095.89)])
+    assert ordermill("query", "stg_order_items", "--tables", tables) == OK
+    assert "26816095.89" in capsys.readouterr().out
 
 
 def test_tables_are_kept_current(ordermill, marketplace, tmp_path, capsys):

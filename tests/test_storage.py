@@ -1,13 +1,13 @@
 """Stored tables, scratch space and side-by-side jobs."""
 
-from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from ordermill.session import run_side_by_side
-from ordermill.sources.scratch import materialize, release_scratch, scratch_root
+from ordermill.sources import scratch
 from ordermill.sources.stored_table import StoredTable
 from ordermill.sources.tables import MissingRelations
 from tests.comparing import assert_same_rows, rows_of
@@ -56,13 +56,23 @@ def test_added_rows_supersede_their_keys_across_compactions(spark, tmp_path, row
     assert len(table.superseded()) == 4
 
 
-def test_releasing_scratch_space_leaves_the_rest_of_the_shared_folder(spark, rows):
-    assert rows_of(materialize(rows(("a", 1)))) == [("a", 1)]
-    own = Path(scratch_root(spark).removeprefix("file:"))
-    neighbour = own.parent / "another job"
-    neighbour.touch()
-    release_scratch(spark)
-    assert neighbour.exists() and not own.exists()
+def cluster_session(settings: dict) -> SimpleNamespace:
+    return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    assert scratch.scratch_root(cluster_session({"spark.checkpoint.dir": "hdfs:///work/"})).startswith("hdfs:///work/o")
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch.scratch_root(cluster_session({}))
+
+
+def test_releasing_scratch_space_leaves_the_rest_of_the_shared_folder(spark, rows, tmp_path, monkeypatch):
+    monkeypatch.setattr(scratch, "_shared_folder", lambda _: str(tmp_path))
+    (tmp_path / "another job").touch()
+    assert rows_of(scratch.materialize(rows(("a", 1)))) == [("a", 1)]
+    assert len(list(tmp_path.iterdir())) == 2
+    scratch.release_scratch(spark)
+    assert [path.name for path in tmp_path.iterdir()] == ["another job"]
 
 
 def test_no_job_starts_after_one_has_failed(spark):

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from ordermill.streaming import orders, revenue
-from ordermill.streaming.live_table import read_arrivals
+from ordermill.streaming.arrivals import read_arrivals
 from tests.comparing import assert_same_rows, rows_of
 from tests.marketplaces import item, order, payment, product, review, translation, update, write_table
 
@@ -45,6 +45,16 @@ def test_daily_orders(replay):
     assert_same_rows(rows, [(date(2024, 3, 1), 2, 1, 50.0), (date(2025, 1, 1), 1, 0, None)])
 
 
+def test_copies_of_a_hot_row_are_merged_before_they_reach_the_state(spark, tmp_path):
+    write_table(tmp_path / "landing" / "0.parquet", "raw_orders", [order("a")] * 50_000)
+    live = orders.daily_orders(read_arrivals(spark, str(tmp_path / "landing"), "raw_orders"), str(tmp_path / "live"))
+    query = live.start(availableNow=True)
+    query.awaitTermination()
+    [dedupe] = [operator for operator in query.lastProgress.stateOperators if operator.operatorName == "dedupe"]
+    assert dedupe.customMetrics["numDroppedDuplicateRows"] < 10
+    assert rows_of(live.read()) == [(date(2024, 3, 1), 1, 0, None)]
+
+
 def test_order_status(replay):
     late = update(3, 2, "a", delivered="2024-03-20", promised="2024-03-10")
     rows = replay(
