@@ -20,6 +20,7 @@ from ordermill.quality.declared import CHECK_KEY, all_passed
 from ordermill.registry import CHECK_SUITES, INCREMENTAL_JOBS, QUERIES, STREAMS
 from ordermill.session import build_session, local_session
 from ordermill.sources.scratch import materialize, release_scratch, scratch_root
+from ordermill.sources.stored_table import StoredTable
 from ordermill.sources.tables import MissingRelations, Source
 from ordermill.streaming.arrivals import read_arrivals
 
@@ -102,8 +103,9 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> int:
 
 def _superseded(spark: SparkSession, options: argparse.Namespace) -> int:
     """List the folders of replaced table versions, for a retention job to delete."""
-    for path in Warehouse(spark, options.warehouse).superseded():
-        print(path)
+    owner = StoredTable(spark, options.table) if options.table else Warehouse(spark, options.warehouse)
+    for version in owner.superseded():
+        print(version.path)
     return OK
 
 
@@ -114,6 +116,23 @@ def _assignment(text: str) -> tuple[str, str]:
     return name, value
 
 
+_PAIRS = {"type": _assignment, "action": "append", "default": []}
+_OPTIONS = {
+    "--local": {"type": int, "metavar": "CORES", "help": "run on this machine instead of a cluster"},
+    "--conf": {**_PAIRS, "metavar": "KEY=VALUE", "help": "a Spark setting, overriding a recommended one"},
+    "--export": {"help": "a folder of <table>.csv"},
+    "--file": {**_PAIRS, "metavar": "TABLE=FILE_NAME", "help": "an export that has another name"},
+    "--warehouse": {"help": "the warehouse's folder"},
+    "--tables": {"help": "a folder of <table>.parquet"},
+    "--table": {"help": "a folder of numbered versions, as an update or a stream keeps it"},
+    "--landing": {"help": "holds one folder per streamed table"},
+    "--location": {"help": "where the job keeps its table"},
+    "--every": {"metavar": "INTERVAL", "help": "keep running, with a batch every '5 minutes', say"},
+    "--output": {"help": "a new folder for the result, as Parquet"},
+    "--rows": {"type": int, "default": 20, "help": "how many rows to show"},
+}
+
+
 def _query_list() -> str:
     return "queries:\n" + "\n".join(f"  {name:30}{query.__doc__.splitlines()[0]}" for name, query in QUERIES.items())
 
@@ -121,46 +140,34 @@ def _query_list() -> str:
 def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespace:
     """The chosen command and its options."""
     parser = argparse.ArgumentParser(prog="ordermill", description=__doc__)
-    parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine instead of a cluster")
-    pairs = {"type": _assignment, "action": "append", "default": []}
-    parser.add_argument("--conf", **pairs, metavar="KEY=VALUE", help="a Spark setting, overriding a recommended one")
+    for option in ("--local", "--conf"):
+        parser.add_argument(option, **_OPTIONS[option])
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(name: str, run, **more) -> argparse.ArgumentParser:
-        chosen = commands.add_parser(name, help=run.__doc__, description=run.__doc__, **more)
+    def command(name: str, run, required=(), one_of=(), optional=(), epilog=None) -> argparse.ArgumentParser:
+        described = {"help": run.__doc__, "description": run.__doc__, "epilog": epilog}
+        chosen = commands.add_parser(name, **described, formatter_class=argparse.RawDescriptionHelpFormatter)
         chosen.set_defaults(run=run)
+        if one_of:
+            group = chosen.add_mutually_exclusive_group(required=True)
+            for option in one_of:
+                group.add_argument(option, **_OPTIONS[option])
+        for option in (*required, *optional):
+            chosen.add_argument(option, required=option in required, **_OPTIONS[option])
         return chosen
 
-    refresh, load, build = command("refresh", _refresh), command("load", _load), command("build", _build)
-    check = command("check", _check)
-    query = command("query", _query, epilog=_query_list(), formatter_class=argparse.RawDescriptionHelpFormatter)
-    update, stream = command("update", _update), command("stream", _stream)
-    superseded = command("superseded", _superseded)
-
-    build.add_argument("layer", choices=_LAYER_AUDITS)
-    check.add_argument("suite", choices=CHECK_SUITES)
+    sources = ["--warehouse", "--tables"]
+    command("refresh", _refresh, ["--export", "--warehouse"], optional=["--file"])
+    command("load", _load, ["--export", "--warehouse"], optional=["--file"])
+    command("build", _build, ["--warehouse"]).add_argument("layer", choices=_LAYER_AUDITS)
+    command("check", _check, one_of=sources).add_argument("suite", choices=CHECK_SUITES)
+    query = command("query", _query, one_of=sources, optional=["--output", "--rows"], epilog=_query_list())
     query.add_argument("name", choices=QUERIES, metavar="NAME")
-    query.add_argument("--output", help="a new folder for the result, as Parquet")
+    update = command("update", _update, ["--tables", "--location"], optional=["--rows"])
     update.add_argument("name", choices=INCREMENTAL_JOBS)
+    stream = command("stream", _stream, ["--landing", "--location"], optional=["--tables", "--every", "--rows"])
     stream.add_argument("name", choices=STREAMS)
-    stream.add_argument("--landing", required=True, help="holds one folder per streamed table")
-    stream.add_argument("--every", metavar="INTERVAL", help="keep running, with a batch every '5 minutes', say")
-
-    tables_help, warehouse_help = "a folder of <table>.parquet", "the warehouse's folder"
-    for each in (refresh, load):
-        each.add_argument("--export", required=True, help="a folder of <table>.csv")
-        each.add_argument("--file", **pairs, metavar="TABLE=FILE_NAME", help="an export that has another name")
-    for each in (refresh, load, build, superseded):
-        each.add_argument("--warehouse", required=True, help=warehouse_help)
-    for each in (check, query):
-        either = each.add_mutually_exclusive_group(required=True)
-        either.add_argument("--warehouse", help=warehouse_help)
-        either.add_argument("--tables", help=tables_help)
-    for each in (update, stream):
-        each.add_argument("--tables", required=each is update, help=tables_help)
-        each.add_argument("--location", required=True, help="where the job keeps its table")
-    for each in (query, update, stream):
-        each.add_argument("--rows", type=int, default=20, help="how many rows to show")
+    command("superseded", _superseded, one_of=["--warehouse", "--table"])
     return parser.parse_args(arguments)
 
 

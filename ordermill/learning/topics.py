@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ordermill.functions.exact import percent
 from ordermill.models import facts
 from ordermill.models.staging import stg_order_items, stg_order_reviews
-from ordermill.operators.keys import lookup, union_all
+from ordermill.operators.keys import lookup, named_in, union_all
 from ordermill.sources.scratch import materialize, materialize_measured
 from ordermill.sources.tables import Source
 
@@ -70,7 +70,7 @@ def review_complaint_topics(
 def _parties_to(orders: DataFrame, source: Source) -> DataFrame:
     """The distinct categories and sellers of the given orders, as ``scope`` and ``scope_value``."""
     spark = orders.sparkSession
-    sold = lookup(stg_order_items(spark, source), orders, "order_id", "left_semi")
+    sold = named_in(orders, stg_order_items(spark, source), "order_id")
     described = facts.with_category(lookup(sold, facts.products(spark, source), "product_id"), source)
     parties = described.withColumnRenamed("seller_id", "seller")
     return parties.unpivot("order_id", ["category", "seller"], "scope", "scope_value").dropna().distinct()

@@ -39,6 +39,16 @@ def lookup(facts: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     return joined.drop("_key_hash")
 
 
+def named_in(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """The part of ``table`` that ``rows`` refer to. If they are few, the rest of it is never shuffled."""
+    return lookup(table, rows.select(key).distinct(), key, "left_semi")
+
+
+def with_repeated_key(rows: DataFrame, key: str) -> DataFrame:
+    """The rows that share their ``key`` with another row."""
+    return lookup(rows, rows.groupBy(key).count().where(F.col("count") > 1), key, "left_semi")
+
+
 def join_groups(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join on grouping keys, where null is a group like any other. The keys of ``left`` are kept."""
     twins = {key: f"_right_{key}" for key in keys}

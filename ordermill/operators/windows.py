@@ -82,6 +82,22 @@ def _carried(name: str) -> str:
     return f"_carried_{name}"
 
 
+def number_in_task(frame: DataFrame, position: str, counted: Column, count: str) -> DataFrame:
+    """Add a unique, rising ``position``, and the ``count`` of the task's ``counted`` rows up to this one.
+
+    This needs no shuffle or sort. The rows are numbered twice, the second time with each counted row
+    doubled, so the two numbers drift apart by one for each. Store the result before reading it twice.
+    """
+    passes = F.when(counted, F.lit([False, True])).otherwise(F.lit([True]))
+    return (
+        frame.withColumn(position, F.monotonically_increasing_id())
+        .withColumn("_kept", F.explode(passes))
+        .withColumn(count, F.monotonically_increasing_id() - F.col(position))
+        .where("_kept")
+        .drop("_kept")
+    )
+
+
 def top_per_group(frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int, rank: str) -> DataFrame:
     """Each group's first ``k`` rows, numbered from 1 in the column ``rank``.
 

@@ -9,7 +9,7 @@ from ordermill.models.layers import LAYERS
 from ordermill.session import run_side_by_side
 from ordermill.sources import files
 from ordermill.sources.scratch import scratch_root
-from ordermill.sources.stored_table import StoredTable
+from ordermill.sources.stored_table import StoredTable, Version
 from ordermill.sources.tables import MissingRelations
 
 CHECK_RESULTS, RUN_SUMMARY = "check_results", "run_summary"
@@ -65,9 +65,9 @@ class Warehouse(Mapping[str, DataFrame]):
         written = [name for name, table in stored.items() if table.latest()]
         return dict(zip(written, run_side_by_side(self.spark, lambda name: stored[name].read(), written)))
 
-    def superseded(self) -> list[str]:
-        """The folders of the table versions that have been replaced. Deleting them is left to the owner."""
-        return [version.path for name in TABLES for version in self.storage(name).superseded()]
+    def superseded(self) -> list[Version]:
+        """The table versions that have been replaced. Deleting them is left to the warehouse's owner."""
+        return [version for name in TABLES for version in self.storage(name).superseded()]
 
     def replace_table(self, name: str, rows: DataFrame, label: str = "") -> None:
         """Store ``rows`` as the whole table and publish it."""

@@ -11,7 +11,7 @@ from ordermill.functions.times import seconds_between
 from ordermill.models import facts
 from ordermill.models.layers import MODELS
 from ordermill.models.staging import stg_order_reviews, stg_orders
-from ordermill.operators.keys import lookup, union_all
+from ordermill.operators.keys import lookup, union_all, with_repeated_key
 from ordermill.sources.schemas import RAW_SCHEMAS
 from ordermill.sources.tables import Source, read_table
 
@@ -56,10 +56,9 @@ def dq_repeated_review_ids(spark: SparkSession, source: Source) -> DataFrame:
     """
     reviews = stg_order_reviews(spark, source)
     content = F.struct(*(name for name in reviews.columns if name not in ("review_id", "order_id")))
-    repeated = reviews.groupBy("review_id").count().where(F.col("count") > 1)
     kind = F.when(F.col("content_count") > 1, "conflicting").when(F.col("order_count") > 1, "shared").otherwise("copy")
     return (
-        lookup(reviews, repeated, "review_id", "left_semi")
+        with_repeated_key(reviews, "review_id")
         .groupBy("review_id")
         .agg(
             F.count("*").alias("row_count"),

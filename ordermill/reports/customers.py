@@ -7,9 +7,9 @@ from ordermill.functions.exact import from_cents, percent, sum_or_zero
 from ordermill.functions.times import month_number
 from ordermill.models import facts
 from ordermill.models.facts import PERSON
-from ordermill.models.staging import stg_customers, stg_order_reviews
+from ordermill.models.staging import stg_customers, stg_order_reviews, stg_orders
 from ordermill.operators.components import connected_components
-from ordermill.operators.keys import lookup, union_all
+from ordermill.operators.keys import lookup, named_in, union_all, with_repeated_key
 from ordermill.sources.scratch import materialize
 from ordermill.sources.tables import Source
 
@@ -60,6 +60,17 @@ def customer_cohort_retention(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def _authors_of_repeated_reviews(spark: SparkSession, source: Source) -> DataFrame:
+    """The persons behind each review id that occurs more than once. Only those few orders are looked up."""
+    reviews = stg_order_reviews(spark, source).select("review_id", "order_id")
+    repeated = materialize(with_repeated_key(reviews, "review_id").distinct())
+    concerned = {
+        "stg_orders": named_in(repeated, stg_orders(spark, source), "order_id"),
+        "stg_customers": stg_customers(spark, source),
+    }
+    return lookup(repeated, facts.customer_orders(spark, concerned), "order_id").select("review_id", PERSON).dropna()
+
+
 def linked_customer_groups(spark: SparkSession, source: Source) -> DataFrame:
     """Group the persons whose orders share review ids, directly or through others.
 
@@ -69,11 +80,7 @@ def linked_customer_groups(spark: SparkSession, source: Source) -> DataFrame:
     The persons of one review id are tied to the first of them, not to each other, so links grow with the
     reviews. A person without links is a group of one.
     """
-    reviews = stg_order_reviews(spark, source).select("review_id", "order_id").distinct()
-    shared_ids = reviews.groupBy("review_id").count().where(F.col("count") > 1)
-    buyers = facts.customer_orders(spark, source).select("order_id", PERSON).dropna()
-    authors = lookup(lookup(reviews, shared_ids, "review_id", "left_semi"), buyers, "order_id", "inner")
-    authors = materialize(authors.select("review_id", PERSON))
+    authors = materialize(_authors_of_repeated_reviews(spark, source))
     firsts = authors.groupBy("review_id").agg(F.min(PERSON).alias("first_author"))
     linked = connected_components(lookup(authors, firsts, "review_id", "inner"), PERSON, "first_author")
 

@@ -7,23 +7,47 @@ quoted field. An empty field is null. Columns are matched by name, and unknown o
 import csv
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ordermill.operators.windows import BLOCK, SplitWindow
+from ordermill.operators.windows import number_in_task
 from ordermill.sources import files
 from ordermill.sources.schemas import RAW_SCHEMAS, Schema, ddl
+from ordermill.sources.scratch import materialize
 
 _DIALECT = {"quote": '"', "escape": '"', "mode": "FAILFAST"}
 
+# What the files are called in the marketplace's own download, where most names start with the shop's.
+DOWNLOAD_NAMES = {
+    "raw_orders": "*_orders_dataset.csv",
+    "raw_order_items": "*_order_items_dataset.csv",
+    "raw_order_payments": "*_order_payments_dataset.csv",
+    "raw_order_reviews": "*_order_reviews_dataset.csv",
+    "raw_customers": "*_customers_dataset.csv",
+    "raw_sellers": "*_sellers_dataset.csv",
+    "raw_products": "*_products_dataset.csv",
+    "raw_product_category_translation": "product_category_name_translation.csv",
+}
+
 
 def locate_exports(spark: SparkSession, folder: str, file_names: Mapping[str, str] | None = None) -> dict[str, str]:
-    """The export of each raw table: ``<table>.csv`` unless named otherwise, a file or a folder of parts."""
-    names = {table: f"{table}.csv" for table in RAW_SCHEMAS} | dict(file_names or {})
-    unknown = [table for table in names if table not in RAW_SCHEMAS]
+    """The export of each raw table, a file or a folder of parts. Other files are ignored.
+
+    It has the name given in ``file_names``; otherwise ``<table>.csv``, or failing that its download name.
+    """
+    folder, file_names = str(folder).rstrip("/"), dict(file_names or {})
+    unknown = [table for table in file_names if table not in RAW_SCHEMAS]
     if unknown:
         raise ValueError(f"Not raw tables: {', '.join(unknown)}")
-    paths = {table: f"{str(folder).rstrip('/')}/{name}" for table, name in names.items()}
+
+    def locate(table: str) -> str:
+        expected = f"{folder}/{file_names.get(table, f'{table}.csv')}"
+        if table in file_names or files.exists(spark, expected):
+            return expected
+        downloaded = files.matching(spark, folder, DOWNLOAD_NAMES[table])
+        return downloaded[0] if len(downloaded) == 1 else expected
+
+    paths = {table: locate(table) for table in RAW_SCHEMAS}
     absent = [path for path in paths.values() if not files.exists(spark, path)]
     if absent:
         raise FileNotFoundError(f"The export is incomplete; missing: {', '.join(absent)}")
@@ -50,7 +74,7 @@ def read_export(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     if unclear:
         raise ValueError(f"{path} must have each of these columns once: {', '.join(unclear)}")
 
-    if list(schema) == header and lines.where(_quote_count() % 2 == 1).isEmpty():
+    if list(schema) == header and lines.where(_has_odd_quotes()).isEmpty():
         return spark.read.options(header=True, enforceSchema=False, **_DIALECT).schema(ddl(schema)).csv(path)
 
     layout = ddl({name if name in schema else f"_{at}": schema.get(name, "string") for at, name in enumerate(header)})
@@ -58,40 +82,74 @@ def read_export(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
     return parsed.select("row.*").select(*schema)
 
 
-def _quote_count():
-    return F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+def _has_odd_quotes() -> Column:
+    text = F.col("value")
+    quotes = F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))
+    return text.contains('"') & (quotes % 2 == 1)
 
 
-def _whole_records(spark: SparkSession, path: str, header: list[str]) -> DataFrame:
-    """The records after each file's header, as text.
+def _is_filled() -> Column:
+    return ~F.col("value").isin("", "\r")
 
-    A line with an odd number of quotes either opens a record that spans lines or closes it. Counting
-    such lines from the start of the file tells which, and numbers the records that need joining.
+
+def _counted_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every line, with ``is_header`` and the number of ``odd_lines`` in its file up to and including it.
+
+    Each task counts within its own blocks of a file, and one row per block then supplies what came before.
+    The lines are stored first, because Spark cuts files differently when executors come or go.
     """
     lines = spark.read.text(path, lineSep="\n").select(
         "value",
         F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias(BLOCK),
-        F.monotonically_increasing_id().alias("position"),
-        (_quote_count() % 2).alias("odd"),
+        F.col("_metadata.file_block_start").alias("block"),
+        _has_odd_quotes().cast("int").alias("odd"),
     )
-    filled = ~F.col("value").isin("", "\r")
-    counted = SplitWindow(["file"], ["position"]).scan(
-        lines, running={"odd_lines": F.col("odd"), "filled_lines": filled.cast("int")}
+    lines = materialize(number_in_task(lines, "position", counted=F.col("odd") == 1, count="odd_in_task"))
+
+    whole_file = Window.partitionBy("file")
+    so_far = whole_file.orderBy("block")
+    unclosed = F.raise_error(F.concat(F.lit("A quote is never closed in "), "file"))
+    odd_so_far = F.when(F.sum("odd_in_block").over(whole_file) % 2 == 0, F.sum("odd_in_block").over(so_far))
+    blocks = (
+        lines.groupBy("file", "block")
+        .agg(
+            F.sum("odd").alias("odd_in_block"),
+            F.max("odd_in_task").alias("last_count"),
+            F.min(F.when(_is_filled(), F.col("position"))).alias("first_filled"),
+        )
+        .select(
+            "file",
+            "block",
+            (odd_so_far.otherwise(unclosed) - F.col("last_count")).alias("correction"),
+            F.first("first_filled", ignorenulls=True).over(so_far).alias("header_position"),
+        )
+    )
+    return lines.join(F.broadcast(blocks), ["file", "block"]).withColumns(
+        {
+            "odd_lines": F.col("odd_in_task") + F.col("correction"),
+            "is_header": F.col("position").eqNullSafe(F.col("header_position")),
+        }
     )
 
+
+def _whole_records(spark: SparkSession, path: str, header: list[str]) -> DataFrame:
+    """The records after each file's header, as text.
+
+    A line with an odd number of quotes either opens a record that spans lines or closes it. Counting
+    such lines from the start of the file tells which, and numbers the records that need joining. Only
+    the lines of those records are shuffled.
+    """
     same_header = F.translate("value", '"\r', "") == ",".join(header).replace('"', "")
     other_header = F.raise_error(F.concat(F.lit("The header differs from the other files' in "), "file"))
-    is_body = F.when(F.col("filled_lines") > 1, True).when(~filled | same_header, False).otherwise(other_header)
-    body = counted.where(is_body)
+    is_body = F.when(~F.col("is_header"), True).when(same_header, False).otherwise(other_header)
+    body = _counted_lines(spark, path).where(is_body)
 
     spans_lines = (F.col("odd") == 1) | (F.col("odd_lines") % 2 == 1)
+    in_order = F.sort_array(F.collect_list(F.struct("block", "position", "value")))
     joined = (
         body.where(spans_lines)
         .groupBy("file", F.expr("(odd_lines - odd) div 2"))
-        .agg(F.array_join(F.sort_array(F.collect_list(F.struct("position", "value")))["value"], "\n").alias("value"))
+        .agg(F.array_join(in_order["value"], "\n").alias("value"))
     )
-    unclosed = F.raise_error(F.concat(F.lit("A quote is never closed in "), "file"))
-    closed = joined.select(F.when(_quote_count() % 2 == 0, F.col("value")).otherwise(unclosed).alias("value"))
-    records = body.where(~spans_lines & filled).select("value").unionByName(closed)
-    return records.select(F.regexp_replace("value", r"\r\z", "").alias("record"))
+    records = body.where(~spans_lines & _is_filled()).select("value").unionByName(joined.select("value"))
+    return records.select(F.rtrim("value", F.lit("\r")).alias("record"))

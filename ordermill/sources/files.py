@@ -24,7 +24,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths in ``folder`` that match a glob pattern, sorted."""
+    file_system, glob = hadoop_path(spark, re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder) + f"/{pattern}")
+    return sorted(found.getPath().toString() for found in file_system.globStatus(glob) or [])
+
+
 def finished_folders(spark: SparkSession, parent: str) -> list[str]:
     """Names of the folders in ``parent`` that a Spark write has marked as complete."""
-    file_system, pattern = hadoop_path(spark, re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", parent) + "/*/_SUCCESS")
-    return sorted(marker.getPath().getParent().getName() for marker in file_system.globStatus(pattern) or [])
+    return [marker.split("/")[-2] for marker in matching(spark, parent, "*/_SUCCESS")]

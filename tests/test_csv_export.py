@@ -43,6 +43,13 @@ def test_a_file_is_split_over_tasks_even_inside_a_quoted_field(spark, read):
         assert_same_rows(read(as_csv(HEADER, rows)), rows)
 
 
+def test_a_read_survives_a_change_in_how_files_are_split(spark, tmp_path):
+    (tmp_path / "reviews.csv").write_bytes(as_csv(HEADER, AWKWARD_ROWS).encode())
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "100"}):
+        reviews = read_export(spark, str(tmp_path), SCHEMA)
+    assert_same_rows(rows_of(reviews), AWKWARD_ROWS)
+
+
 def test_a_compressed_file_is_read(spark, tmp_path):
     (tmp_path / "reviews.csv.gz").write_bytes(gzip.compress(as_csv(HEADER, AWKWARD_ROWS).encode()))
     assert_same_rows(rows_of(read_export(spark, str(tmp_path / "reviews.csv.gz"), SCHEMA)), AWKWARD_ROWS)
@@ -68,6 +75,20 @@ def test_a_malformed_file_fails_the_read(read, first_record, other_file):
         read("id,score,text\n" + f"{first_record}\n" * 5, other_file)
 
 
+def test_a_quote_that_is_never_closed_is_reported_with_its_file(read):
+    with pytest.raises((PySparkException, Py4JJavaError), match="never closed in .*part0.csv"):
+        read('id,score,text\na,1,"open\nb,2,plain\n')
+
+
+def test_a_download_name_is_found_if_it_is_unambiguous(spark, tmp_path):
+    folder = write_export(tmp_path, {})
+    (tmp_path / "raw_orders.csv").rename(tmp_path / "shop_orders_dataset.csv")
+    assert locate_exports(spark, folder)["raw_orders"].endswith("/shop_orders_dataset.csv")
+    (tmp_path / "old_orders_dataset.csv").touch()
+    with pytest.raises(FileNotFoundError, match="raw_orders.csv"):
+        locate_exports(spark, folder)
+
+
 def test_exports_may_have_other_file_names(spark, tmp_path):
     folder = write_export(tmp_path, {})
     (tmp_path / "shops.csv").write_text("")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ordermill.operators.keys import join_groups, latest_per, lookup, one_row_per
 from ordermill.operators.percentiles import exact_distribution
-from ordermill.operators.windows import BLOCK, SplitWindow
+from ordermill.operators.windows import BLOCK, SplitWindow, number_in_task
 from ordermill.session import session_settings
 from tests.comparing import assert_same_rows, rows_of
 
@@ -39,6 +39,15 @@ def test_a_split_window_equals_an_ordinary_one(spark, like_a_cluster, readings,
     assert max(size for _, size in rows_of(blocks.groupBy(BLOCK).count())) < 150
 
 
+@pytest.mark.parametrize("whole_stage", ["true", "false"])
+def test_rows_are_counted_within_each_task(spark, whole_stage):
+    with session_settings(spark, {"spark.sql.codegen.wholeStage": whole_stage}):
+        numbered = number_in_task(spark.range(8, numPartitions=2), "position", F.col("id").isin(0, 2, 3, 6), "count")
+        ids, positions, counts = zip(*rows_of(numbered))
+    assert ids == tuple(range(8)) and list(positions) == sorted(set(positions))
+    assert counts == (1, 1, 2, 3, 0, 0, 1, 1)
+
+
 @pytest.mark.parametrize("bucket_width", [1, 64, 100_000])
 def test_percentiles_from_buckets_equal_those_from_sorting(spark, like_a_cluster, readings, bucket_width):
     percents = (1, 50, 90, 100)
@@ -54,24 +63,31 @@ def test_a_lookup_equals_a_join(spark, like_a_cluster, readings, how):
     assert_same_rows(rows_of(lookup(readings, table, "key", how)), rows_of(readings.join(table, "key", how)))
 
 
-@pytest.mark.parametrize("hot_key", ["'7'", "NULL"])
-def test_a_lookup_splits_a_hot_key_where_a_join_does_not(spark, like_a_cluster, hot_key):
+def largest_task(spark, join, hot_key: str, partitions: int) -> int:
+    """The most rows that one task gets when half of 90,000 rows have ``hot_key``."""
     rows = spark.range(90_000, numPartitions=16)
     facts = rows.selectExpr(f"if(rand(1) < 0.5, {hot_key}, string(id)) AS key", "md5(string(id)) AS payload")
     table = one_row_per(rows.selectExpr("string(id) AS key", "id AS found"), "key")
-
-    def largest_task(joined) -> int:
-        per_task = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.max("payload"), F.max("found"))
-        return max(row[1] for row in per_task.collect())
-
+    tasks = join(facts, table, "key", "left").groupBy(F.spark_partition_id())
     small_partitions = {
+        "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
         "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
     }
     with session_settings(spark, small_partitions):
-        assert largest_task(facts.join(table, "key", "left")) > 45_000
-        assert largest_task(lookup(facts, table, "key")) < 15_000
+        return max(row[1] for row in tasks.agg(F.count("*"), F.max("payload"), F.max("found")).collect())
+
+
+@pytest.mark.parametrize("hot_key", ["'7'", "NULL"])
+def test_a_lookup_splits_a_hot_key_where_a_join_does_not(spark, like_a_cluster, hot_key):
+    assert largest_task(spark, lambda facts, *rest: facts.join(*rest), hot_key, partitions=8) > 45_000
+    assert largest_task(spark, lookup, hot_key, partitions=8) < 15_000
+
+
+def test_a_hot_key_is_still_noticed_among_thousands_of_partitions(spark):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert largest_task(spark, lookup, "'7'", partitions=2500) < 15_000
 
 
 def test_the_latest_row_wins_whole_with_its_nulls(spark):
