@@ -22,7 +22,7 @@ from ordermill.models.staging import (
     stg_sellers,
 )
 from ordermill.operators.keys import lookup, one_row_per
-from ordermill.sources.tables import Source
+from ordermill.sources.tables import Source, model
 
 PERSON = "customer_unique_id"
 
@@ -108,14 +108,24 @@ def categorised_items(spark: SparkSession, source: Source) -> DataFrame:
     return with_category(lookup(items(spark, source), products(spark, source), "product_id"), source)
 
 
+@model
 def weighted_items(spark: SparkSession, source: Source) -> DataFrame:
-    """``categorised_items`` with ``item_copies``, which counts an item's rows in ``int_order_financials``.
+    """What the marts need of each item. ``item_copies`` counts its rows in ``int_order_financials``.
 
     Only the few repeated sellers have to be joined for that.
     """
     repeated = sellers(spark, source).where(F.col("seller_copies") > 1).select("seller_id", "seller_copies")
-    sold = lookup(categorised_items(spark, source), repeated, "seller_id")
-    return sold.withColumn("item_copies", F.col("product_copies") * at_least_once("seller_copies"))
+    return lookup(categorised_items(spark, source), repeated, "seller_id").select(
+        "order_id",
+        "order_item_id",
+        "product_id",
+        "seller_id",
+        "category",
+        "price_cents",
+        "freight_cents",
+        "product_copies",
+        (F.col("product_copies") * at_least_once("seller_copies")).alias("item_copies"),
+    )
 
 
 def shipments(spark: SparkSession, source: Source, of_orders: DataFrame) -> DataFrame:

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ordermill.models.facts import weighted_items
 from ordermill.models.intermediate import INTERMEDIATE_MODELS
-from ordermill.models.marts import MART_MODELS
+from ordermill.models.marts import MART_MODELS, rated_orders
 from ordermill.models.staging import STAGING_MODELS
 from ordermill.sources.schemas import RAW_SCHEMAS
 from ordermill.sources.tables import Source, holds
@@ -18,10 +19,25 @@ LAYERS = {
 }
 
 
+def _layer(spark: SparkSession, source: Source, layer: str) -> dict[str, DataFrame]:
+    return {name: MODELS[name](spark, source) for name in LAYERS[layer]}
+
+
+def _held(source: Source, layer: str) -> dict[str, DataFrame]:
+    return {name: source[name] for name in LAYERS[layer] if holds(source, name)}
+
+
+def all_marts(spark: SparkSession, source: Source) -> dict[str, DataFrame]:
+    """The five marts by name. If they have to be derived, their common inputs are defined only once."""
+    inputs = _held(source, "marts")
+    if len(inputs) < len(MART_MODELS):
+        inputs |= _layer(spark, source, "staging")
+        inputs |= {shared.__name__: shared(spark, inputs) for shared in (rated_orders, weighted_items)}
+    return _layer(spark, inputs, "marts")
+
+
 def all_models(spark: SparkSession, source: Source) -> dict[str, DataFrame]:
-    """All fifteen models by name, each defined once on top of the layers below it."""
-    relations = {name: source[name] for name in MODELS if holds(source, name)}
-    for layer in ("staging", "intermediate", "marts"):
-        below = source if layer == "staging" else dict(relations)
-        relations |= {name: MODELS[name](spark, below) for name in LAYERS[layer] if name not in relations}
-    return relations
+    """All fifteen models by name."""
+    staged = _layer(spark, source, "staging")
+    intermediate = _layer(spark, staged | _held(source, "intermediate"), "intermediate")
+    return staged | intermediate | all_marts(spark, staged | _held(source, "marts"))

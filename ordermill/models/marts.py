@@ -46,7 +46,8 @@ def revenue_per_order(spark: SparkSession, source: Source) -> DataFrame:
     return order_revenue_cents(spark, source).select("order_id", from_cents("revenue_cents").alias("order_revenue"))
 
 
-def _rated_orders(spark: SparkSession, source: Source) -> DataFrame:
+@model
+def rated_orders(spark: SparkSession, source: Source) -> DataFrame:
     """One row per order with its customer, score and ``order_copies``. A stored order mart saves the joins."""
     if holds(source, "mart_order_performance"):
         return one_row_per(mart_order_performance(spark, source), "order_id", order_copies=F.count("*"))
@@ -55,7 +56,7 @@ def _rated_orders(spark: SparkSession, source: Source) -> DataFrame:
 
 def order_ledger(spark: SparkSession, source: Source) -> DataFrame:
     """One row per order with everything that it adds to its month."""
-    return _rated_orders(spark, source).join(order_revenue_cents(spark, source), "order_id", "left")
+    return rated_orders(spark, source).join(order_revenue_cents(spark, source), "order_id", "left")
 
 
 def monthly_totals(ledger: DataFrame) -> DataFrame:
@@ -133,9 +134,9 @@ def mart_order_performance(spark: SparkSession, source: Source) -> DataFrame:
 
 def _seller_orders(spark: SparkSession, source: Source) -> DataFrame:
     """Totals per seller and order, not yet weighted by the seller's own copies."""
-    sold = facts.categorised_items(spark, source)
+    sold = facts.weighted_items(spark, source)
     parcels = sold.groupBy("seller_id", "order_id").agg(*_item_totals(F.col("product_copies")))
-    return lookup(parcels, _rated_orders(spark, source), "order_id").withColumns(_scaled_totals("order_copies"))
+    return lookup(parcels, rated_orders(spark, source), "order_id").withColumns(_scaled_totals("order_copies"))
 
 
 def _with_seller(totals: DataFrame, spark: SparkSession, source: Source) -> DataFrame:
@@ -243,5 +244,5 @@ MART_MODELS = (
     mart_payment_analysis,
 )
 
-# These marts are built last, so that they can take their orders from the stored order mart.
-BUILT_ON_ORDER_MART = ("mart_monthly_revenue", "mart_seller_performance")
+# These marts start from the same joined orders and items. A full build stores those first, and only once.
+SHARING_MARTS = ("mart_monthly_revenue", "mart_seller_performance", "mart_product_performance")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.functions.delivery import DELIVERY_LABELS
-from ordermill.models.marts import MART_MODELS
+from ordermill.models.layers import all_marts
 from ordermill.operators.keys import union_all
 from ordermill.quality.declared import PAYMENT_METHODS
 from ordermill.sources.schemas import RAW_SCHEMAS
@@ -122,4 +122,4 @@ def dq_mart_suite(spark: SparkSession, source: Source, floors: Mapping[str, Floo
         Expectation("months_chronological", "mart_monthly_revenue", repeats("order_month")),
         Expectation("payment_types_present", "mart_payment_analysis", len(PAYMENT_METHODS) - methods_seen),
     ]
-    return run_suite(spark, {mart.__name__: mart(spark, source) for mart in MART_MODELS}, suite)
+    return run_suite(spark, all_marts(spark, source), suite)

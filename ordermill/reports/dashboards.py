@@ -8,19 +8,21 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.exact import from_cents, mean_of_cents, percent, rounded_percent, sum_or_zero, to_cents
 from ordermill.models import marts
+from ordermill.models.layers import all_marts
 from ordermill.operators.keys import union_all
 from ordermill.sources.tables import Source
 
 
 def run_summary(spark: SparkSession, source: Source) -> DataFrame:
     """One row with the orders, gross merchandise value, sellers and categories in the marts."""
+    built = all_marts(spark, source)
     terms = {
-        "total_orders": (marts.mart_order_performance, F.count("*")),
-        "total_gmv": (marts.mart_monthly_revenue, from_cents(F.sum(to_cents("total_revenue")))),
-        "total_sellers": (marts.mart_seller_performance, F.count("*")),
-        "total_categories": (marts.mart_product_performance, F.count("*")),
+        "total_orders": ("mart_order_performance", F.count("*")),
+        "total_gmv": ("mart_monthly_revenue", from_cents(F.sum(to_cents("total_revenue")))),
+        "total_sellers": ("mart_seller_performance", F.count("*")),
+        "total_categories": ("mart_product_performance", F.count("*")),
     }
-    figures = union_all(mart(spark, source).agg(figure.alias(name)) for name, (mart, figure) in terms.items())
+    figures = union_all(built[mart].agg(figure.alias(name)) for name, (mart, figure) in terms.items())
     return figures.agg(*(F.coalesce(F.max(name), F.lit(0)).alias(name) for name in terms))
 
 

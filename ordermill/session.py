@@ -19,8 +19,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Beyond 2,000 shuffle partitions Spark otherwise reports average block sizes, which hides a hot one.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
-    # Join without sorting when every partition of one side has been measured to fit in memory.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # The models share many plan fragments, which are then compiled once.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",

@@ -61,7 +61,7 @@ def test_a_clean_export_gets_a_summary_and_a_faulty_one_withdraws_it(spark, expo
 
 def test_a_twice_stopped_refresh_resumes_and_ends_with_the_right_warehouse(spark, export, location, unruly):
     folder, written = export(unruly_tables(seed=1)), []
-    for last_table in ("raw_order_payments", "mart_product_performance"):
+    for last_table in ("raw_order_payments", "mart_payment_analysis"):
         with pytest.raises(PowerCut):
             run_refresh(spark, folder, location, run=stopping_after(last_table))
     half_written = Path(location, "marts", "mart_monthly_revenue", "00000000-full-0-unfinished")
@@ -70,7 +70,7 @@ def test_a_twice_stopped_refresh_resumes_and_ends_with_the_right_warehouse(spark
 
     refresh = run_refresh(spark, folder, location, run=Run(on_table=written.append))
 
-    assert sorted(written) == ["mart_monthly_revenue", "mart_payment_analysis", "mart_seller_performance"]
+    assert sorted(written) == ["mart_monthly_revenue", "mart_product_performance", "mart_seller_performance"]
     for table in LAYERS["raw"]:
         assert_matches_sql(refresh.warehouse[table], f"SELECT * FROM {table}", unruly)
     for query in (*MODELS.values(), dash_kpis, revenue_reconciliation):
