@@ -126,7 +126,7 @@ def _topic_weights(reviews: DataFrame, topics: list[list[str]]) -> DataFrame:
     ]
     columns = pa.schema({"word": pa.string(), "topic": pa.int32(), "topic_words": pa.string()})
     lexicon = reviews.sparkSession.createDataFrame(pa.Table.from_pylist(rows, columns))
-    known = F.array_intersect("words", F.split(F.lit(" ".join(row["word"] for row in rows)), " "))
+    known = F.filter("words", lambda word: word.isin([row["word"] for row in rows]))
     return (
         reviews.select("order_id", "review_id", known.alias("known"))
         .select("order_id", "review_id", F.size("known").alias("word_count"), F.explode("known").alias("word"))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ordermill.operators.keys import lookup, union_all
+from ordermill.operators.tiles import join_in_tiles
 from ordermill.operators.windows import top_per_group
 from ordermill.sources.scratch import materialize, materialize_measured
 
@@ -38,21 +39,6 @@ class Baskets:
         return cls(seen.get["baskets"], contents, materialize(members))
 
 
-def _meet_in_tiles(left: DataFrame, right: DataFrame, tile_rows: int) -> DataFrame:
-    """Join on ``basket_no`` in square tiles, so that a large basket's matches are spread over many tasks.
-
-    Both sides carry the same ``size`` for a basket, and no other common column.
-    """
-    tiles = F.ceil(F.col("size") / tile_rows)
-
-    def tiled(side: DataFrame, own: str, other: str) -> DataFrame:
-        placed = side.withColumn(own, F.pmod(F.xxhash64(*side.columns), tiles))
-        return placed.withColumn(other, F.explode(F.sequence(F.lit(0), tiles - 1))).drop("size")
-
-    rows, columns = tiled(left, "tile_row", "tile_column"), tiled(right, "tile_column", "tile_row")
-    return rows.join(columns.hint("merge"), ["basket_no", "tile_row", "tile_column"])
-
-
 def frequent_pairs(baskets: Baskets, min_baskets: int, tile_rows: int = 256) -> DataFrame:
     """Rows of ``item``, ``other`` and ``baskets`` for the pairs that share at least ``min_baskets``.
 
@@ -67,12 +53,10 @@ def frequent_pairs(baskets: Baskets, min_baskets: int, tile_rows: int = 256) ->
     cuts = aside.groupBy("item").agg(F.min("bulk").alias("cut"))
     listed = lookup(members, cuts, "item").where(F.isnull("cut") | (F.col("bulk") < F.col("cut")))
     listed = materialize(listed.select("basket_no", F.struct("cut", "item").alias("member")))
-    listed = lookup(listed, listed.groupBy("basket_no").agg(F.count("*").alias("size")), "basket_no", "inner")
-    listed = listed.where(F.col("size") > 1)
 
     # The item with the lower cut comes first: any further basket of the pair is one that it set aside.
     candidates = (
-        _meet_in_tiles(listed, listed.withColumnRenamed("member", "partner"), tile_rows)
+        join_in_tiles(listed, listed.withColumnRenamed("member", "partner"), "basket_no", tile_rows)
         .where(F.col("member") < F.col("partner"))
         .groupBy(F.col("member.item").alias("item"), F.col("partner.item").alias("other"))
         .agg(F.count("*").alias("meetings"))
@@ -114,7 +98,7 @@ class BasketNetwork:
             items.withColumn("item_no", F.monotonically_increasing_id()), mean_weight=F.avg("total_weight")
         )
         links = lookup(baskets.members, items, "item", "inner").select(
-            "basket_no", "size", "item_no", F.col("largest.basket_no").alias("largest_no")
+            "basket_no", "item_no", F.col("largest.basket_no").alias("largest_no")
         )
         return cls(items, materialize(links), seen["mean_weight"] or 1.0)
 
@@ -125,10 +109,10 @@ class BasketNetwork:
         to a word, from which the largest basket's bits are then cleared.
         """
         bit = F.expr("shiftleft(1L, int(item_no & 63))")
-        words = self.links.groupBy("basket_no", "size", F.shiftright("item_no", 6).alias("word"))
-        words = words.agg(F.bit_or(bit).alias("bits"))
+        words = self.links.groupBy("basket_no", F.shiftright("item_no", 6).alias("word"))
+        words = materialize(words.agg(F.bit_or(bit).alias("bits")))
         others = self.links.where(F.col("basket_no") != F.col("largest_no"))
-        united = _meet_in_tiles(others, words, tile_rows).groupBy("item_no", "largest_no", "word")
+        united = join_in_tiles(others, words, "basket_no", tile_rows).groupBy("item_no", "largest_no", "word")
         counted = words.select(F.col("basket_no").alias("largest_no"), "word", F.col("bits").alias("counted"))
         further = (
             lookup(united.agg(F.bit_or("bits").alias("bits")), counted, ["largest_no", "word"])

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ordermill.operators.keys import join_groups, latest_per, lookup, one_row_per
 from ordermill.operators.percentiles import exact_distribution
+from ordermill.operators.tiles import join_in_tiles
 from ordermill.operators.windows import BLOCK, SplitWindow, number_in_task
 from ordermill.session import session_settings
 from tests.comparing import assert_same_rows, rows_of
@@ -90,6 +91,15 @@ def test_a_hot_key_is_still_noticed_among_thousands_of_partitions(spark):
         assert largest_task(spark, lookup, "'7'", partitions=2500) < 15_000
 
 
+def test_a_tiled_join_equals_a_join_and_spreads_a_large_keys_matches(spark, like_a_cluster, readings):
+    left = readings.select("key", "position")
+    right = readings.where("amount > 2 AND key <> 'a'").select("key", F.col("position").alias("other"))
+    tiled = join_in_tiles(left, right, "key", tile_rows=16)
+    assert_same_rows(rows_of(tiled), rows_of(left.join(right, "key")))
+    per_task = [size for _, size in rows_of(tiled.groupBy(F.spark_partition_id()).count())]
+    assert max(per_task) < sum(per_task) / 4
+
+
 def test_the_latest_row_wins_whole_with_its_nulls(spark):
     rows = [("a", 1, 9, "old"), ("a", 2, 1, "tied"), ("a", 2, 2, None)]
     versions = spark.createDataFrame(rows, "key string, day int, id int, note string")
