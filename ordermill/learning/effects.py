@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.models import facts
-from ordermill.sources.scratch import materialize
+from ordermill.sources.scratch import materialize_measured
 from ordermill.sources.tables import Source
 
 # One number per state is held outside Spark, and sent to every task.
@@ -23,7 +23,7 @@ def seller_delivery_effects(spark: SparkSession, source: Source, penalty: float
     state. Conjugate gradients solve those in a few passes over one row per seller.
     """
     timed = facts.customer_orders(spark, source).dropna(subset=["actual_delivery_days", "customer_state"])
-    sellers = materialize(
+    sellers, overall = materialize_measured(
         facts.shipments(spark, source, timed)
         .groupBy("seller_id", F.col("customer_state").alias("state"))
         .agg(F.count("*").alias("orders"), F.sum("actual_delivery_days").alias("days"))
@@ -32,9 +32,10 @@ def seller_delivery_effects(spark: SparkSession, source: Source, penalty: float
             F.sum("orders").alias("order_count"),
             F.sum("days").alias("total_days"),
             F.collect_list(F.struct("state", "orders", "days")).alias("routes"),
-        )
+        ),
+        mean=F.sum("total_days") / F.sum("order_count"),
     )
-    mean = sellers.agg(F.sum("total_days") / F.sum("order_count")).first()[0] or 0.0
+    mean = overall["mean"] or 0.0
     shrunken_count = F.col("order_count") + penalty
     unadjusted = (F.col("total_days") - mean * F.col("order_count")) / shrunken_count
 

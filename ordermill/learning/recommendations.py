@@ -34,8 +34,7 @@ def product_recommendations(
     purchases, seen = materialize_measured(
         lookup(bought.dropna().distinct(), categories, "product_id"), purchases=F.count("*")
     )
-    shelves = _shelves(purchases)
-    offers = _offers(lookup(purchases.select(PERSON, "product_id"), shelves, "product_id", "inner"), shelves, top)
+    offers = _offers(purchases, _shelves(purchases), top)
 
     taste = F.when(F.col("shelf") != _WHOLE_SHOP, F.col("owned") / F.col("shelf_buyers")).otherwise(0)
     chance = F.col("buyers") * (taste + prior_purchases / max(seen["purchases"], 1))
@@ -64,16 +63,18 @@ def _shelves(purchases: DataFrame) -> DataFrame:
     return materialize(placed.select("shelf", "place", "product_id", "buyers", "shelf_buyers"))
 
 
-def _offers(owned: DataFrame, shelves: DataFrame, top: int) -> DataFrame:
+def _offers(purchases: DataFrame, shelves: DataFrame, top: int) -> DataFrame:
     """Rows per person and shelf that include the shelf's first ``top`` products which the person lacks.
 
     Each of those comes within ``top`` places after the shelf's start or after a product the person owns,
     and no later than ``top`` places after the number of products they own there.
     """
-    visits = owned.groupBy(PERSON, "shelf").agg(F.count("*").alias("owned"))
-    in_the_way = lookup(owned, visits, [PERSON, "shelf"], "inner").where(F.col("place") < F.col("owned") + top)
-    starts = union_all([visits.withColumn("place", F.lit(0)), in_the_way])
-    starts = materialize(starts.select(PERSON, "shelf", "owned", F.col("place").alias("after")))
+    shelved = purchases.select(PERSON, F.explode(_shelf_names()).alias("shelf"))
+    visits = materialize(shelved.groupBy(PERSON, "shelf").agg(F.count("*").alias("owned")))
+    placed = lookup(purchases.select(PERSON, "product_id"), shelves, "product_id", "inner")
+    in_the_way = lookup(placed, visits, [PERSON, "shelf"], "inner").where(F.col("place") < F.col("owned") + top)
+    in_the_way = materialize(in_the_way.select(*visits.columns, F.col("place").alias("after")))
+    starts = union_all([visits.withColumn("after", F.lit(0)), in_the_way])
     next_places = F.explode(F.sequence(F.col("after") + 1, F.col("after") + top))
     stretches = starts.select("shelf", "after").distinct().withColumn("place", next_places)
     return lookup(starts, stretches.join(shelves, ["shelf", "place"]), ["shelf", "after"], "inner")

@@ -42,6 +42,7 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
     sizing = {
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+        # Short tasks otherwise spend much of their time allocating pages and looking up classes.
         "spark.buffer.pageSize": "2m",
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.shuffle.partitions": str(cores),

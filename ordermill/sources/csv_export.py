@@ -124,7 +124,7 @@ def _counted_lines(spark: SparkSession, path: str) -> DataFrame:
             F.first("first_filled", ignorenulls=True).over(so_far).alias("header_position"),
         )
     )
-    return lines.join(F.broadcast(blocks), ["file", "block"]).withColumns(
+    return lines.join(materialize(blocks), ["file", "block"]).withColumns(
         {
             "odd_lines": F.col("odd_in_task") + F.col("correction"),
             "is_header": F.col("position").eqNullSafe(F.col("header_position")),
