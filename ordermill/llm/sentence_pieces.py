@@ -112,6 +112,7 @@ class Lattice:
         while len(open_pairs):
             one, other = self.right_edge[left], self.left_edge[right]
             across = self.ranks[self._probe(self.keys[one] * self.powers[self.sizes[other]] + self.keys[other])]
+            across[np.maximum(one, other) == self.unknown] = NEVER
             left_rank, right_rank = self.next_rank[left], self.next_rank[right]
             # Among merges of equal rank the leftmost comes first.
             crosses = (across < left_rank) & (across <= right_rank)
