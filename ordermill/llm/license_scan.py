@@ -119,7 +119,8 @@ class TemplateIndex:
         aligned = []
         for template in np.unique(candidates[:, 0]).tolist():
             size = len(self.words[template])
-            band = max(LEAST_BAND, int(BAND_SHARE * size))
+            # A band as wide as the template would take in a second notice right next to the first.
+            band = min(size - 1, max(LEAST_BAND, int(BAND_SHARE * size)))
             own = candidates[candidates[:, 0] == template]
             for some in np.array_split(own, min(len(own), 1 + len(own) * (size + 2 * band) // CELLS_AT_ONCE)):
                 _, rows, diagonals = some.T
