@@ -160,13 +160,16 @@ class PieceModel:
         self.lattice = Lattice(scores, merging=all(score.is_integer() for score in scores.values()))
         self.ids = np.array([*map(ids.get, self.lattice.pieces), library.unk_id()], np.int32)
         self.byte_ids = np.array([token for token in range(len(names)) if library.is_byte(token)], np.int32)
-        self.adds_space = library.normalize("a").startswith(SPACE)
 
         surfaces = [name.replace(SPACE, " ").encode() if name in ids else b"" for name in names]
         surfaces[library.unk_id()] = library.decode([library.unk_id()]).encode()
         for byte, token in enumerate(self.byte_ids):
             surfaces[token] = bytes([byte])
-        self.surfaces = pa.array(surfaces, pa.binary())
+        # The space that normalising puts before a text is left out again, so a first piece has a surface of its own.
+        added = library.normalize("a").removesuffix("a")
+        first_surfaces = [surface[len(added) :] if name.startswith(SPACE) else surface for name, surface in zip(names, surfaces)]
+        self.surfaces = pa.array(surfaces + first_surfaces, pa.binary())
+        self.is_text = np.array([*map(bool, surfaces), False])
 
     def encode(self, text: Column | str) -> Column:
         """The ids of a whole text, without marks for its start or end. Null gives null, and an empty text no ids.
@@ -240,9 +243,11 @@ class PieceModel:
         return pa.ListArray.from_arrays(arrays.offsets_of(counts)[word_offsets].astype(np.int32), ids)
 
     def _decode_lists(self, lists: pa.Array) -> Iterator[str | None]:
-        ids = lists.flatten()
-        known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(self.surfaces)))
-        surfaces = self.surfaces.take(pc.if_else(known, ids, None)).fill_null(b"")
-        offsets = arrays.offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy()).astype(np.int32)
-        for data in pc.binary_join(pa.ListArray.from_arrays(offsets, surfaces, mask=lists.is_null()), b"").to_pylist():
-            yield None if data is None else data.removeprefix(b" " * self.adds_space).decode(errors="replace")
+        ids = lists.flatten().fill_null(-1).to_numpy()
+        is_text = self.is_text[np.clip(ids, -1, len(self.is_text) - 1)]
+        offsets = arrays.offsets_of(is_text)[arrays.offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())]
+        shown = ids[is_text]
+        shown[offsets[:-1][np.diff(offsets) > 0]] += len(self.surfaces) // 2
+        surfaces = pa.ListArray.from_arrays(offsets.astype(np.int32), self.surfaces.take(shown), mask=lists.is_null())
+        for data in pc.binary_join(surfaces, b"").to_pylist():
+            yield None if data is None else data.decode(errors="replace")
