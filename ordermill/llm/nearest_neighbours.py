@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from ordermill.llm.vector_search import Tiling, best_rows, is_finite, search_in_tiles
 
 # A window's half width per unit of radius, and the factor by which rehashing widens the radius.
-WINDOW_WIDTH = 1.0
+WINDOW_WIDTH = 1.4
 WIDENING = 1.25
 FIRST_RADIUS_SHARE = 0.55
 # Radii start here at least, so that equal vectors collide in spite of rounding.
