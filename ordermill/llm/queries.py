@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.llm.exact_search import exact_top_k, quantized
-from ordermill.llm.frames import read_corpus_table
+from ordermill.llm.frames import read_corpus_table, stored
 from ordermill.llm.language_id import fit_language_model
 from ordermill.llm.license_scan import license_matches
 from ordermill.llm.line_dedup import remove_repeated_lines
@@ -82,14 +82,13 @@ def simhash_near_dedup(spark: SparkSession, folder: str) -> DataFrame:
 def virtual_slot_sharding(spark: SparkSession, folder: str, map_path: str | None = None) -> DataFrame:
     """Each document's shard, of 40 with near equal bytes, and its ``slot``, the position in that shard.
 
-    The slot map at ``map_path`` gets a new version; without a path, a new map is made in the scratch space.
+    Equal texts share a shard unless they outweigh one. The slot map at ``map_path`` gets a new version; without
+    a path, a new map is made in the scratch space.
     """
-    records = _texts(spark, folder).select(
-        "doc_id",
-        (_text_bytes() + RECORD_OVERHEAD_BYTES).alias("size"),
-        F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
-    )
-    slot_map = SlotMap(spark, map_path or scratch_folder(spark, "slot-map"), key=["doc_id", "text_crc32"])
+    size, checksum = _text_bytes() + RECORD_OVERHEAD_BYTES, F.crc32(F.coalesce("text", F.lit("")))
+    records = stored(_texts(spark, folder).select("doc_id", size.alias("size"), checksum.alias("text_crc32")))
+    map_path = map_path or scratch_folder(spark, "slot-map")
+    slot_map = SlotMap(spark, map_path, key=["size", "text_crc32"], scatter_by=["doc_id"])
     placed = slot_map.place(records, slot_map.rebalance(records, "size", SHARDS))
     return placed.select(
         *records.columns,

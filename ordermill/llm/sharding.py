@@ -14,20 +14,23 @@ from pyspark.sql import functions as F
 from ordermill.llm.frames import numbered_within, stored_in_blocks
 from ordermill.sources.stored_table import StoredTable
 
-MAP_SCHEMA = "virtual_slot int, shard int, bytes long"
+MAP_SCHEMA = "virtual_slot int, shard int, bytes long, scattered boolean"
 
 
 class SlotMap:
     """The versioned slot-to-shard map at ``path``. It takes one writer at a time, and keeps all its versions.
 
-    A record's slot is a hash of its ``key`` columns, in which null is a value like any other. Rows with equal keys,
-    such as repeated rows, always share a shard, so choose a key that no large share of the rows has in common.
+    A record's slot is a hash of its ``key`` columns, in which null is a value like any other, so records with equal
+    keys share a shard. The exception is a slot that outweighs a whole shard. The map marks it as ``scattered``, for
+    good, and its records are hashed again with the ``scatter_by`` columns too. Repeated rows always stay together.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str], slots: int = 8192):
+    def __init__(
+        self, spark: SparkSession, path: str, key: Sequence[str], scatter_by: Sequence[str] = (), slots: int = 8192
+    ):
         self.spark = spark
         self.table = StoredTable(spark, path, MAP_SCHEMA)
-        self.key = list(key)
+        self.key, self.scatter_by = list(key), list(scatter_by)
         self.slots = slots
 
     def rebalance(self, records: DataFrame, size: Column | str, shards: int, tolerance: float = 0.002) -> int:
@@ -36,33 +39,40 @@ class SlotMap:
         A null size counts as 0. The shards end up within ``tolerance`` of the mean size of each other, or within
         the size of one slot where that is more. Empty slots get a shard too, so every later record has one.
         """
-        weighed = records.groupBy(self._slot()).agg(F.coalesce(F.sum(size), F.lit(0)))
-        found = dict(weighed.collect())
-        sizes = [found.get(slot, 0) for slot in range(self.slots)]
-        owners = balanced_owners(sizes, shards, self.owners() if self.table.latest() else None, tolerance)
+
+        def weigh(scattered: Sequence[bool]) -> list[int]:
+            found = dict(records.groupBy(self._slot(scattered).alias("slot")).agg(F.sum(size)).collect())
+            return [found.get(slot) or 0 for slot in range(self.slots)]
+
+        owners, scattered = self.entries() if self.table.latest() else (None, [False] * self.slots)
+        sizes = weigh(scattered)
+        total = sum(sizes)
+        if self.scatter_by and max(sizes) * shards > total:
+            scattered = [was or weight * shards > total for was, weight in zip(scattered, sizes)]
+            sizes = weigh(scattered)
 
         slot = F.col("id").cast("int")
         edited = self.spark.range(self.slots, numPartitions=1).select(
             slot.alias("virtual_slot"),
-            _constants(owners, "int")[slot].alias("shard"),
+            _constants(balanced_owners(sizes, shards, owners, tolerance), "int")[slot].alias("shard"),
             _constants(sizes, "long")[slot].alias("bytes"),
+            _constants(scattered, "boolean")[slot].alias("scattered"),
         )
         return self.table.replace(edited).number
 
-    def owners(self, version: int | None = None) -> list[int]:
-        """The shard of each slot in a version, by default the latest."""
+    def entries(self, version: int | None = None) -> tuple[list[int], list[bool]]:
+        """The shard of each slot, and whether it is scattered, in a version or by default the latest."""
         stored = [each for each in self.table.versions() if version in (None, each.number)]
         if not stored:
             raise LookupError(f"{self.table.path} holds no such version of a slot map.")
         rows = sorted(self.table.read_versions(stored[-1]).collect())
         if len(rows) != self.slots:
             raise ValueError(f"{self.table.path} maps {len(rows)} slots, not {self.slots}.")
-        return [row.shard for row in rows]
+        return [row.shard for row in rows], [row.scattered for row in rows]
 
     def route(self, records: DataFrame, version: int | None = None) -> DataFrame:
         """Add each record's ``virtual_slot`` and ``shard``. This needs neither a shuffle nor a join."""
-        shard = _constants(self.owners(version), "int")[self._slot()]
-        return records.withColumns({"virtual_slot": self._slot(), "shard": shard})
+        return records.withColumns(self._routing(version))
 
     def place(self, records: DataFrame, version: int | None = None) -> DataFrame:
         """The result of ``route`` with each row's ``position`` in its shard: from 0, without gaps or ties."""
@@ -72,16 +82,23 @@ class SlotMap:
 
     def moved(self, records: DataFrame, since: int, version: int | None = None) -> DataFrame:
         """The result of ``route`` for those records only whose shard was another in the version ``since``."""
-        changed = [int(old != new) for old, new in zip(self.owners(since), self.owners(version))]
-        return self.route(records.where(_constants(changed, "int")[self._slot()] == 1), version)
+        routing = self._routing(version)
+        return records.where(routing["shard"] != self._routing(since)["shard"]).withColumns(routing)
 
     def write(self, records: DataFrame, path: str, version: int | None = None) -> None:
-        """Write the records as Parquet into a new folder, with a subfolder per shard. Many tasks share a shard."""
-        dealt = self.route(records, version).repartitionByRange("shard", "virtual_slot", F.xxhash64(*self.key))
-        dealt.sortWithinPartitions("shard", "virtual_slot").write.partitionBy("shard").parquet(path)
+        """Write the records as Parquet into a new folder, with a subfolder per shard. Tasks share a large shard."""
+        self.route(records, version).hint("rebalance", "shard").write.partitionBy("shard").parquet(path)
+
+    def _routing(self, version: int | None) -> dict[str, Column]:
+        owners, scattered = self.entries(version)
+        return {"virtual_slot": self._slot(scattered), "shard": _constants(owners, "int")[self._slot(scattered)]}
+
+    def _slot(self, scattered: Sequence[bool]) -> Column:
+        def hashed(*columns: str) -> Column:
+            return F.pmod(F.xxhash64(*columns), F.lit(self.slots)).cast("int")
 
-    def _slot(self) -> Column:
-        return F.pmod(F.xxhash64(*self.key), F.lit(self.slots)).cast("int")
+        is_scattered = _constants(scattered, "boolean")[hashed(*self.key)]
+        return F.when(is_scattered, hashed(*self.key, *self.scatter_by)).otherwise(hashed(*self.key))
 
 
 def balanced_owners(sizes: Sequence[int], shards: int, owners: Sequence[int] | None, tolerance: float) -> list[int]:
