@@ -167,7 +167,7 @@ class PieceModel:
             surfaces[token] = bytes([byte])
         # The space that normalising puts before a text is left out again, so a first piece has a surface of its own.
         added = library.normalize("a").removesuffix("a")
-        first_surfaces = [surface[len(added) :] if name.startswith(SPACE) else surface for name, surface in zip(names, surfaces)]
+        first_surfaces = [each[len(added) :] if name.startswith(SPACE) else each for name, each in zip(names, surfaces)]
         self.surfaces = pa.array(surfaces + first_surfaces, pa.binary())
         self.is_text = np.array([*map(bool, surfaces), False])
 

@@ -39,7 +39,7 @@ def best_rows(scores: np.ndarray, k: int) -> np.ndarray:
 def search_in_tiles(
     queries: DataFrame, candidates: DataFrame, search: ShardSearch, k: int, score_type: str, tiling: Tiling
 ) -> DataFrame:
-    """Run ``search`` on each pair of a query block and a shard, and merge the shards' lists into each query's top ``k``.
+    """Run ``search`` on each pair of a query block and a shard, and merge the lists into each query's top ``k``.
 
     Both frames have a ``vec_id``, and the tables that ``search`` gets are sorted by it. Rows with a null id take no
     part, and of the rows with one id only the one whose other columns sort first does. The result has ``query_id``,
