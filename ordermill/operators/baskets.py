@@ -9,10 +9,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from ordermill.operators.convergence import StallWatch
 from ordermill.operators.keys import lookup, union_all
 from ordermill.operators.tiles import join_in_tiles
 from ordermill.operators.windows import top_per_group
-from ordermill.sources.scratch import materialize, materialize_measured
+from ordermill.sources.scratch import materialize, materialize_measured, release
 
 
 @dataclass(frozen=True)
@@ -98,29 +99,42 @@ class BasketNetwork:
             items.withColumn("item_no", F.monotonically_increasing_id()), mean_weight=F.avg("total_weight")
         )
         links = lookup(baskets.members, items, "item", "inner").select(
-            "basket_no", "item_no", F.col("largest.basket_no").alias("largest_no")
+            "basket_no", "size", "item_no", F.col("largest.basket_no").alias("largest_no")
         )
         return cls(items, materialize(links), seen["mean_weight"] or 1.0)
 
-    def neighbour_counts(self, tile_rows: int = 256) -> DataFrame:
+    def neighbour_counts(self, tile_rows: int = 256, large_size: int = 1024) -> DataFrame:
         """``items`` with each one's exact number of distinct neighbours, ``neighbour_count``.
 
-        An item's largest basket counts by its size. Its other baskets are united as bit sets, 64 items
-        to a word, from which the largest basket's bits are then cleared.
+        An item's largest basket counts by its size. Its other baskets are united as bit sets, 64 items to a
+        word, and what is already counted is cleared. Items with the same baskets of over ``large_size`` items
+        have one ``proxy``, for which alone those are united, so huge baskets that overlap cost linear work.
         """
         bit = F.expr("shiftleft(1L, int(item_no & 63))")
         words = self.links.groupBy("basket_no", F.shiftright("item_no", 6).alias("word"))
         words = materialize(words.agg(F.bit_or(bit).alias("bits")))
-        others = self.links.where(F.col("basket_no") != F.col("largest_no"))
-        united = join_in_tiles(others, words, "basket_no", tile_rows).groupBy("item_no", "largest_no", "word")
-        counted = words.select(F.col("basket_no").alias("largest_no"), "word", F.col("bits").alias("counted"))
-        further = (
-            lookup(united.agg(F.bit_or("bits").alias("bits")), counted, ["largest_no", "word"])
-            .groupBy("item_no")
-            .agg(F.sum(F.expr("bit_count(bits & ~coalesce(counted, 0L))")).alias("further"))
-        )
-        neighbours = F.col("largest.size") - 1 + F.coalesce("further", F.lit(0))
-        return self.items.join(further, "item_no", "left").withColumn("neighbour_count", neighbours).drop("further")
+
+        def without(sets: DataFrame, counted: DataFrame, owner: str, key: str) -> DataFrame:
+            known = counted.select(F.col(owner).alias(key), "word", F.col("bits").alias("known"))
+            cleared = F.expr("bits & ~coalesce(known, 0L)")
+            return lookup(sets, known, [key, "word"]).withColumn("bits", cleared).drop("known")
+
+        def united(links: DataFrame) -> DataFrame:
+            met = join_in_tiles(links, words, "basket_no", tile_rows).groupBy("item_no", "proxy", "largest_no", "word")
+            return without(met.agg(F.bit_or("bits").alias("bits")), words, "basket_no", "largest_no")
+
+        def sizes(sets: DataFrame, key: str, name: str) -> DataFrame:
+            return sets.groupBy(key).agg(F.sum(F.bit_count("bits")).alias(name))
+
+        others, is_large = self.links.where(F.col("basket_no") != F.col("largest_no")), F.col("size") > large_size
+        proxies = materialize(_proxies(others.where(is_large)))
+        others = lookup(others, proxies, "item_no")
+        common = materialize(united(others.where(is_large & (F.col("item_no") == F.col("proxy")))))
+        own = without(united(others.where(~is_large)), common, "proxy", "proxy")
+
+        counted = self.items.join(proxies, "item_no", "left").join(sizes(own, "item_no", "own"), "item_no", "left")
+        neighbours = (F.col("largest.size") - 1 + F.zeroifnull("common") + F.zeroifnull("own")).alias("neighbour_count")
+        return lookup(counted, sizes(common, "proxy", "common"), "proxy").select(*self.items.columns, neighbours)
 
     def page_rank(self, damping: float = 0.85, tolerance: float = 0.01) -> DataFrame:
         """Rows of ``item_no`` and ``score``: weighted PageRank with mean 1, each within ``tolerance`` of exact.
@@ -133,16 +147,18 @@ class BasketNetwork:
         weight = F.col("total_weight")
         guess = 1 - damping + damping * weight / self.mean_weight
         state = self.items.select("item_no", "baskets", weight, guess.alias("trial"), guess.alias("earlier"))
-        boost, ratio_limit = 1.0, 0.0
+        boost, ratio_limit, watch = 1.0, 0.0, StallWatch("The basket rank")
         while True:
-            allowance = (1 - damping) * (1 + ratio_limit * weight) / 2
+            allowance, last_state = (1 - damping) * (1 + ratio_limit * weight) / 2, state
             state, seen = materialize_measured(
-                self._rank_step(state, damping, boost),
+                self._rank_step(last_state, damping, boost),
                 error=F.max(F.abs(F.col("score") - F.col("earlier")) / allowance),
                 least_ratio=F.min(F.col("score") / weight) * (1 - tolerance),
             )
+            release(last_state)
             if seen["error"] is None or (seen["error"] <= tolerance and ratio_limit <= seen["least_ratio"]):
                 return state.select("item_no", "score")
+            watch.note(seen["error"])
             ratio_limit = max(0.0, 0.9 * seen["least_ratio"])
             boost = 1 / (1 - damping**2 * (0.5 if boost == 1.0 else boost / 4))
 
@@ -167,3 +183,14 @@ class BasketNetwork:
                 F.col("trial").alias("earlier"),
             )
         )
+
+
+def _proxies(links: DataFrame) -> DataFrame:
+    """Each item of ``links`` with its ``proxy``: the first item with the same baskets there and the same largest one.
+
+    Sets of baskets are compared by two sums of 64-bit hashes, so that no item's baskets are gathered in a row.
+    """
+    sums = (F.sum(F.xxhash64(F.lit(seed), "basket_no").cast("decimal(38)")) for seed in range(2))
+    signed = links.groupBy("item_no").agg(F.array(F.max("largest_no"), *sums).alias("signature"))
+    firsts = signed.groupBy("signature").agg(F.min("item_no").alias("proxy"))
+    return lookup(signed, firsts, "signature", "inner").select("item_no", "proxy")

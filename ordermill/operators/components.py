@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.operators.keys import lookup
-from ordermill.sources.scratch import materialize_measured
+from ordermill.sources.scratch import materialize_measured, release
 
 
 def connected_components(edges: DataFrame, one_end: str, other_end: str) -> DataFrame:
@@ -18,7 +18,9 @@ def connected_components(edges: DataFrame, one_end: str, other_end: str) -> Data
     links = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root")).distinct()
     links, progress = materialize_measured(links, moved=F.count("*"))
     while progress["moved"]:
-        links, progress = materialize_measured(_small_star(_large_star(links)), moved=F.count_if("moved"))
+        earlier = links
+        links, progress = materialize_measured(_small_star(_large_star(earlier)), moved=F.count_if("moved"))
+        release(earlier)
     return links.select("node", "root")
 
 

@@ -2,12 +2,14 @@
 
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from ordermill.sources import files
 
 _OWN_FOLDER = f"ordermill-{uuid.uuid4().hex}"
+_STEP_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -36,7 +38,9 @@ def materialize(frame: DataFrame) -> DataFrame:
     spark = frame.sparkSession
     path = scratch_folder(spark, "step")
     frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    stored = spark.read.schema(frame.schema).parquet(path)
+    _STEP_FOLDERS[stored] = path
+    return stored
 
 
 def materialize_measured(frame: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
@@ -46,6 +50,14 @@ def materialize_measured(frame: DataFrame, **measures: Column) -> tuple[DataFram
     return stored, observation.get
 
 
+def release(*frames: DataFrame) -> None:
+    """Remove the folders that ``materialize`` made for these frames, once nothing will read them again."""
+    for frame in frames:
+        if path := _STEP_FOLDERS.pop(frame, None):
+            file_system, step_folder = files.hadoop_path(frame.sparkSession, path)
+            file_system.delete(step_folder, True)
+
+
 def release_scratch(spark: SparkSession) -> None:
     """Remove the folder that this process made for itself. Frames that still read from it become unusable."""
     file_system, own_folder = files.hadoop_path(spark, scratch_root(spark))

@@ -7,8 +7,11 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from ordermill.operators import baskets as basket_operators
 from ordermill.operators.baskets import BasketNetwork, Baskets, frequent_pairs
 from ordermill.operators.components import connected_components
+from ordermill.operators.convergence import StallWatch
+from ordermill.operators.tiles import join_in_tiles
 from ordermill.reports.baskets import product_basket_rank, products_bought_together
 from tests.comparing import ask, rows_of
 from tests.marketplaces import item
@@ -43,9 +46,10 @@ def test_frequent_pairs_equal_counting_all_pairs(spark, contents, least):
     assert sorted(found) == sorted((*pair, n) for pair, n in shared_baskets(contents).items() if n >= least)
 
 
-def test_neighbour_counts_equal_counting_all_pairs(spark, like_a_cluster, contents):
+@pytest.mark.parametrize("large_size", [4, 1024])
+def test_neighbour_counts_equal_counting_all_pairs(spark, like_a_cluster, contents, large_size):
     network = BasketNetwork.of(Baskets.of(spark.createDataFrame(contents, "b int, i int"), "b", "i"))
-    found = rows_of(network.neighbour_counts(tile_rows=16).select("item", "neighbour_count"))
+    found = rows_of(network.neighbour_counts(16, large_size).select("item", "neighbour_count"))
     assert sorted(found) == sorted(Counter(member for pair in shared_baskets(contents) for member in pair).items())
 
 
@@ -81,3 +85,26 @@ def test_an_order_with_every_product_is_never_expanded(spark):
     assert rows_of(products_bought_together(spark, source)) == [("7", "8", 2, 2, 2, 1.0)]
     ranked = product_basket_rank(spark, source)
     assert rows_of(ranked.groupBy("neighbour_count").count()) == [(199_999, 200_000)]
+
+
+def test_two_huge_overlapping_orders_cost_linear_work(spark, monkeypatch):
+    joins = []
+
+    def recorded(*arguments):
+        joins.append(join_in_tiles(*arguments))
+        return joins[-1]
+
+    monkeypatch.setattr(basket_operators, "join_in_tiles", recorded)
+    contents = spark.range(100_000).selectExpr("1", "id").union(spark.range(10_000, 120_000).selectExpr("2", "id"))
+    counted = BasketNetwork.of(Baskets.of(contents.toDF("b", "i"), "b", "i")).neighbour_counts()
+    sizes = dict(rows_of(counted.groupBy("neighbour_count").count()))
+    assert sizes == {99_999: 10_000, 119_999: 90_000, 109_999: 20_000}
+    assert sum(join.count() for join in joins) < 10_000
+
+
+def test_an_iteration_that_stalls_raises():
+    watch = StallWatch("The trial", patience=3)
+    for error in (5, 6, 7, 4, 4, 4):
+        watch.note(error)
+    with pytest.raises(ArithmeticError, match="The trial stopped converging at an error of 4"):
+        watch.note(4)
