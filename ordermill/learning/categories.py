@@ -1,14 +1,15 @@
 """Suggesting a category for each product from its measures."""
 
-from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.models.staging import stg_products
-from ordermill.sources.scratch import materialize
+from ordermill.operators.keys import lookup
+from ordermill.sources.scratch import materialize_measured
 from ordermill.sources.tables import Source
 
 MEASURES = (
@@ -22,84 +23,90 @@ MEASURES = (
 )
 # Log measures are whole numbers of this many steps per unit, so that sums of them are exact.
 STEPS = 100
-# The model has three sums per category and measure, and is sent to every task.
-MAX_CATEGORIES = 100_000
 # A category's mean is drawn towards the overall mean as if that were this many more products.
 PRIOR_PRODUCTS = 0.1
 # Keeps a measure's variance above zero when there are very few products.
 PRIOR_SQUARES = (STEPS / 4) ** 2
 
 
-def product_category_suggestions(spark: SparkSession, source: Source) -> DataFrame:
+def product_category_suggestions(
+    spark: SparkSession, source: Source, block_products: int = 20_000, block_categories: int = 1000
+) -> DataFrame:
     """Suggest a category for every product, to file the uncategorised ones and to show the misfiled ones.
 
     The model is Gaussian naive Bayes on log measures, with one variance per measure. It consists of sums,
     so each product is taken out of them again before it is scored: its own category never informs its
-    suggestion. A measure that is null or not positive counts as unknown.
+    suggestion. A measure that is null or not positive counts as unknown. A task scores one block of
+    products against one block of categories, so there may be any number of both.
     """
-    steps = (F.rint(F.log(name) * STEPS).alias(name) for name in MEASURES)
-    products = materialize(stg_products(spark, source).select("product_id", "product_category_name", *steps).distinct())
-    sums = (
-        products.dropna(subset="product_category_name")
-        .groupBy(F.col("product_category_name").alias("category"))
-        .agg(
-            F.count("*").alias("products"),
-            F.array(*(F.count(name) for name in MEASURES)).alias("counts"),
-            F.array(*(F.zeroifnull(F.sum(name)) for name in MEASURES)).alias("totals"),
-            F.array(*(F.zeroifnull(F.sum(F.col(name) * F.col(name))) for name in MEASURES)).alias("squares"),
-        )
-        .limit(MAX_CATEGORIES + 1)
-        .toPandas()
+    name = "product_category_name"
+    steps = (F.rint(F.log(measure) * STEPS).alias(measure) for measure in MEASURES)
+    catalogue = stg_products(spark, source).select("product_id", name, *steps).distinct()
+    products, listed = materialize_measured(catalogue, count=F.count("*"))
+
+    per_category = {"size": F.count("*")}
+    overall_sums = {"categories": F.count("*")}
+    for measure in MEASURES:
+        count, total, squares = (f"{measure}_{part}" for part in ("count", "total", "squares"))
+        value = F.zeroifnull(measure)
+        per_category |= {count: F.count(measure), total: F.sum(value), squares: F.sum(value * value)}
+        unexplained = F.col(squares) - F.col(total) ** 2 / F.greatest(count, F.lit(1))
+        overall_sums |= {count: F.sum(count), total: F.sum(total), f"{measure}_unexplained": F.sum(unexplained)}
+    filed = products.dropna(subset=name).groupBy(name).agg(*(sum_.alias(key) for key, sum_ in per_category.items()))
+    categories, overall = materialize_measured(filed, **overall_sums)
+
+    blocks = {"product_id": 1 + listed["count"] // block_products, name: 1 + overall["categories"] // block_categories}
+
+    def tiled(rows: DataFrame, own: str, other: str):
+        """Each row in its own block, once for every block of the other side."""
+        placed = rows.withColumn(f"{own}_block", F.pmod(F.hash(own), F.lit(blocks[own])))
+        copied = placed.withColumn(f"{other}_block", F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1))))
+        return copied.groupBy(*(f"{key}_block" for key in blocks))
+
+    asking = tiled(lookup(products, categories, name), "product_id", name)
+    scored = asking.cogroup(tiled(categories.toDF(*categories.columns), name, "product_id")).applyInPandas(
+        partial(_best_in_block, pd.Series(overall, dtype=float)),
+        f"product_id string, {name} string, odds double, category string",
     )
-    if len(sums) > MAX_CATEGORIES:
-        raise ValueError(f"There are more than {MAX_CATEGORIES} product categories")
-    if sums.empty:
-        suggestion = F.lit(None).cast("string")
-    else:
-        suggestion = _suggester(sums.sort_values("category"))("product_category_name", F.struct(*MEASURES))
-    return products.select("product_id", "product_category_name", suggestion.alias("suggested_category"))
+    best = F.min_by("category", F.struct(-F.col("odds"), "category"))
+    return scored.groupBy("product_id", name).agg(best.alias("suggested_category"))
 
 
-def _suggester(sums: pd.DataFrame) -> Callable[..., Column]:
-    """A function from products' own categories and log measures to their most likely categories.
+def _best_in_block(overall: pd.Series, products: pd.DataFrame, categories: pd.DataFrame) -> pd.DataFrame:
+    """Each product's most likely category of a block. The products come with their own category's sums."""
 
-    The model's arrays have a row per category, a batch's arrays a row per product, and both a column per measure.
-    """
-    categories = pd.Index(sums["category"])
-    sizes = sums["products"].to_numpy(float)
-    counts, totals, squares = (np.array(list(sums[name]), float) for name in ("counts", "totals", "squares"))
+    def sums(rows: pd.DataFrame | pd.Series, part: str) -> np.ndarray:
+        return rows[[f"{measure}_{part}" for measure in MEASURES]].fillna(0).to_numpy(float)
 
     def explained(total: np.ndarray, count: np.ndarray) -> np.ndarray:
         """The part of a category's squares that its mean accounts for."""
         return total**2 / np.maximum(count, 1)
 
-    @F.pandas_udf("string")
-    def suggest(filed_under: pd.Series, measures: pd.DataFrame) -> pd.Series:
-        own = categories.get_indexer(filed_under)
-        known, values = measures.notna().to_numpy(), measures.fillna(0).to_numpy(float)
-
-        # Take each product out of the sums of its own category, and out of those of all categories.
-        counted = known & (own >= 0)[:, None]
-        added = values * counted
-        own_counts, own_totals = counts[own] - counted, totals[own] - added
-        all_counts = counts.sum(0) - counted
-        overall_mean = (totals.sum(0) - added) / np.maximum(all_counts, 1)
-        by_means = explained(totals, counts)
-        by_means = by_means.sum(0) - by_means[own] + explained(own_totals, own_counts)
-        variance = (squares.sum(0) - added**2 - by_means + PRIOR_SQUARES) / (all_counts + 1)
-
-        def log_odds(size: np.ndarray, count: np.ndarray, total: np.ndarray) -> np.ndarray:
-            weight = count + PRIOR_PRODUCTS
-            mean, widening = (total + PRIOR_PRODUCTS * overall_mean) / weight, 1 + 1 / weight
-            misfit = (values - mean) ** 2 / (variance * widening) + np.log(widening)
-            return np.where(size > 0, np.log(np.maximum(size, 1)) - (misfit * known).sum(1) / 2, -np.inf).round(6)
-
-        own_odds = log_odds(sizes[own] - 1, own_counts, own_totals)
-        best, choice = np.full(len(own), -np.inf), np.full(len(own), None)
-        for at, category in enumerate(categories):
-            odds = np.where(own == at, own_odds, log_odds(sizes[at], counts[at], totals[at]))
-            choice[odds > best] = category
-            best = np.maximum(best, odds)
-        return pd.Series(choice)
-
-    return suggest
+    filed_under, measures = products["product_category_name"], products[list(MEASURES)]
+    known, values = measures.notna().to_numpy(), measures.fillna(0).to_numpy(float)
+
+    # Take each product out of the sums of its own category, and out of those of all categories.
+    counted = known & filed_under.notna().to_numpy()[:, None]
+    added = values * counted
+    own_counts, own_totals = sums(products, "count") - counted, sums(products, "total") - added
+    all_counts = sums(overall, "count") - counted
+    overall_mean = (sums(overall, "total") - added) / np.maximum(all_counts, 1)
+    own_part = added**2 - explained(own_totals + added, own_counts + counted) + explained(own_totals, own_counts)
+    variance = (sums(overall, "unexplained") - own_part + PRIOR_SQUARES) / (all_counts + 1)
+
+    def log_odds(size: np.ndarray, count: np.ndarray, total: np.ndarray) -> np.ndarray:
+        weight = count + PRIOR_PRODUCTS
+        mean, widening = (total + PRIOR_PRODUCTS * overall_mean) / weight, 1 + 1 / weight
+        misfit = (values - mean) ** 2 / (variance * widening) + np.log(widening)
+        return np.where(size > 0, np.log(np.maximum(size, 1)) - (misfit * known).sum(1) / 2, -np.inf).round(6)
+
+    categories = categories.sort_values("product_category_name")
+    names, sizes = pd.Index(categories["product_category_name"]), categories["size"].to_numpy(float)
+    counts, totals, own = sums(categories, "count"), sums(categories, "total"), names.get_indexer(filed_under)
+    own_odds = log_odds(products["size"].fillna(0).to_numpy(float) - 1, own_counts, own_totals)
+    best, choice = np.full(len(own), -np.inf), np.full(len(own), None)
+    for at, category in enumerate(names):
+        odds = np.where(own == at, own_odds, log_odds(sizes[at], counts[at], totals[at]))
+        choice[odds > best] = category
+        best = np.maximum(best, odds)
+    return products[["product_id", "product_category_name"]].assign(odds=best, category=choice)

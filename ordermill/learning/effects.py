@@ -1,80 +1,87 @@
 """Separating a seller's own effect on delivery time from that of the states it ships to."""
 
-import json
+import math
 from collections.abc import Callable
 
-import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.models import facts
-from ordermill.sources.scratch import materialize_measured
+from ordermill.operators.convergence import StallWatch
+from ordermill.operators.keys import lookup
+from ordermill.sources.scratch import materialize, materialize_measured, release
 from ordermill.sources.tables import Source
 
-# One number per state is held outside Spark, and sent to every task.
-MAX_STATES = 100_000
-
 
 def seller_delivery_effects(spark: SparkSession, source: Source, penalty: float = 10.0) -> DataFrame:
     """Each seller's delivery days as they would be to an average destination.
 
     Days are modelled as their mean plus a seller effect plus a state effect, with a ridge ``penalty`` on
     the effects. Given the state effects a seller's own has a closed form, which leaves one equation per
-    state. Conjugate gradients solve those in a few passes over one row per seller.
+    state. Conjugate gradients solve those in a few passes over one row per seller and state.
     """
     timed = facts.customer_orders(spark, source).dropna(subset=["actual_delivery_days", "customer_state"])
-    sellers, overall = materialize_measured(
+    routes, overall = materialize_measured(
         facts.shipments(spark, source, timed)
         .groupBy("seller_id", F.col("customer_state").alias("state"))
-        .agg(F.count("*").alias("orders"), F.sum("actual_delivery_days").alias("days"))
-        .groupBy("seller_id")
-        .agg(
-            F.sum("orders").alias("order_count"),
-            F.sum("days").alias("total_days"),
-            F.collect_list(F.struct("state", "orders", "days")).alias("routes"),
-        ),
-        mean=F.sum("total_days") / F.sum("order_count"),
-    )
-    mean = overall["mean"] or 0.0
-    shrunken_count = F.col("order_count") + penalty
-    unadjusted = (F.col("total_days") - mean * F.col("order_count")) / shrunken_count
-
-    per_state = (
-        sellers.select(unadjusted.alias("effect"), F.inline("routes"))
-        .groupBy("state")
-        .agg(F.sum("orders") + penalty, F.sum(F.col("days") - F.col("orders") * (mean + F.col("effect"))))
-        .take(MAX_STATES + 1)
+        .agg(F.count("*").alias("orders"), F.sum("actual_delivery_days").alias("days")),
+        mean=F.sum("days") / F.sum("orders"),
     )
-    if len(per_state) > MAX_STATES:
-        raise ValueError(f"There are more than {MAX_STATES} customer states")
-    states = [row[0] for row in per_state]
-    diagonal, target = (np.array([row[column] for row in per_state]) for column in (1, 2))
+    mean, orders = overall["mean"] or 0.0, F.col("orders")
+    excess, shrunken_count = F.col("days") - mean * orders, F.sum(orders) + penalty
 
-    def absorbed(effects: np.ndarray) -> Column:
-        """How much of a seller's unadjusted effect the given state effects account for."""
-        by_state = F.from_json(F.lit(json.dumps(dict(zip(states, effects.tolist())))), "map<string, double>")
-        exposure = F.aggregate("routes", F.lit(0.0), lambda total, route: total + route.orders * by_state[route.state])
-        return exposure / shrunken_count
+    def left_to_states(amounts: DataFrame) -> DataFrame:
+        """Per state, what is ``left`` of an ``amount`` per route once each seller's effect has taken its part."""
+        effects = amounts.groupBy("seller_id").agg((F.sum("amount") / shrunken_count).alias("effect"))
+        left = F.sum(F.col("amount") - orders * F.col("effect")).alias("left")
+        return lookup(amounts, effects, "seller_id").groupBy("state").agg(left, shrunken_count.alias("weight"))
 
-    def apply_equations(effects: np.ndarray) -> np.ndarray:
-        routes = sellers.select(absorbed(effects).alias("absorbed"), F.inline("routes"))
-        returned = dict(routes.groupBy("state").agg(F.sum(F.col("orders") * F.col("absorbed"))).collect())
-        return diagonal * effects - np.array([returned[state] for state in states])
+    def with_image(vectors: DataFrame) -> DataFrame:
+        exposed = lookup(routes, vectors.select("state", "direction"), "state", "inner")
+        returned = left_to_states(exposed.withColumn("amount", orders * F.col("direction")))
+        image = (F.col("left") + penalty * F.col("direction")).alias("image")
+        return vectors.join(returned, "state").select(*vectors.columns, image)
 
-    adjusted = mean + unadjusted - absorbed(_conjugate_gradients(apply_equations, target, diagonal))
-    return sellers.select("seller_id", "order_count", "total_days", adjusted.alias("adjusted_days"))
+    equations = left_to_states(routes.withColumn("amount", excess)).toDF("state", "target", "diagonal")
+    own_effect = F.sum(excess - orders * F.col("solution")) / shrunken_count
+    return (
+        lookup(routes, _conjugate_gradients(materialize(equations), with_image), "state")
+        .groupBy("seller_id")
+        .agg(
+            F.sum(orders).alias("order_count"),
+            F.sum("days").alias("total_days"),
+            (mean + own_effect).alias("adjusted_days"),
+        )
+    )
 
 
 def _conjugate_gradients(
-    multiply: Callable[[np.ndarray], np.ndarray], target: np.ndarray, diagonal: np.ndarray, tolerance: float = 1e-5
-) -> np.ndarray:
-    """Solve ``multiply(x) = target`` for a positive definite matrix that ``diagonal`` approximates."""
-    solution, residual = np.zeros_like(target), target
-    direction = residual / diagonal
-    enough = max(tolerance, 1e-13 * np.linalg.norm(target))
-    while np.linalg.norm(residual) > enough:
-        image, size = multiply(direction), residual @ (residual / diagonal)
-        step = size / (direction @ image)
-        solution, residual = solution + step * direction, residual - step * image
-        direction = residual / diagonal + residual @ (residual / diagonal) / size * direction
-    return solution
+    equations: DataFrame, with_image: Callable[[DataFrame], DataFrame], tolerance: float = 1e-5
+) -> DataFrame:
+    """Add the ``solution`` of ``A x = target``, for a positive definite matrix that ``diagonal`` approximates.
+
+    Each vector is a column, and ``with_image`` adds ``A`` times ``direction``. Only inner products leave Spark.
+    """
+    residual, direction, image, diagonal = map(F.col, ("residual", "direction", "image", "diagonal"))
+    start = {"solution": F.lit(0.0), "residual": F.col("target"), "direction": F.col("target") / diagonal}
+    vectors, stored, enough, watch = equations.withColumns(start), equations, None, StallWatch("The state effects")
+    while True:
+        earlier = stored
+        stored, sums = materialize_measured(
+            with_image(vectors),
+            size=F.sum(residual * residual / diagonal),
+            curvature=F.sum(direction * image),
+            overlap=F.sum(residual * image / diagonal),
+            image_size=F.sum(image * image / diagonal),
+        )
+        release(earlier)
+        error = math.sqrt(sums["size"] or 0.0)
+        enough = enough or max(tolerance, 1e-13 * error)
+        if error <= enough:
+            return stored
+        watch.note(error)
+        step = sums["size"] / sums["curvature"]
+        next_size = sums["size"] - 2 * step * sums["overlap"] + step**2 * sums["image_size"]
+        moved = {"solution": F.col("solution") + step * direction, "residual": residual - step * image}
+        turned = residual / diagonal + next_size / sums["size"] * direction
+        vectors = stored.withColumns(moved).withColumn("direction", turned).drop("image")

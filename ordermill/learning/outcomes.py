@@ -51,9 +51,9 @@ def _with_prediction(orders: DataFrame, features: Sequence[str], label: Column,
     return orders.withColumn("prediction", 1 / (1 + F.exp(-margin)) if probability else margin)
 
 
-def _delivery_features(spark: SparkSession, source: Source, cutoff: Column) -> DataFrame:
-    """Orders with track records of delivery time, from those bought and delivered before the cutoff."""
-    settled = (F.col("order_purchase_at") < cutoff) & (F.col("delivered_customer_at") < cutoff)
+def _delivery_features(spark: SparkSession, source: Source, cutoff: Column, outcome: str) -> DataFrame:
+    """Orders with track records of delivery time, from those settled before the cutoff with a known ``outcome``."""
+    settled = (F.col("order_purchase_at") < cutoff) & (F.col("delivered_customer_at") < cutoff) & F.isnotnull(outcome)
     orders = (
         facts.customer_orders(spark, source)
         .where(settled | (F.col("order_purchase_at") >= cutoff))
@@ -69,7 +69,7 @@ def delivery_days_estimate(spark: SparkSession, source: Source, cutoff: datetime
     The model is fitted to log days, so it predicts a typical time that rare lost parcels don't inflate.
     """
     start = moment_of(cutoff)
-    orders = _delivery_features(spark, source, start)
+    orders = _delivery_features(spark, source, start, "actual_delivery_days")
     scored = _with_prediction(orders, PURCHASE_FEATURES, F.col("outcome"), probability=False)
     days = F.expm1(F.greatest(F.least("prediction", scored.agg(F.max("label")).scalar()), F.lit(0.0)))
     return scored.where(F.col("order_purchase_at") >= start).select(
@@ -80,13 +80,14 @@ def delivery_days_estimate(spark: SparkSession, source: Source, cutoff: datetime
 def late_delivery_risk(spark: SparkSession, source: Source, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
     """Predict at purchase how likely each order from ``cutoff`` on is to arrive after its promised date.
 
-    Support can then warn the customer or chase the seller early. The model learns from orders that were
-    delivered before the cutoff and uses only what is known at checkout; ``was_late`` is there for
-    comparison.
+    Support can then warn the customer or chase the seller early. The model learns from orders that had a
+    promised date and were delivered before the cutoff, and uses only what is known at checkout;
+    ``was_late`` is there for comparison.
     """
     start, was_late = moment_of(cutoff), ~F.col("is_on_time")
     label = F.when(F.col("order_purchase_at") < start, was_late)
-    scored = _with_prediction(_delivery_features(spark, source, start), PURCHASE_FEATURES, label, probability=True)
+    orders = _delivery_features(spark, source, start, "is_on_time")
+    scored = _with_prediction(orders, PURCHASE_FEATURES, label, probability=True)
     return scored.where(F.col("order_purchase_at") >= start).select(
         "order_id", F.col("prediction").alias("late_probability"), was_late.alias("was_late")
     )

@@ -1,70 +1,69 @@
 """What poor reviews complain about.
 
-Reviews are too short for topic models that infer a mixture per text. Topics are instead groups of
-complaint words that occur together, which takes one pass over the reviews and finds their number too.
+Reviews are too short for topic models that infer a mixture per text. Topics are instead communities of
+complaint words that occur together, which finds their number too. The vocabulary, its links and the
+topics all stay in DataFrames, so no word is too rare to take part.
 """
 
 from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
-from pyspark.ml.feature import CountVectorizerModel, Normalizer, StopWordsRemover
-from pyspark.mllib.linalg.distributed import RowMatrix
-from pyspark.mllib.util import MLUtils
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.ml.feature import StopWordsRemover
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.functions.exact import percent
 from ordermill.models import facts
 from ordermill.models.staging import stg_order_items, stg_order_reviews
-from ordermill.operators.keys import lookup, named_in, union_all
+from ordermill.operators.communities import communities
+from ordermill.operators.keys import join_groups, lookup, named_in, union_all
+from ordermill.operators.windows import top_per_group
 from ordermill.sources.scratch import materialize, materialize_measured
 from ordermill.sources.tables import Source
 
 # A complaint word is at least this many times as common in poor reviews as in the others.
 COMPLAINT_LIFT = 1.5
-# A topic is named by this many of its words.
+# A topic is described by this many of its words.
 LABEL_WORDS = 12
+UNASSIGNED = "(unassigned)"
 
 _WORD = r"[\p{L}\p{M}]{3,}+"
+_SCOPE = ("scope", "scope_value")
 
 
 def review_complaint_topics(
-    spark: SparkSession,
-    source: Source,
-    max_topics: int = 12,
-    vocabulary_size: int = 1000,
-    languages: Sequence[str] = ("english", "portuguese"),
+    spark: SparkSession, source: Source, languages: Sequence[str] = ("english", "portuguese")
 ) -> DataFrame:
     """Discover the topics of reviews scoring 1 or 2, and weigh them overall, per category and per seller.
 
-    A review is shared out over the topics by its complaint words, and counts once for each category and
-    seller of its order. ``review_count`` counts the reviews that touch a topic, ``review_weight`` sums
-    their shares, and ``share_pct`` adds up to 100 for each ``scope`` and ``scope_value``.
+    A ``topic`` is named after its most frequent word. A review is shared out over the topics by its
+    complaint words; one that has text but no such word is ``(unassigned)``. It counts once for each category
+    and seller of its order, and copies don't count. ``review_count`` counts the reviews that touch a topic,
+    ``review_weight`` sums their shares, and ``share_pct`` adds up to 100 for each ``scope`` and ``scope_value``.
     """
     text = F.lower(F.concat_ws(" ", "review_comment_title", "review_comment_message"))
-    words = F.array_distinct(F.regexp_extract_all(text, F.lit(_WORD), 0))
+    words = F.array_distinct(F.regexp_extract_all("text", F.lit(_WORD), 0))
     reviews, seen = materialize_measured(
         stg_order_reviews(spark, source)
-        .where(F.col("review_score").between(1, 5) & text.rlike(_WORD))
-        .select("review_id", "order_id", (F.col("review_score") <= facts.LOW_SCORE).alias("poor"), words.alias("words"))
-        .distinct(),
+        .where(F.col("review_score").between(1, 5) & text.rlike(r"\S"))
+        .select("review_id", "order_id", (F.col("review_score") <= facts.LOW_SCORE).alias("poor"), text.alias("text"))
+        .distinct()
+        .select(F.monotonically_increasing_id().alias("review_no"), "order_id", "poor", words.alias("words")),
         poor=F.count_if("poor"),
         others=F.count_if(~F.col("poor")),
     )
-    complaints = reviews.where("poor")
-    vocabulary = _complaint_words(reviews, seen["poor"], seen["others"], vocabulary_size, languages)
-    groups = group_words(_co_occurrence(complaints, vocabulary), max_topics) if vocabulary else []
-    per_order = materialize(_topic_weights(complaints, [[vocabulary[at] for at in group] for group in groups]))
+    vocabulary = materialize(_complaint_words(reviews, seen["poor"], seen["others"], languages))
+    complaints = materialize(_with_words_of(vocabulary, reviews.where("poor")))
+    per_order = materialize(_topic_weights(complaints, _lexicon(complaints, vocabulary)))
 
     attributed = lookup(_parties_to(per_order, source), per_order, "order_id", "inner")
-    whole_scope = F.sum("review_weight").over(Window.partitionBy("scope", "scope_value"))
-    return (
+    weights = materialize(
         union_all([attributed, per_order.withColumn("scope", F.lit("overall"))])
-        .groupBy("scope", "scope_value", "topic", "topic_words")
+        .groupBy(*_SCOPE, "topic", "topic_words")
         .agg(F.sum("reviews").alias("review_count"), F.sum("weight").alias("review_weight"))
-        .withColumn("share_pct", percent("review_weight", whole_scope))
     )
+    wholes = weights.groupBy(*_SCOPE).agg(F.sum("review_weight").alias("whole"))
+    share = percent("review_weight", "whole").alias("share_pct")
+    return join_groups(weights, wholes, _SCOPE, "inner").select(*weights.columns, share)
 
 
 def _parties_to(orders: DataFrame, source: Source) -> DataFrame:
@@ -76,61 +75,52 @@ def _parties_to(orders: DataFrame, source: Source) -> DataFrame:
     return parties.unpivot("order_id", ["category", "seller"], "scope", "scope_value").dropna().distinct()
 
 
-def _complaint_words(reviews: DataFrame, poor: int, others: int, size: int, languages: Sequence[str]) -> list[str]:
-    """The most frequent words that mark poor reviews, most frequent first."""
+def _complaint_words(reviews: DataFrame, poor: int, others: int, languages: Sequence[str]) -> DataFrame:
+    """Every ``word`` that marks poor reviews, and the number of its ``mentions`` in those."""
     stop_words = " ".join(word for language in languages for word in StopWordsRemover.loadDefaultStopWords(language))
-    marking = (
+    return (
         reviews.select("poor", F.explode("words").alias("word"))
         .groupBy("word")
-        .agg(F.count_if("poor").alias("poor"), F.count_if(~F.col("poor")).alias("others"))
-        .where(F.col("poor") / max(poor, 1) > COMPLAINT_LIFT * F.col("others") / max(others, 1))
+        .agg(F.count_if("poor").alias("mentions"), F.count_if(~F.col("poor")).alias("others"))
+        .where(F.col("mentions") / max(poor, 1) > COMPLAINT_LIFT * F.col("others") / max(others, 1))
         .where(~F.array_contains(F.split(F.lit(stop_words), " "), F.col("word")))
+        .drop("others")
     )
-    return [row.word for row in marking.orderBy(F.desc("poor"), "word").take(size)]
 
 
-def _co_occurrence(reviews: DataFrame, vocabulary: list[str]) -> np.ndarray:
-    """How strongly each two vocabulary words go together. A long review adds less to each pair."""
-    counted = CountVectorizerModel.from_vocabulary(vocabulary, "words", "counts").transform(reviews)
-    vectors = Normalizer(inputCol="counts", outputCol="vector").transform(counted).select("vector")
-    rows = RowMatrix(MLUtils.convertVectorColumnsFromML(vectors), numCols=len(vocabulary))
-    return rows.computeGramianMatrix().toArray()
+def _with_words_of(vocabulary: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Each review with only the vocabulary's ``words``, which may be none."""
+    used = lookup(reviews.select("review_no", "order_id", F.explode_outer("words").alias("word")), vocabulary, "word")
+    known = F.collect_list(F.when(F.isnotnull("mentions"), F.col("word")))
+    return used.groupBy("review_no", "order_id").agg(F.sort_array(known).alias("words"))
 
 
-def group_words(together: np.ndarray, max_groups: int) -> list[list[int]]:
-    """Merge words into groups while that raises modularity (Newman, 2004), or there are too many groups.
+def _lexicon(complaints: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """The ``topic`` and ``topic_words`` of every word.
 
-    The groups come heaviest first, each as ascending positions in the matrix.
+    A review's words are linked in one chain, in an order that varies from order to order. Any two of them
+    are as likely to be linked, and a long review costs as many links as it has words.
     """
-    links = together - np.diag(np.diag(together))
-    links = links / (links.sum() or 1)
-    gain = links - np.outer(links.sum(0), links.sum(0))
-    np.fill_diagonal(gain, -np.inf)
-    groups = {at: [at] for at in range(len(links))}
-    while len(groups) > 1:
-        kept, merged = np.unravel_index(gain.round(12).argmax(), gain.shape)
-        if gain[kept, merged] <= 1e-12 and len(groups) <= max_groups:
-            break
-        groups[kept] += groups.pop(merged)
-        gain[kept] = gain[:, kept] = gain[kept] + gain[merged]
-        gain[merged] = gain[:, merged] = -np.inf
-    return sorted(map(sorted, groups.values()), key=lambda group: -np.diag(together)[group].sum().round(9))
-
-
-def _topic_weights(reviews: DataFrame, topics: list[list[str]]) -> DataFrame:
+    draws = F.transform("words", lambda word: F.struct(F.xxhash64("order_id", word), word.alias("word")))
+    chains = complaints.select(F.sort_array(draws)["word"].alias("chain"))
+    successive = F.arrays_zip("chain", F.slice("chain", 2, F.size("chain")))
+    groups = communities(chains.select(F.inline(successive).alias("one", "other")), "one", "other")
+
+    members = vocabulary.join(groups.withColumnRenamed("node", "word"), "word", "left")
+    members = members.withColumn("community", F.coalesce("community", "word"))
+    leading = top_per_group(members, ["community"], [F.desc("mentions"), "word"], LABEL_WORDS, "place")
+    label = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
+    labels = leading.groupBy("community").agg(label[0].alias("topic"), F.array_join(label, " ").alias("topic_words"))
+    return lookup(members, labels, "community").select("word", "topic", "topic_words")
+
+
+def _topic_weights(complaints: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Per order and topic: the reviews that touch the topic, and the sum of their shares in it."""
-    rows = [
-        {"word": word, "topic": number, "topic_words": " ".join(words[:LABEL_WORDS])}
-        for number, words in enumerate(topics, 1)
-        for word in words
-    ]
-    columns = pa.schema({"word": pa.string(), "topic": pa.int32(), "topic_words": pa.string()})
-    lexicon = reviews.sparkSession.createDataFrame(pa.Table.from_pylist(rows, columns))
-    known = F.filter("words", lambda word: word.isin([row["word"] for row in rows]))
+    share = (1 / F.greatest(F.size("words"), F.lit(1))).alias("share")
+    mentions = complaints.select("order_id", "review_no", share, F.explode_outer("words").alias("word"))
     return (
-        reviews.select("order_id", "review_id", known.alias("known"))
-        .select("order_id", "review_id", F.size("known").alias("word_count"), F.explode("known").alias("word"))
-        .join(F.broadcast(lexicon), "word")
+        lookup(mentions, lexicon, "word")
+        .fillna({"topic": UNASSIGNED, "topic_words": ""})
         .groupBy("order_id", "topic", "topic_words")
-        .agg(F.count_distinct("review_id").alias("reviews"), F.sum(1 / F.col("word_count")).alias("weight"))
+        .agg(F.count_distinct("review_no").alias("reviews"), F.sum("share").alias("weight"))
     )
