@@ -12,6 +12,8 @@ from ordermill.models import facts
 from ordermill.models.layers import MODELS
 from ordermill.models.staging import stg_order_reviews, stg_orders
 from ordermill.operators.keys import lookup, union_all, with_repeated_key
+from ordermill.operators.percentiles import percentile_from_histogram
+from ordermill.operators.windows import SplitWindow
 from ordermill.sources.schemas import RAW_SCHEMAS
 from ordermill.sources.tables import Source, read_table
 
@@ -91,24 +93,28 @@ def dq_repeated_positions(spark: SparkSession, source: Source) -> DataFrame:
 def dq_price_outliers(spark: SparkSession, source: Source, factor: int = 10) -> DataFrame:
     """Find units sold for at least ``factor`` times their product's usual price, such as amounts sent in cents.
 
-    The usual price is the mean over the product's other units that have a positive price.
+    The usual price is the median of the product's positive prices, the lower one if there are two, so outliers
+    don't hide each other unless they are the majority.
     """
     priced = facts.items(spark, source).where(F.isnotnull("product_id") & (F.col("price") > 0))
-    sales = priced.groupBy("product_id").agg(
-        F.sum("price_cents").alias("all_cents"),
-        F.max("price_cents").alias("top_cents"),
-        (F.count("*") - 1).alias("other_units"),
+    by_price = SplitWindow(["product_id"], ["price_cents"])
+    histogram = by_price.split(priced.groupBy("product_id", "price_cents").count())
+    sales = (
+        by_price.scan(histogram, running={"reached": F.col("count")}, total={"units": F.col("count")})
+        .groupBy("product_id")
+        .agg(
+            percentile_from_histogram("price_cents", "reached", "units", 50).alias("usual_cents"),
+            F.max("price_cents").alias("top_cents"),
+            (F.max("units") - 1).alias("other_units"),
+        )
     )
 
-    def usual_beside(cents: str) -> Column:
-        return F.try_divide(F.col("all_cents") - F.col(cents), "other_units")
-
     def stands_out(cents: str) -> Column:
-        return F.col(cents) / factor >= usual_beside(cents)
+        return F.col(cents) / factor >= F.col("usual_cents")
 
     affected = sales.where(stands_out("top_cents"))
     outliers = lookup(priced, affected, "product_id", "inner").where(stands_out("price_cents"))
-    usual_price = from_cents(usual_beside("price_cents")).alias("usual_price")
+    usual_price = from_cents("usual_cents").alias("usual_price")
     return outliers.select("order_id", "order_item_id", "product_id", "seller_id", "price", "other_units", usual_price)
 
 

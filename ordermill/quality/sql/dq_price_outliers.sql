@@ -1,8 +1,6 @@
-SELECT order_id, order_item_id, product_id, seller_id, price, other_units,
-       other_cents / other_units / 100 AS usual_price
-FROM (SELECT *, count(*) OVER peers AS other_units, sum(round(100 * price)) OVER peers AS other_cents
+SELECT order_id, order_item_id, product_id, seller_id, price, other_units, usual_price
+FROM (SELECT *, count(*) OVER product - 1 AS other_units, quantile_disc(price, 0.5) OVER product AS usual_price
       FROM stg_order_items
       WHERE product_id IS NOT NULL AND price > 0
-      WINDOW peers AS (PARTITION BY product_id
-                       ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING EXCLUDE CURRENT ROW))
-WHERE round(100 * price) * other_units >= 10 * other_cents
+      WINDOW product AS (PARTITION BY product_id))
+WHERE round(100 * price) >= 10 * round(100 * usual_price)

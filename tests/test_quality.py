@@ -86,10 +86,15 @@ def test_a_reused_position_is_a_copy_or_a_conflict(spark, marketplace):
 def test_a_price_in_cents_stands_out_from_the_products_other_units(spark, marketplace):
     sold = [item("a", 19.0), item("b", 21.0), item("c", 1990.0), item("gift", 0.0), item("d", 9999.0, "sold once")]
     assert rows_of(dq_price_outliers(spark, marketplace(raw_order_items=sold))) == [
-        ("c", 1, "p1", "s1", 1990.0, 2, 20.0)
+        ("c", 1, "p1", "s1", 1990.0, 2, 21.0)
     ]
 
 
+def test_outliers_do_not_hide_each_other(spark, marketplace):
+    folder = marketplace(raw_order_items=[item("usual", 20.0)] * 8 + [item("in cents", 2000.0)] * 2)
+    assert rows_of(dq_price_outliers(spark, folder)) == [("in cents", 1, "p1", "s1", 2000.0, 9, 20.0)] * 2
+
+
 def test_statuses_are_compared_with_delivery_times(spark, marketplace):
     day = "2024-03-05"
     conflicting = [
