@@ -5,13 +5,16 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+TIME_PATTERN = "[0-9]{4}-[0-9]{2}-[0-9]{2}(?: [0-9]{2}:[0-9]{2}:[0-9]{2})?"
+
 
 def parse_time_sql(column: str) -> str:
-    """SQL that reads ``YYYY-MM-DD[ HH:MM:SS]`` text and fails on anything that is no time.
+    """SQL that reads ``YYYY-MM-DD[ HH:MM:SS]`` text and fails on anything else.
 
-    A plain cast would accept a bare year, and would hide bad text as null outside ANSI mode.
+    A plain cast would accept a time that is cut off or has a zone, and would hide bad text as null
+    outside ANSI mode.
     """
-    parsed = f"if(substring({column}, 8, 1) = '-', try_cast({column} AS timestamp_ntz), NULL)"
+    parsed = f"if({column} RLIKE '(?s)^{TIME_PATTERN}(?!.)', try_cast({column} AS timestamp_ntz), NULL)"
     failure = f"raise_error(concat('{column} holds text that is no time: ', {column}))"
     return f"coalesce({parsed}, if({column} IS NULL, NULL, {failure}))"
 

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.functions import csv_text
+from ordermill.functions.times import TIME_PATTERN
 from ordermill.sources.schemas import RAW_SCHEMAS, Schema
 from ordermill.sources.tables import Source, read_table
 
@@ -14,7 +15,6 @@ _NUMBER_READERS = {"int": csv_text.strict_int, "double": csv_text.strict_double}
 
 _INTEGER = "-?(?:0|[1-9][0-9]{0,17})"
 _DECIMAL = _INTEGER + r"\.[0-9]++"
-_TIME = "[0-9]{4}-[0-9]{2}-[0-9]{2}(?: [0-9]{2}:[0-9]{2}:[0-9]{2})?"
 
 
 def files_for(spark: SparkSession, source: Source, table: str) -> DataFrame:
@@ -136,6 +136,7 @@ def infer_export_types(spark: SparkSession, source: Source) -> DataFrame:
     received = read_table(spark, source, "export_files").where(F.isnotnull("target_table"))
     cells = F.when(F.size("fields") == F.col("width"), F.arrays_zip("names", "fields"))
     value = F.col("value")
+    time = F.when(csv_text.matches(value, TIME_PATTERN), value.try_cast("timestamp_ntz"))
     counts = (
         _records(received, names=F.col("header"))
         .select("target_table", "record_no", F.inline(cells).alias("column_name", "field"))
@@ -146,7 +147,7 @@ def infer_export_types(spark: SparkSession, source: Source) -> DataFrame:
             F.count(value).alias("filled_values"),
             F.count_if(csv_text.matches(value, _INTEGER)).alias("integer_values"),
             F.count_if(csv_text.matches(value, _DECIMAL)).alias("decimal_values"),
-            F.count(F.when(csv_text.matches(value, _TIME), value.try_cast("timestamp_ntz"))).alias("time_values"),
+            F.count(time).alias("time_values"),
         )
     )
     filled = F.col("filled_values")

@@ -30,7 +30,13 @@ def test_a_bare_date_is_midnight(spark, marketplace):
 
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
-@pytest.mark.parametrize("text", ["soon", "", "2024", "2024-02-30", "2024-03-01 25:00:00"])
+@pytest.mark.parametrize(
+    "text",
+    [
+        *("soon", "", "2024", "2024-02-30", "2024-03-01 25:00:00"),
+        *("2024-03-01 1", "2024-03-01 10:3", "2024-03-01 10:30:00+05:00", "2024-03-01\n"),
+    ],
+)
 def test_text_that_is_no_time_fails_by_column_name(spark, marketplace, text, ansi):
     folder = marketplace(raw_orders=[order("a", text)])
     with session_settings(spark, {"spark.sql.ansi.enabled": ansi}):
