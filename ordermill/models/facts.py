@@ -21,7 +21,7 @@ from ordermill.models.staging import (
     stg_products,
     stg_sellers,
 )
-from ordermill.operators.keys import lookup, one_row_per
+from ordermill.operators.keys import counted_copies, lookup, one_row_per
 from ordermill.sources.tables import Source, model
 
 PERSON = "customer_unique_id"
@@ -61,7 +61,7 @@ def with_category(rows: DataFrame, source: Source) -> DataFrame:
     The copies of the translation are multiplied into ``product_copies``.
     """
     name, english = "product_category_name", "product_category_name_english"
-    translations = one_row_per(stg_product_categories(rows.sparkSession, source), name, translations=F.count("*"))
+    translations = counted_copies(stg_product_categories(rows.sparkSession, source), "translations")
     described = lookup(rows, translations, name).withColumns(
         {
             "category": F.coalesce(english, name),
@@ -100,12 +100,13 @@ def items(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def categorised_items(spark: SparkSession, source: Source) -> DataFrame:
-    """Every staged item row once, with its product, ``category`` and ``product_copies``.
+    """Every staged item row once, with its product's ``category`` and ``product_copies``.
 
     The translations are joined last. Spark overestimates the size of a join, so it would shuffle the
     items even for a small catalogue if they met products and translations together.
     """
-    return with_category(lookup(items(spark, source), products(spark, source), "product_id"), source)
+    filed = counted_copies(stg_products(spark, source).select("product_id", "product_category_name"), "product_copies")
+    return with_category(lookup(items(spark, source), filed, "product_id"), source)
 
 
 @model

@@ -3,6 +3,7 @@
 They are Spark SQL text because they are published as views; a name in braces is a staging relation.
 Payments and reviews are reduced to one row per order before they are joined. Repeated customer,
 product, category and seller rows do multiply rows, which the ``unique`` checks then report.
+Their copies are joined as a count, though, and only turned into rows at the end, a chunk per task.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,31 +33,58 @@ PAYMENT_TOTALS_SQL = """
 """
 
 
-def _same_order(left: str, right: str) -> str:
-    """The join condition of ``operators.keys.lookup``, which lets Spark split a hot order."""
-    return f"xxhash64({left}.order_id) = xxhash64({right}.order_id) AND {left}.order_id = {right}.order_id"
+# A row that has more copies than this leaves them to several tasks.
+COPIES_PER_CHUNK = 256
+
+
+def _same(key: str, left: str, right: str) -> str:
+    """The join condition of ``operators.keys.lookup``, which lets Spark split a hot key."""
+    return f"xxhash64({left}.{key}) = xxhash64({right}.{key}) AND {left}.{key} = {right}.{key}"
+
+
+def _counted(relation: str, columns: str) -> str:
+    """The distinct rows of a staging relation's columns, with their number of ``copies``."""
+    return f"(SELECT {columns}, count(*) AS copies FROM {{{relation}}} GROUP BY {columns})"
+
+
+def _with_copies(counted_rows: str) -> str:
+    """Each row as many times as its ``copies`` say."""
+    return f"""
+        SELECT * EXCEPT (copies, first_copy, copy)
+        FROM (SELECT /*+ REBALANCE(order_id, first_copy) */ *
+              FROM ({counted_rows})
+              LATERAL VIEW explode(sequence(1, copies, {COPIES_PER_CHUNK})) AS first_copy)
+        LATERAL VIEW explode(sequence(first_copy, least(copies, first_copy + {COPIES_PER_CHUNK - 1}))) AS copy
+    """
 
 
 _MEASURES = ", ".join(f"{sql} AS {name}" for name, sql in DELIVERY_MEASURES_SQL.items())
 
 INTERMEDIATE_SQL = {
-    "int_orders_enriched": f"""
-        SELECT placed.order_id, customer_id, customer_unique_id, customer_state, customer_city,
-               placed.* EXCEPT (order_id, customer_id), avg_review_score, {_MEASURES}
+    "int_orders_enriched": _with_copies(f"""
+        SELECT placed.order_id, placed.customer_id, customer_unique_id, customer_state, customer_city,
+               placed.* EXCEPT (order_id, customer_id), avg_review_score, {_MEASURES},
+               coalesce(buyer.copies, 1) AS copies
         FROM {{stg_orders}} placed
-        LEFT JOIN {{stg_customers}} USING (customer_id)
-        LEFT JOIN ({REVIEW_SCORES_SQL}) rated ON {_same_order("placed", "rated")}
-    """,
-    "int_order_financials": f"""
-        SELECT sold.order_id, order_item_id, product_id, seller_id, seller_state, seller_city, product_category_name,
-               coalesce(product_category_name_english, product_category_name) AS product_category_english,
-               price, freight_value, total_item_value, paid.* EXCEPT (order_id)
+        LEFT JOIN {_counted("stg_customers", "customer_id, customer_unique_id, customer_state, customer_city")} buyer
+               ON {_same("customer_id", "placed", "buyer")}
+        LEFT JOIN ({REVIEW_SCORES_SQL}) rated ON {_same("order_id", "placed", "rated")}
+    """),
+    "int_order_financials": _with_copies(f"""
+        SELECT sold.order_id, order_item_id, sold.product_id, sold.seller_id, seller_state, seller_city,
+               product.product_category_name,
+               coalesce(product_category_name_english, product.product_category_name) AS product_category_english,
+               price, freight_value, total_item_value, paid.* EXCEPT (order_id),
+               coalesce(product.copies, 1) * coalesce(seller.copies, 1) * coalesce(translated.copies, 1) AS copies
         FROM {{stg_order_items}} sold
-        LEFT JOIN {{stg_products}} USING (product_id)
-        LEFT JOIN {{stg_sellers}} USING (seller_id)
-        LEFT JOIN ({PAYMENT_TOTALS_SQL}) paid ON {_same_order("sold", "paid")}
-        LEFT JOIN {{stg_product_categories}} USING (product_category_name)
-    """,
+        LEFT JOIN {_counted("stg_products", "product_id, product_category_name")} product
+               ON {_same("product_id", "sold", "product")}
+        LEFT JOIN {_counted("stg_sellers", "seller_id, seller_state, seller_city")} seller
+               ON {_same("seller_id", "sold", "seller")}
+        LEFT JOIN ({PAYMENT_TOTALS_SQL}) paid ON {_same("order_id", "sold", "paid")}
+        LEFT JOIN {_counted("stg_product_categories", "product_category_name, product_category_name_english")}
+               translated ON {_same("product_category_name", "product", "translated")}
+    """),
 }
 
 

@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.models.facts import weighted_items
 from ordermill.models.intermediate import INTERMEDIATE_MODELS
-from ordermill.models.marts import MART_MODELS, rated_orders
+from ordermill.models.marts import MART_MODELS, mart_order_performance
 from ordermill.models.staging import STAGING_MODELS
+from ordermill.session import run_side_by_side
 from ordermill.sources.schemas import RAW_SCHEMAS
+from ordermill.sources.scratch import materialize
 from ordermill.sources.tables import Source, holds
 
 MODELS = {build.__name__: build for build in (*STAGING_MODELS, *INTERMEDIATE_MODELS, *MART_MODELS)}
@@ -28,11 +30,13 @@ def _held(source: Source, layer: str) -> dict[str, DataFrame]:
 
 
 def all_marts(spark: SparkSession, source: Source) -> dict[str, DataFrame]:
-    """The five marts by name. If they have to be derived, their common inputs are defined only once."""
+    """The five marts by name. If they have to be derived, the orders and the items are joined and stored only once."""
     inputs = _held(source, "marts")
     if len(inputs) < len(MART_MODELS):
         inputs |= _layer(spark, source, "staging")
-        inputs |= {shared.__name__: shared(spark, inputs) for shared in (rated_orders, weighted_items)}
+        shared = [build for build in (mart_order_performance, weighted_items) if build.__name__ not in inputs]
+        stored = run_side_by_side(spark, lambda build: materialize(build(spark, inputs)), shared)
+        inputs |= {build.__name__: rows for build, rows in zip(shared, stored)}
     return _layer(spark, inputs, "marts")
 
 

@@ -19,7 +19,7 @@ from ordermill.sources.tables import Source, holds, model
 PAYMENT_PLAN = ("payment_type", "payment_installments")
 
 
-def _weighted_count(column: str, weight: Column) -> Column:
+def _weighted_count(column: Column | str, weight: Column) -> Column:
     return F.sum(F.when(F.isnotnull(column), weight).otherwise(0))
 
 
@@ -59,28 +59,36 @@ def order_ledger(spark: SparkSession, source: Source) -> DataFrame:
     return rated_orders(spark, source).join(order_revenue_cents(spark, source), "order_id", "left")
 
 
-def monthly_totals(ledger: DataFrame) -> DataFrame:
-    """Exact sums and counts per month of an order ledger. Orders without a month form a group too."""
+def ledger_sums(weight: Column) -> dict[str, Column]:
+    """Aggregates over an order ledger that are linear in each order's ``weight``, and so can be taken back."""
     measures = {
         "revenue": F.col("revenue_cents"),
         "days": F.col("actual_delivery_days"),
         "score": to_cents("avg_review_score"),
         "on_time": F.col("is_on_time").cast("int"),
     }
-    weight = F.col("order_copies")
-    return (
-        ledger.withColumns(measures)
-        .groupBy("order_month")
-        .agg(
-            F.count("*").alias("total_orders"),
-            F.sum(weight).alias("order_rows"),
-            F.count_distinct("customer_unique_id").alias("unique_customers"),
-            *(F.sum(F.col(name) * weight).alias(f"{name}_sum") for name in measures),
-            *(_weighted_count(name, weight).alias(f"{name}_count") for name in measures),
-        )
+    return {
+        "order_rows": F.sum(weight),
+        **{f"{name}_sum": F.sum(value * weight) for name, value in measures.items()},
+        **{f"{name}_count": _weighted_count(value, weight) for name, value in measures.items()},
+    }
+
+
+def totals_of_ledger(ledger: DataFrame) -> DataFrame:
+    """Exact sums and counts per month of an order ledger. Orders without a month form a group too."""
+    return ledger.groupBy("order_month").agg(
+        F.count("*").alias("total_orders"),
+        F.count_distinct("customer_unique_id").alias("unique_customers"),
+        *(total.alias(name) for name, total in ledger_sums(F.col("order_copies")).items()),
     )
 
 
+@model
+def monthly_totals(spark: SparkSession, source: Source) -> DataFrame:
+    """The exact sums behind the monthly mart and the executive tiles. A warehouse stores these few rows."""
+    return totals_of_ledger(order_ledger(spark, source))
+
+
 def monthly_figures() -> dict[str, Column]:
     """The monthly mart's columns, as expressions over ``monthly_totals``."""
     return {
@@ -100,10 +108,9 @@ def is_trading_month() -> Column:
     return F.isnotnull("order_month") & (F.col("revenue_sum") > 0)
 
 
-def months_of_ledger(ledger: DataFrame) -> DataFrame:
-    """The monthly mart's rows for the orders of ``ledger``."""
-    figures = [figure.alias(name) for name, figure in monthly_figures().items()]
-    return monthly_totals(ledger).where(is_trading_month()).select(*figures)
+def months_of_totals(totals: DataFrame) -> DataFrame:
+    """The monthly mart's rows for the given ``monthly_totals``."""
+    return totals.where(is_trading_month()).select(*(figure.alias(name) for name, figure in monthly_figures().items()))
 
 
 @model
@@ -113,7 +120,7 @@ def mart_monthly_revenue(spark: SparkSession, source: Source) -> DataFrame:
     Orders of any status count. One without items counts as an order but stays out of the mean order value.
     A month without revenue above 0 has no row, which keeps an export's ragged last days out of the trend.
     """
-    return months_of_ledger(order_ledger(spark, source))
+    return months_of_totals(monthly_totals(spark, source))
 
 
 @model

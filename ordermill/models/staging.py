@@ -1,6 +1,7 @@
 """Staging: fix types and names, and drop the rows that lack their identifying columns.
 
 Nothing is cleaned or deduplicated here, so that the quality checks see the source's defects.
+A fraction in an integer column is rounded to the nearest integer, halves to even.
 """
 
 from collections.abc import Mapping
@@ -35,13 +36,14 @@ class StagingRule:
         return " AND ".join(f"{name} IS NOT NULL" for name in self.required)
 
     def _columns(self) -> list[str]:
-        typed = [
-            f"{parse_time_sql(name)} AS {self.times[name]}"
-            if name in self.times
-            else f"cast({name} AS {kind}) AS {self.renamed.get(name, name)}"
-            for name, kind in RAW_SCHEMAS[self.table].items()
-        ]
-        return typed + [f"{sql} AS {name}" for name, sql in self.derived.items()]
+        def typed(name: str, kind: str) -> str:
+            if name in self.times:
+                return f"{parse_time_sql(name)} AS {self.times[name]}"
+            value = f"bround({name})" if kind == "int" else name
+            return f"cast({value} AS {kind}) AS {self.renamed.get(name, name)}"
+
+        derived = [f"{sql} AS {name}" for name, sql in self.derived.items()]
+        return [typed(name, kind) for name, kind in RAW_SCHEMAS[self.table].items()] + derived
 
 
 STAGING_RULES = {

@@ -18,6 +18,11 @@ def one_row_per(frame: DataFrame, key: str, **totals: Column) -> DataFrame:
     return frame.groupBy(key).agg(*carried, *(total.alias(name) for name, total in totals.items()))
 
 
+def counted_copies(frame: DataFrame, count: str) -> DataFrame:
+    """The distinct rows, with their number in ``count``. Unlike ``one_row_per``, this never sorts, and never prunes."""
+    return frame.groupBy(*frame.columns).agg(F.count("*").alias(count))
+
+
 def latest_per(frame: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """Each key's row with the greatest ``order``, chosen by aggregation rather than by a window."""
     others = [name for name in frame.columns if name != key and name not in order]

@@ -29,7 +29,7 @@ def run_summary(spark: SparkSession, source: Source) -> DataFrame:
 def dash_kpis(spark: SparkSession, source: Source) -> DataFrame:
     """The five executive tiles. The three averages come twice: each month weighing the same, and each order.
 
-    All of them follow from the exact monthly totals, so the orders are gone through once.
+    All of them follow from the exact monthly totals, so on a warehouse no order is read.
     """
     figures = marts.monthly_figures()
 
@@ -39,7 +39,7 @@ def dash_kpis(spark: SparkSession, source: Source) -> DataFrame:
     def mean_by_month(name: str) -> Column:
         return mean_of_cents(F.sum(in_mart(name)), F.count(in_mart(name)))
 
-    return marts.monthly_totals(marts.order_ledger(spark, source)).agg(
+    return marts.monthly_totals(spark, source).agg(
         from_cents(sum_or_zero(in_mart("total_revenue"))).alias("total_gmv"),
         sum_or_zero("order_rows").alias("total_orders"),
         mean_by_month("avg_order_value").alias("order_value_by_month"),

@@ -3,9 +3,13 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from ordermill.models import intermediate, marts, staging
+from ordermill.quality.declared import dq_report
+from ordermill.quality.suites import dq_mart_suite
 from ordermill.reports import dashboards, revenue
+from tests.marketplaces import clean_tables, raw_tables
 
 
 @pytest.fixture
@@ -61,3 +65,26 @@ def test_items_are_shuffled_once_when_the_catalogue_is_small(spark, large, capsy
 def test_rankings_are_cut_before_the_shuffle(plan_of):
     assert "TakeOrderedAndProject" in operators(plan_of(dashboards.dash_top_sellers))
     assert operators(plan_of(revenue.top_products_per_category)).count("WindowGroupLimit") == 2
+
+
+@pytest.mark.parametrize(("query", "scans"), [(dq_report, 2), (dq_mart_suite, 0), (dashboards.run_summary, 0)])
+def test_marts_under_check_share_their_stored_inputs(plan_of, query, scans):
+    tables = re.findall(r"Location: .*/(\w+)\.parquet", plan_of(query))
+    for name in ("raw_orders", "raw_order_items", "raw_customers", "raw_products"):
+        assert tables.count(name) == scans
+
+
+@pytest.mark.parametrize(
+    ("query", "table", "rows"),
+    [
+        (intermediate.int_orders_enriched, "raw_customers", 30_002),
+        (intermediate.int_order_financials, "raw_products", 60_002),
+        (intermediate.int_order_financials, "raw_sellers", 90_001),
+    ],
+)
+def test_the_copies_of_one_row_are_spread_over_tasks(spark, marketplace, like_a_cluster, query, table, rows):
+    tables = clean_tables()
+    tables[table] += tables[table][:1] * 29_999
+    per_task = query(spark, raw_tables(spark, marketplace(**tables))).groupBy(F.spark_partition_id()).count()
+    counts = [row["count"] for row in per_task.collect()]
+    assert sum(counts) == rows and max(counts) < rows / 4
