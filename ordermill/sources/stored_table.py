@@ -19,6 +19,8 @@ from ordermill.sources import files
 from ordermill.sources.tables import MissingRelations
 
 FULL, CHANGES = "full", "changes"
+# Followed by a number: the changes from that version on, merged into one.
+MERGED = "since"
 
 
 class Version(NamedTuple):
@@ -34,8 +36,9 @@ class StoredTable:
     """A table that is replaced in full, or added to.
 
     With ``keys``, added rows supersede the stored rows of the same keys, so an update costs as much
-    as the rows it changes. After ``compact_after`` of them the table is written out in full again.
-    Each file is sorted by ``sort_by``, which lets filters on those columns skip most of it.
+    as the rows it changes. Once a read needs more than ``compact_after`` writes, the newest are merged.
+    An older one joins in only if it is no larger than those after it together, so a row is rewritten about
+    as often as its surroundings double in size, and small updates never rewrite a large table.
     """
 
     def __init__(
@@ -45,7 +48,6 @@ class StoredTable:
         schema: str | None = None,
         keys: Sequence[str] = (),
         partition_by: Sequence[str] = (),
-        sort_by: Sequence[str] = (),
         compact_after: int = 16,
     ):
         self.spark = spark
@@ -53,7 +55,6 @@ class StoredTable:
         self.schema = StructType.fromDDL(schema) if schema else None
         self.keys = list(keys)
         self.partition_by = list(partition_by)
-        self.sort_by = list(sort_by)
         self.compact_after = compact_after
 
     def versions(self) -> list[Version]:
@@ -76,8 +77,8 @@ class StoredTable:
         """Add rows; with ``keys``, at most one per key."""
         current = self._current()
         version = self._write(rows, _next_number(current), CHANGES, label)
-        if self.keys and len(current) >= self.compact_after:
-            self._write(self.read(), version.number, FULL, label)
+        if len(current) >= self.compact_after:
+            self._compact([*current, version])
         return version
 
     def read(self) -> DataFrame:
@@ -87,14 +88,7 @@ class StoredTable:
             if self.schema is None:
                 raise MissingRelations([self.path])
             return self._conform(self.spark.range(0).select().limit(0))
-        if not self.keys or len(current) == 1:
-            return self.read_versions(*current)
-        base, *later = current
-        changes = union_all(self.read_versions(each).withColumn("_number", F.lit(each.number)) for each in later)
-        kept = join_groups(self.read_versions(base), changes.select(*self.keys), self.keys, "left_anti")
-        if len(later) > 1:
-            changes = top_per_group(changes, self.keys, [F.desc("_number")], 1, "_age")
-        return kept.unionByName(changes.drop("_number", "_age"))
+        return self._combined(current)
 
     def read_versions(self, *versions: Version) -> DataFrame:
         """The rows of the given writes, in one scan."""
@@ -103,13 +97,35 @@ class StoredTable:
         return reader.option("ignoreInvalidPartitionPaths", "true").parquet(*(version.path for version in versions))
 
     def superseded(self) -> list[Version]:
-        """The writes before the last full one, which a retention job may delete."""
+        """The writes that no read needs any more, which a retention job may delete."""
         current = self._current()
-        return [version for version in self.versions() if version < current[0]]
+        return [version for version in self.versions() if version < current[-1] and version not in current]
 
     def _current(self) -> list[Version]:
-        versions = self.versions()
-        return versions[max((at for at, version in enumerate(versions) if version.kind == FULL), default=0) :]
+        current = []
+        for version in self.versions():
+            if version.kind != CHANGES:
+                first = 0 if version.kind == FULL else int(version.kind.removeprefix(MERGED))
+                current = [earlier for earlier in current if earlier.number < first]
+            current.append(version)
+        return current
+
+    def _combined(self, versions: Sequence[Version]) -> DataFrame:
+        """The rows of successive writes, less those that a later one supersedes."""
+        if not self.keys or len(versions) == 1:
+            return self.read_versions(*versions)
+        base, *later = versions
+        changes = union_all(self.read_versions(each).withColumn("_number", F.lit(each.number)) for each in later)
+        kept = join_groups(self.read_versions(base), changes.select(*self.keys), self.keys, "left_anti")
+        if len(later) > 1:
+            changes = top_per_group(changes, self.keys, [F.desc("_number")], 1, "_age")
+        return kept.unionByName(changes.drop("_number", "_age"))
+
+    def _compact(self, current: Sequence[Version]) -> None:
+        sizes = [files.size(self.spark, version.path) for version in current]
+        first = min([len(current) - 2, *(at for at, size in enumerate(sizes) if size <= sum(sizes[at + 1 :]))])
+        kind = f"{MERGED}{current[first].number}" if first else FULL
+        self._write(self._combined(current[first:]), current[-1].number, kind, current[-1].label)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         """The declared columns of ``rows``; one that they lack is null."""
@@ -117,10 +133,7 @@ class StoredTable:
 
     def _write(self, rows: DataFrame, number: int, kind: str, label: str) -> Version:
         path = f"{self.path}/{number:08d}-{kind}-{uuid.uuid4().hex[:8]}-{label}"
-        rows = self._conform(rows)
-        if self.sort_by:
-            rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer = self._conform(rows).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(path, partitionBy=self.partition_by or None)
         return Version(number, kind, label, path)
 

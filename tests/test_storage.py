@@ -7,7 +7,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from ordermill.session import run_side_by_side
-from ordermill.sources import scratch
+from ordermill.sources import files, scratch
 from ordermill.sources.stored_table import StoredTable
 from ordermill.sources.tables import MissingRelations
 from tests.comparing import assert_same_rows, rows_of
@@ -56,6 +56,22 @@ def test_added_rows_supersede_their_keys_across_compactions(spark, tmp_path, row
     assert len(table.superseded()) == 4
 
 
+def test_small_updates_never_rewrite_a_large_table(spark, tmp_path, rows):
+    table = StoredTable(spark, tmp_path, SCHEMA, ["key"], compact_after=2)
+    base = table.replace(spark.range(20_000).selectExpr("if(id = 0, 'a', md5(string(id))) AS key", "0 AS value"))
+    for value, key in enumerate("abacb", 1):
+        table.add(rows((key, value)))
+    assert base not in table.superseded() and len(table.versions()) - len(table.superseded()) == 2
+    assert_same_rows(rows_of(table.read().where("length(key) = 1")), [("a", 3), ("b", 5), ("c", 4)])
+
+
+def test_only_what_was_materialized_is_released(spark, rows, tmp_path):
+    rows(("a", 1)).write.parquet(str(tmp_path / "own"))
+    frames = scratch.materialize(rows(("b", 2))), spark.read.parquet(str(tmp_path / "own"))
+    scratch.release(*frames)
+    assert [files.exists(spark, frame.inputFiles()[0]) for frame in frames] == [False, True]
+
+
 def cluster_session(settings: dict) -> SimpleNamespace:
     return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
 
