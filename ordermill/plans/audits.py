@@ -56,6 +56,36 @@ def raw_audit(relations: Relations) -> DataFrame:
     return union_all(map(measure, RAW_SCHEMAS)).withColumnRenamed("relation", "table_name")
 
 
+def column_audit(relations: Relations) -> DataFrame:
+    """One row per raw column: whether it is unknown, its rows and values, and an integer column's staged sum."""
+
+    def measure(view: str) -> DataFrame:
+        rule = STAGING_RULES[view]
+        raw, declared = relations[rule.table], RAW_SCHEMAS[rule.table]
+        staged_sums = (
+            relations[view].agg(sum_or_zero(rule.renamed.get(name, name))).scalar()
+            if declared.get(name) == "int"
+            else F.lit(None).cast("long")
+            for name in raw.columns
+        )
+        columns = (
+            F.struct(
+                F.lit(name).alias("column_name"),
+                F.lit(name not in declared).alias("is_extra"),
+                "rows_loaded",
+                F.col("filled")[at].alias("filled_rows"),
+                staged_sum.alias("staged_total"),
+            )
+            for at, (name, staged_sum) in enumerate(zip(raw.columns, staged_sums))
+        )
+        numbered = raw.toDF(*(f"column_{at}" for at in range(len(raw.columns))))
+        filled = F.array(*map(F.count, numbered.columns))
+        counts = numbered.agg(F.count("*").alias("rows_loaded"), filled.alias("filled"))
+        return counts.select(F.lit(rule.table).alias("table_name"), F.array(*columns).alias("columns"))
+
+    return union_all(map(measure, STAGING_RULES)).select("table_name", F.inline("columns"))
+
+
 def staging_audit(relations: Relations) -> DataFrame:
     """How many rows each staging view drops for lack of an id or a name."""
     return _with_input_rows(relations, {name: rule.table for name, rule in STAGING_RULES.items()}).select(

@@ -8,16 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.models.layers import LAYERS
-from ordermill.operators.keys import union_all
+from ordermill.models.staging import STAGING_RULES
 from ordermill.plans.audits import row_counts
 from ordermill.plans.layers import Run, build_layer, load_raw_layer
-from ordermill.plans.warehouse import CHECK_RESULTS, RUN_SUMMARY, Warehouse
-from ordermill.quality.declared import all_passed, run_checks
+from ordermill.plans.warehouse import CHECK_RESULTS, NAMESPACE_OF, RUN_SUMMARY, VIEW_SIZES, VIEWS, Warehouse
+from ordermill.quality.declared import ALL_ROWS, CHECK_KEY, DECLARED_CHECKS, NOT_NULL, Check, all_passed, run_checks
 from ordermill.reports.dashboards import run_summary
+from ordermill.session import run_side_by_side
 from ordermill.sources.csv_export import export_fingerprint, locate_exports
+from ordermill.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
+WITHDRAWN = "withdrawn"
+
 
 @dataclass(frozen=True, eq=False)
 class Refresh:
@@ -36,9 +40,9 @@ class Refresh:
 
     def report(self) -> DataFrame:
         """One row per relation: its layer, its rows, and how many of its checks ran and failed."""
-        sizes = union_all(
-            row_counts(self.warehouse, names).withColumn("layer", F.lit(layer)) for layer, names in LAYERS.items()
-        )
+        stored = row_counts(self.warehouse, (*LAYERS["raw"], *LAYERS["marts"]))
+        layer_of = F.map_from_arrays(F.lit(list(NAMESPACE_OF)), F.lit(list(NAMESPACE_OF.values())))
+        sizes = stored.union(self.warehouse[VIEW_SIZES]).withColumn("layer", layer_of[F.col("relation")])
         checked = self.checks().groupBy("relation")
         outcomes = checked.agg(F.count("*").alias("checks_run"), F.count_if(~F.col("passed")).alias("checks_failed"))
         return (
@@ -58,27 +62,53 @@ def run_refresh(
 ) -> Refresh:
     """Rebuild the warehouse at ``location`` from the CSV export in ``export_folder``.
 
-    A stage that fails raises, and no later stage runs. Failed checks leave the marts in place but
-    withhold the summary. After a stop, call this again: as long as the export is unchanged, the tables
-    that the interrupted run finished are kept and only the rest is built.
+    The last run's summary and check results are withdrawn first. A stage that fails raises, and no later
+    stage runs. Failed checks leave the marts in place but withhold the summary. After a stop, call this again:
+    as long as the export is unchanged, the tables that the interrupted run finished are kept.
     """
     warehouse = Warehouse(spark, location)
     run = replace(run, label=run.label or _run_label(warehouse, export_folder, file_names))
 
+    withdraw_verdict(warehouse)
     load_raw_layer(warehouse, export_folder, file_names, run)
     for layer in ("staging", "intermediate", "marts"):
         build_layer(warehouse, layer, run)
+    return Refresh(warehouse, publish_verdict(warehouse, warehouse, run.label))
+
+
+def withdraw_verdict(warehouse: Warehouse) -> None:
+    """Empty the summary and the check results, so that they don't vouch for tables that are about to change."""
+    for name in (RUN_SUMMARY, CHECK_RESULTS):
+        stored = warehouse.storage(name)
+        if (latest := stored.latest()) and latest.label != WITHDRAWN:
+            warehouse.replace_table(name, stored.read().limit(0), WITHDRAWN)
+
+
+def publish_verdict(warehouse: Warehouse, relations: Mapping[str, DataFrame], label: str = "") -> bool:
+    """Store the results of the declared checks and, if they all pass, the summary. Says whether they did.
+
+    The same pass counts the rows of the views and reads every time column, so text that is no time raises
+    here even if no mart or check needs that column.
+    """
+    probes = [Check(view, time, NOT_NULL) for view, rule in STAGING_RULES.items() for time in rule.times.values()]
+    probes += [Check(view, "*", ALL_ROWS) for view in VIEWS]
+    results = materialize(run_checks(relations, list(dict.fromkeys((*DECLARED_CHECKS, *probes)))))
+
+    declared = [f"{check.relation} {check.column} {check.name}" for check in DECLARED_CHECKS]
+    verdicts = results.where(F.concat_ws(" ", *CHECK_KEY).isin(declared))
+    sizes = results.where(F.col("check_name") == ALL_ROWS).select("relation", F.col("failures").alias("row_count"))
+    tables = {CHECK_RESULTS: verdicts, VIEW_SIZES: sizes}
+    run_side_by_side(warehouse.spark, lambda name: warehouse.replace_table(name, tables[name], label), tables)
 
-    warehouse.replace_table(CHECK_RESULTS, run_checks(warehouse), run.label)
-    passed = all_passed(warehouse[CHECK_RESULTS])
-    warehouse.replace_table(RUN_SUMMARY, run_summary(spark, warehouse).where(F.lit(passed)), run.label)
-    log.info("Refresh finished; %s", "all checks passed" if passed else "checks failed, so there is no summary")
-    return Refresh(warehouse, passed)
+    passed = all_passed(verdicts)
+    warehouse.replace_table(RUN_SUMMARY, run_summary(warehouse.spark, relations).where(F.lit(passed)), label)
+    log.info("All checks passed" if passed else "Checks failed, so there is no summary")
+    return passed
 
 
 def _run_label(warehouse: Warehouse, export_folder: str, file_names: Mapping[str, str] | None) -> str:
     """The same for every attempt on one export, until one of them gets as far as writing the summary."""
     spark = warehouse.spark
-    finished = warehouse.storage(RUN_SUMMARY).latest()
+    finished = [version.number for version in warehouse.storage(RUN_SUMMARY).versions() if version.label != WITHDRAWN]
     fingerprint = export_fingerprint(spark, locate_exports(spark, export_folder, file_names))
-    return f"run{finished.number + 1 if finished else 0}-{fingerprint}"
+    return f"run{max(finished, default=-1) + 1}-{fingerprint}"

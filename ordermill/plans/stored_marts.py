@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from ordermill.models import marts
 from ordermill.models.layers import LAYERS
-from ordermill.plans.warehouse import Warehouse
+from ordermill.plans.layers import replace_mart
+from ordermill.plans.warehouse import MONTHLY_TOTALS, Warehouse
 from ordermill.sources.tables import Query, Source
 
 
@@ -16,8 +17,8 @@ def _rebuild(mart: Query, spark: SparkSession, source: Source, location: str | N
     warehouse = source if isinstance(source, Warehouse) and location is None else Warehouse(spark, location)
     if isinstance(source, Mapping):
         # The other stored marts may be as stale as this one, so none of them is read.
-        source = {other: source[other] for other in source if other not in LAYERS["marts"]}
-    warehouse.replace_table(name, mart(spark, source))
+        source = {other: source[other] for other in source if other not in (*LAYERS["marts"], MONTHLY_TOTALS)}
+    replace_mart(warehouse, name, source)
     return warehouse[name]
 
 

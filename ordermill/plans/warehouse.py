@@ -1,8 +1,10 @@
 """The warehouse: tables in one folder, published in Spark's catalog with one namespace per layer."""
 
+import logging
 from collections.abc import Iterator, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ordermill.models.layers import LAYERS
@@ -12,11 +14,21 @@ from ordermill.sources.scratch import scratch_root
 from ordermill.sources.stored_table import StoredTable, Version
 from ordermill.sources.tables import MissingRelations
 
-CHECK_RESULTS, RUN_SUMMARY = "check_results", "run_summary"
+log = logging.getLogger(__name__)
 
-NAMESPACES = LAYERS | {"audit": (CHECK_RESULTS, RUN_SUMMARY)}
+CHECK_RESULTS, VIEW_SIZES, RUN_SUMMARY = "check_results", "view_sizes", "run_summary"
+QUARANTINE, RESTATEMENT = "quarantine", "restatement"
+MONTHLY_TOTALS = "monthly_totals"
+KEPT_TABLES = {name: name.replace("raw_", "kept_") for name in LAYERS["raw"]}
+
+NAMESPACES = LAYERS | {
+    "kept": tuple(KEPT_TABLES.values()),
+    "serving": (MONTHLY_TOTALS,),
+    "audit": (CHECK_RESULTS, VIEW_SIZES, RUN_SUMMARY, QUARANTINE, RESTATEMENT),
+}
 NAMESPACE_OF = {name: namespace for namespace, names in NAMESPACES.items() for name in names}
-TABLES = (*NAMESPACES["raw"], *NAMESPACES["marts"], *NAMESPACES["audit"])
+VIEWS = (*LAYERS["staging"], *LAYERS["intermediate"])
+TABLES = tuple(name for name in NAMESPACE_OF if name not in VIEWS)
 
 
 def catalog_name(name: str) -> str:
@@ -69,9 +81,13 @@ class Warehouse(Mapping[str, DataFrame]):
         """The table versions that have been replaced. Deleting them is left to the warehouse's owner."""
         return [version for name in TABLES for version in self.storage(name).superseded()]
 
-    def replace_table(self, name: str, rows: DataFrame, label: str = "") -> None:
-        """Store ``rows`` as the whole table and publish it."""
-        self.publish_table(name, self.storage(name).replace(rows, label).path, rows.schema)
+    def replace_table(self, name: str, rows: DataFrame, label: str = "") -> int:
+        """Store ``rows`` as the whole table, publish it, and return the number of rows, as counted by the write."""
+        written = Observation()
+        version = self.storage(name).replace(rows.observe(written, F.count("*").alias("rows")), label)
+        self.publish_table(name, version.path, rows.schema)
+        log.info("Replaced %s with %d rows", catalog_name(name), written.get["rows"])
+        return written.get["rows"]
 
     def publish_stored(self, name: str, label: str | None = None) -> bool:
         """Publish the table's latest stored version, provided it has ``label``; say whether that was done."""

@@ -16,6 +16,8 @@ from ordermill.operators.keys import union_all
 from ordermill.sources.tables import Source
 
 NOT_NULL, UNIQUE, ACCEPTED_VALUES = "not_null", "unique", "accepted_values"
+# Not a demand but a measurement: every row counts, so its "failures" are the size of the relation.
+ALL_ROWS = "all_rows"
 CHECK_KEY = ("relation", "column_name", "check_name")
 
 # The payment types and review scores that the marketplace uses.
@@ -42,6 +44,8 @@ class Check:
             return value.isNotNull()
         if self.name == ACCEPTED_VALUES:
             return ~value.isin(*self.accepted)
+        if self.name == ALL_ROWS:
+            return F.lit(True)
         raise ValueError(f"Unknown check: {self.name}")
 
 
@@ -87,8 +91,8 @@ def _suspect_values(relation: str, frame: DataFrame, checks: Sequence[Check]) ->
     cells = []
     for number, check in enumerate(checks):
         if check.relation == relation:
-            suspect = check.suspects()
-            cells += [F.when(suspect, number), F.when(suspect, F.col(check.column).cast("string"))]
+            suspect, value = check.suspects(), F.lit(None) if check.name == ALL_ROWS else F.col(check.column)
+            cells += [F.when(suspect, number), F.when(suspect, value.cast("string"))]
     stacked = frame.select(F.stack(F.lit(len(cells) // 2), *cells).alias("check_no", "failing_value"))
     return stacked.where(F.isnotnull("check_no"))
 
@@ -110,7 +114,8 @@ def failing_values(relations: Mapping[str, DataFrame], checks: Sequence[Check] =
 def run_checks(relations: Mapping[str, DataFrame], checks: Sequence[Check] = DECLARED_CHECKS) -> DataFrame:
     """One row per check. ``failures`` counts null rows for ``not_null``, and offending values otherwise."""
     found = failing_values(relations, checks)
-    weighed = found.withColumn("failures", F.when(F.col("check_name") == NOT_NULL, F.col("row_count")).otherwise(1))
+    counts_rows = F.col("check_name").isin(NOT_NULL, ALL_ROWS)
+    weighed = found.withColumn("failures", F.when(counts_rows, F.col("row_count")).otherwise(1))
     return (
         union_all([weighed, _listing(found.sparkSession, checks).withColumn("failures", F.lit(0))])
         .groupBy(*CHECK_KEY)

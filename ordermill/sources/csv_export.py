@@ -1,21 +1,36 @@
 """Reading the daily CSV export, in parallel whatever the size of its files.
 
 The dialect is UTF-8 with a header, commas, LF or CRLF, and double quotes that are doubled inside a
-quoted field. An empty field is null. Columns are matched by name, and unknown ones are ignored.
+quoted field. An empty field is null. Columns are matched by name, and unknown ones are kept as text.
 """
 
 import csv
-from collections.abc import Mapping
+import logging
+from collections.abc import Callable, Mapping
+from typing import TypeVar
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from ordermill.functions.csv_text import matches
 from ordermill.operators.windows import number_in_task
 from ordermill.sources import files
 from ordermill.sources.schemas import RAW_SCHEMAS, Schema, ddl
 from ordermill.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+Result = TypeVar("Result")
+
 _DIALECT = {"quote": '"', "escape": '"', "mode": "FAILFAST"}
+_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+
+# The tables whose free text holds line breaks as a rule.
+FREE_TEXT_TABLES = ("raw_order_reviews",)
+# What a read fails with if the export needs one of the options of ``read_export``.
+_NEEDS = {"line_breaks": "The export must be read with line_breaks", "fractions": "An integer column has a fraction"}
 
 # What the files are called in the marketplace's own download, where most names start with the shop's.
 DOWNLOAD_NAMES = {
@@ -61,25 +76,77 @@ def export_fingerprint(spark: SparkSession, paths: Mapping[str, str]) -> str:
     return listing.agg(F.hex(F.coalesce(digest, F.lit(0)))).first()[0]
 
 
-def read_export(spark: SparkSession, path: str, schema: Schema) -> DataFrame:
-    """One export as a typed table. A missing column or a malformed record fails the read.
+def load_export(spark: SparkSession, path: str, table: str, write: Callable[[DataFrame], Result]) -> Result:
+    """Hand the export of a raw table to ``write``, which must leave nothing behind if it fails.
 
-    Spark's ``multiLine`` mode reads a whole file in one task, and turns a quoted CRLF into LF when
-    records end in CRLF. It is not used: an export with quoted line breaks is put together from lines.
+    An ordinary export is read exactly once. At the first unexpected line break or fraction the write stops,
+    and it is repeated with a read that allows for them.
+    """
+    options = {"line_breaks": table in FREE_TEXT_TABLES, "fractions": False}
+    while True:
+        try:
+            return write(read_export(spark, path, RAW_SCHEMAS[table], **options))
+        except (PySparkException, Py4JJavaError) as error:
+            # The inner lines of a record can fail in any way before its first line is seen.
+            needed = "fractions" if _NEEDS["fractions"] in str(error) else "line_breaks"
+            if options[needed]:
+                raise
+            log.info("Reading %s again, allowing for %s", path, needed.replace("_", " "))
+            options[needed] = True
+
+
+def read_export(
+    spark: SparkSession, path: str, schema: Schema, line_breaks: bool = True, fractions: bool = False
+) -> DataFrame:
+    """One export as a typed table, its unknown columns last. A missing column or a malformed record fails the read.
+
+    Spark's ``multiLine`` mode reads a whole file in one task, and turns a quoted CRLF into LF when records end
+    in CRLF. It is not used: with ``line_breaks`` the records are put together from lines, and without, a quoted
+    line break fails the read. Integers may be written like ``40.0``. A true fraction in an integer column needs
+    ``fractions``, which makes those columns doubles.
     """
-    lines = spark.read.text(path).where(F.col("value") != "")
-    first = lines.first()
+    first = spark.read.text(path).where(F.col("value") != "").first()
     header = next(csv.reader([first.value])) if first else []
     unclear = [name for name in schema if header.count(name) != 1]
     if unclear:
         raise ValueError(f"{path} must have each of these columns once: {', '.join(unclear)}")
 
-    if list(schema) == header and lines.where(_has_odd_quotes()).isEmpty():
-        return spark.read.options(header=True, enforceSchema=False, **_DIALECT).schema(ddl(schema)).csv(path)
+    records = _whole_records(spark, path, header) if line_breaks else _single_lines(spark, path, first.value)
+    kinds = [schema.get(name, "string") for name in header]
+    layout = ddl({f"_{at}": "double" if kind == "int" else kind for at, kind in enumerate(kinds)})
+    # Unlike a projection, a generator keeps Spark from parsing a record anew for each of its fields.
+    fields = records.select(F.inline(F.array(F.from_csv("record", layout, _DIALECT))))
+
+    def column(name: str, at: int) -> Column:
+        value = F.col(f"_{at}")
+        if kinds[at] == "int" and not fractions:
+            has_fraction = F.raise_error(F.lit(f"{_NEEDS['fractions']} or is out of range: {name}"))
+            value = F.when(value.eqNullSafe(value.try_cast("int")), value.cast("int")).otherwise(has_fraction)
+        return value.alias(name)
+
+    return fields.select(*(column(name, at) for name, at in _column_places(header, schema).items()))
 
-    layout = ddl({name if name in schema else f"_{at}": schema.get(name, "string") for at, name in enumerate(header)})
-    parsed = _whole_records(spark, path, header).select(F.from_csv("record", layout, _DIALECT).alias("row"))
-    return parsed.select("row.*").select(*schema)
+
+def _column_places(header: list[str], schema: Schema) -> dict[str, int]:
+    """Where each column is in a record. An unknown name that Spark can't tell from another gains underscores."""
+    places = {name: header.index(name) for name in schema}
+    for at, name in enumerate(header):
+        if name not in schema:
+            while not name or name.lower() in map(str.lower, places):
+                name += "_"
+            places[name] = at
+    return places
+
+
+def _single_lines(spark: SparkSession, path: str, header_line: str) -> DataFrame:
+    """The lines after each file's header as records, in one pass.
+
+    The CSV reader takes each line as one field here, so that it drops the headers and checks that they agree.
+    """
+    whole_lines = {"sep": "\x1f", "quote": "", "header": True, "enforceSchema": False, "mode": "FAILFAST"}
+    lines = spark.read.options(**whole_lines).schema(StructType().add(header_line, "string")).csv(path).toDF("value")
+    is_cut = F.raise_error(F.lit(_NEEDS["line_breaks"]))
+    return lines.select(F.when(_has_odd_quotes(), is_cut).otherwise(F.col("value")).alias("record"))
 
 
 def _has_odd_quotes() -> Column:
@@ -137,7 +204,8 @@ def _whole_records(spark: SparkSession, path: str, header: list[str]) -> DataFra
 
     A line with an odd number of quotes either opens a record that spans lines or closes it. Counting
     such lines from the start of the file tells which, and numbers the records that need joining. Only
-    the lines of those records are shuffled.
+    the lines of those records are shuffled. They are checked first, because two stray quotes would otherwise
+    gather all that lies between them in one row.
     """
     same_header = F.translate("value", '"\r', "") == ",".join(header).replace('"', "")
     other_header = F.raise_error(F.concat(F.lit("The header differs from the other files' in "), "file"))
@@ -145,7 +213,11 @@ def _whole_records(spark: SparkSession, path: str, header: list[str]) -> DataFra
     body = _counted_lines(spark, path).where(is_body)
 
     spans_lines = (F.col("odd") == 1) | (F.col("odd_lines") % 2 == 1)
-    in_order = F.sort_array(F.collect_list(F.struct("block", "position", "value")))
+    before, after = (F.repeat(F.lit('"'), F.expr(f"int({count} % 2)")) for count in ("(odd_lines - odd)", "odd_lines"))
+    well_formed = matches(F.concat(before, "value", after), rf"{_FIELD}(?:,{_FIELD})*+\r?")
+    stray_quote = F.raise_error(F.concat(F.lit("A stray quote stands inside a field in "), "file"))
+    line = F.when(well_formed, F.col("value")).otherwise(stray_quote).alias("value")
+    in_order = F.sort_array(F.collect_list(F.struct("block", "position", line)))
     joined = (
         body.where(spans_lines)
         .groupBy("file", F.expr("(odd_lines - odd) div 2"))

@@ -32,7 +32,7 @@ def test_the_stages_run_one_by_one(spark, ordermill, tmp_path, capsys):
     assert ordermill("refresh", "--export", export, *warehouse) == OK
     assert "42.75" in capsys.readouterr().out
     assert ordermill("superseded", *warehouse) == OK
-    assert len(capsys.readouterr().out.splitlines()) == 13
+    assert len(capsys.readouterr().out.splitlines()) == 14
 
 
 def test_a_missing_input_is_named(ordermill, tmp_path, caplog):

@@ -20,10 +20,10 @@ SINGLE_LINE_ROWS = [row for row in AWKWARD_ROWS if not {"\r", "\n"} & set(row[2]
 
 @pytest.fixture
 def read(spark, tmp_path):
-    def read_parts(*texts: str) -> list[tuple]:
+    def read_parts(*texts: str, **options) -> list[tuple]:
         for number, text in enumerate(texts):
             (tmp_path / f"part{number}.csv").write_bytes(text.encode())
-        return rows_of(read_export(spark, str(tmp_path), SCHEMA))
+        return rows_of(read_export(spark, str(tmp_path), SCHEMA, **options))
 
     return read_parts
 
@@ -56,7 +56,35 @@ def test_a_compressed_file_is_read(spark, tmp_path):
 
 
 def test_columns_match_by_name(read):
-    assert read('text,channel,score,id\n\n"",web,4,a\n') == [("a", 4, None)]
+    assert read('text,channel,score,id\n\n"",web,4,a\n') == [("a", 4, None, "web")]
+
+
+@pytest.mark.parametrize("line_breaks", [False, True])
+def test_unknown_columns_are_kept_whatever_their_names(spark, tmp_path, line_breaks):
+    (tmp_path / "part.csv").write_text('a.b,ID,id,,score,"`x`, y",text,a.b\n1,2,3,4,5,6,7,8\n')
+    [row] = read_export(spark, str(tmp_path), SCHEMA, line_breaks).collect()
+    unknown = {"a.b": "1", "ID_": "2", "_": "4", "`x`, y": "6", "a.b_": "8"}
+    assert row.asDict() == {"id": "3", "score": 5, "text": "7", **unknown}
+
+
+@pytest.mark.parametrize(("mark", "ending"), [("", "\n"), ("\N{BYTE ORDER MARK}", "\r\n")])
+def test_single_lines_are_read_straight_from_the_files(spark, read, tmp_path, mark, ending):
+    text = mark + as_csv(HEADER, SINGLE_LINE_ROWS, lineterminator=ending, quoting=csv.QUOTE_ALL)
+    assert_same_rows(read(text, text, line_breaks=False), SINGLE_LINE_ROWS * 2)
+    assert all(name.endswith(".csv") for name in read_export(spark, str(tmp_path), SCHEMA, False).inputFiles())
+
+
+def test_integers_may_be_written_as_decimals(read):
+    assert read("id,score,text\na,40.0,\n") == [("a", 40, None)]
+    with pytest.raises((PySparkException, Py4JJavaError), match="fraction.*score"):
+        read("id,score,text\na,2.5,\n")
+    assert read("id,score,text\na,2.5,\n", fractions=True) == [("a", 2.5, None)]
+
+
+@pytest.mark.parametrize("stray", ['a,1,5" wide', 'a,1,"wide'])
+def test_two_stray_quotes_fail_by_file_name_before_any_lines_are_joined(read, stray):
+    with pytest.raises((PySparkException, Py4JJavaError), match="stray quote .*part0.csv"):
+        read("\n".join(["id,score,text", stray, *["b,2,plain"] * 50, stray]))
 
 
 @pytest.mark.parametrize("text", ["", "id,text\na,b\n", "id,score,score,text\n"])
@@ -65,14 +93,14 @@ def test_a_missing_or_doubled_column_is_named(read, text):
         read(text)
 
 
-@pytest.mark.parametrize("first_record", ["a,1,plain", 'a,1,"two\nlines"'])
+@pytest.mark.parametrize(("first_record", "line_breaks"), [("a,1,plain", False), ('a,1,"two\nlines"', True)])
 @pytest.mark.parametrize(
     "other_file",
     ["id,score,text\nb,many,x\n", "id,score,text\nb,1\n", 'id,score,text\nb,1,"open\n', "text,score,id\nx,1,b\n"],
 )
-def test_a_malformed_file_fails_the_read(read, first_record, other_file):
+def test_a_malformed_file_fails_the_read(read, first_record, line_breaks, other_file):
     with pytest.raises((PySparkException, Py4JJavaError)):
-        read("id,score,text\n" + f"{first_record}\n" * 5, other_file)
+        read("id,score,text\n" + f"{first_record}\n" * 5, other_file, line_breaks=line_breaks)
 
 
 def test_a_quote_that_is_never_closed_is_reported_with_its_file(read):

@@ -1,22 +1,25 @@
 """The daily refresh and its stages, from the CSV export to the summary."""
 
+import logging
 from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
-from ordermill.models.layers import LAYERS, MODELS
+from ordermill.models.layers import LAYERS, MODELS, all_marts, all_models
+from ordermill.models.staging import STAGING_RULES
 from ordermill.plain_sql import plain_sql
-from ordermill.plans import stored_marts
+from ordermill.plans import audits, layers, stored_marts
 from ordermill.plans.layers import Run, adopt_raw_layer, build_layer, load_raw_layer
-from ordermill.plans.refresh import run_refresh
+from ordermill.plans.refresh import publish_verdict, run_refresh
 from ordermill.plans.warehouse import CHECK_RESULTS, RUN_SUMMARY, Warehouse
 from ordermill.quality.reconciliation import revenue_reconciliation
 from ordermill.reports.dashboards import dash_kpis
 from ordermill.sources.tables import MissingRelations
-from tests.comparing import assert_matches_sql, rows_of
-from tests.marketplaces import clean_tables, item, order, unruly_tables, write_export
+from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
+from tests.marketplaces import clean_tables, item, order, product, raw_tables, seller, unruly_tables, write_export
 
 pytestmark = pytest.mark.usefixtures("empty_catalog")
 
@@ -48,6 +51,15 @@ def test_a_clean_export_gets_a_summary_and_a_faulty_one_withdraws_it(spark, expo
     assert refresh.passed and rows_of(refresh.summary()) == [(3, 42.75, 2, 2)]
     report = refresh.report().collect()
     assert len(report) == 23 and sum(row.checks_run for row in report) == 54
+    assert [row.row_count for row in report] == [refresh.warehouse[row.relation].count() for row in report]
+    assert {row[0]: row[1:] for row in rows_of(audits.mart_control_totals(refresh.warehouse))} == {
+        "mart_monthly_revenue": (2, 42.75),
+        "mart_order_performance": (3, 17.0),
+        "mart_seller_performance": (2, 42.75),
+        "mart_product_performance": (2, 42.75),
+        "mart_payment_analysis": (1, 33.0),
+    }
+    assert {name.split("/")[-3] for name in dash_kpis(spark, refresh.warehouse).inputFiles()} == {"monthly_totals"}
     for layer, kind in (("raw", "EXTERNAL"), ("staging", "VIEW"), ("intermediate", "VIEW"), ("marts", "EXTERNAL")):
         published = {table.name: table.tableType for table in spark.catalog.listTables(layer)}
         assert published == dict.fromkeys(LAYERS[layer], kind)
@@ -98,6 +110,63 @@ def test_a_failed_stage_stops_the_later_ones(spark, export, location):
     assert not {"mart_monthly_revenue", CHECK_RESULTS, RUN_SUMMARY} & set(Warehouse(spark, location))
 
 
+def test_a_failed_run_leaves_no_earlier_summary_looking_current(spark, export, location):
+    assert run_refresh(spark, export(clean_tables()), location).passed
+    with pytest.raises((PySparkException, Py4JJavaError), match="order_approved_at holds text that is no time"):
+        run_refresh(spark, export(clean_tables() | {"raw_orders": [order("a", order_approved_at="soon")]}), location)
+    warehouse = Warehouse(spark, location)
+    for tables in (warehouse, warehouse.snapshot()):
+        assert tables[RUN_SUMMARY].isEmpty() and tables[CHECK_RESULTS].isEmpty()
+
+
+def test_the_checks_read_every_time_column(spark, marketplace, location):
+    clean = raw_tables(spark, marketplace(**clean_tables()))
+    built = all_models(spark, clean | {name: mart.limit(0) for name, mart in all_marts(spark, clean).items()})
+    idle = {name: relation.limit(0) for name, relation in built.items()}
+    for view, rule in STAGING_RULES.items():
+        for column in rule.times:
+            staged = rule.apply(clean[rule.table].withColumn(column, F.concat("order_id", F.lit(" soon"))))
+            with pytest.raises((PySparkException, Py4JJavaError), match=f"{column} holds text that is no time"):
+                publish_verdict(Warehouse(spark, location), idle | {view: staged})
+
+
+def test_a_load_reports_what_arrived(spark, export, location, caplog):
+    caplog.set_level(logging.INFO, "ordermill")
+    tables = {"raw_sellers": [seller("s1", seller_city="São\r\nPaulo"), seller("s2", ""), {}]}
+    audit = {row[0]: row[1:] for row in rows_of(layers.load_raw_tables(spark, export(tables), location))}
+    assert audit == dict.fromkeys(LAYERS["raw"], (0, 0, 0)) | {"raw_sellers": (3, 8, 16)}
+    assert "Replaced raw.raw_sellers with 3 rows" in caplog.text
+
+
+def test_a_drifted_export_is_loaded_whole_and_staged_as_declared(spark, export, location):
+    photos = {"p1": "40.0", "p2": 2.5, "p3": 3.5, "p4": None}
+    folder = export({"raw_products": [product(name, product_photos_qty=count) for name, count in photos.items()]})
+    header = "the.note,seller_id,seller_zip_code_prefix,seller_city,seller_state"
+    Path(folder, "raw_sellers.csv").write_text(f"{header}\nnew,s1,,,\n")
+
+    audit = {row[:2]: row[2:] for row in rows_of(layers.load_and_stage(spark, folder, location))}
+    assert len(audit) == 48 and audit["raw_sellers", "the.note"] == (True, 1, 1, None)
+    assert audit["raw_products", "product_photos_qty"] == (False, 4, 3, 46)
+    loaded = spark.sql("SELECT product_id, product_photos_qty FROM raw.raw_products")
+    assert dict(rows_of(loaded)) == photos | {"p1": 40}
+    assert "the.note" not in spark.table("staging.stg_sellers").columns
+    assert ("product_photos_qty", "int") in spark.table("staging.stg_products").dtypes
+
+
+def test_the_layer_audits_count_dropped_added_and_filled_rows(spark, marketplace, location):
+    tables = clean_tables()
+    tables["raw_orders"] += [order(None)]
+    tables["raw_sellers"] += [seller("s1")]
+    folder = marketplace(**tables)
+    staged = rows_of(layers.build_staging_layer(spark, folder, location))
+    assert len(staged) == 8 and [row for row in staged if row[4]] == [("stg_orders", "raw_orders", 4, 3, 1)]
+    joined = rows_of(layers.build_intermediate_layer(spark, folder, location))
+    assert_same_rows(joined, [("int_orders_enriched", 3, 3, 0, 3), ("int_order_financials", 4, 7, 3, 3)])
+    filled = {row[:2]: row[2:] for row in rows_of(layers.build_mart_layer(spark, folder, location))}
+    assert len(filled) == 44 and filled["mart_order_performance", "is_on_time"] == (3, 2)
+    assert filled["mart_monthly_revenue", "avg_review_score"] == (2, 1)
+
+
 def test_loading_twice_changes_nothing(spark, export, location):
     warehouse, folder = Warehouse(spark, location), export(clean_tables())
     for _ in range(2):
