@@ -18,8 +18,9 @@ _STORED = _ORIGIN | _PAYMENT | {"outcome": "string", "content": "string", "desti
 class PaymentIntake:
     """The typed payments table and its quarantine.
 
-    They are two partitions of one stored table, so a load parses each file once and reaches both or
-    neither: every record ends in exactly one of them, also after a crash.
+    They are partitions of one stored table, so a load parses each file once and reaches both or neither:
+    every record ends in exactly one of them, also after a crash. A third partition has one row per loaded
+    file, and is all that the next load reads.
     """
 
     def __init__(self, spark: SparkSession, location: str):
@@ -27,9 +28,10 @@ class PaymentIntake:
 
     def load(self, received: DataFrame) -> None:
         """Load payment files, passing over those whose ``file_id`` has been loaded before."""
-        new_files = received.join(self._table.read().select("file_id").distinct(), "file_id", "left_anti")
+        new_files = received.join(self._part("files").select("file_id"), "file_id", "left_anti")
         destination = F.when(F.col("outcome") == "loaded", "payments").otherwise("quarantine")
-        self._table.add(vet_payment_records(new_files).withColumn("destination", destination))
+        records = vet_payment_records(new_files).withColumn("destination", destination)
+        self._table.add(union_all([records, new_files.select("file_id", F.lit("files").alias("destination"))]))
 
     def payments(self) -> DataFrame:
         """The loaded payments, with the file and record they came from."""

@@ -9,9 +9,11 @@ from ordermill.models.staging import stg_orders
 from ordermill.plain_sql import plain_sql
 from ordermill.plans.order_updates import MonthlyRevenueStore, OrderStore, update_batches
 from ordermill.plans.payment_files import PaymentIntake
+from ordermill.plans.warehouse import Warehouse
+from ordermill.reports.dashboards import dash_kpis
 from ordermill.sources.tables import read_table
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
-from tests.marketplaces import item, order, received, review, update
+from tests.marketplaces import customer, item, order, received, review, update
 
 JANUARY, FEBRUARY, MARCH, APRIL = (datetime(2024, month, 1) for month in range(1, 5))
 
@@ -31,7 +33,7 @@ def test_orders_do_not_depend_on_the_batches(spark, unruly, tmp_path):
 
 def test_months_do_not_depend_on_the_batches_or_on_compaction(spark, unruly, tmp_path):
     store = MonthlyRevenueStore(spark, unruly, str(tmp_path))
-    store.ledger.compact_after = store.months.compact_after = 2
+    store.ledger.compact_after = store.persons.compact_after = store.months.compact_after = 2
     store.start()
     for batch in out_of_order_and_repeated(spark, unruly):
         store.apply(batch)
@@ -57,10 +59,34 @@ def test_only_affected_months_are_rewritten_also_after_a_stop(spark, marketplace
 
     mart = store.read().select("order_month", "total_revenue", "avg_review_score")
     assert set(rows_of(mart)) == {(JANUARY, 1.0, None), (MARCH, 2.0, None), (APRIL, 4.0, 3.0)}
-    rewritten = store.months.read_versions(store.months.latest())
+    rewritten = store.months.read_versions(*store.months.versions()[1:])
     assert {row.order_month for row in rewritten.collect()} == {FEBRUARY, MARCH, APRIL}
 
 
+def test_one_update_moves_the_published_month_without_summing_it_up_again(
+    spark, marketplace, tmp_path, empty_catalog, monkeypatch
+):
+    buyers = {"moves": "loyal", "stays": "loyal", "other": "new"}
+    folder = marketplace(
+        raw_orders=[order(name, "2024-01-05") for name in buyers],
+        raw_customers=[customer(name, person) for name, person in buyers.items()],
+        raw_order_items=[item("moves", 1.0), item("stays", 2.0), item("other", 4.0)],
+        raw_order_updates=[update(1, 1, "moves", "2024-02-05")],
+    )
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    store = MonthlyRevenueStore(spark, folder, str(tmp_path), warehouse)
+    store.start()
+    with monkeypatch.context() as patched, pytest.raises(ZeroDivisionError):
+        patched.setattr(store.months, "add", lambda *_: 1 / 0)
+        store.apply(read_table(spark, folder, "raw_order_updates"))
+
+    monkeypatch.setattr(store.ledger, "read", lambda: pytest.fail("The unchanged orders were read"))
+    store.catch_up()
+    mart = warehouse["mart_monthly_revenue"].select("order_month", "total_orders", "unique_customers", "total_revenue")
+    assert set(rows_of(mart)) == {(JANUARY, 2, 2, 6.0), (FEBRUARY, 1, 1, 1.0)}
+    assert dash_kpis(spark, warehouse).first().order_value_by_month == 2.0
+
+
 def test_each_payment_record_is_loaded_or_quarantined_once(spark, marketplace, tmp_path):
     # The files and their faults are made up for the test.
     header = "order_id,payment_sequential,payment_type,payment_installments,payment_value\n"
