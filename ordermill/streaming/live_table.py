@@ -1,4 +1,4 @@
-"""Reading a landing folder as a stream, and writing a stream to a table that survives restarts."""
+"""Writing a stream to a table that survives restarts."""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -67,15 +67,32 @@ def accumulated(
     table = StoredTable(spark, f"{location}/table", schema)
 
     def include(batch: DataFrame, batch_id: int) -> None:
-        written = table.latest()
-        if written is None or int(written.label) < batch_id:
+        if _is_new(table, batch_id):
             table.replace(merge(table.read(), batch), str(batch_id))
 
     return LiveTable(spark, location, arrivals.writeStream.foreachBatch(include), table.read)
 
 
-def appended(rows: DataFrame, location: str) -> LiveTable:
-    """Append each row of a stream exactly once to a Parquet table."""
-    spark, path = rows.sparkSession, f"{location}/table"
-    writer = rows.writeStream.format("parquet").option("path", path)
-    return LiveTable(spark, location, writer, lambda: spark.read.schema(rows.schema).parquet(path))
+def appended(
+    arrivals: DataFrame,
+    table: StoredTable,
+    unseen: Callable[[DataFrame, DataFrame], DataFrame],
+    view: Callable[[DataFrame], DataFrame],
+    location: str,
+) -> LiveTable:
+    """Keep a growing table: each batch adds ``unseen(table, batch)``, and readers get ``view(table)``.
+
+    The table records the last batch it includes, so a batch that is replayed is not added twice.
+    """
+
+    def include(batch: DataFrame, batch_id: int) -> None:
+        if _is_new(table, batch_id):
+            table.add(unseen(table.read(), batch), str(batch_id))
+
+    writer = arrivals.writeStream.foreachBatch(include)
+    return LiveTable(arrivals.sparkSession, location, writer, lambda: view(table.read()))
+
+
+def _is_new(table: StoredTable, batch_id: int) -> bool:
+    written = table.latest()
+    return written is None or int(written.label) < batch_id

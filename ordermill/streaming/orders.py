@@ -7,9 +7,16 @@ from ordermill.functions.delivery import CANCELLED_STATUSES, LATE, delivery_meas
 from ordermill.functions.exact import percent_true
 from ordermill.models.facts import LOW_SCORE
 from ordermill.models.staging import STAGING_RULES, stage_order_versions
+from ordermill.operators.keys import lookup, named_in, union_all
+from ordermill.sources.stored_table import StoredTable
 from ordermill.streaming.arrivals import without_copies
 from ordermill.streaming.live_table import LiveTable, appended, upserted
 
+_ALERT_TABLE = """
+    order_id string, review_id string, review_answered_at timestamp_ntz, estimated_delivery_at timestamp_ntz,
+    delivered_customer_at timestamp_ntz, kind string
+"""
+
 
 def daily_orders(raw_orders: DataFrame, location: str) -> LiveTable:
     """Orders, cancellations and the on-time rate per purchase date. An order counts once however often it comes."""
@@ -53,35 +60,43 @@ def order_status(raw_updates: DataFrame, location: str) -> LiveTable:
 
 
 def late_order_reviews(
-    raw_orders: DataFrame, raw_reviews: DataFrame, location: str, within_days: int = 30, salts: int = 4
+    raw_orders: DataFrame, raw_reviews: DataFrame, location: str, within_days: int = 30
 ) -> LiveTable:
     """One alert for each poor review answered within ``within_days`` of a promise that the order missed.
 
-    Either may arrive first. Both streams are filtered and deduplicated before they meet, so only missed
-    orders and poor reviews are kept as state. One order's reviews are spread over ``salts`` join keys;
-    that number must stay the same when the stream is restarted.
+    Either may arrive first. Missed orders, poor reviews and alerts are partitions of one table, so a batch adds
+    to all three or to none. It joins only what is stored about its own orders, as a batch job, where adaptive
+    execution splits the reviews of a hot order over as many tasks as they need.
     """
-    promised, arrived = F.col("estimated_delivery_at"), F.col("delivered_customer_at")
+    promised, arrived, kind = F.col("estimated_delivery_at"), F.col("delivered_customer_at"), F.col("kind")
+    of_order, of_review = ("order_id", promised, arrived), ("order_id", "review_id", "review_answered_at")
     missed = (
         STAGING_RULES["stg_orders"]
         .apply(raw_orders)
         .where(promised.isNotNull() & (arrived.isNull() | (arrived > promised)))
-        .select("order_id", promised, arrived)
-        .transform(without_copies, ["order_id"])
-        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+        .select(*of_order, F.lit("order").alias("kind"))
     )
     poor = (
         STAGING_RULES["stg_order_reviews"]
         .apply(raw_reviews)
         .where(F.col("review_score").between(1, LOW_SCORE) & F.isnotnull("review_answered_at"))
-        .select("order_id", "review_id", "review_answered_at")
-        .transform(without_copies)
-        .withColumn("salt", F.pmod(F.hash("review_id", "review_answered_at"), F.lit(salts)))
+        .select(*of_review, F.lit("review").alias("kind"))
     )
-    alerts = (
-        missed.join(poor, ["order_id", "salt"])
-        .where(F.col("review_answered_at").between(promised, promised + F.make_dt_interval(F.lit(within_days))))
-        .select("order_id", "review_id", promised, arrived)
-        .dropDuplicates(["order_id", "review_id"])
-    )
-    return appended(alerts, location)
+
+    def unseen(stored: DataFrame, batch: DataFrame) -> DataFrame:
+        known = named_in(batch, stored, "order_id")
+        both = known.unionByName(batch)
+        orders = both.where(kind == "order").select(*of_order).distinct()
+        alerts = (
+            lookup(both.where(kind == "review").select(*of_review), orders, "order_id", "inner")
+            .where(F.col("review_answered_at").between(promised, promised + F.make_dt_interval(F.lit(within_days))))
+            .select(*of_order, "review_id", F.lit("alert").alias("kind"))
+        )
+        rows = union_all([batch, alerts, known.withColumn("is_stored", F.lit(True))]).groupBy(*stored.columns)
+        return rows.agg(F.max("is_stored").alias("is_stored")).where(F.isnull("is_stored"))
+
+    def alerts_of(stored: DataFrame) -> DataFrame:
+        return stored.where(kind == "alert").select("order_id", "review_id", promised, arrived)
+
+    table = StoredTable(raw_orders.sparkSession, f"{location}/table", _ALERT_TABLE, partition_by=["kind"])
+    return appended(union_all([missed, poor]), table, unseen, alerts_of, location)

@@ -7,7 +7,7 @@ from ordermill.functions.exact import from_cents, sum_or_zero, to_cents
 from ordermill.models import facts
 from ordermill.models.marts import PAYMENT_PLAN, payment_values
 from ordermill.models.staging import STAGING_RULES
-from ordermill.operators.keys import lookup, union_all
+from ordermill.operators.keys import lookup, named_in, union_all
 from ordermill.sources.scratch import materialize
 from ordermill.sources.tables import Source
 from ordermill.streaming.arrivals import without_copies
@@ -20,7 +20,8 @@ def category_revenue(raw_items: DataFrame, source: Source, location: str) -> Liv
     """Units, revenue and freight per purchase month and category, as items arrive.
 
     Orders and products come from ``source`` as it is now. The joins run as a batch job inside each
-    micro-batch, where adaptive execution can split a hot product or order.
+    micro-batch, where adaptive execution can split a hot product or order. Only the orders and products
+    that the batch names take part in them.
     """
     spark = raw_items.sparkSession
     months = materialize(facts.orders(spark, source).select("order_id", "order_month").dropna())
@@ -28,7 +29,8 @@ def category_revenue(raw_items: DataFrame, source: Source, location: str) -> Liv
     categories = materialize(catalogue.select("product_id", "category"))
 
     def merge(totals: DataFrame, items: DataFrame) -> DataFrame:
-        arrived = lookup(lookup(items, months, "order_id", "inner"), categories, "product_id").selectExpr(
+        dated = lookup(items, named_in(items, months, "order_id"), "order_id", "inner")
+        arrived = lookup(dated, named_in(items, categories, "product_id"), "product_id").selectExpr(
             "order_month", "category", "1L AS item_count", "price AS revenue", "freight_value AS freight"
         )
         amounts = (from_cents(sum_or_zero(to_cents(name))).alias(name) for name in ("revenue", "freight"))
