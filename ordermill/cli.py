@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 
 from ordermill.plans import audits
 from ordermill.plans.layers import build_layer, load_raw_tables, open_warehouse
+from ordermill.plans.quarantine import quarantine_and_publish
 from ordermill.plans.refresh import run_refresh
-from ordermill.plans.warehouse import Warehouse
+from ordermill.plans.restatement import restate_marts
+from ordermill.plans.warehouse import CHECK_RESULTS, Warehouse
 from ordermill.quality.declared import CHECK_KEY, all_passed
 from ordermill.registry import CHECK_SUITES, INCREMENTAL_JOBS, QUERIES, STREAMS
 from ordermill.session import build_session, local_session
@@ -62,6 +64,19 @@ def _build(spark: SparkSession, options: argparse.Namespace) -> int:
     return OK
 
 
+def _quarantine(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Set aside the loaded rows that fail the checks, and publish the marts from the rest."""
+    warehouse = open_warehouse(spark, options.warehouse)
+    _show(quarantine_and_publish(spark, warehouse).orderBy("relation", "outcome"))
+    return OK if all_passed(warehouse[CHECK_RESULTS]) else CHECKS_FAILED
+
+
+def _restate(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Publish the marts with all that was received after the export, and show the rows that changed."""
+    _show(restate_marts(spark, options.tables, options.warehouse), options.rows)
+    return OK
+
+
 def _check(spark: SparkSession, options: argparse.Namespace) -> int:
     """Run a suite of data-quality checks."""
     report = materialize(CHECK_SUITES[options.suite](spark, _source(spark, options)))
@@ -81,7 +96,11 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> int:
 
 def _update(spark: SparkSession, options: argparse.Namespace) -> int:
     """Merge what arrived since the last export into a stored table."""
-    _show(INCREMENTAL_JOBS[options.name](spark, options.tables, options.location), options.rows)
+    if options.warehouse and options.name != "monthly_revenue":
+        log.error("Only monthly_revenue is published in a warehouse")
+        return BAD_INPUT
+    published = {"warehouse": Warehouse(spark, options.warehouse)} if options.warehouse else {}
+    _show(INCREMENTAL_JOBS[options.name](spark, options.tables, options.location, **published), options.rows)
     return OK
 
 
@@ -160,10 +179,12 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespac
     command("refresh", _refresh, ["--export", "--warehouse"], optional=["--file"])
     command("load", _load, ["--export", "--warehouse"], optional=["--file"])
     command("build", _build, ["--warehouse"]).add_argument("layer", choices=_LAYER_AUDITS)
+    command("quarantine", _quarantine, ["--warehouse"])
+    command("restate", _restate, ["--tables", "--warehouse"], optional=["--rows"])
     command("check", _check, one_of=sources).add_argument("suite", choices=CHECK_SUITES)
     query = command("query", _query, one_of=sources, optional=["--output", "--rows"], epilog=_query_list())
     query.add_argument("name", choices=QUERIES, metavar="NAME")
-    update = command("update", _update, ["--tables", "--location"], optional=["--rows"])
+    update = command("update", _update, ["--tables", "--location"], optional=["--warehouse", "--rows"])
     update.add_argument("name", choices=INCREMENTAL_JOBS)
     stream = command("stream", _stream, ["--landing", "--location"], optional=["--tables", "--every", "--rows"])
     stream.add_argument("name", choices=STREAMS)
