@@ -2,8 +2,12 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but the last return
 the columns that they were given. An empty table passes through every stage as an empty table.
+
+    spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py CORPUS_FOLDER OUTPUT_FOLDER
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +16,11 @@ from ordermill.llm.frames import read_corpus_table, stored
 from ordermill.llm.line_dedup import remove_repeated_lines
 from ordermill.llm.simhash import drop_near_duplicates
 from ordermill.llm.substring_dedup import remove_repeated_spans
+from ordermill.session import build_session
+from ordermill.sources.scratch import release_scratch
+
+# Fifty short words, so that no repeated passage of more than fifty words is too short to be cut.
+PASSAGE_BYTES = 200
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,8 +39,8 @@ def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every passage of 400 bytes or more that still repeats, and drop the documents that lose all they had."""
-    return _edited(docs, remove_repeated_spans(_editable(docs), queries.REPEAT_BYTES), "repeated_spans")
+    """Cut out every passage of 200 bytes or more that still repeats, and drop the documents that lose all they had."""
+    return _edited(docs, remove_repeated_spans(_editable(docs), PASSAGE_BYTES), "repeated_spans")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,9 +67,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _editable(docs: DataFrame) -> DataFrame:
     """The id and text, with all else in a struct, where an operator's result columns cannot replace it."""
-    return docs.select("doc_id", "text", F.struct("*").alias("others")).withColumn(
-        "others", F.col("others").dropFields("text")
-    )
+    packed = docs.select("doc_id", "text", F.struct("*").alias("others"))
+    return packed.withColumn("others", F.col("others").dropFields("text"))
 
 
 def _edited(docs: DataFrame, result: DataFrame, removed: str) -> DataFrame:
@@ -72,3 +80,18 @@ def _edited(docs: DataFrame, result: DataFrame, removed: str) -> DataFrame:
         columns["n_chars"] = F.when(untouched, columns["n_chars"]).otherwise(length)
     kept = result.where(untouched | F.col("text").rlike(r"\S"))
     return kept.select(*(column.alias(name) for name, column in columns.items()))
+
+
+def main() -> None:
+    """Run the pipeline in a session of its own, and write its result."""
+    parser = argparse.ArgumentParser(description=__doc__, formatter_class=argparse.RawDescriptionHelpFormatter)
+    parser.add_argument("corpus", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the packed pieces, as Parquet")
+    options = parser.parse_args()
+    with build_session() as spark:
+        run(spark, options.corpus).write.parquet(options.output)
+        release_scratch(spark)
+
+
+if __name__ == "__main__":
+    main()
