@@ -9,7 +9,7 @@ from tests.llm import corpora
 from tests.llm.corpora import documents, prose
 
 FOOTER = "kalo mine\nsuta ripo\nzuka lomi"
-PASSAGE = prose(100, 120)
+PASSAGE = prose(100, 51)
 PLANTED = {
     100: None,
     101: "",
