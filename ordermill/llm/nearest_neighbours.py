@@ -29,6 +29,8 @@ WIDENING = 1.25
 FIRST_RADIUS_SHARE = 0.55
 # Radii start here at least, so that equal vectors collide in spite of rounding.
 LEAST_RADIUS = 1e-6
+# Tallying an entry of a window costs about as much as comparing this many ranks with a window's ends.
+TALLY_COST = 24
 
 
 def approximate_neighbours(
@@ -77,6 +79,7 @@ class CollisionIndex:
         self.directions = _directions(tables, lifted.shape[1], seed)
         projections = self.directions @ lifted.T
         self.rows = np.argsort(projections, axis=1)
+        self.ranks = np.argsort(self.rows, axis=1).astype(np.min_scalar_type(len(vectors)))
         # The tables lie end to end on one axis, so that one binary search serves them all.
         self.reach = 2 * sqrt(lifted.shape[1]) + 1
         self.origins = 4 * self.reach * np.arange(tables)
@@ -102,7 +105,11 @@ class CollisionIndex:
         while True:
             half_width = min(WINDOW_WIDTH * radius, self.reach)
             wider_low, wider_high = np.searchsorted(self.positions, (centres - half_width, centres + half_width))
-            collisions += self._count(np.append(wider_low, high), np.append(low, wider_high))
+            starts, ends = np.append(wider_low, high), np.append(low, wider_high)
+            if (ends - starts).sum() * TALLY_COST < self.ranks.size:
+                collisions += self._tally(starts, ends)
+            else:
+                collisions[:] = self._count_by_rank(wider_low, wider_high)
             low, high = wider_low, wider_high
 
             frequent = np.flatnonzero(waiting & (collisions >= threshold))
@@ -112,7 +119,14 @@ class CollisionIndex:
                 return rows, scores
             radius = min(WIDENING * radius, distance)
 
-    def _count(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    def _count_by_rank(self, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        """How many of the tables' windows hold each vector. Ranks below a window wrap around to above it."""
+        first = low - len(self.vectors) * np.arange(len(low))
+        first, width = (column.astype(self.ranks.dtype)[:, None] for column in (first, high - low))
+        return (self.ranks - first < width).view(np.uint8).sum(axis=0, dtype=np.min_scalar_type(len(low)))
+
+    def _tally(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """How many of these ranges of entries hold each vector."""
         entries = self.rows.ravel()
         met = np.concatenate([entries[start:end] for start, end in zip(starts.tolist(), ends.tolist())])
         return np.bincount(met, minlength=len(self.vectors))
