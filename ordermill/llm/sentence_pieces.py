@@ -11,6 +11,7 @@ left side by side. Exactly one path remains, so both kinds of model give the ids
 
 import re
 from collections.abc import Iterator, Mapping
+from functools import lru_cache
 from itertools import pairwise
 from os import PathLike
 from pathlib import Path
@@ -28,6 +29,8 @@ SPACE = "▁"
 NEVER = np.iinfo(np.int32).max
 UNKNOWN_PENALTY = 10.0
 LONG_WORD = 24
+# Words beyond this length are too few to advance together.
+LONE_WORD = 128
 TEXT_BYTES_AT_ONCE = 2**23
 CHARACTERS_AT_ONCE = 2**17
 PROBE_BITS = 20
@@ -55,9 +58,9 @@ class Lattice:
         self.plausible = np.zeros(2**PROBE_BITS, bool)
         self.plausible[self.keys >> (64 - PROBE_BITS)] = True
 
-        self.merging = merging
+        self.merging, self.rank_of = merging, ranks
+        self.numbers = number = {piece: index for index, piece in enumerate(self.pieces)}
         if merging:
-            number = {piece: index for index, piece in enumerate(self.pieces)}
             states = [state for piece in self.pieces for state in histories[piece]]
             self.ranks = np.array([*map(ranks.get, self.pieces), NEVER])
             self.first_state = arrays.offsets_of([len(histories[piece]) for piece in self.pieces])
@@ -68,6 +71,8 @@ class Lattice:
     def best_paths(self, words: np.ndarray) -> np.ndarray:
         """For a matrix of code points with one word per row, the piece that ends at each character, or -1."""
         count, length = words.shape
+        if length > LONE_WORD:
+            return np.array([self._lone_path("".join(map(chr, word))) for word in words.tolist()])
         prefixes = np.zeros((length + 1, count), np.uint64)
         best = np.zeros((length + 1, count))
         last_piece = np.full((length + 1, count), self.unknown)
@@ -96,6 +101,32 @@ class Lattice:
             owners, ends = owners[ends > 0], ends[ends > 0]
         return paths
 
+    def _lone_path(self, word: str) -> np.ndarray:
+        """The same search for one word, without arrays, whose fixed cost per step would dwarf the work."""
+
+        @lru_cache(2**16)
+        def forbidden(before: int, after: int) -> bool:
+            if not self.merging or self.unknown in (before, after):
+                return False
+            left, right = self.pieces[before], self.pieces[after]
+            return _merge_history(left + right, self.rank_of)[-1][:2] != (left, right)
+
+        scores, best, last_piece = self.scores, [0.0], [self.unknown]
+        for end in range(1, len(word) + 1):
+            best.append(-np.inf)
+            last_piece.append(self.unknown)
+            for start in range(max(0, end - len(self.powers) + 1), end):
+                piece = self.numbers.get(word[start:end], self.unknown if start == end - 1 else None)
+                if piece is not None and not forbidden(last_piece[start], piece):
+                    if (reached := best[start] + scores.item(piece)) > best[end]:
+                        best[end], last_piece[end] = reached, piece
+
+        path, end = np.full(len(word), -1), len(word)
+        while end:
+            path[end - 1] = last_piece[end]
+            end -= self.sizes.item(last_piece[end])
+        return path
+
     def _probe(self, keys: np.ndarray) -> np.ndarray:
         pieces = np.full(keys.size, self.unknown)
         asked = np.flatnonzero(self.plausible.take((keys >> (64 - PROBE_BITS)).view(np.int64)))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from ordermill.llm import queries
-from ordermill.llm.sentence_pieces import Lattice, PieceModel
+from ordermill.llm.sentence_pieces import LONE_WORD, Lattice, PieceModel
 from tests.llm import corpora
 from tests.llm.corpora import documents, prose
 
@@ -62,13 +62,15 @@ def test_a_bpe_path_is_what_merging_gives_even_with_tied_and_unordered_ranks(see
         return merged([*parts[:at], parts[at] + parts[at + 1], *parts[at + 2 :]])
 
     assert segmented(Lattice(scores, merging=True), WORDS) == [merged(list(word)) for word in WORDS]
+    lone_word = "".join(chance.choices("ab", k=2 * LONE_WORD))
+    assert segmented(Lattice(scores, merging=True), [lone_word]) == [merged(list(lone_word))]
 
 
 def test_odd_and_long_texts_get_the_librarys_ids_and_come_back(spark, model, library):
     chance = random.Random(3)
     parts = [" ", "  ", "\n", "\r\n", "\t", "\0", "the", "ing", "a", "=", "-", "é", "梦", "龘", "🙂", "<s>", "<0x41>", "7"]
     texts = ["".join(chance.choices(parts, k=chance.randrange(60))) for _ in range(300)]
-    texts += [None, "", " ", " " * 70, "a" * 3000, "-" * 500, *["twice"] * 2]
+    texts += [None, "", " ", " " * 70, "a" * 200_000, "ab" * 700, "-" * 500, *["twice"] * 2]
     texts += [prose(1, 9000).replace(" ", ""), prose(2, 300_000)]
     docs = corpora.with_clashing_columns(documents(spark, texts)).withColumn("ids", model.encode("text"))
     rows = sorted(docs.withColumn("back", model.decode("ids")).collect())
