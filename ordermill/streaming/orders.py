@@ -69,29 +69,24 @@ def late_order_reviews(
     execution splits the reviews of a hot order over as many tasks as they need.
     """
     promised, arrived, kind = F.col("estimated_delivery_at"), F.col("delivered_customer_at"), F.col("kind")
-    of_order, of_review = ("order_id", promised, arrived), ("order_id", "review_id", "review_answered_at")
     missed = (
         STAGING_RULES["stg_orders"]
         .apply(raw_orders)
         .where(promised.isNotNull() & (arrived.isNull() | (arrived > promised)))
-        .select(*of_order, F.lit("order").alias("kind"))
+        .select("order_id", promised, arrived, F.lit("order").alias("kind"))
     )
     poor = (
         STAGING_RULES["stg_order_reviews"]
         .apply(raw_reviews)
         .where(F.col("review_score").between(1, LOW_SCORE) & F.isnotnull("review_answered_at"))
-        .select(*of_review, F.lit("review").alias("kind"))
+        .select("order_id", "review_id", "review_answered_at", F.lit("review").alias("kind"))
     )
 
     def unseen(stored: DataFrame, batch: DataFrame) -> DataFrame:
         known = named_in(batch, stored, "order_id")
         both = known.unionByName(batch)
-        orders = both.where(kind == "order").select(*of_order).distinct()
-        alerts = (
-            lookup(both.where(kind == "review").select(*of_review), orders, "order_id", "inner")
-            .where(F.col("review_answered_at").between(promised, promised + F.make_dt_interval(F.lit(within_days))))
-            .select(*of_order, "review_id", F.lit("alert").alias("kind"))
-        )
+        matches = reviews_of_missed_orders(both.where(kind == "review"), both.where(kind == "order"), within_days)
+        alerts = matches.withColumn("kind", F.lit("alert"))
         rows = union_all([batch, alerts, known.withColumn("is_stored", F.lit(True))]).groupBy(*stored.columns)
         return rows.agg(F.max("is_stored").alias("is_stored")).where(F.isnull("is_stored"))
 
@@ -100,3 +95,14 @@ def late_order_reviews(
 
     table = StoredTable(raw_orders.sparkSession, f"{location}/table", _ALERT_TABLE, partition_by=["kind"])
     return appended(union_all([missed, poor]), table, unseen, alerts_of, location)
+
+
+def reviews_of_missed_orders(reviews: DataFrame, missed: DataFrame, within_days: int) -> DataFrame:
+    """Each review answered within ``within_days`` of its order's promised date, with the order's two times."""
+    promised = F.col("estimated_delivery_at")
+    orders = missed.select("order_id", promised, "delivered_customer_at").distinct()
+    return (
+        lookup(reviews.select("order_id", "review_id", "review_answered_at"), orders, "order_id", "inner")
+        .where(F.col("review_answered_at").between(promised, promised + F.make_dt_interval(F.lit(within_days))))
+        .drop("review_answered_at")
+    )

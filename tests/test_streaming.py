@@ -4,7 +4,9 @@ from datetime import date, datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
+from ordermill.session import session_settings
 from ordermill.streaming import orders, revenue
 from ordermill.streaming.arrivals import read_arrivals
 from tests.comparing import assert_same_rows, rows_of
@@ -98,6 +100,23 @@ def test_alerts_come_once_whichever_side_arrives_first(replay):
     assert_same_rows(alerted, [("slow", "review of slow"), ("lost", "early"), ("lost", "just in time")])
 
 
+def test_the_reviews_of_a_hot_order_are_spread_over_tasks(spark, like_a_cluster):
+    numbers, day = spark.range(90_000, numPartitions=16), "timestamp_ntz'2024-03-10'"
+    missed = numbers.selectExpr("string(id) order_id", f"{day} estimated_delivery_at", f"{day} delivered_customer_at")
+    reviews = numbers.selectExpr(
+        "if(id % 3 = 0, '7', string(id)) order_id", "md5(string(id)) review_id", f"{day} review_answered_at"
+    )
+    small_partitions = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
+    }
+    tasks = orders.reviews_of_missed_orders(reviews, missed, 30).groupBy(F.spark_partition_id())
+    with session_settings(spark, small_partitions):
+        counts = [row[1] for row in tasks.agg(F.count("*"), F.max("review_id")).collect()]
+    assert sum(counts) == 90_000 and max(counts) < 15_000
+
+
 def test_category_revenue(replay, marketplace):
     static = marketplace(
         raw_orders=[order("a"), order("a"), order("undated", None)],
