@@ -92,7 +92,8 @@ def remove_repeated_spans(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
         kept = ("".join(part.decode(errors="ignore") for part in parts) for parts in _parts_outside(texts, cuts))
         return pa.array(kept, pa.string())
 
-    kept_text = F.arrow_udf(cut, "string")("text", "repeated_spans")
+    # Spark would otherwise cut every text a second time for a caller's filter on the result.
+    kept_text = F.arrow_udf(cut, "string").asNondeterministic()("text", "repeated_spans")
     return repeated_spans(docs, min_bytes).withColumn("text", F.when(F.isnotnull("text"), kept_text))
 
 
