@@ -6,8 +6,9 @@ then merged by binary search, which shows those that repeat across shards.
 
 Merging every shard with every other would be quadratic, so the merge is split by *anchor*: the least hash among a
 window's substrings of a fixed length. Equal windows have equal anchors. A *stretch* of neighbouring windows shares
-one, so its bytes travel once, and they stay at home if no other stretch has that anchor. The windows of a *crowded*
-anchor, too many for one task, are counted by their 128-bit digests instead, which Spark spreads and pre-aggregates.
+one, so its bytes travel once, and they stay at home if no other stretch has that anchor. A *crowded* anchor has too
+many stretches for one task. Their copies are collapsed, and the rest go through the same steps again as a small corpus
+of their own, with longer anchors that split the crowd. Hashes only route: every match is a comparison of bytes.
 """
 
 from collections.abc import Iterable, Iterator
@@ -19,24 +20,28 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_digest
 
 from ordermill.llm import arrays
 from ordermill.llm.frames import KEY_TYPE, document_key, stored, with_findings
 from ordermill.llm.suffix_arrays import MAX_SHARD_BYTES, SortedRun, common_prefixes, merge_runs, suffix_array
-from ordermill.operators.keys import lookup, with_repeated_key
+from ordermill.operators.keys import lookup, union_all, with_repeated_key
 
 # A window's place in its stretch fits one byte.
 STRETCH_WINDOWS = 256
-WINDOWS = f"key {KEY_TYPE}, start long, windows long"
-REPORT_DETAILS = {"anchor": pa.int64(), "sorted_windows": pa.binary(), "context": pa.binary(), "digest": pa.binary()}
+# Each further pass shortens the stretches by this factor, down to single windows.
+REFINEMENT = 16
+# A text is named by its ``place``: its document, and the byte of that at which it begins.
+WINDOWS = f"place struct<key: {KEY_TYPE}, origin: bigint>, start long, windows long"
+REPORT_DETAILS = {"context": pa.binary(), "anchor": pa.int64(), "sorted_windows": pa.binary()}
 
 
 class Sizes(NamedTuple):
-    """The bytes of a window, and the most that a shard may have."""
+    """The bytes of a window, and the most bytes of a shard, windows of a stretch and stretches of a merge."""
 
     window: int
     shard: int
+    stretch: int
+    merge: int
 
 
 class Piece(NamedTuple):
@@ -58,18 +63,22 @@ def repeated_spans(docs: DataFrame, min_bytes: int = 400, shard_bytes: int = 2**
     """
     if not 1 <= min_bytes <= shard_bytes // 2 or shard_bytes > MAX_SHARD_BYTES:
         raise ValueError(f"shard_bytes must lie between twice min_bytes and {MAX_SHARD_BYTES}.")
-    sizes = Sizes(min_bytes, shard_bytes)
-    texts = docs.where(F.octet_length("text") >= min_bytes).select(document_key().alias("key"), "text")
-    shared = stored(_shared_stretches(texts, sizes, merge_size))
-
-    report_type = f"{WINDOWS}, anchor long, sorted_windows binary, context binary, digest binary"
-    reports = lookup(texts, shared, "key").mapInArrow(partial(_report_on_shards, sizes=sizes), report_type)
-    routed = reports.withColumn("anchor", F.coalesce("anchor", F.xxhash64("key", "start")))
-    by_anchor = routed.repartition("anchor").sortWithinPartitions("anchor")
-    merged = stored(by_anchor.mapInArrow(partial(_merge_shards, window=min_bytes), f"{WINDOWS}, digest binary"))
-
-    counted = with_repeated_key(merged.where(F.isnotnull("digest")), "digest")
-    repeats = merged.where(F.isnull("digest")).unionByName(counted)
+    sizes = Sizes(min_bytes, shard_bytes, min(STRETCH_WINDOWS, (2 * min_bytes + 2) // 3), merge_size)
+    texts = docs.where(F.octet_length("text") >= min_bytes).select(_place(document_key(), F.lit(0)), "text")
+    start = F.col("place.origin") + F.col("start")
+    found = []
+    while sizes.stretch:
+        reports = stored(_compare(texts, sizes))
+        found.append(reports.where(F.isnull("context")))
+        crowded = reports.where(F.isnotnull("context"))
+        if crowded.isEmpty():
+            break
+        found.append(with_repeated_key(crowded, "context"))
+        stretches = crowded.select(_place(F.col("place.key"), start), F.col("context").alias("text"))
+        texts = stretches.groupBy("text").agg(F.min("place").alias("place"))
+        sizes = sizes._replace(stretch=max(sizes.stretch // REFINEMENT, int(sizes.stretch > 1)))
+
+    repeats = union_all(found).select("place.key", start.alias("start"), "windows")
     return with_findings(docs, stored(_covered_spans(repeats, min_bytes)), "repeated_spans")
 
 
@@ -103,13 +112,27 @@ def _parts_outside(texts: pa.Array, cuts: pa.Array) -> Iterator[list[bytes]]:
         yield [data[start:end] for start, end in zip(edges[::2], edges[1::2])]
 
 
-def _shared_stretches(texts: DataFrame, sizes: Sizes, merge_size: int) -> DataFrame:
-    """Per document, in order, the stretches whose anchor another stretch has too."""
+def _place(key: Column, origin: Column) -> Column:
+    return F.struct(key.alias("key"), origin.cast("long").alias("origin")).alias("place")
+
+
+def _compare(texts: DataFrame, sizes: Sizes) -> DataFrame:
+    """The runs of repeated windows, and with their bytes as ``context`` the stretches of the crowded anchors."""
+    listed = lookup(texts, stored(_shared_stretches(texts, sizes)), "place")
+    report_type = f"{WINDOWS}, context binary, anchor long, sorted_windows binary"
+    reports = listed.mapInArrow(partial(_report_on_shards, sizes=sizes), report_type)
+    routed = reports.withColumn("anchor", F.coalesce("anchor", F.xxhash64("place", "start")))
+    by_anchor = routed.repartition("anchor").sortWithinPartitions("anchor")
+    return by_anchor.mapInArrow(partial(_merge_shards, window=sizes.window), f"{WINDOWS}, context binary")
+
+
+def _shared_stretches(texts: DataFrame, sizes: Sizes) -> DataFrame:
+    """Per text, in order, the stretches whose anchor another stretch has too."""
     stretches = stored(texts.mapInArrow(partial(_find_stretches, sizes=sizes), f"{WINDOWS}, anchor long"))
     anchors = stretches.groupBy("anchor").count().where(F.col("count") > 1)
-    stretch = F.struct("start", "windows", "anchor", (F.col("count") > merge_size).alias("crowded"))
+    stretch = F.struct("start", "windows", "anchor", (F.col("count") > sizes.merge).alias("crowded"))
     shared = lookup(stretches, anchors, "anchor", "inner")
-    return shared.groupBy("key").agg(F.sort_array(F.collect_set(stretch)).alias("stretches"))
+    return shared.groupBy("place").agg(F.sort_array(F.collect_set(stretch)).alias("stretches"))
 
 
 def _covered_spans(repeats: DataFrame, window: int) -> DataFrame:
@@ -126,9 +149,9 @@ def _covered_spans(repeats: DataFrame, window: int) -> DataFrame:
 class Shard:
     """Pieces of documents, laid end to end."""
 
-    def __init__(self, pieces: list[Piece], keys: pa.Array, window: int):
+    def __init__(self, pieces: list[Piece], places: pa.Array, window: int):
         rows, starts, parts = zip(*pieces)
-        self.rows, self.starts, self.keys = np.array(rows), np.array(starts), keys
+        self.rows, self.starts, self.places = np.array(rows), np.array(starts), places
         self.data = b"".join(parts)
         self.text = np.frombuffer(self.data, np.uint8)
         self.offsets = arrays.offsets_of([len(part) for part in parts])
@@ -138,10 +161,10 @@ class Shard:
             self.starts_window[end - window + 1 : end] = False
 
     def located(self, positions: np.ndarray, windows: np.ndarray) -> dict:
-        """The columns that name runs of windows by their document and their start in it."""
+        """The columns that name runs of windows by their text and their start in it."""
         pieces = np.searchsorted(self.offsets, positions, "right") - 1
         starts = positions - self.offsets[pieces] + self.starts[pieces]
-        return {"key": self.keys.take(self.rows[pieces]), "start": starts, "windows": windows}
+        return {"place": self.places.take(self.rows[pieces]), "start": starts, "windows": windows}
 
 
 def _shards(batch: pa.RecordBatch, sizes: Sizes) -> Iterator[Shard]:
@@ -150,27 +173,27 @@ def _shards(batch: pa.RecordBatch, sizes: Sizes) -> Iterator[Shard]:
         for start in range(0, len(data) - sizes.window + 1, sizes.shard - sizes.window + 1):
             piece = Piece(row, start, data[start : start + sizes.shard])
             if filled + len(piece.data) > sizes.shard:
-                yield Shard(pieces, batch["key"], sizes.window)
+                yield Shard(pieces, batch["place"], sizes.window)
                 pieces, filled = [], 0
             pieces.append(piece)
             filled += len(piece.data)
     if pieces:
-        yield Shard(pieces, batch["key"], sizes.window)
+        yield Shard(pieces, batch["place"], sizes.window)
 
 
 def _find_stretches(batches: Iterable[pa.RecordBatch], sizes: Sizes) -> Iterator[pa.RecordBatch]:
-    choices = min(STRETCH_WINDOWS, (2 * sizes.window + 2) // 3)
+    anchor_bytes = sizes.window - sizes.stretch + 1
     for batch in batches:
         for shard in _shards(batch, sizes):
-            anchors = arrays.window_minima(arrays.gram_hashes(shard.text, sizes.window - choices + 1), choices)
+            anchors = arrays.window_minima(arrays.gram_hashes(shard.text, anchor_bytes), sizes.stretch)
             cuts = np.concatenate((np.flatnonzero(arrays.changes(anchors)), shard.offsets))
             cuts = np.union1d(cuts, shard.offsets[:-1] + shard.window_counts)
             inside = shard.starts_window[cuts[:-1]]
             starts, ends = cuts[:-1][inside], cuts[1:][inside]
 
-            parts = -((starts - ends) // STRETCH_WINDOWS)
-            starts = np.repeat(starts, parts) + STRETCH_WINDOWS * arrays.ranges(np.zeros_like(parts), parts)
-            windows = np.minimum(np.repeat(ends, parts) - starts, STRETCH_WINDOWS)
+            parts = -((starts - ends) // sizes.stretch)
+            starts = np.repeat(starts, parts) + sizes.stretch * arrays.ranges(np.zeros_like(parts), parts)
+            windows = np.minimum(np.repeat(ends, parts) - starts, sizes.stretch)
             yield pa.record_batch({**shard.located(starts, windows), "anchor": anchors[starts].view(np.int64)})
 
 
@@ -193,11 +216,14 @@ def _report_on_shards(batches: Iterable[pa.RecordBatch], sizes: Sizes) -> Iterat
             repeated = np.zeros(len(shard.text), bool)
             repeated[order[again]] = repeated[order[again - 1]] = True
             yield _report(shard.located(*arrays.true_runs(repeated)))
-            yield from _contributions(shard, order[first], batch["stretches"].take(shard.rows), sizes.window)
+            yield _contributions(shard, order[first], batch["stretches"].take(shard.rows), sizes.window)
+
 
+def _contributions(shard: Shard, distinct: np.ndarray, listed: pa.Array, window: int) -> pa.RecordBatch:
+    """Deal the shard's sorted ``distinct`` windows out to the shared stretches that are ``listed`` per piece.
 
-def _contributions(shard: Shard, distinct: np.ndarray, listed: pa.Array, window: int) -> Iterator[pa.RecordBatch]:
-    """Deal the shard's sorted ``distinct`` windows out to the shared stretches that are ``listed`` per piece."""
+    A crowded stretch is reported without its anchor and its windows' order, and so takes part in no merge.
+    """
     pieces = listed.value_parent_indices().to_numpy()
     starts, windows, anchors, crowded = (part.to_numpy(zero_copy_only=False) for part in listed.flatten().flatten())
     starts = starts - shard.starts[pieces]
@@ -206,24 +232,19 @@ def _contributions(shard: Shard, distinct: np.ndarray, listed: pa.Array, window:
     owner_at = np.full(len(shard.text), -1, np.int32)
     owner_at[arrays.ranges(starts[here], windows[here])] = np.repeat(here, windows[here])
     positions = distinct[owner_at.take(distinct) >= 0]
-    in_crowd = crowded[owner_at[positions]]
-
-    counted = np.sort(positions[in_crowd])
-    digests = [xxh3_128_digest(shard.data[at : at + window]) for at in counted.tolist()]
-    yield _report(shard.located(counted, np.ones(len(counted), np.int64)), digest=digests)
 
-    positions = positions[~in_crowd]
     dealt = np.sort(owner_at[positions].astype(np.int64) << 32 | np.arange(len(positions)))
     owners, positions = dealt >> 32, positions[dealt & 0xFFFFFFFF]
-    places = (positions - starts[owners]).astype(np.uint8).tobytes()
+    offsets = (positions - starts[owners]).astype(np.uint8).tobytes()
     firsts = np.flatnonzero(arrays.changes(owners))
+    runs = [offsets[first:last] for first, last in pairwise([*firsts.tolist(), len(offsets)])]
     sent = owners[firsts]
     ends = starts[sent] + windows[sent] + window - 1
-    yield _report(
+    return _report(
         shard.located(starts[sent], windows[sent]),
-        anchor=anchors[sent],
-        sorted_windows=[places[first:last] for first, last in pairwise([*firsts.tolist(), len(places)])],
         context=[shard.data[start:end] for start, end in zip(starts[sent].tolist(), ends.tolist())],
+        anchor=pa.array(anchors[sent], mask=crowded[sent]),
+        sorted_windows=pa.array(runs, pa.binary(), mask=crowded[sent]),
     )
 
 
@@ -237,14 +258,14 @@ def _merge_shards(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa
         return SortedRun(strings[places], places + row * width)
 
     for batch in arrays.whole_groups(batches, "anchor"):
-        yield batch.filter(batch["context"].is_null()).select(["key", "start", "windows", "digest"])
-        runs = batch.filter(batch["context"].is_valid())
+        yield batch.filter(batch["sorted_windows"].is_null()).select(["place", "start", "windows", "context"])
+        runs = batch.filter(batch["sorted_windows"].is_valid())
         orders, contexts = runs["sorted_windows"].to_pylist(), runs["context"].to_pylist()
         repeated = np.zeros(len(runs) * width, bool)
         for first, last in pairwise([*np.flatnonzero(arrays.changes(runs["anchor"].to_numpy())).tolist(), len(runs)]):
             merge_runs([run_of(row, orders[row], contexts[row]) for row in range(first, last)], repeated)
 
-        places, windows = arrays.true_runs(repeated)
-        rows, offsets = np.divmod(places, width)
-        found = {"key": runs["key"].take(rows), "start": runs["start"].to_numpy()[rows] + offsets, "windows": windows}
-        yield pa.record_batch({**found, "digest": pa.nulls(len(rows), pa.binary())})
+        flagged, windows = arrays.true_runs(repeated)
+        rows, offsets = np.divmod(flagged, width)
+        found = {"place": runs["place"].take(rows), "start": runs["start"].to_numpy()[rows] + offsets}
+        yield pa.record_batch({**found, "windows": windows, "context": pa.nulls(len(rows), pa.binary())})
