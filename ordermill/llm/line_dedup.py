@@ -22,8 +22,8 @@ def repeated_lines(docs: DataFrame, min_lines: int = 3, gram_lines: int = 2) ->
     """Add ``repeated_lines``: the ascending numbers, from 0, of the lines that lie in a repeated run.
 
     A run of at least ``min_lines`` lines is repeated if it also starts earlier: in a document with a lower id or
-    higher up in the same one. Lines end at line feeds and are compared without the blanks around them. Blank
-    lines are skipped: they neither break a run nor belong to it. ``gram_lines`` doesn't change the result.
+    higher up in the same one. Lines end at line feeds and are compared by their 64-bit hashes, without the
+    blanks around them. Blank lines neither break a run nor belong to it. ``gram_lines`` doesn't change the result.
 
     Null and empty texts have no lines. Null ids come last, and a hash orders different texts with the same id.
     Rows that agree in id and text are one document, and all get its result.

@@ -46,6 +46,7 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
         list(_places(minimum_slack_patterns(available, capacity))),
         "size long, first_rank long, end_rank long, per_sequence long, first_sequence long, first_offset long",
     )
+    # The plan has a row per pattern and distinct length in it, so the capacity alone bounds what is broadcast.
     ranked = numbered_within(blocks, "length", ["arrival"], "rank")
     fits = (ranked["length"] == plan["size"]) & F.col("rank").between(plan["first_rank"], plan["end_rank"] - 1)
     return ranked.join(F.broadcast(plan), fits, "left").select(
