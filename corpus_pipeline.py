@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.llm import queries
-from ordermill.llm.frames import read_corpus_table, stored
+from ordermill.llm.frames import read_corpus_table
 from ordermill.llm.line_dedup import remove_repeated_lines
 from ordermill.llm.simhash import drop_near_duplicates
 from ordermill.llm.substring_dedup import remove_repeated_spans
 from ordermill.session import build_session
-from ordermill.sources.scratch import release_scratch
+from ordermill.sources.scratch import release_scratch, scratch_folder
+from ordermill.sources.tables import table_path
 
 # Fifty short words, so that no repeated passage of more than fifty words is too short to be cut.
 PASSAGE_BYTES = 200
@@ -57,11 +58,16 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``. Each result is written as Parquet and read back."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's ``documents``, and return the last result.
+
+    Each result is written as ``<stage>.parquet`` and read back: in ``output``, or else in the scratch space.
+    """
+    output = output or scratch_folder(spark, "corpus")
     docs = read_corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        stage(spark, docs, sf_dir).write.parquet(table_path(output, name))
+        docs = read_corpus_table(spark, output, name)
     return docs
 
 
@@ -83,13 +89,13 @@ def _edited(docs: DataFrame, result: DataFrame, removed: str) -> DataFrame:
 
 
 def main() -> None:
-    """Run the pipeline in a session of its own, and write its result."""
+    """Run the pipeline in a session of its own."""
     parser = argparse.ArgumentParser(description=__doc__, formatter_class=argparse.RawDescriptionHelpFormatter)
     parser.add_argument("corpus", help="the folder that holds documents.parquet")
-    parser.add_argument("output", help="a new folder for the packed pieces, as Parquet")
+    parser.add_argument("output", help="a new folder for the result of each stage, as Parquet")
     options = parser.parse_args()
     with build_session() as spark:
-        run(spark, options.corpus).write.parquet(options.output)
+        run(spark, options.corpus, options.output)
         release_scratch(spark)
 
 
