@@ -73,7 +73,8 @@ def test_an_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
 
 
-def test_most_of_the_sample_corpus_is_packed(spark, small):
-    packed = {row.doc_id for row in corpus_pipeline.run(spark, small).collect()}
+def test_most_of_the_sample_corpus_is_packed(spark, small, tmp_path):
+    packed = {row.doc_id for row in corpus_pipeline.run(spark, small, str(tmp_path)).collect()}
+    assert packed == {row.doc_id for row in spark.read.parquet(f"{tmp_path}/suffix_array_dedup.parquet").collect()}
     texts = corpora.sample_texts(small)
     assert len({texts[doc_id] for doc_id in packed}) == len(packed) > 0.75 * len(texts)
