@@ -128,12 +128,8 @@ def exact_top_k_search(spark: SparkSession, folder: str) -> DataFrame:
 def sentencepiece_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Per document, its SentencePiece ids, and whether decoding them gives the text back."""
     model = PieceModel(tokenizer_file(PIECE_MODEL, tokenizer_dir))
-    encoded = _texts(spark, folder).withColumn("ids", model.encode("text"))
-    return encoded.select(
-        "doc_id",
-        "ids",
-        F.array_size("ids").cast("long").alias("n_tokens"),
-        model.decode("ids").eqNullSafe(F.col("text")).alias("round_trip"),
+    return _texts(spark, folder).withColumn("coded", model.round_trip("text")).selectExpr(
+        "doc_id", "coded.ids", "bigint(array_size(coded.ids)) AS n_tokens", "coded.decoded <=> text AS round_trip"
     )
 
 

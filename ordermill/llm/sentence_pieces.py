@@ -208,27 +208,35 @@ class PieceModel:
         A character without a piece becomes its byte pieces or, if the model has none, the unknown id. Of paths with
         equal scores, the one with the longer last piece wins.
         """
-
-        def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            library = SentencePieceProcessor(model_proto=self.serialized)
-            for texts in arrays.text_portions(batches, TEXT_BYTES_AT_ONCE):
-                normalized = pa.array(map(library.normalize, arrays.utf8_of(texts)), pa.binary()).cast(pa.string())
-                yield pc.if_else(texts.is_valid(), self._encode_texts(normalized), None)
-
-        return F.arrow_udf(encoded, "array<int>")(text)
+        return F.arrow_udf(self._encode_batches, "array<int>")(text)
 
     def decode(self, ids: Column | str) -> Column:
         """The text of an array of ids: for the result of ``encode``, the normalised text. Null gives null.
 
         Control ids, nulls and ids outside the vocabulary give nothing, and bytes that are no UTF-8 give U+FFFD.
         """
+        return F.arrow_udf(self._decode_batch, "string")(ids)
+
+    def round_trip(self, text: Column | str) -> Column:
+        """A struct of the ``ids`` and their ``decoded`` text. It takes one Python worker where two calls take two."""
 
-        def decoded(lists: pa.Array) -> pa.Array:
-            sizes = pc.list_value_length(lists).fill_null(0).to_numpy()
-            portions = (lists[portion] for portion in arrays.slices_by_weight(sizes, CHARACTERS_AT_ONCE))
-            return pa.array((text for portion in portions for text in self._decode_lists(portion)), pa.string())
+        def both_ways(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for ids in self._encode_batches(batches):
+                yield pa.StructArray.from_arrays([ids, self._decode_batch(ids)], ["ids", "decoded"])
 
-        return F.arrow_udf(decoded, "string")(ids)
+        return F.arrow_udf(both_ways, "ids array<int>, decoded string")(text)
+
+    def _encode_batches(self, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        library = SentencePieceProcessor(model_proto=self.serialized)
+        for texts in arrays.text_portions(batches, TEXT_BYTES_AT_ONCE):
+            normalized = pa.array(map(library.normalize, arrays.utf8_of(texts)), pa.binary()).cast(pa.string())
+            ids = self._encode_texts(normalized)
+            yield pc.if_else(texts.is_valid(), ids, None) if texts.null_count else ids
+
+    def _decode_batch(self, lists: pa.Array) -> pa.Array:
+        sizes = pc.list_value_length(lists).fill_null(0).to_numpy()
+        portions = (lists[portion] for portion in arrays.slices_by_weight(sizes, CHARACTERS_AT_ONCE))
+        return pa.array((text for portion in portions for text in self._decode_lists(portion)), pa.string())
 
     def _encode_texts(self, normalized: pa.Array) -> pa.Array:
         # Normalised texts hold no blanks, so these can mark where words start.
