@@ -14,6 +14,7 @@ from collections.abc import Iterator
 from functools import partial
 from math import ceil, erf, sqrt
 from statistics import NormalDist
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +30,9 @@ WIDENING = 1.25
 FIRST_RADIUS_SHARE = 0.55
 # Radii start here at least, so that equal vectors collide in spite of rounding.
 LEAST_RADIUS = 1e-6
-# Tallying an entry of a window costs about as much as comparing this many ranks with a window's ends.
-TALLY_COST = 24
+DIAMETER = 2.0
+# So many collision counts stay in the processor's cache while the tables pass by.
+COUNTS_AT_ONCE = 2**17
 
 
 def approximate_neighbours(
@@ -68,8 +70,16 @@ def collision_threshold(tables: int, miss_rate: float) -> int:
     return min(tables, max(1, ceil(spread.inv_cdf(miss_rate))))
 
 
+class Verified(NamedTuple):
+    """The best of the vectors that were verified for a query, and how many those were."""
+
+    rows: np.ndarray
+    scores: np.ndarray
+    candidates: int
+
+
 class CollisionIndex:
-    """The sorted projections of one shard's vectors."""
+    """The sorted projections of one shard's vectors, and each vector's rank in each of these tables."""
 
     def __init__(self, vectors: np.ndarray, tables: int, seed: int):
         self.vectors = vectors
@@ -79,57 +89,52 @@ class CollisionIndex:
         self.directions = _directions(tables, lifted.shape[1], seed)
         projections = self.directions @ lifted.T
         self.rows = np.argsort(projections, axis=1)
+        self.positions = np.take_along_axis(projections, self.rows, axis=1)
         self.ranks = np.argsort(self.rows, axis=1).astype(np.min_scalar_type(len(vectors)))
-        # The tables lie end to end on one axis, so that one binary search serves them all.
-        self.reach = 2 * sqrt(lifted.shape[1]) + 1
-        self.origins = 4 * self.reach * np.arange(tables)
-        self.positions = (np.take_along_axis(projections, self.rows, axis=1) + self.origins[:, None]).ravel()
-
-    def search(self, query: np.ndarray, k: int, threshold: int, excluded: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The rows and inner products of all the vectors that get verified for one query."""
-        norm = np.linalg.norm(query)
-        centres = self.directions[:, :-1] @ (query / norm) + self.origins
-        low = high = np.searchsorted(self.positions, centres)
-
-        def kth_distance(scores: np.ndarray) -> float:
+
+    def search(self, queries: np.ndarray, k: int, threshold: int) -> list[Verified]:
+        """Each query's best ``k`` verified vectors. The queries widen their windows together."""
+        norms = np.linalg.norm(queries, axis=1)
+        centres = self.directions[:, :-1] @ (queries.T / norms)
+
+        def kth_distance(query: int, scores: np.ndarray) -> float:
             if len(scores) < k:
                 return np.inf
-            return sqrt(max(0.0, 2 - 2 * np.partition(scores, -k)[-k] / (norm * self.scale)))
-
-        # The vectors next to the query in the tables give an upper bound on the final radius.
-        adjacent = np.unique(self.rows.take(low, mode="clip"))
-        radius = max(LEAST_RADIUS, FIRST_RADIUS_SHARE * min(2.0, kth_distance(self._scores(adjacent, query))))
-        collisions = np.zeros(len(self.vectors), np.int64)
-        waiting = ~excluded
-        rows, scores = np.empty(0, np.int64), np.empty(0)
-        while True:
-            half_width = min(WINDOW_WIDTH * radius, self.reach)
-            wider_low, wider_high = np.searchsorted(self.positions, (centres - half_width, centres + half_width))
-            starts, ends = np.append(wider_low, high), np.append(low, wider_high)
-            if (ends - starts).sum() * TALLY_COST < self.ranks.size:
-                collisions += self._tally(starts, ends)
-            else:
-                collisions[:] = self._count_by_rank(wider_low, wider_high)
-            low, high = wider_low, wider_high
-
-            frequent = np.flatnonzero(waiting & (collisions >= threshold))
-            waiting[frequent] = False
-            rows, scores = np.append(rows, frequent), np.append(scores, self._scores(frequent, query))
-            if (distance := kth_distance(scores)) <= radius or not waiting.any():
-                return rows, scores
-            radius = min(WIDENING * radius, distance)
-
-    def _count_by_rank(self, low: np.ndarray, high: np.ndarray) -> np.ndarray:
-        """How many of the tables' windows hold each vector. Ranks below a window wrap around to above it."""
-        first = low - len(self.vectors) * np.arange(len(low))
-        first, width = (column.astype(self.ranks.dtype)[:, None] for column in (first, high - low))
-        return (self.ranks - first < width).view(np.uint8).sum(axis=0, dtype=np.min_scalar_type(len(low)))
-
-    def _tally(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """How many of these ranges of entries hold each vector."""
-        entries = self.rows.ravel()
-        met = np.concatenate([entries[start:end] for start, end in zip(starts.tolist(), ends.tolist())])
-        return np.bincount(met, minlength=len(self.vectors))
+            return sqrt(max(0.0, 2 - 2 * np.partition(scores, -k)[-k] / (norms[query] * self.scale)))
+
+        # The vectors next to a query in the tables give an upper bound on its final radius.
+        adjacent = np.take_along_axis(self.rows, np.minimum(self._ranks_of(centres), len(self.vectors) - 1), axis=1)
+        bounds = [kth_distance(at, self._scores(np.unique(rows), queries[at])) for at, rows in enumerate(adjacent.T)]
+        radii = np.maximum(LEAST_RADIUS, FIRST_RADIUS_SHARE * np.minimum(DIAMETER, bounds))
+
+        found, going = {}, list(range(len(queries)))
+        while going:
+            low, high = (self._ranks_of(centres[:, going] + side * WINDOW_WIDTH * radii[going]) for side in (-1, 1))
+            for at, collisions in zip(going, self._collisions(low, high)):
+                frequent = np.flatnonzero((collisions >= threshold) | (radii[at] >= DIAMETER))
+                scores = self._scores(frequent, queries[at])
+                distance = kth_distance(at, scores)
+                if distance <= radii[at] or len(frequent) == len(self.vectors):
+                    best = best_rows(scores, k)
+                    found[at] = Verified(frequent[best], scores[best], len(frequent))
+                radii[at] = min(WIDENING * radii[at], distance)
+            going = [at for at in going if at not in found]
+        return [found[at] for at in range(len(queries))]
+
+    def _ranks_of(self, values: np.ndarray) -> np.ndarray:
+        """Where values fall in the tables, given one row of them per table."""
+        return np.array([table.searchsorted(row) for table, row in zip(self.positions, values)], self.ranks.dtype)
+
+    def _collisions(self, low: np.ndarray, high: np.ndarray) -> Iterator[np.ndarray]:
+        """For each column of windows, in how many tables each vector's rank lies inside."""
+        at_once = max(1, COUNTS_AT_ONCE // len(self.vectors))
+        for start in range(0, low.shape[1], at_once):
+            firsts, ends = (side[:, start : start + at_once, None] for side in (low, high))
+            counts = np.zeros((firsts.shape[1], len(self.vectors)), np.min_scalar_type(len(low)))
+            # Ranks are unsigned, so those below a window wrap around to above it.
+            for ranks, first, width in zip(self.ranks, firsts, ends - firsts):
+                counts += (ranks - first < width).view(np.uint8)
+            yield from counts
 
     def _scores(self, rows: np.ndarray, query: np.ndarray) -> np.ndarray:
         # Unlike a matrix product, a sum by row gives equal vectors equal scores wherever they lie.
@@ -157,8 +162,7 @@ def _search_shard(
     dimensions = max(pc.max(pc.list_value_length(side["embedding"])).as_py() for side in (block, shard))
     index = CollisionIndex(_matrix(shard["embedding"], dimensions), tables, seed)
     ids = shard["vec_id"].to_numpy()
-    for query_id, query in zip(block["vec_id"].to_numpy(), _matrix(block["embedding"], dimensions)):
-        rows, scores = index.search(query, k, threshold, ids == query_id)
-        by_id = np.argsort(rows)
-        best = by_id[best_rows(scores[by_id], k)]
-        yield rows[best], scores[best]
+    results = index.search(_matrix(block["embedding"], dimensions), k + 1, threshold)
+    for query_id, (rows, scores, _) in zip(block["vec_id"].to_numpy(), results):
+        others = ids[rows] != query_id
+        yield rows[others], scores[others]

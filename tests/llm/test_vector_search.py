@@ -96,8 +96,8 @@ def test_recall_with_uneven_norms_and_many_copies(spark, like_a_cluster):
 
 def test_only_frequent_vectors_are_verified(large):
     _, matrix = corpora.sample_vectors(large)
-    index, nothing = CollisionIndex(matrix, 128, 0), np.zeros(len(matrix), bool)
-    verified = [len(index.search(query, 20, collision_threshold(128, 0.1), nothing)[0]) for query in matrix[:20]]
+    results = CollisionIndex(matrix, 128, 0).search(matrix[:20], 20, collision_threshold(128, 0.1))
+    verified = [result.candidates for result in results]
     assert 20 <= min(verified) and np.mean(verified) < len(matrix) / 4
 
 
