@@ -1,6 +1,12 @@
 """Models learned from the marketplace's history: risks, estimates, forecasts, segments and suggestions."""
 
+import sys
 from datetime import datetime
 
+from pyspark import cloudpickle
+
+# Task code travels with the task, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Models learn from what happened before this moment, and predict what comes from it on.
 DEFAULT_CUTOFF = datetime(2024, 9, 1)
