@@ -164,7 +164,7 @@ class Shard:
         """The columns that name runs of windows by their text and their start in it."""
         pieces = np.searchsorted(self.offsets, positions, "right") - 1
         starts = positions - self.offsets[pieces] + self.starts[pieces]
-        return {"place": self.places.take(self.rows[pieces]), "start": starts, "windows": windows}
+        return {"place": self.places.take(self.rows[pieces]), "start": starts, "windows": windows.astype(np.int64)}
 
 
 def _shards(batch: pa.RecordBatch, sizes: Sizes) -> Iterator[Shard]:
@@ -222,6 +222,7 @@ def _report_on_shards(batches: Iterable[pa.RecordBatch], sizes: Sizes) -> Iterat
 def _contributions(shard: Shard, distinct: np.ndarray, listed: pa.Array, window: int) -> pa.RecordBatch:
     """Deal the shard's sorted ``distinct`` windows out to the shared stretches that are ``listed`` per piece.
 
+    A stretch is trimmed to the windows that it gets, because the others are settled and stood for by their equals.
     A crowded stretch is reported without its anchor and its windows' order, and so takes part in no merge.
     """
     pieces = listed.value_parent_indices().to_numpy()
@@ -235,14 +236,14 @@ def _contributions(shard: Shard, distinct: np.ndarray, listed: pa.Array, window:
 
     dealt = np.sort(owner_at[positions].astype(np.int64) << 32 | np.arange(len(positions)))
     owners, positions = dealt >> 32, positions[dealt & 0xFFFFFFFF]
-    offsets = (positions - starts[owners]).astype(np.uint8).tobytes()
     firsts = np.flatnonzero(arrays.changes(owners))
-    runs = [offsets[first:last] for first, last in pairwise([*firsts.tolist(), len(offsets)])]
     sent = owners[firsts]
-    ends = starts[sent] + windows[sent] + window - 1
+    lowest, highest = np.minimum.reduceat(positions, firsts), np.maximum.reduceat(positions, firsts)
+    offsets = (positions - np.repeat(lowest, np.diff(firsts, append=len(positions)))).astype(np.uint8).tobytes()
+    runs = [offsets[first:last] for first, last in pairwise([*firsts.tolist(), len(offsets)])]
     return _report(
-        shard.located(starts[sent], windows[sent]),
-        context=[shard.data[start:end] for start, end in zip(starts[sent].tolist(), ends.tolist())],
+        shard.located(lowest, highest - lowest + 1),
+        context=[shard.data[start : last + window] for start, last in zip(lowest.tolist(), highest.tolist())],
         anchor=pa.array(anchors[sent], mask=crowded[sent]),
         sorted_windows=pa.array(runs, pa.binary(), mask=crowded[sent]),
     )
