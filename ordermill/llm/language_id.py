@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ordermill.llm import arrays
 from ordermill.llm.frames import stored
+from ordermill.llm.workers import returns_memory
 from ordermill.operators.keys import lookup
 from ordermill.operators.windows import top_per_group
 
@@ -51,6 +52,7 @@ class LanguageModel:
         every text under a model that learned nothing is ``und`` with the score 0, and rejected.
         """
 
+        @returns_memory
         def classify(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             letters = _letter_table()
             for texts in batches:
@@ -120,6 +122,7 @@ def _features(text: str | None, letters: np.ndarray) -> tuple[np.ndarray, np.nda
     return features, counts[features]
 
 
+@returns_memory
 def _count_features(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     features_of = partial(_features, letters=_letter_table())
     vector = pa.struct({"features": pa.list_(pa.int32()), "counts": pa.list_(pa.int32())})

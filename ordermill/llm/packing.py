@@ -14,11 +14,16 @@ from collections import Counter
 from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.llm.frames import numbered_within, stored_in_blocks
 
+PLAN = pa.schema(
+    dict.fromkeys(("size", "first_rank", "end_rank", "per_sequence", "first_sequence", "first_offset"), pa.int64())
+)
+
 
 class Pattern(NamedTuple):
     """How many pieces of each length a sequence holds, and how many sequences are filled that way."""
@@ -42,10 +47,8 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     if capacity + 1 in available:
         raise ValueError(f"{available[capacity + 1]} pieces are longer than the capacity of {capacity}.")
 
-    plan = pieces.sparkSession.createDataFrame(
-        list(_places(minimum_slack_patterns(available, capacity))),
-        "size long, first_rank long, end_rank long, per_sequence long, first_sequence long, first_offset long",
-    )
+    places = [dict(zip(PLAN.names, place)) for place in _places(minimum_slack_patterns(available, capacity))]
+    plan = pieces.sparkSession.createDataFrame(pa.Table.from_pylist(places, PLAN))
     # The plan has a row per pattern and distinct length in it, so the capacity alone bounds what is broadcast.
     ranked = numbered_within(blocks, "length", ["arrival"], "rank")
     fits = (ranked["length"] == plan["size"]) & F.col("rank").between(plan["first_rank"], plan["end_rank"] - 1)

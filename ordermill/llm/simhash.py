@@ -21,6 +21,7 @@ from xxhash import xxh64_intdigest
 
 from ordermill.llm import arrays
 from ordermill.llm.frames import document_key, keyed_rows, stored
+from ordermill.llm.workers import returns_memory
 from ordermill.operators.components import connected_components
 from ordermill.operators.keys import lookup
 from ordermill.operators.windows import top_per_group
@@ -38,8 +39,10 @@ def simhash(text: Column | str, shingle_words: int = 3) -> Column:
     A text with too few words is one shingle; a null text, or one without words, has the fingerprint 0.
     """
 
-    def fingerprints(texts: pa.Array) -> pa.Array:
-        return pa.array((_fingerprint(data, shingle_words) for data in arrays.utf8_of(texts)), pa.int64())
+    @returns_memory
+    def fingerprints(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield pa.array((_fingerprint(data, shingle_words) for data in arrays.utf8_of(texts)), pa.int64())
 
     return F.arrow_udf(fingerprints, "long")(text)
 

@@ -11,7 +11,7 @@ many stretches for one task. Their copies are collapsed, and the rest go through
 of their own, with longer anchors that split the crowd. Hashes only route: every match is a comparison of bytes.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import pairwise
 from typing import NamedTuple
@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from ordermill.llm import arrays
 from ordermill.llm.frames import KEY_TYPE, document_key, stored, with_findings
 from ordermill.llm.suffix_arrays import MAX_SHARD_BYTES, SortedRun, common_prefixes, merge_runs, suffix_array
+from ordermill.llm.workers import returns_memory
 from ordermill.operators.keys import lookup, union_all, with_repeated_key
 
 # A window's place in its stretch fits one byte.
@@ -84,11 +85,7 @@ def repeated_spans(docs: DataFrame, min_bytes: int = 400, shard_bytes: int = 2**
 
 def bytes_outside(text: Column | str, spans: Column | str) -> Column:
     """The UTF-8 bytes of a text that none of the ordered spans covers. A null text has none."""
-
-    def cut(texts: pa.Array, cuts: pa.Array) -> pa.Array:
-        return pa.array((b"".join(parts) for parts in _parts_outside(texts, cuts)), pa.binary())
-
-    return F.arrow_udf(cut, "binary")(text, spans)
+    return _cutter(b"".join)(text, spans)
 
 
 def remove_repeated_spans(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
@@ -97,19 +94,29 @@ def remove_repeated_spans(docs: DataFrame, min_bytes: int = 400) -> DataFrame:
     A character that a span covers in part goes as a whole, so the text remains valid UTF-8.
     """
 
-    def cut(texts: pa.Array, cuts: pa.Array) -> pa.Array:
-        kept = ("".join(part.decode(errors="ignore") for part in parts) for parts in _parts_outside(texts, cuts))
-        return pa.array(kept, pa.string())
+    def whole_characters(parts: Iterable[bytes]) -> bytes:
+        return "".join(part.decode(errors="ignore") for part in parts).encode()
 
     # Spark would otherwise cut every text a second time for a caller's filter on the result.
-    kept_text = F.arrow_udf(cut, "string").asNondeterministic()("text", "repeated_spans")
+    kept_text = _cutter(whole_characters).asNondeterministic()("text", "repeated_spans").cast("string")
     return repeated_spans(docs, min_bytes).withColumn("text", F.when(F.isnotnull("text"), kept_text))
 
 
-def _parts_outside(texts: pa.Array, cuts: pa.Array) -> Iterator[list[bytes]]:
-    for data, spans in zip(arrays.utf8_of(texts), cuts.to_pylist()):
+def _cutter(join: Callable[[Iterable[bytes]], bytes]) -> Callable[..., Column]:
+    """A function of a text and its spans that gives ``join`` of the parts outside them."""
+
+    def outside(data: bytes, spans: list[dict]) -> bytes:
         edges = [0, *(edge for span in spans for edge in (span["start"], span["end"])), len(data)]
-        yield [data[start:end] for start, end in zip(edges[::2], edges[1::2])]
+        return join(data[start:end] for start, end in zip(edges[::2], edges[1::2])) if spans else data
+
+    @returns_memory
+    def cut(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, cuts in batches:
+            spans = iter(cuts.to_pylist())
+            for portion in arrays.text_portions([texts], MAX_SHARD_BYTES):
+                yield pa.array(map(outside, arrays.utf8_of(portion), spans), pa.binary())
+
+    return F.arrow_udf(cut, "binary")
 
 
 def _place(key: Column, origin: Column) -> Column:
@@ -181,6 +188,7 @@ def _shards(batch: pa.RecordBatch, sizes: Sizes) -> Iterator[Shard]:
         yield Shard(pieces, batch["place"], sizes.window)
 
 
+@returns_memory
 def _find_stretches(batches: Iterable[pa.RecordBatch], sizes: Sizes) -> Iterator[pa.RecordBatch]:
     anchor_bytes = sizes.window - sizes.stretch + 1
     for batch in batches:
@@ -203,6 +211,7 @@ def _report(located: dict, **details) -> pa.RecordBatch:
     return pa.record_batch({**located, **columns})
 
 
+@returns_memory
 def _report_on_shards(batches: Iterable[pa.RecordBatch], sizes: Sizes) -> Iterator[pa.RecordBatch]:
     """Each shard's own repeats, followed by what it contributes to the comparison with other shards."""
     for batch in batches:
@@ -249,6 +258,7 @@ def _contributions(shard: Shard, distinct: np.ndarray, listed: pa.Array, window:
     )
 
 
+@returns_memory
 def _merge_shards(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     """Merge each anchor's sorted runs and report the windows that meet an equal one. Other reports pass through."""
     width = STRETCH_WINDOWS + 1

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import AddedToken, Tokenizer
 
 from ordermill.llm import arrays
+from ordermill.llm.workers import returns_memory
 
 ID_TYPE = np.dtype("<u4")
 TEXT_BYTES_AT_ONCE = 2**21
@@ -33,6 +34,7 @@ def token_pieces(
     """
     definition = Path(tokenizer_file).read_text("utf-8")
 
+    @returns_memory
     def pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = Tokenizer.from_str(definition)
         tokenizer.no_truncation()
