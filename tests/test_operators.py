@@ -1,6 +1,7 @@
 """The operators for hot keys give the ordinary answer, and really spread a hot key over tasks."""
 
 import random
+import re
 
 import pytest
 from pyspark.sql import Window
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from ordermill.operators.keys import join_groups, latest_per, lookup, one_row_per
 from ordermill.operators.percentiles import exact_distribution
 from ordermill.operators.tiles import join_in_tiles
-from ordermill.operators.windows import BLOCK, SplitWindow, number_in_task
+from ordermill.operators.windows import BLOCK, SplitWindow, number_in_task, top_per_group
 from ordermill.session import session_settings
 from tests.comparing import assert_same_rows, rows_of
 
@@ -100,6 +101,18 @@ def test_a_tiled_join_equals_a_join_and_spreads_a_large_keys_matches(spark, like
     assert max(per_task) < sum(per_task) / 4
 
 
+@pytest.mark.parametrize("k", [1000, 1001])
+def test_a_hot_group_is_cut_down_before_it_meets_in_one_task(spark, like_a_cluster, capsys, k):
+    rows = spark.range(30_000, numPartitions=4).selectExpr("if(id % 100 = 0, NULL, 'hot') AS key", "id")
+    top = top_per_group(rows, ["key"], [F.desc("id")], k, "place")
+    numbered = rows.withColumn("place", F.row_number().over(Window.partitionBy("key").orderBy(F.desc("id"))))
+    assert_same_rows(rows_of(top), [row for row in rows_of(numbered) if row[2] <= k])
+
+    top.select("*").explain()
+    before_meeting = re.split(r"hashpartitioning\(key#\d+, \d+\)", capsys.readouterr().out)[-1]
+    assert "Window" in before_meeting
+
+
 def test_the_latest_row_wins_whole_with_its_nulls(spark):
     rows = [("a", 1, 9, "old"), ("a", 2, 1, "tied"), ("a", 2, 2, None)]
     versions = spark.createDataFrame(rows, "key string, day int, id int, note string")
