@@ -101,7 +101,14 @@ def number_in_task(frame: DataFrame, position: str, counted: Column, count: str)
 def top_per_group(frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int, rank: str) -> DataFrame:
     """Each group's first ``k`` rows, numbered from 1 in the column ``rank``.
 
-    Spark applies the limit before the shuffle too, so a hot group arrives as ``k`` rows per task.
+    A hot group arrives as ``k`` rows per task. Spark sees to that for a small ``k`` only, so for a larger one
+    each task's share of a group is ranked first.
     """
-    numbered = frame.withColumn(rank, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-    return numbered.where(F.col(rank) <= k)
+
+    def first_rows(rows: DataFrame, *groups: str) -> DataFrame:
+        numbered = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*groups).orderBy(*order)))
+        return numbered.where(F.col(rank) <= k)
+
+    if k > int(frame.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        frame = first_rows(frame.withColumn(BLOCK, F.spark_partition_id()), *keys, BLOCK).drop(BLOCK)
+    return first_rows(frame, *keys)
