@@ -43,17 +43,18 @@ def stored(frame: DataFrame) -> DataFrame:
 
 
 def stored_in_blocks(frame: DataFrame) -> DataFrame:
-    """Store a frame with the ``block`` of each row: the task that wrote it, which bounds the block's size."""
-    return stored(frame.withColumn("block", F.spark_partition_id()))
+    """Store a frame with the ``block`` of each row and its ``arrival`` there. A block is what one task wrote."""
+    return stored(frame.withColumns({"block": F.spark_partition_id(), "arrival": F.monotonically_increasing_id()}))
 
 
 def numbered_within(blocks: DataFrame, group: str, order: Sequence[str], number: str) -> DataFrame:
     """Number each group's rows from 0 without gaps, block by block and in ``order`` inside a block.
 
     ``blocks`` derives from ``stored_in_blocks``. A task sorts one block's share of a group, never the group.
+    The stored arrival breaks ties, so a task that is run again gives every row the same number again.
     """
     earlier_blocks = Window.partitionBy(group).orderBy("block").rowsBetween(Window.unboundedPreceding, 0)
     sizes = blocks.groupBy(group, "block").count()
     starts = sizes.select(group, "block", (F.sum("count").over(earlier_blocks) - F.col("count")).alias(number))
-    inside = F.row_number().over(Window.partitionBy(group, "block").orderBy(*order)) - 1
-    return blocks.join(starts, [group, "block"]).withColumn(number, F.col(number) + inside).drop("block")
+    inside = F.row_number().over(Window.partitionBy(group, "block").orderBy(*order, "arrival")) - 1
+    return blocks.join(starts, [group, "block"]).withColumn(number, F.col(number) + inside).drop("block", "arrival")

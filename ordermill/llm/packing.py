@@ -41,7 +41,7 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     """
     length = F.greatest(F.col("length").cast("long"), F.lit(0)).alias("length")
     rows = pieces.drop("sequence_id", "offset").select(length, F.struct("*").alias("row"))
-    blocks = stored_in_blocks(rows.withColumn("arrival", F.monotonically_increasing_id()))
+    blocks = stored_in_blocks(rows)
     histogram = blocks.where(F.col("length") > 0).groupBy(F.least("length", F.lit(capacity + 1))).count()
     available = dict(histogram.collect())
     if capacity + 1 in available:
@@ -50,7 +50,7 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     places = [dict(zip(PLAN.names, place)) for place in _places(minimum_slack_patterns(available, capacity))]
     plan = pieces.sparkSession.createDataFrame(pa.Table.from_pylist(places, PLAN))
     # The plan has a row per pattern and distinct length in it, so the capacity alone bounds what is broadcast.
-    ranked = numbered_within(blocks, "length", ["arrival"], "rank")
+    ranked = numbered_within(blocks, "length", [], "rank")
     fits = (ranked["length"] == plan["size"]) & F.col("rank").between(plan["first_rank"], plan["end_rank"] - 1)
     return ranked.join(F.broadcast(plan), fits, "left").select(
         "row.*",

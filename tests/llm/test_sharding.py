@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ordermill.llm import queries
+from ordermill.llm.frames import numbered_within, stored_in_blocks
 from ordermill.llm.sharding import SlotMap, balanced_owners
 from tests.llm import corpora
 from tests.llm.corpora import documents
@@ -81,6 +82,15 @@ def test_odd_rows_all_get_a_place(spark, tmp_path, texts, ids):
     assert all(row[name] == name for row in rows for name in corpora.CLASHING_COLUMNS)
 
 
+def test_tied_rows_keep_their_positions_in_whatever_order_a_task_fetches_them(spark):
+    blocks = stored_in_blocks(spark.range(200, numPartitions=2).selectExpr("id", "id % 3 AS shard", "0 AS slot"))
+    forwards, backwards = (
+        dict(numbered_within(fetched, "shard", ["slot"], "position").select("id", "position").collect())
+        for fetched in (blocks, spark.createDataFrame(blocks.collect()[::-1], blocks.schema))
+    )
+    assert forwards == backwards
+
+
 def test_the_query_evens_out_the_sample_corpus(spark, medium, like_a_cluster):
     rows = queries.virtual_slot_sharding(spark, medium).collect()
     encoded = {doc_id: text.encode() for doc_id, text in corpora.sample_texts(medium).items()}
