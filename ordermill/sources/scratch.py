@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -10,6 +13,7 @@ from ordermill.sources import files
 
 _OWN_FOLDER = f"ordermill-{uuid.uuid4().hex}"
 _STEP_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_TEMPORARY_STEPS: ContextVar[list[DataFrame]] = ContextVar("temporary_steps")
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -40,6 +44,7 @@ def materialize(frame: DataFrame) -> DataFrame:
     frame.write.parquet(path)
     stored = spark.read.schema(frame.schema).parquet(path)
     _STEP_FOLDERS[stored] = path
+    _TEMPORARY_STEPS.get([]).append(stored)
     return stored
 
 
@@ -58,6 +63,18 @@ def release(*frames: DataFrame) -> None:
             file_system.delete(step_folder, True)
 
 
+@contextmanager
+def temporary_steps() -> Iterator[None]:
+    """Release, at the end of a ``with`` block, the frames that this thread materialized inside it."""
+    steps: list[DataFrame] = []
+    outer = _TEMPORARY_STEPS.set(steps)
+    try:
+        yield
+    finally:
+        _TEMPORARY_STEPS.reset(outer)
+        release(*steps)
+
+
 def release_scratch(spark: SparkSession) -> None:
     """Remove the folder that this process made for itself. Frames that still read from it become unusable."""
     file_system, own_folder = files.hadoop_path(spark, scratch_root(spark))

@@ -72,6 +72,15 @@ def test_only_what_was_materialized_is_released(spark, rows, tmp_path):
     assert [files.exists(spark, frame.inputFiles()[0]) for frame in frames] == [False, True]
 
 
+def test_temporary_steps_end_with_their_block_and_others_stay(spark, rows):
+    earlier = scratch.materialize(rows(("a", 1)))
+    with scratch.temporary_steps():
+        inside = scratch.materialize(earlier).inputFiles()[0]
+        assert files.exists(spark, inside)
+    assert not files.exists(spark, inside)
+    assert rows_of(scratch.materialize(earlier)) == [("a", 1)]
+
+
 def cluster_session(settings: dict) -> SimpleNamespace:
     return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
 
