@@ -48,8 +48,9 @@ class LanguageModel:
         """A struct of the nearest centroid's ``lang``, its cosine as ``score``, and whether the text is ``rejected``.
 
         The whole text counts. It is rejected if its cosine is below ``min_typicality`` times what is typical for
-        that language and size. Ties go to the language that sorts first. A null text, one without a letter, and
-        every text under a model that learned nothing is ``und`` with the score 0, and rejected.
+        that language and size. Ties go to the language that sorts first. A null text, or one without a letter, is
+        ``und`` with the score 0, and rejected. A model that learned nothing calls all other texts ``und`` too, but
+        has no distance to reject them by.
         """
 
         @returns_memory
@@ -63,7 +64,7 @@ class LanguageModel:
 
     def _verdict(self, features: np.ndarray, counts: np.ndarray, min_typicality: float) -> tuple[str, float, bool]:
         if not len(features) or not self.languages:
-            return UNDETERMINED, 0.0, True
+            return UNDETERMINED, 0.0, not len(features)
         cosines = _unit_weights(features, counts, self.idf) @ self.centroids.take(features, axis=0)
         language, score = self.languages[cosines.argmax()], min(1.0, float(cosines.max()))
         sizes, levels = self.typical[language]

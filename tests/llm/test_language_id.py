@@ -63,7 +63,7 @@ def test_ties_go_to_the_first_language(spark):
 
 def test_an_empty_table_teaches_nothing(spark):
     untaught = fit_language_model(documents(spark, [], lang=[]))
-    assert verdicts(spark, untaught, ["some words"]) == [("und", 0.0, True)]
+    assert verdicts(spark, untaught, ["some words", "123"]) == [("und", 0.0, False), ("und", 0.0, True)]
     assert verdicts(spark, untaught, []) == []
 
 
