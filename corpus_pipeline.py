@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences: filter by language, deduplicate three ways, and pack.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but the last return
-the columns that they were given. An empty table passes through every stage as an empty table.
+the columns that they were given, whatever their names and with their nulls. Texts count whole, however long, and
+an empty table passes through every stage as an empty table.
 
     spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py CORPUS_FOLDER OUTPUT_FOLDER
 """
@@ -17,35 +18,56 @@ from ordermill.llm.line_dedup import remove_repeated_lines
 from ordermill.llm.simhash import drop_near_duplicates
 from ordermill.llm.substring_dedup import remove_repeated_spans
 from ordermill.session import build_session
-from ordermill.sources.scratch import release_scratch, scratch_folder
+from ordermill.sources.scratch import release_scratch, scratch_folder, temporary_steps
 from ordermill.sources.tables import table_path
 
-# Fifty short words, so that no repeated passage of more than fifty words is too short to be cut.
+# Fifty words of three letters and a blank, so that a repeated passage of over fifty ordinary words is cut.
 PASSAGE_BYTES = 200
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the texts that are null, have no letter, or lie far from every language that the labels teach."""
+    """Drop the texts that are null, have no letter, or lie far from every language that the labels teach.
+
+    An empty text has no letter. A row without a label or an id is judged like any other, and repeated rows alike.
+    A text that ties between languages is held against the first by name. The labels of the held-out third teach
+    nothing; if there are no others, every text with a letter stays.
+    """
     return docs.where(~queries.language_verdict(docs)["rejected"])
 
 
 def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete the later occurrences of runs of three or more lines, and the documents that lose all they had."""
+    """Delete the later occurrences of runs of three or more lines, and the documents that lose all they had.
+
+    Null and empty texts stay as they are. Lower ids come first and null ids last, with ties going by a hash of the
+    text. Repeated rows are one document, and all get its result.
+    """
     return _edited(docs, remove_repeated_lines(_editable(docs)), "repeated_lines")
 
 
 def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of near duplicates, that with the least id. Repeated rows are such a group."""
+    """Keep one row of each group of near duplicates, that with the least id, null ids last.
+
+    Repeated rows are such a group, and so are all null, empty and blank texts together. Between equal ids, a hash
+    of the text and then the other columns decide.
+    """
     return drop_near_duplicates(docs, queries.SHINGLE_WORDS, queries.MAX_BIT_DISTANCE)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every passage of 200 bytes or more that still repeats, and drop the documents that lose all they had."""
+    """Cut out every passage of 200 bytes or more that still repeats, and drop the documents that lose all they had.
+
+    All occurrences go, so ids and ties play no part, and repeated rows of that size cancel each other. Null, empty
+    and shorter texts stay as they are.
+    """
     return _edited(docs, remove_repeated_spans(_editable(docs), PASSAGE_BYTES), "repeated_spans")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents, and return each piece's place in the sequences of 2,048 tokens."""
+    """Tokenize the documents, and return each piece's place in the sequences of 2,048 tokens.
+
+    Every row is packed, also a repeated one or one without an id. A null or empty text is the end token alone, and a
+    long one several pieces. Pieces of equal length are placed in the order in which they are read.
+    """
     return queries.packing_layout(docs)
 
 
@@ -62,11 +84,13 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     """Apply the stages to the folder's ``documents``, and return the last result.
 
     Each result is written as ``<stage>.parquet`` and read back: in ``output``, or else in the scratch space.
+    A stage's working files are removed as soon as its result is written.
     """
     output = output or scratch_folder(spark, "corpus")
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(table_path(output, name))
+        with temporary_steps():
+            stage(spark, docs, sf_dir).write.parquet(table_path(output, name))
         docs = read_corpus_table(spark, output, name)
     return docs
 
