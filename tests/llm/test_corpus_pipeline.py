@@ -1,5 +1,7 @@
 """The pipeline on planted cases. The texts are made up."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -25,6 +27,8 @@ PLANTED = {
     None: prose(150, 80),
 }
 CLEAN = {doc_id: prose(doc_id, 10 + 5 * doc_id) for doc_id in range(30)}
+ODD_IDS = [1, 2, 3, 7, 7, 8, None]
+ODD_TEXTS = [None, "", " \n", prose(4, 80), prose(4, 80), prose(5, 60_000), prose(6, 80)]
 
 
 @pytest.fixture(scope="module")
@@ -68,6 +72,36 @@ def test_other_columns_are_kept_and_lengths_follow_the_texts(results):
     corpora.assert_clashing_columns_kept(rows)
 
 
+@pytest.mark.parametrize(
+    "stage, kept_ids",
+    [
+        ("language_id", [7, 7, 8, None]),
+        ("line_dedup", [1, 2, 3, 7, 7, 8, None]),
+        ("simhash_near_dedup", [1, 7, 8, None]),
+        ("suffix_array_dedup", [1, 2, 3, 8, None]),
+    ],
+)
+def test_a_stage_on_its_own_takes_odd_rows(spark, stage, kept_ids):
+    docs = documents(spark, ODD_TEXTS, ODD_IDS, lang=["kalo"] * 6 + [None], source=[None] * 7)
+    docs = docs.withColumns({name: F.lit(name) for name in ("repeated_spans", "leader", "place", "draw", "a.b")})
+    given = {row.doc_id: row for row in docs.collect()}
+    kept = dict(corpus_pipeline.STAGES)[stage](spark, docs, "unused")
+    assert kept.dtypes == docs.dtypes
+    assert corpora.in_any_order(kept.collect()) == corpora.in_any_order(map(given.get, kept_ids))
+
+
+def test_a_corpus_without_labels_is_not_emptied(spark):
+    kept = corpus_pipeline.keep_known_languages(spark, documents(spark, ODD_TEXTS, ODD_IDS, lang=[None] * 7), "unused")
+    assert Counter(row.doc_id for row in kept.collect()) == Counter([7, 7, 8, None])
+
+
+def test_odd_rows_are_all_packed(spark):
+    docs = corpora.with_clashing_columns(documents(spark, ODD_TEXTS, ODD_IDS, length=[None] * 7, piece=["x"] * 7))
+    firsts = [row for row in corpus_pipeline.pack_sequences(spark, docs, "unused").collect() if row.piece == 0]
+    assert Counter(row.doc_id for row in firsts) == Counter(ODD_IDS)
+    assert {row.doc_id: row.length for row in firsts if row.doc_id in (1, 2, 3, 8)} == {1: 1, 2: 1, 3: 1, 8: 2048}
+
+
 def test_an_empty_corpus(spark, tmp_path):
     documents(spark, [], lang=[]).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
