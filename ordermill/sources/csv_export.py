@@ -6,7 +6,7 @@ quoted field. An empty field is null. Columns are matched by name, and unknown o
 
 import csv
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from typing import TypeVar
 
 from py4j.protocol import Py4JJavaError
@@ -25,6 +25,7 @@ log = logging.getLogger(__name__)
 Result = TypeVar("Result")
 
 _DIALECT = {"quote": '"', "escape": '"', "mode": "FAILFAST"}
+_FILE = "_metadata.file_path"
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 
 # The tables whose free text holds line breaks as a rule.
@@ -80,7 +81,8 @@ def load_export(spark: SparkSession, path: str, table: str, write: Callable[[Dat
     """Hand the export of a raw table to ``write``, which must leave nothing behind if it fails.
 
     An ordinary export is read exactly once. At the first unexpected line break or fraction the write stops,
-    and it is repeated with a read that allows for them.
+    and it is repeated with a read that allows for them. Line breaks are then allowed for in the files that have
+    some, and in all files only if that fails too.
     """
     options = {"line_breaks": table in FREE_TEXT_TABLES, "fractions": False}
     while True:
@@ -89,21 +91,24 @@ def load_export(spark: SparkSession, path: str, table: str, write: Callable[[Dat
         except (PySparkException, Py4JJavaError) as error:
             # The inner lines of a record can fail in any way before its first line is seen.
             needed = "fractions" if _NEEDS["fractions"] in str(error) else "line_breaks"
-            if options[needed]:
+            if options[needed] is True:
                 raise
             log.info("Reading %s again, allowing for %s", path, needed.replace("_", " "))
-            options[needed] = True
+            if needed == "line_breaks" and not options[needed]:
+                options[needed] = _files_with_line_breaks(spark, path) or True
+            else:
+                options[needed] = True
 
 
 def read_export(
-    spark: SparkSession, path: str, schema: Schema, line_breaks: bool = True, fractions: bool = False
+    spark: SparkSession, path: str, schema: Schema, line_breaks: bool | Collection[str] = True, fractions: bool = False
 ) -> DataFrame:
     """One export as a typed table, its unknown columns last. A missing column or a malformed record fails the read.
 
     Spark's ``multiLine`` mode reads a whole file in one task, and turns a quoted CRLF into LF when records end
     in CRLF. It is not used: with ``line_breaks`` the records are put together from lines, and without, a quoted
-    line break fails the read. Integers may be written like ``40.0``. A true fraction in an integer column needs
-    ``fractions``, which makes those columns doubles.
+    line break fails the read. It may also name the URIs of the only files that need it. Integers may be written
+    like ``40.0``. A true fraction in an integer column needs ``fractions``, which makes those columns doubles.
     """
     first = spark.read.text(path).where(F.col("value") != "").first()
     header = next(csv.reader([first.value])) if first else []
@@ -111,7 +116,10 @@ def read_export(
     if unclear:
         raise ValueError(f"{path} must have each of these columns once: {', '.join(unclear)}")
 
-    records = _whole_records(spark, path, header) if line_breaks else _single_lines(spark, path, first.value)
+    has_breaks = F.lit(line_breaks) if isinstance(line_breaks, bool) else F.col(_FILE).isin(*line_breaks)
+    records = _single_lines(spark, path, first.value, ~has_breaks)
+    if line_breaks:
+        records = records.unionByName(_whole_records(spark, path, header, has_breaks))
     kinds = [schema.get(name, "string") for name in header]
     layout = ddl({f"_{at}": "double" if kind == "int" else kind for at, kind in enumerate(kinds)})
     # Unlike a projection, a generator keeps Spark from parsing a record anew for each of its fields.
@@ -138,13 +146,19 @@ def _column_places(header: list[str], schema: Schema) -> dict[str, int]:
     return places
 
 
-def _single_lines(spark: SparkSession, path: str, header_line: str) -> DataFrame:
-    """The lines after each file's header as records, in one pass.
+def _files_with_line_breaks(spark: SparkSession, path: str) -> list[str]:
+    """The files in which a line ends inside quotes: a part of the listing that Spark holds for any read."""
+    return [row[0] for row in spark.read.text(path).where(_has_odd_quotes()).select(_FILE).distinct().collect()]
+
+
+def _single_lines(spark: SparkSession, path: str, header_line: str, chosen: Column) -> DataFrame:
+    """The lines after each ``chosen`` file's header as records, in one pass.
 
     The CSV reader takes each line as one field here, so that it drops the headers and checks that they agree.
     """
     whole_lines = {"sep": "\x1f", "quote": "", "header": True, "enforceSchema": False, "mode": "FAILFAST"}
-    lines = spark.read.options(**whole_lines).schema(StructType().add(header_line, "string")).csv(path).toDF("value")
+    lines = spark.read.options(**whole_lines).schema(StructType().add(header_line, "string")).csv(path)
+    lines = lines.where(chosen).toDF("value")
     is_cut = F.raise_error(F.lit(_NEEDS["line_breaks"]))
     return lines.select(F.when(_has_odd_quotes(), is_cut).otherwise(F.col("value")).alias("record"))
 
@@ -159,15 +173,15 @@ def _is_filled() -> Column:
     return ~F.col("value").isin("", "\r")
 
 
-def _counted_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every line, with ``is_header`` and the number of ``odd_lines`` in its file up to and including it.
+def _counted_lines(spark: SparkSession, path: str, chosen: Column) -> DataFrame:
+    """Every ``chosen`` line, with ``is_header`` and the number of ``odd_lines`` in its file up to and including it.
 
     Each task counts within its own blocks of a file, and one row per block then supplies what came before.
     The lines are stored first, because Spark cuts files differently when executors come or go.
     """
-    lines = spark.read.text(path, lineSep="\n").select(
+    lines = spark.read.text(path, lineSep="\n").where(chosen).select(
         "value",
-        F.col("_metadata.file_path").alias("file"),
+        F.col(_FILE).alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
         _has_odd_quotes().cast("int").alias("odd"),
     )
@@ -199,8 +213,8 @@ def _counted_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _whole_records(spark: SparkSession, path: str, header: list[str]) -> DataFrame:
-    """The records after each file's header, as text.
+def _whole_records(spark: SparkSession, path: str, header: list[str], chosen: Column) -> DataFrame:
+    """The records after each ``chosen`` file's header, as text.
 
     A line with an odd number of quotes either opens a record that spans lines or closes it. Counting
     such lines from the start of the file tells which, and numbers the records that need joining. Only
@@ -210,7 +224,7 @@ def _whole_records(spark: SparkSession, path: str, header: list[str]) -> DataFra
     same_header = F.translate("value", '"\r', "") == ",".join(header).replace('"', "")
     other_header = F.raise_error(F.concat(F.lit("The header differs from the other files' in "), "file"))
     is_body = F.when(~F.col("is_header"), True).when(same_header, False).otherwise(other_header)
-    body = _counted_lines(spark, path).where(is_body)
+    body = _counted_lines(spark, path, chosen).where(is_body)
 
     spans_lines = (F.col("odd") == 1) | (F.col("odd_lines") % 2 == 1)
     before, after = (F.repeat(F.lit('"'), F.expr(f"int({count} % 2)")) for count in ("(odd_lines - odd)", "odd_lines"))

@@ -8,7 +8,8 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from ordermill.session import session_settings
-from ordermill.sources.csv_export import locate_exports, read_export
+from ordermill.sources.csv_export import load_export, locate_exports, read_export
+from ordermill.sources.schemas import RAW_SCHEMAS
 from tests.comparing import assert_same_rows, rows_of
 from tests.marketplaces import AWKWARD_TEXTS, as_csv, write_export
 
@@ -74,6 +75,16 @@ def test_single_lines_are_read_straight_from_the_files(spark, read, tmp_path, ma
     assert all(name.endswith(".csv") for name in read_export(spark, str(tmp_path), SCHEMA, False).inputFiles())
 
 
+def test_an_unexpected_line_break_slows_only_its_own_file(spark, tmp_path):
+    plain, broken = [(f"s{n}", "01", "town", "SP") for n in range(50)], [("s", "02", "two\r\nlines", "RJ")]
+    for name, rows in {"plain.csv": plain, "with a break.csv": broken}.items():
+        (tmp_path / name).write_bytes(as_csv(list(RAW_SCHEMAS["raw_sellers"]), rows).encode())
+    rows, inputs = load_export(spark, str(tmp_path), "raw_sellers", lambda read: (rows_of(read), read.inputFiles()))
+    assert_same_rows(rows, plain + broken)
+    copied = spark.read.schema("value string").parquet(*(name for name in inputs if name.endswith(".parquet")))
+    assert copied.dropna().count() == 3
+
+
 def test_integers_may_be_written_as_decimals(read):
     assert read("id,score,text\na,40.0,\n") == [("a", 40, None)]
     with pytest.raises((PySparkException, Py4JJavaError), match="fraction.*score"):
