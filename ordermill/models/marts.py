@@ -12,8 +12,8 @@ from ordermill.functions.exact import from_cents, mean_of_cents, rounded_mean, r
 from ordermill.functions.times import month_start
 from ordermill.models import facts
 from ordermill.models.intermediate import int_orders_enriched
-from ordermill.models.staging import stg_order_payments
-from ordermill.operators.keys import lookup, one_row_per
+from ordermill.models.staging import stg_order_payments, stg_sellers
+from ordermill.operators.keys import counted_copies, lookup, one_row_per
 from ordermill.sources.tables import Source, holds, model
 
 PAYMENT_PLAN = ("payment_type", "payment_installments")
@@ -147,7 +147,9 @@ def _seller_orders(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _with_seller(totals: DataFrame, spark: SparkSession, source: Source) -> DataFrame:
-    return lookup(totals, facts.sellers(spark, source), "seller_id").withColumns(_scaled_totals("seller_copies"))
+    places = stg_sellers(spark, source).select("seller_id", "seller_state", "seller_city")
+    sellers = counted_copies(places, "seller_copies")
+    return lookup(totals, sellers, "seller_id").withColumns(_scaled_totals("seller_copies"))
 
 
 def seller_order_rollup(spark: SparkSession, source: Source) -> DataFrame:

@@ -43,6 +43,11 @@ def test_staging_filters_in_the_scan_and_never_shuffles(plan_of, query):
     assert "PushedFilters: [IsNotNull(" in plan and "Exchange" not in operators(plan)
 
 
+@pytest.mark.parametrize("query", [marts.mart_seller_performance, marts.mart_product_performance])
+def test_the_item_marts_aggregate_without_sorting(plan_of, query):
+    assert "SortAggregate" not in operators(plan_of(query))
+
+
 def test_a_chart_reads_only_the_columns_behind_it(plan_of):
     assert columns_read(plan_of(dashboards.dash_monthly_revenue_trend)) == {
         "order_id",
