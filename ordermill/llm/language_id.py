@@ -82,8 +82,7 @@ def fit_language_model(labelled: DataFrame, centroids: int = 4, texts_per_langua
     """
     known = labelled.where(F.isnotnull("lang") & F.isnotnull("text"))
     drawn = known.select("lang", "text", F.xxhash64("text").alias("draw"))
-    lowest = top_per_group(drawn.select("lang", "draw").distinct(), ["lang"], ["draw"], texts_per_language, "rank")
-    cutoffs = stored(lowest.groupBy("lang").agg(F.max("draw").alias("cutoff")))
+    cutoffs = stored(sample_cutoffs(drawn, texts_per_language))
     texts = lookup(drawn, cutoffs, "lang", "inner").where(F.col("draw") <= F.col("cutoff")).distinct()
 
     counted = F.arrow_udf(_count_features, "features array<int>, counts array<int>")("text")
@@ -100,6 +99,20 @@ def fit_language_model(labelled: DataFrame, centroids: int = 4, texts_per_langua
     return LanguageModel(idf, matrix, [row.lang for row in rows], {row.lang: (row.sizes, row.levels) for row in rows})
 
 
+def sample_cutoffs(drawn: DataFrame, size: int) -> DataFrame:
+    """Per ``lang``, the ``cutoff`` that admits the ``size`` least of its distinct 64-bit hashes in ``draw``.
+
+    Hashes are uniform, so a hash's value foretells its rank. Only the contenders are sorted, and they are no more
+    for a huge language than for a small one. The chance that they are too few to fill the sample is below 1e-10.
+    """
+    draws = stored(drawn.select("lang", "draw").distinct())
+    counted = lookup(draws, stored(draws.groupBy("lang").count()), "lang", "inner")
+    expected_rank = (F.col("draw") / 2.0**64 + 0.5) * F.col("count")
+    contenders = counted.where(expected_rank <= (size**0.5 + 5) ** 2)
+    lowest = top_per_group(contenders, ["lang"], ["draw"], size, "rank")
+    return lowest.groupBy("lang").agg(F.max("draw").alias("cutoff"))
+
+
 def _letter_table() -> np.ndarray:
     """Maps each code point to itself if it is a letter, and to 0 if not."""
     points = np.arange(sys.maxunicode + 1, dtype=np.uint32)

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from ordermill.llm import queries
-from ordermill.llm.language_id import fit_language_model
+from ordermill.llm.language_id import fit_language_model, sample_cutoffs
 from tests.llm import corpora
 from tests.llm.corpora import documents, prose
 
@@ -40,6 +40,14 @@ def test_the_order_of_the_rows_and_their_copies_teach_nothing(training, model):
     assert np.array_equal(again.centroids, model.centroids)
 
 
+@pytest.mark.parametrize("size", [1, 2000])
+def test_the_sample_is_the_least_hashes_of_large_and_small_languages(spark, size):
+    drawn = spark.range(30_000).selectExpr("if(id < 5, 'rare', 'common') AS lang", "xxhash64(id div 2) AS draw")
+    rows = drawn.collect()
+    least = {lang: sorted({row.draw for row in rows if row.lang == lang})[:size] for lang in ("rare", "common")}
+    assert dict(sample_cutoffs(drawn, size).collect()) == {lang: draws[-1] for lang, draws in least.items()}
+
+
 def test_short_and_very_long_texts_are_kept(spark, model):
     late_majority = f"{prose(1, 50, SYLLABLES['north'])[:12]} {prose(2, 250_000, SYLLABLES['south'])}"
     found = verdicts(spark, model, ["Kalo!", prose(500, 40, SYLLABLES["south"]).upper(), late_majority])
