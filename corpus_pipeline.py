@@ -36,7 +36,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete the later occurrences of runs of three or more lines, and the documents that lose all they had.
+    """Delete the later occurrences of every line, alone or in a run, and the documents that lose all they had.
 
     Null and empty texts stay as they are. Lower ids come first and null ids last, with ties going by a hash of the
     text. Repeated rows are one document, and all get its result.

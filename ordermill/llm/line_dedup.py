@@ -1,12 +1,15 @@
-"""Line deduplication by winnowing: delete every later occurrence of a run of lines. DataFrame functions only.
+"""Line deduplication by winnowing: delete every later occurrence of a line or a run of lines. DataFrame functions only.
 
 See Schleimer, Wilkerson and Aiken, "Winnowing: local algorithms for document fingerprinting" (2003). Every
 ``gram_lines`` consecutive line hashes form a gram, and the least gram of each window is a fingerprint. Two equal
-runs of ``min_lines`` lines span a whole window, so they are certain to select the same one.
+runs that span a whole window are certain to select the same one.
 
 Each position of a fingerprint is joined to its earliest position, never to all the others, and the match is
 extended both ways over the line hashes that travel with it. The matches of successive fingerprints overlap, so
 they add up to the whole run. Extensions that the earliest position lacks are matched among the later ones.
+
+A repeat of one or two lines spans no window. A second pass finds those with a window of one: every line is its own
+fingerprint, and is joined to its earliest position in the same way.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -16,21 +19,25 @@ from ordermill.llm.frames import document_key, stored, with_findings
 from ordermill.operators.keys import lookup
 
 BLANKS = " \t\r\f\v"
+# The shortest run that is winnowed when single lines have their own pass.
+LONG_RUN_LINES = 3
 
 
-def repeated_lines(docs: DataFrame, min_lines: int = 3, gram_lines: int = 2) -> DataFrame:
+def repeated_lines(docs: DataFrame, min_lines: int = 1, gram_lines: int = 2) -> DataFrame:
     """Add ``repeated_lines``: the ascending numbers, from 0, of the lines that lie in a repeated run.
 
     A run of at least ``min_lines`` lines is repeated if it also starts earlier: in a document with a lower id or
-    higher up in the same one. Lines end at line feeds and are compared by their 64-bit hashes, without the
-    blanks around them. Blank lines neither break a run nor belong to it. ``gram_lines`` doesn't change the result.
+    higher up in the same one. By default, that is every occurrence of a line but its first. Lines end at line feeds
+    and are compared by their hashes (64 bits in a run, 128 on their own), without the blanks around them. Blank
+    lines neither break a run nor belong to it. ``gram_lines`` doesn't change the result.
 
     Null and empty texts have no lines. Null ids come last, and a hash orders different texts with the same id.
     Rows that agree in id and text are one document, and all get its result.
     """
-    if not 1 <= gram_lines <= min_lines:
-        raise ValueError("gram_lines must lie between 1 and min_lines.")
-    reach = min_lines - gram_lines
+    run_lines = LONG_RUN_LINES if min_lines == 1 else min_lines
+    if not 1 <= gram_lines <= run_lines:
+        raise ValueError(f"gram_lines must lie between 1 and min_lines, or {LONG_RUN_LINES} if min_lines is 1.")
+    reach = run_lines - gram_lines
     positions = stored(_fingerprint_positions(docs, gram_lines, reach))
     matches = stored(
         _with_earliest(positions, ["fingerprint"], ["before", "after"]).select(
@@ -41,7 +48,9 @@ def repeated_lines(docs: DataFrame, min_lines: int = 3, gram_lines: int = 2) ->
     )
     backward, forward = F.col("backward"), F.col("forward")
     extended = matches.select("key", (F.col("line") - backward).alias("first"), (backward + forward).alias("lines"))
-    runs = extended.where(F.col("lines") >= min_lines).unionByName(_later_matches(matches, min_lines, reach))
+    runs = extended.where(F.col("lines") >= run_lines).unionByName(_later_matches(matches, run_lines, reach))
+    if min_lines == 1:
+        runs = runs.unionByName(_later_lines(docs))
 
     covered = F.flatten(F.collect_set(F.sequence("first", F.col("first") + F.col("lines") - 1)))
     findings = runs.groupBy("key").agg(F.sort_array(F.array_distinct(covered)).alias("repeated_lines"))
@@ -50,7 +59,7 @@ def repeated_lines(docs: DataFrame, min_lines: int = 3, gram_lines: int = 2) ->
     return found.withColumn("repeated_lines", F.when(F.size("repeated_lines") > 0, numbers).otherwise(F.array()))
 
 
-def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, gram_lines: int = 2) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, min_lines: int = 1, gram_lines: int = 2) -> DataFrame:
     """The result of ``repeated_lines`` with those lines deleted from ``text``. Other texts are left as they are."""
     lines = F.split("text", "\n")
     kept = F.array_join(_elements(lines, F.array_except(_indexes(F.size(lines)), "repeated_lines")), "\n")
@@ -142,3 +151,12 @@ def _later_matches(matches: DataFrame, min_lines: int, reach: int) -> DataFrame:
     )
     later = _with_earliest(extensions, ["hashes"], [])
     return later.select("key", F.col("line").alias("first"), F.lit(min_lines).alias("lines"))
+
+
+def _later_lines(docs: DataFrame) -> DataFrame:
+    """Each line that also occurs earlier, as a run of one. No neighbour confirms the match, so the hash is wider."""
+    digests = F.transform(_filled_lines(), lambda line: F.unhex(F.substring(F.sha2(line["content"], 256), 1, 32)))
+    keyed = docs.select(document_key().alias("key"), "text")
+    positions = stored(keyed.select("key", F.posexplode(digests).alias("line", "fingerprint")))
+    later = _with_earliest(positions, ["fingerprint"], [])
+    return later.select("key", F.col("line").alias("first"), F.lit(1).alias("lines"))

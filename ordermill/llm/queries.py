@@ -108,7 +108,7 @@ def language_identification(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's text without the runs of three or more lines that occur earlier, and the deleted lines."""
+    """Each document's text without the lines that occur earlier, alone or in runs, and the deleted lines."""
     cleaned = remove_repeated_lines(_texts(spark, folder))
     return cleaned.withColumn("n_removed_lines", F.size("repeated_lines").cast("long"))
 

@@ -90,6 +90,15 @@ def test_a_stage_on_its_own_takes_odd_rows(spark, stage, kept_ids):
     assert corpora.in_any_order(kept.collect()) == corpora.in_any_order(map(given.get, kept_ids))
 
 
+def test_the_line_stage_deletes_repeats_of_one_and_two_lines(spark):
+    footer = prose(200, 4)
+    texts = {doc_id: f"{text}\n{footer}" for doc_id, text in CLEAN.items()}
+    texts |= {40: PASSAGE, 41: f"{prose(41, 20)}\n{PASSAGE}", 42: f"{PASSAGE}\n{footer}"}
+    kept = corpus_pipeline.delete_repeated_lines(spark, documents(spark, list(texts.values()), list(texts)), "unused")
+    expected = CLEAN | {0: texts[0], 40: PASSAGE, 41: prose(41, 20)}
+    assert corpora.in_any_order(kept.collect()) == corpora.in_any_order(expected.items())
+
+
 def test_a_corpus_without_labels_is_not_emptied(spark):
     kept = corpus_pipeline.keep_known_languages(spark, documents(spark, ODD_TEXTS, ODD_IDS, lang=[None] * 7), "unused")
     assert Counter(row.doc_id for row in kept.collect()) == Counter([7, 7, 8, None])

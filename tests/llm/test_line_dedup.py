@@ -31,10 +31,27 @@ def cleaned(spark, texts, *options) -> list[tuple[str, list[int]]]:
 
 def test_the_first_run_stays_and_later_ones_go_whole(spark):
     texts = ["a\nb\nc\nd\ne", "x\nb\n\n c \r\nd\ne\ny", "a\nb\nz", None, ""]
-    assert cleaned(spark, texts) == [(texts[0], []), ("x\n\ny", [1, 3, 4, 5]), (texts[2], []), (None, []), ("", [])]
+    assert cleaned(spark, texts) == [(texts[0], []), ("x\n\ny", [1, 3, 4, 5]), ("z", [0, 1]), (None, []), ("", [])]
 
 
-@pytest.mark.parametrize("min_lines, gram_lines", [(1, 1), (3, 2), (3, 3), (5, 1)])
+def test_a_footer_line_shared_by_many_documents_stays_only_in_the_first(spark, like_a_cluster):
+    # The footer is made up for the test.
+    texts = [f"page {number}\nAll rights reserved." for number in range(200)]
+    assert cleaned(spark, texts) == [(texts[0], []), *((f"page {number}", [1]) for number in range(1, 200))]
+
+
+def test_a_one_line_passage_of_over_fifty_words_stays_only_once(spark):
+    passage = corpora.prose(1, 51)
+    texts = [passage, f"a\n{passage}\nb", f" {passage}\r"]
+    assert cleaned(spark, texts) == [(passage, []), ("a\nb", [1]), ("", [0])]
+
+
+def test_short_repeats_inside_a_text_and_beside_a_long_run_go(spark):
+    texts = ["a\n\na", "b\nc\nx\nb\nc", "a\nb\nc\nx\ny\nc"]
+    assert cleaned(spark, texts) == [("a\n", [2]), ("b\nc\nx", [3, 4]), ("y", [0, 1, 2, 3, 5])]
+
+
+@pytest.mark.parametrize("min_lines, gram_lines", [(1, 1), (1, 2), (2, 2), (3, 2), (3, 3), (5, 1)])
 def test_every_repeated_run_is_found(spark, like_a_cluster, min_lines, gram_lines):
     chance = random.Random(min_lines)
     texts = ["\n".join(chance.choices(["a", "b", " b", "c", "dd", ""], k=chance.randrange(25))) for _ in range(60)]
@@ -44,7 +61,8 @@ def test_every_repeated_run_is_found(spark, like_a_cluster, min_lines, gram_line
 def test_very_long_texts(spark):
     numbered = [f"line {number}" for number in range(60_000)]
     texts = ["\n".join(numbered), "\n".join(["new", *numbered[500:], "end"]), "again\n" * 30_000]
-    assert cleaned(spark, texts) == brute_force(texts, 3)
+    assert cleaned(spark, texts) == brute_force(texts, 1)
+    assert cleaned(spark, texts, 3) == brute_force(texts, 3)
 
 
 def test_null_ids_come_last_and_repeated_rows_share_a_result(spark):
@@ -62,5 +80,5 @@ def test_an_empty_table(spark):
 def test_the_query_matches_brute_force_on_the_sample_corpus(spark, medium):
     texts = [text for _, text in sorted(corpora.sample_texts(medium).items())]
     rows = sorted(queries.line_dedup(spark, medium).collect())
-    assert [(row.text, row.repeated_lines) for row in rows] == brute_force(texts, 3)
+    assert [(row.text, row.repeated_lines) for row in rows] == brute_force(texts, 1)
     assert 0 < sum(row.n_removed_lines > 0 for row in rows) < len(rows) / 2
