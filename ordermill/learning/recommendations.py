@@ -10,13 +10,16 @@ from ordermill.learning import DEFAULT_CUTOFF
 from ordermill.models import facts
 from ordermill.models.facts import PERSON
 from ordermill.models.staging import stg_order_items, stg_products
-from ordermill.operators.keys import lookup, union_all
+from ordermill.operators.keys import lookup
 from ordermill.operators.windows import SplitWindow, top_per_group
 from ordermill.sources.scratch import materialize, materialize_measured
 from ordermill.sources.tables import Source
 
 _WHOLE_SHOP = ""
 
+# About as many offers as this are ranked by one task, however many persons there are.
+OFFERS_PER_TASK = 400_000
+
 
 def product_recommendations(
     spark: SparkSession, source: Source, cutoff: datetime = DEFAULT_CUTOFF, top: int = 10, prior_purchases: float = 4.0
@@ -34,15 +37,20 @@ def product_recommendations(
     purchases, seen = materialize_measured(
         lookup(bought.dropna().distinct(), categories, "product_id"), purchases=F.count("*")
     )
-    offers = _offers(purchases, _shelves(purchases), top)
+    shelved = purchases.select(PERSON, F.explode(_shelf_names()).alias("shelf"))
+    visits, visited = materialize_measured(
+        shelved.groupBy(PERSON, "shelf").agg(F.count("*").alias("owned")), shelves=F.count("*")
+    )
+    offers = _offers(purchases, visits, _shelves(purchases), top)
 
     taste = F.when(F.col("shelf") != _WHOLE_SHOP, F.col("owned") / F.col("shelf_buyers")).otherwise(0)
     chance = F.col("buyers") * (taste + prior_purchases / max(seen["purchases"], 1))
+    tasks = max(spark.sparkContext.defaultParallelism, visited["shelves"] * top // OFFERS_PER_TASK + 1)
     unowned = (
-        union_all([offers.withColumn("chance", chance), purchases.withColumn("has_it", F.lit(True))])
+        offers.select(PERSON, "product_id", chance.alias("chance"))
+        .repartition(tasks, PERSON)
         .groupBy(PERSON, "product_id")
-        .agg(F.max("chance").alias("chance"), F.max("has_it").alias("has_it"))
-        .where(F.isnull("has_it"))
+        .agg(F.max("chance").alias("chance"))
     )
     ranked = top_per_group(unowned, [PERSON], [F.desc("chance"), "product_id"], top, "list_rank")
     return ranked.select(PERSON, "list_rank", "product_id")
@@ -63,18 +71,32 @@ def _shelves(purchases: DataFrame) -> DataFrame:
     return materialize(placed.select("shelf", "place", "product_id", "buyers", "shelf_buyers"))
 
 
-def _offers(purchases: DataFrame, shelves: DataFrame, top: int) -> DataFrame:
-    """Rows per person and shelf that include the shelf's first ``top`` products which the person lacks.
+def _offers(purchases: DataFrame, visits: DataFrame, shelves: DataFrame, top: int) -> DataFrame:
+    """For each person and shelf of ``visits``, the shelf's first ``top`` products that the person lacks."""
+    last_passed = F.coalesce("last_passed", F.lit(0))
+    free = F.concat(F.coalesce("gaps", F.array()), F.sequence(last_passed + 1, last_passed + top))
+    reached = visits.join(_passed(purchases, visits, shelves, top), [PERSON, "shelf"], "left")
+    reached = materialize(reached.select(*visits.columns, F.slice(free, 1, top).alias("places")))
+    wanted = reached.select(*visits.columns, F.explode("places").alias("place"))
+    on_offer = materialize(shelves.join(wanted.select("shelf", "place").distinct(), ["shelf", "place"]))
+    return lookup(wanted, on_offer, ["shelf", "place"], "inner")
+
 
-    Each of those comes within ``top`` places after the shelf's start or after a product the person owns,
-    and no later than ``top`` places after the number of products they own there.
+def _passed(purchases: DataFrame, visits: DataFrame, shelves: DataFrame, top: int) -> DataFrame:
+    """Where a person has to pass products of their own before finding ``top`` others on a shelf.
+
+    ``last_passed`` is the place of the last of those, and ``gaps`` lists the fewer than ``top`` free places before it.
     """
-    shelved = purchases.select(PERSON, F.explode(_shelf_names()).alias("shelf"))
-    visits = materialize(shelved.groupBy(PERSON, "shelf").agg(F.count("*").alias("owned")))
+    place = F.col("place")
     placed = lookup(purchases.select(PERSON, "product_id"), shelves, "product_id", "inner")
-    in_the_way = lookup(placed, visits, [PERSON, "shelf"], "inner").where(F.col("place") < F.col("owned") + top)
-    in_the_way = materialize(in_the_way.select(*visits.columns, F.col("place").alias("after")))
-    starts = union_all([visits.withColumn("after", F.lit(0)), in_the_way])
-    next_places = F.explode(F.sequence(F.col("after") + 1, F.col("after") + top))
-    stretches = starts.select("shelf", "after").distinct().withColumn("place", next_places)
-    return lookup(starts, stretches.join(shelves, ["shelf", "place"]), ["shelf", "after"], "inner")
+    in_reach = lookup(placed, visits, [PERSON, "shelf"], "inner").where(place < F.col("owned") + top)
+    window = SplitWindow([PERSON, "shelf"], ["place"])
+    blocks = window.split(in_reach.select(PERSON, "shelf", "place"))
+    numbered = window.scan(blocks, running={"owned_so_far": F.lit(1)}, previous={"owned_before": place})
+    gap_start = F.coalesce("owned_before", F.lit(0)) + 1
+    gap = F.when(gap_start < place, F.sequence(gap_start, place - 1))
+    return (
+        numbered.where(place - F.col("owned_so_far") < top)
+        .groupBy(PERSON, "shelf")
+        .agg(F.max(place).alias("last_passed"), F.flatten(F.collect_list(gap)).alias("gaps"))
+    )
