@@ -1,14 +1,16 @@
 """Getting a dirty export through the checks: set the offending rows aside, and publish the marts from the rest.
 
 The rules follow from the declared checks, so a new check on a staging relation becomes a new reason to quarantine.
+Orphans are found by their keys and copies by their hashes, so sound rows are not shuffled while offenders are few.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill.functions.exact import from_cents, sum_or_zero, to_cents
+from ordermill.models.intermediate import fitted_sql, with_intermediate
 from ordermill.models.layers import LAYERS, all_models
 from ordermill.models.staging import STAGING_RULES
 from ordermill.operators.keys import lookup, union_all
@@ -18,6 +20,7 @@ from ordermill.plans.refresh import publish_verdict, withdraw_verdict
 from ordermill.plans.warehouse import KEPT_TABLES, QUARANTINE, Warehouse
 from ordermill.quality.declared import ACCEPTED_VALUES, DECLARED_CHECKS, NOT_NULL, Check
 from ordermill.session import run_side_by_side
+from ordermill.sources.files import DENSE_CODEC
 from ordermill.sources.schemas import RAW_SCHEMAS
 from ordermill.sources.scratch import materialize
 from ordermill.sources.tables import Source, read_table
@@ -42,20 +45,29 @@ def quarantine_and_publish(spark: SparkSession, source: Source, location: str |
     """
     warehouse = source if isinstance(source, Warehouse) and location is None else Warehouse(spark, location)
     withdraw_verdict(warehouse)
+    raw = {table: read_table(spark, source, table) for table in RAW_SCHEMAS}
 
-    def keep(table: str) -> DataFrame:
-        judged = _judged(read_table(spark, source, table), table, warehouse)
+    def keep(table: str, unknown_keys: DataFrame | None) -> DataFrame:
+        judged = _judged(raw[table], table, unknown_keys)
         warehouse.replace_table(KEPT_TABLES[table], judged.where(F.col("outcome") == KEPT).select("row.*"))
         content = F.to_json("row", {"ignoreNullFields": "false"}).alias("content")
         return judged.where(F.col("outcome") != KEPT).select(F.lit(table).alias("relation"), "outcome", content)
 
+    def keep_siblings(tables: Sequence[str]) -> list[DataFrame]:
+        unknown_keys = None
+        if tables[0] in PARENTS:
+            parent, key = PARENTS[tables[0]]
+            unknown_keys = _unknown_keys(map(raw.get, tables), warehouse[KEPT_TABLES[parent]], key)
+        return run_side_by_side(spark, lambda table: keep(table, unknown_keys), tables)
+
     generations = [[table for table in RAW_SCHEMAS if table not in PARENTS], ["raw_orders"], ORDER_PARTS]
-    set_aside = [rows for tables in generations for rows in run_side_by_side(spark, keep, tables)]
+    set_aside = [rows for tables in generations for rows in keep_siblings(tables)]
     warehouse.replace_table(QUARANTINE, union_all(set_aside))
 
     kept = {table: warehouse[name] for table, name in KEPT_TABLES.items()}
-    replace_marts(warehouse, kept)
-    publish_verdict(warehouse, all_models(spark, kept | {name: warehouse[name] for name in LAYERS["marts"]}))
+    below = with_intermediate(spark, kept, fitted_sql(spark, kept))
+    replace_marts(warehouse, below)
+    publish_verdict(warehouse, all_models(spark, below | {name: warehouse[name] for name in LAYERS["marts"]}))
     published = mart_control_totals(warehouse).withColumn("outcome", F.lit("published"))
     return _account(kept, warehouse[QUARANTINE]).unionByName(published)
 
@@ -71,27 +83,39 @@ def _fails(table: str, check_name: str) -> Column:
     return failed
 
 
-def _judged(raw: DataFrame, table: str, warehouse: Warehouse) -> DataFrame:
-    """Each ``row`` with its ``outcome``. The kept rows of the table's parent must be in the warehouse."""
-    outcome = F.when(_fails(table, NOT_NULL), "missing_value").when(_fails(table, ACCEPTED_VALUES), "bad_value")
-    rows = raw.select(F.struct("*").alias("row"), outcome.otherwise(KEPT).alias("outcome"))
+def _unknown_keys(children: Iterable[DataFrame], parents: DataFrame, key: str) -> DataFrame:
+    """The values of ``key`` that some row of the ``children`` has, and none of the ``parents``."""
+    named = [rows.select(key, F.lit(True).alias("unknown")) for rows in children]
+    mentions = union_all([*named, parents.select(key, F.lit(False).alias("unknown"))])
+    return materialize(mentions.groupBy(key).agg(F.min("unknown").alias("unknown")).where("unknown"), DENSE_CODEC)
+
 
-    def unless_rejected(condition: Column, reason: str) -> Column:
-        return F.when((F.col("outcome") == KEPT) & condition, reason).otherwise(F.col("outcome")).alias("outcome")
+def _unless_rejected(condition: Column, reason: str) -> Column:
+    return F.when((F.col("outcome") == KEPT) & condition, reason).otherwise(F.col("outcome")).alias("outcome")
 
+
+def _judged(raw: DataFrame, table: str, unknown_keys: DataFrame | None) -> DataFrame:
+    """Each ``row`` with its ``outcome``. A table that has a parent needs the keys that no kept parent has."""
+    outcome = F.when(_fails(table, NOT_NULL), "missing_value").when(_fails(table, ACCEPTED_VALUES), "bad_value")
+    rows = raw.select(F.struct("*").alias("row"), outcome.otherwise(KEPT).alias("outcome"))
     if table in PARENTS:
-        parent, key = PARENTS[table]
-        parents = warehouse[KEPT_TABLES[parent]].select(key, F.lit(True).alias("found")).distinct()
-        referring = lookup(rows.withColumn(key, F.col("row")[key]), parents, key)
-        rows = referring.select("row", unless_rejected(F.isnull("found"), "orphan"))
+        _, key = PARENTS[table]
+        referring = lookup(rows.withColumn(key, F.col("row")[key]), unknown_keys, key)
+        rows = referring.select("row", _unless_rejected(F.isnotnull("unknown"), "orphan"))
     if table in ORDER_PARTS:
         return rows
 
+    hashes = raw.groupBy(F.xxhash64(*RAW_SCHEMAS[table]).alias("row_hash")).count()
+    repeated = materialize(hashes.where(F.col("count") > 1).select("row_hash"))
+    values = [f"row.{name}" for name in RAW_SCHEMAS[table]]
+    hashed = rows.withColumn("row_hash", F.xxhash64(*values))
+    single, suspects = (hashed.join(repeated, "row_hash", how).drop("row_hash") for how in ("left_anti", "left_semi"))
+
     # Copies differ only in the number given here, so it is stored before the least one is looked for.
-    numbered = materialize(rows.withColumn("number", F.monotonically_increasing_id()))
-    numbered = numbered.withColumn("values", F.struct(*(f"row.{name}" for name in RAW_SCHEMAS[table])))
+    numbered = materialize(suspects.withColumn("number", F.monotonically_increasing_id()))
+    numbered = numbered.withColumn("values", F.struct(*values))
     compared = lookup(numbered, numbered.groupBy("values").agg(F.min("number").alias("first")), "values")
-    return compared.select("row", unless_rejected(F.col("number") > F.col("first"), "copy"))
+    return single.unionByName(compared.select("row", _unless_rejected(F.col("number") > F.col("first"), "copy")))
 
 
 def _account(kept: Mapping[str, DataFrame], quarantine: DataFrame) -> DataFrame:

@@ -1,12 +1,19 @@
 """How much the large jobs shuffle, store and give to one task. All rows here are made up for the tests."""
 
+from collections import Counter
+from contextlib import contextmanager
 from hashlib import md5
 
 import pytest
 from pyspark.sql import functions as F
 
 from ordermill.learning import recommendations
-from tests.marketplaces import customer, item, order, payment, review, seller
+from ordermill.models.intermediate import INTERMEDIATE_SQL, fitted_sql, over_staging
+from ordermill.operators.keys import clustered_unless_hot
+from ordermill.plain_sql import plain_sql
+from ordermill.plans.quarantine import quarantine_and_publish
+from tests.comparing import assert_matches_sql, rows_of
+from tests.marketplaces import clean_tables, customer, item, order, payment, review, seller
 
 pytestmark = pytest.mark.usefixtures("empty_catalog")
 
@@ -27,8 +34,49 @@ def busy_tables() -> dict[str, list[dict]]:
     }
 
 
+@contextmanager
+def rows_moved(spark):
+    """Counts the rows that the jobs of a ``with`` block have ``shuffled`` and ``written``."""
+    context, moved = spark.sparkContext._jsc.sc(), Counter()
+    first_stage = context.dagScheduler().nextStageId()
+    yield moved
+    context.listenerBus().waitUntilEmpty()
+    for number in range(first_stage, context.dagScheduler().nextStageId()):
+        if spark.sparkContext.statusTracker().getStageInfo(number):
+            stage = context.statusStore().lastStageAttempt(number)
+            moved.update(shuffled=stage.shuffleWriteRecords(), written=stage.outputRecords())
+
+
 def test_the_tasks_that_rank_offers_grow_in_number_not_in_size(spark, marketplace, monkeypatch):
     monkeypatch.setattr(recommendations, "OFFERS_PER_TASK", 1000, raising=False)
     lists = recommendations.product_recommendations(spark, marketplace(**busy_tables()))
     counts = [row["count"] for row in lists.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(counts) == 10 * ORDERS and max(counts) <= 1000
+
+
+def test_a_few_offenders_are_set_aside_without_moving_the_sound_rows(spark, marketplace, tmp_path):
+    tables = busy_tables()
+    tables["raw_orders"] += [tables["raw_orders"][0], order("stranger")]
+    with rows_moved(spark) as moved:
+        rows = rows_of(quarantine_and_publish(spark, marketplace(**tables), str(tmp_path)))
+    assert {row[1]: row[2] for row in rows if row[0] == "raw_orders"} == {"kept": ORDERS, "copy": 1, "orphan": 1}
+    assert 6 * ORDERS < moved["written"] < 8 * ORDERS and moved["shuffled"] < 24 * ORDERS, moved
+
+
+@pytest.mark.parametrize(("copies", "spread"), [(2, False), (300, True)])
+def test_only_many_copies_are_spread_and_the_rows_stay_the_same(spark, marketplace, copies, spread):
+    tables = {name: rows + rows[:1] + [{}] for name, rows in clean_tables().items()}
+    for name in ("raw_customers", "raw_products"):
+        tables[name] += tables[name][:1] * copies
+    tables["raw_orders"] += [order("stranger")]
+    tables["raw_order_items"] += [item("a", product=None, seller=None)]
+    folder = marketplace(**tables)
+    for name, sql in fitted_sql(spark, folder).items():
+        assert (sql == INTERMEDIATE_SQL[name]) == spread
+        assert_matches_sql(over_staging(spark, folder, sql), plain_sql(name), folder)
+
+
+def test_a_hot_key_is_not_gathered_in_one_task(spark):
+    even = spark.range(30_000).withColumn("key", F.col("id") % 10_000)
+    hot = even.withColumn("key", F.greatest("key", F.lit(3000)))
+    assert clustered_unless_hot(hot, "key") is hot and clustered_unless_hot(even, "key") is not even
