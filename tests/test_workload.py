@@ -3,6 +3,7 @@
 from collections import Counter
 from contextlib import contextmanager
 from hashlib import md5
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,9 +12,11 @@ from ordermill.learning import recommendations
 from ordermill.models.intermediate import INTERMEDIATE_SQL, fitted_sql, over_staging
 from ordermill.operators.keys import clustered_unless_hot
 from ordermill.plain_sql import plain_sql
+from ordermill.plans import layers
 from ordermill.plans.quarantine import quarantine_and_publish
+from ordermill.plans.refresh import run_refresh
 from tests.comparing import assert_matches_sql, rows_of
-from tests.marketplaces import clean_tables, customer, item, order, payment, review, seller
+from tests.marketplaces import clean_tables, customer, item, order, payment, review, seller, write_export
 
 pytestmark = pytest.mark.usefixtures("empty_catalog")
 
@@ -80,3 +83,16 @@ def test_a_hot_key_is_not_gathered_in_one_task(spark):
     even = spark.range(30_000).withColumn("key", F.col("id") % 10_000)
     hot = even.withColumn("key", F.greatest("key", F.lit(3000)))
     assert clustered_unless_hot(hot, "key") is hot and clustered_unless_hot(even, "key") is not even
+
+
+def test_a_restart_after_the_order_mart_joins_the_items_once(spark, tmp_path, monkeypatch):
+    def stop(table: str) -> None:
+        if table == "mart_order_performance":
+            raise InterruptedError(table)
+
+    join_items = Mock(wraps=layers.weighted_items)
+    monkeypatch.setattr(layers, "weighted_items", join_items)
+    export, location = write_export(tmp_path / "export", clean_tables()), str(tmp_path / "warehouse")
+    with pytest.raises(InterruptedError):
+        run_refresh(spark, export, location, run=layers.Run(on_table=stop))
+    assert run_refresh(spark, export, location).passed and join_items.call_count == 1
