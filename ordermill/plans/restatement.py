@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermill.models.facts import weighted_items
+from ordermill.models.intermediate import fitted_sql, with_intermediate
 from ordermill.models.layers import LAYERS
 from ordermill.models.staging import stg_orders
 from ordermill.operators.keys import union_all
@@ -11,8 +13,10 @@ from ordermill.plans.layers import replace_marts
 from ordermill.plans.order_updates import VERSION, orders_upsert
 from ordermill.plans.refresh import withdraw_verdict
 from ordermill.plans.warehouse import RESTATEMENT, Warehouse
+from ordermill.sources.files import DENSE_CODEC
 from ordermill.sources.received_files import files_for, scan_review_files, vet_payment_records
 from ordermill.sources.schemas import RAW_SCHEMAS
+from ordermill.sources.scratch import materialize
 from ordermill.sources.tables import Source, read_table
 
 # The subfolder of a warehouse that keeps the marts as they were before the restatement.
@@ -38,13 +42,18 @@ def restate_marts(spark: SparkSession, source: Source, location: str | None = No
     earlier = Warehouse(spark, f"{warehouse.location}/{EARLIER_BUILD}")
     exported = {name: read_table(spark, source, name) for name in RAW_SCHEMAS}
     withdraw_verdict(warehouse)
-    replace_marts(earlier, exported | {"stg_orders": stg_orders(spark, source).distinct()})
+
+    # Nothing received later changes an item or repeats an order, so both builds share these.
+    joins = fitted_sql(spark, exported)
+    exported["weighted_items"] = materialize(weighted_items(spark, exported), DENSE_CODEC)
+    exported_orders = stg_orders(spark, source).distinct()
+    replace_marts(earlier, with_intermediate(spark, exported | {"stg_orders": exported_orders}, joins))
 
     payments = vet_payment_records(files_for(spark, source, "raw_order_payments")).where(F.col("outcome") == "loaded")
     received = {"raw_order_payments": payments, "raw_order_reviews": scan_review_files(spark, source)}
     extended = {name: union_all([exported[name], rows.select(*RAW_SCHEMAS[name])]) for name, rows in received.items()}
     merged_orders = orders_upsert(spark, source, batches=1).drop(*VERSION)
-    replace_marts(warehouse, exported | extended | {"stg_orders": merged_orders})
+    replace_marts(warehouse, with_intermediate(spark, exported | extended | {"stg_orders": merged_orders}, joins))
 
     old = earlier.snapshot()
     changed = union_all(differences(name, old[name], warehouse[name]) for name in LAYERS["marts"])
@@ -56,8 +65,14 @@ def differences(mart: str, old: DataFrame, new: DataFrame) -> DataFrame:
     """One row per key that two builds of a mart disagree on. Repeated rows count once, and null equals null."""
     installments = F.col("payment_installments") if "payment_installments" in new.columns else F.lit(None).cast("int")
     key = F.struct(F.expr(ROW_KEYS[mart]).alias("row_key"), installments.alias("payment_installments")).alias("key")
-    both = old.distinct().select(key, F.struct("*").alias("old"))
-    both = both.join(new.distinct().select(key, F.struct("*").alias("new")), "key", "full")
+    builds = {"old": old, "new": new}
+    both = (
+        union_all(rows.select(key, F.struct("*").alias(build)) for build, rows in builds.items())
+        .groupBy("key")
+        .agg(*(F.collect_set(build).alias(build) for build in builds))
+        .withColumn("old", F.explode_outer("old"))
+        .withColumn("new", F.explode_outer("new"))
+    )
 
     def if_differs(name: str) -> Column:
         return F.when(~F.col("old")[name].eqNullSafe(F.col("new")[name]), name)

@@ -15,6 +15,7 @@ from ordermill.plain_sql import plain_sql
 from ordermill.plans import layers
 from ordermill.plans.quarantine import quarantine_and_publish
 from ordermill.plans.refresh import run_refresh
+from ordermill.plans.restatement import differences, restate_marts
 from tests.comparing import assert_matches_sql, rows_of
 from tests.marketplaces import clean_tables, customer, item, order, payment, review, seller, write_export
 
@@ -96,3 +97,18 @@ def test_a_restart_after_the_order_mart_joins_the_items_once(spark, tmp_path, mo
     with pytest.raises(InterruptedError):
         run_refresh(spark, export, location, run=layers.Run(on_table=stop))
     assert run_refresh(spark, export, location).passed and join_items.call_count == 1
+
+
+def test_both_builds_of_a_restatement_share_the_joined_items(spark, marketplace, tmp_path):
+    with rows_moved(spark) as moved:
+        assert rows_of(restate_marts(spark, marketplace(**busy_tables()), str(tmp_path))) == []
+    # The merged orders, the joined items and two order marts.
+    assert moved["written"] // ORDERS == 4
+
+
+def test_comparing_two_builds_shuffles_each_row_once(spark, like_a_cluster):
+    old = spark.range(ORDERS).selectExpr("string(id) AS order_id", "id % 7 AS actual_delivery_days")
+    with rows_moved(spark) as moved:
+        rows = rows_of(differences("mart_order_performance", old, old.where("order_id <> '8'")))
+    assert rows == [("mart_order_performance", "8", None, "removed", None, 1.0, None)]
+    assert moved["shuffled"] == 2 * ORDERS - 1
