@@ -185,7 +185,8 @@ def _counted_lines(spark: SparkSession, path: str, chosen: Column) -> DataFrame:
         F.col("_metadata.file_block_start").alias("block"),
         _has_odd_quotes().cast("int").alias("odd"),
     )
-    lines = materialize(number_in_task(lines, "position", counted=F.col("odd") == 1, count="odd_in_task"))
+    numbered = number_in_task(lines, "position", counted=F.col("odd") == 1, count="odd_in_task")
+    lines = materialize(numbered, files.DENSE_CODEC)
 
     whole_file = Window.partitionBy("file")
     so_far = whole_file.orderBy("block")

@@ -112,3 +112,10 @@ def test_comparing_two_builds_shuffles_each_row_once(spark, like_a_cluster):
         rows = rows_of(differences("mart_order_performance", old, old.where("order_id <> '8'")))
     assert rows == [("mart_order_performance", "8", None, "removed", None, 1.0, None)]
     assert moved["shuffled"] == 2 * ORDERS - 1
+
+
+def test_a_refresh_spends_no_shuffle_on_copies_that_are_not_there(spark, tmp_path):
+    export = write_export(tmp_path / "export", busy_tables())
+    with rows_moved(spark) as moved:
+        assert run_refresh(spark, export, str(tmp_path / "warehouse")).passed
+    assert ORDERS < moved["shuffled"] < 16 * ORDERS, moved
