@@ -109,3 +109,23 @@ def test_the_query_matches_brute_force_on_the_sample_corpus(spark, small):
         expected.append((doc_id, len(data), len(data) - len(kept), len(spans), hashlib.sha256(kept).hexdigest()))
     assert any(row[3] for row in expected)
     assert sorted(row[:5] for row in queries.suffix_array_dedup(spark, small).collect()) == sorted(expected)
+
+
+def test_the_query_returns_the_remaining_text_beside_the_digest_of_its_exact_bytes(spark, tmp_path):
+    # Made-up texts. "é" and "ĩ" end with the same byte and "ä" and "ö" begin with one, so the cuts split them.
+    passage, copied, alone = (prose(seed, 120) for seed in range(3))
+    cases = [
+        (f"one é{passage}ä end", b"one \xc3\xa4 end", "one  end"),
+        (f"two ĩ{passage}ö", b"two \xc4\xb6", "two "),
+        (f"three {passage}ü", b"three \xbc", "three "),
+        (copied, b"", ""),
+        (f"<{copied}|{copied}>", b"<|>", "<|>"),
+        (alone, alone.encode(), alone),
+        ("", b"", ""),
+        (None, b"", None),
+    ]
+    documents(spark, [text for text, _, _ in cases]).write.parquet(f"{tmp_path}/documents.parquet")
+    result = queries.suffix_array_dedup(spark, str(tmp_path))
+    assert result.columns[:5] == ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256"]
+    found = [(row.n_bytes - row.n_removed, row.kept_sha256, row.text) for row in sorted(result.collect())]
+    assert found == [(len(kept), hashlib.sha256(kept).hexdigest(), text) for _, kept, text in cases]
